@@ -1,0 +1,25 @@
+"""Answers as small integers, for the NumPy work that is done on one block of entries."""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+
+class Options(NamedTuple):
+    """An option is one answer to one question; ``codes[entry, question]`` is its number, or -1."""
+
+    codes: np.ndarray
+    questions: np.ndarray
+    answers: pa.Array
+
+
+def encode_answers(answers: pa.ChunkedArray) -> Options:
+    """Number the options that occur in a column of equally long answer arrays."""
+    texts = answers.combine_chunks().flatten().dictionary_encode()
+    cells = texts.indices.fill_null(-1).to_numpy().astype(np.int64).reshape(len(answers), -1)
+    width = cells.shape[1]
+    options = pa.array((cells * width + np.arange(width)).ravel(), mask=cells.ravel() < 0).dictionary_encode()
+    text_numbers, questions = np.divmod(options.dictionary.to_numpy(), width)
+    codes = options.indices.fill_null(-1).to_numpy().reshape(cells.shape)
+    return Options(codes, questions, texts.dictionary.take(text_numbers))

@@ -1,0 +1,63 @@
+"""How team scores are spread within a week."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from leaguetally.operators.ranking import tally
+from leaguetally.plans.boards.weekly import weekly_totals
+
+PERCENTS = (1, 10, 25, 50, 75, 90, 99)
+
+# A cut-off is at most one place in this many teams away from the exact one.
+QUANTILE_ACCURACY = 10_000
+
+
+def describe_scores(totals: DataFrame) -> DataFrame:
+    """Count, extremes, mean and exact median per week: overall, by pay type, by league and by both.
+
+    Everything is read off a tally of the scores, so no group's scores are ever held together.
+    """
+    by_league, by_pay_type = F.grouping("league_id") == 0, F.grouping("pay_type") == 0
+    level = (
+        F.when(by_league & by_pay_type, "league_pay_type")
+        .when(by_league, "league")
+        .when(by_pay_type, "pay_type")
+        .otherwise("all")
+    )
+    finest = ["week", "score", "league_id", "pay_type"]
+    levels = [["week", "score", *extra] for extra in ([], ["pay_type"], ["league_id"], ["league_id", "pay_type"])]
+    tallies = tally(totals, *finest).groupingSets(levels, *finest).agg(level.alias("level"), F.sum("ties").alias("ties"))
+
+    group = ["level", "week", "league_id", "pay_type"]
+    score, scored = F.col("score"), F.when(F.col("score").isNotNull(), F.col("ties")).otherwise(0)
+    counted = tallies.select(
+        "*",
+        F.sum(scored).over(Window.partitionBy(*group).orderBy("score")).alias("up_to"),
+        F.sum(scored).over(Window.partitionBy(*group)).alias("in_all"),
+    )
+
+    def first_score(reached: Column) -> Column:
+        return F.min(F.when(reached, score))
+
+    twice, in_all = 2 * F.col("up_to"), F.col("in_all")
+    return counted.groupBy(*group).agg(
+        F.sum("ties").alias("teams"),
+        F.sum(scored).alias("scored_teams"),
+        F.min(score).alias("min_score"),
+        F.try_divide(F.sum(score * F.col("ties")), F.sum(scored)).alias("mean_score"),
+        ((first_score(twice >= in_all) + first_score(twice > in_all)) / 2).alias("median_score"),
+        F.max(score).alias("max_score"),
+    )
+
+
+def score_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread of the hosted teams' scores in each week, at four levels."""
+    return describe_scores(weekly_totals(spark, data_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores that mark the top 1, 10 and 25 percent and other cut-offs, over all leagues by week."""
+    cut_offs = F.percentile_approx("score", [percent / 100 for percent in PERCENTS], QUANTILE_ACCURACY)
+    weeks = weekly_totals(spark, data_dir).groupBy("week").agg(F.count("score").alias("teams"), cut_offs.alias("scores"))
+    rows = weeks.select("week", "teams", F.posexplode("scores").alias("index", "score"))
+    return rows.select("week", F.get(F.lit(list(PERCENTS)), "index").alias("percent"), "teams", "score")

@@ -1,0 +1,4 @@
+-- uses: form_cells
+SELECT DISTINCT league_id, submission_id, question_number, trim(answer, ' ') AS answer
+FROM form_cells
+WHERE question_number NOT IN ('Q25', 'Q26', 'Q48') AND trim(answer, ' ') <> ''

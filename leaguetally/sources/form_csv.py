@@ -1,0 +1,21 @@
+"""One league's form export read by Spark's CSV source, which suits a file of any size."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leaguetally.operators.reshape import drop_time, name_by_position, question_columns, trimmed_team
+
+
+def read_form_csv(spark: SparkSession, path: str, line_breaks_in_fields: bool = False) -> DataFrame:
+    """The wide form, all text, under its own headers.
+
+    Allowing line breaks inside fields stops Spark from splitting a file between tasks.
+    """
+    return spark.read.csv(path, header=True, escape='"', multiLine=line_breaks_in_fields)
+
+
+def form_entries(form: DataFrame, league_id: int) -> DataFrame:
+    """The entries of a wide form with any number of questions, ready for grading."""
+    named = name_by_position(drop_time(form))
+    answers = F.array(*map(F.trim, question_columns(named))).cast("array<string>")
+    return named.select(F.lit(league_id).cast("bigint").alias("league_id"), *trimmed_team(), answers.alias("answers"))

@@ -36,7 +36,9 @@ def points_earned(correct: Column, points: Column) -> Column:
 
 def rounded(score: Column) -> Column:
     """A total without the noise that the order of addition leaves, so that equal totals tie."""
-    return F.round(score, SCORE_DECIMALS)
+    # Nearly all totals are whole 64ths, which have six decimals at most and can skip the slow path.
+    sixty_fourths = score * 2**SCORE_DECIMALS
+    return F.when(sixty_fourths == F.rint(sixty_fourths), score).otherwise(F.round(score, SCORE_DECIMALS))
 
 
 def accepted_items(correct_answer: Column, multiple_answers: Column) -> Column:

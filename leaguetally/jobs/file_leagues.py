@@ -19,10 +19,10 @@ from leaguetally.sources.results import published_records, published_weeks
 from leaguetally.sources.saved_responses import EXPORT_RESPONSES_SCHEMA
 from leaguetally.sources.tables import read_table
 from leaguetally.sources.workbooks import open_workbooks
-from leaguetally.storage import paths
 from leaguetally.storage.league_folders import FileNames, LeagueFolders, LeagueListing
 from leaguetally.storage.parquet import save_table
 from leaguetally.storage.scratch import materialise, new_folder
+from leaguetally.storage.slices import SliceTable
 
 
 @dataclass(frozen=True)
@@ -53,8 +53,8 @@ class FileLeagues:
         listing = self.folders.list()
         published = self._published(listing)
         ahead = published.filter(F.col("published_week") > week)
-        workbooks = listing.workbooks(week).join(ahead, "league_id", "left_anti")
-        return self._run(self._responses(listing, afresh=week == 1), workbooks, published, today)
+        responses = self._responses(listing.form_exports(), under_way=ahead if week == 1 else listing.form_exports())
+        return self._run(responses, listing.workbooks(week).join(ahead, "league_id", "left_anti"), published, today)
 
     def run_next_week(self, start_new: bool = True, today: date | None = None) -> DataFrame:
         """Run the week after each league's published one; with ``start_new``, week 1 for the rest."""
@@ -62,8 +62,8 @@ class FileLeagues:
         published = self._published(listing)
         last = F.coalesce("published_week", F.lit(0 if start_new else None))
         saves = listing.workbooks().join(published.select("league_id", "published_week"), "league_id", "left")
-        due = saves.filter(F.col("week") == last + 1)
-        return self._run(self._responses(listing, afresh=False), due, published, today)
+        responses = self._responses(listing.form_exports(), under_way=published.dropna(subset="published_week"))
+        return self._run(responses, saves.filter(F.col("week") == last + 1), published, today)
 
     @staticmethod
     def _published(listing: LeagueListing) -> DataFrame:
@@ -71,20 +71,25 @@ class FileLeagues:
         files = materialise(listing.results())
         return materialise(files.join(published_weeks(files), "league_id", "left"))
 
-    def _responses(self, listing: LeagueListing, afresh: bool) -> DataFrame:
-        """The saved long responses. Exports are reshaped in week 1, or if they never were."""
-        path = f"{self.storage}/{self.names.long_responses}"
-        reader = self.spark.read.schema(EXPORT_RESPONSES_SCHEMA)
-        reuse = not afresh and paths.is_done(self.spark, path)
-        exports = listing.form_exports()
-        if reuse:
-            exports = exports.join(reader.parquet(path).select("league_id").distinct(), "league_id", "left_anti")
-        responses = long_responses(export_entries(exports), self.rule)
-        if not (reuse and responses.isEmpty()):
-            self.folders.write_templates(build_catalog(export_question_headers(exports)))
-            responses.write.parquet(path, mode="append" if reuse else "overwrite")
-            paths.mark_done(self.spark, path)
-        return reader.parquet(path)
+    def _responses(self, exports: DataFrame, under_way: DataFrame) -> DataFrame:
+        """The saved long responses, after reshaping the exports that are new or have changed.
+
+        A league that is under way keeps the entries that it started with.
+        """
+        path, version = f"{self.storage}/{self.names.long_responses}", ["league_id", "export_hash"]
+        table = SliceTable(self.spark, path, f"{EXPORT_RESPONSES_SCHEMA}, export_hash bigint", ["league_id"])
+        saved = table.read().select(*version).distinct()
+        fresh = materialise(
+            exports.join(saved.join(under_way, "league_id", "left_semi"), "league_id", "left_anti")
+            .withColumn("export_hash", F.xxhash64("csv_text"))
+            .join(saved, version, "left_anti")
+        )
+        if not fresh.isEmpty():
+            self.folders.write_templates(materialise(build_catalog(export_question_headers(fresh))))
+            entries = export_entries(fresh).join(fresh.select(*version), "league_id", "left")
+            # One more row per export, without a question, remembers even those that have no answers.
+            table.replace(long_responses(entries, self.rule).unionByName(fresh.select(*version), allowMissingColumns=True))
+        return table.read().dropna(subset="question_number").drop("export_hash")
 
     def _run(self, responses: DataFrame, workbooks: DataFrame, published: DataFrame, today: date | None) -> DataFrame:
         key = open_workbooks(workbooks).key_lines()

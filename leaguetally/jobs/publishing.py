@@ -19,9 +19,9 @@ def publish_results_csv(spark: SparkSession, data_dir: str, storage: str | None
     """Write each hosted league's leaderboard for the season so far, and return its numbered lines."""
     keys = read_keys(spark, data_dir).filter(F.col("week").isin(*SEASON_WEEKS))
     history = materialise(rank_entries(read_entries(spark, data_dir), keys))
-    lines = with_row_number(materialise(season_lines(history)), ["league_id"], result_order(), "line_no")
+    lines = materialise(season_lines(history))
     LeagueFolders(spark, storage or new_folder(spark)).write_results(lines)
-    return lines.select("league_id", "line_no", "line")
+    return with_row_number(lines, ["league_id"], result_order(), "line_no").select("league_id", "line_no", "line")
 
 
 def plan_archives(files: DataFrame, requests: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ and fall together, a team that cannot reach the leader gets 0, and a league's ch
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leaguetally.form import LEAGUE_QUESTION, LEAGUE_WEEK, QUESTIONS, TEAM, TEAM_WEEK
-from leaguetally.functions.headers import question_number
+from leaguetally.form import FREE_TEXT_QUESTIONS, LEAGUE_QUESTION, LEAGUE_WEEK, QUESTIONS, TEAM, TEAM_WEEK, number_of
 from leaguetally.functions.matching import SCORE_DECIMALS
 from leaguetally.operators.joins import in_blocks, join_null_safe, spread
 from leaguetally.operators.keys import open_questions
@@ -29,6 +29,7 @@ from leaguetally.storage.scratch import materialise
 
 SCENARIOS = 1_000
 TEAMS_PER_BLOCK = 2_500
+SCORE_GRID = 2**20
 
 BLOCK = ["league_id", "block"]
 LEADS_SCHEMA = "league_id bigint, week int, scenario bigint, lead double, sharers bigint"
@@ -100,16 +101,18 @@ def _odds(entries: DataFrame, scenarios: int) -> DataFrame:
     )
 
 
-def _team_picks(entries: DataFrame, odds: DataFrame) -> DataFrame:
-    """One row per team with the outcomes that it ``picks``, and how many ``times`` if it entered twice."""
+def _free_text_outcomes(position: int) -> Column:
+    cell, number = F.col("answers")[position], F.lit(number_of(position))
+    return F.transform(answer_parts(number), lambda part: F.xxhash64(number, as_pick(answer_in(cell, number, part), number)))
 
-    def outcomes_in(cell: Column, position: Column) -> Column:
-        number = question_number(position)
-        return F.transform(answer_parts(number), lambda part: F.xxhash64(number, as_pick(answer_in(cell, number, part), number)))
 
+def _team_picks(entries: DataFrame, odds: DataFrame) -> DataFrame:
+    """One row per team with the outcomes that it ``picks``, and how many ``times`` if it entered twice."""
+    as_typed = (f"xxhash64('{number_of(p)}', answers[{p}])" for p in QUESTIONS if p not in FREE_TEXT_QUESTIONS)
+    picks = F.concat(F.expr(f"array({', '.join(as_typed)})"), *map(_free_text_outcomes, FREE_TEXT_QUESTIONS))
     repeating = entries.groupBy(*TEAM).count().filter(F.col("count") > 1)
     flagged = join_null_safe(spread(entries, "submission_id"), repeating, TEAM, "left")
-    picked = materialise(flagged.select(*TEAM, "count", F.flatten(F.transform("answers", outcomes_in)).alias("picks")))
+    picked = materialise(flagged.select(*TEAM, "count", picks.alias("picks")))
     merged = (
         picked.filter(F.col("count") > 1)
         .select(*TEAM, F.explode("picks").alias("outcome"))
@@ -129,47 +132,63 @@ def _league_leads(block_leads: DataFrame) -> DataFrame:
     return best.groupBy(*LEAGUE_WEEK).agg(F.sort_array(F.collect_list(F.struct("scenario", "lead", "sharers"))).alias("leads"))
 
 
-def _final_scores(scenarios: int, teams: pa.Table, weeks: pa.Table) -> Iterator[tuple[pa.StructScalar, np.ndarray, np.ndarray]]:
-    """For each week: its row, the teams' scores, and their final scores by team and scenario."""
+class _Outlook(NamedTuple):
+    """A block in one week. ``finals`` has a row per team in ``contenders`` and a column per scenario."""
+
+    week: pa.StructScalar
+    scores: np.ndarray
+    expected: np.ndarray
+    contenders: np.ndarray
+    finals: np.ndarray
+
+
+def _outlooks(scenarios: int, teams: pa.Table, weeks: pa.Table) -> Iterator[_Outlook]:
     evenly = np.tile((np.arange(scenarios) + 0.5) / scenarios, (len(QUESTIONS), 1))
     tickets = np.random.default_rng(0).permuted(evenly, axis=1)
     picks = pc.list_flatten(teams["picks"])
     owners = pc.list_parent_indices(teams["picks"]).to_numpy()
     times = np.ones(len(picks))
     times[teams["times"].is_valid().to_numpy()[owners]] = pc.list_flatten(teams["times"]).to_numpy()
-    scores = pc.list_flatten(teams["scores"]).to_numpy().reshape(len(teams), len(weeks))
+    by_week = pc.list_flatten(teams["scores"]).to_numpy().reshape(len(teams), len(weeks)).T
+
+    for week, scores in zip(weeks.sort_by("week").to_struct_array(), by_week):
+        outcomes, position, worth, lowest, share = (field.to_numpy() for field in week["outcomes"].values.flatten())
+        beyond = tickets[position] - lowest[:, None]
+        gains = ((beyond >= 0) & (beyond < share[:, None])) * worth.astype(float)[:, None]
+        columns = pc.index_in(picks, pa.array(outcomes)).fill_null(-1).to_numpy()
+        held = np.zeros((len(teams), len(outcomes)))
+        np.add.at(held, (owners[columns >= 0], columns[columns >= 0]), times[columns >= 0])
 
-    for week, score in zip(weeks.sort_by("week").to_struct_array(), scores.T):
-        outcomes, position, worth, lowest, share = week["outcomes"].values.flatten()
-        beyond = tickets[position.to_numpy()] - lowest.to_numpy()[:, None]
-        gains = ((beyond >= 0) & (beyond < share.to_numpy()[:, None])) * worth.to_numpy().astype(float)[:, None]
-        held = np.zeros((len(teams), len(outcomes) + 1))
-        np.add.at(held, (owners, pc.index_in(picks, outcomes).fill_null(-1).to_numpy()), times)
-        finals = held[:, :-1] @ gains
-        finals += score[:, None]
-        yield week, score, finals.round(SCORE_DECIMALS, out=finals)
+        # On a binary grid, adding whole points is exact, so equal final scores compare as equal.
+        exact = np.rint(scores * SCORE_GRID) / SCORE_GRID
+        contenders = np.flatnonzero(exact + held @ worth >= exact.max())
+        finals = held[contenders] @ gains
+        finals += exact[contenders, None]
+        yield _Outlook(week, scores, scores + held @ (worth * share), contenders, finals)
 
 
 def _leads_in_block(scenarios: int, teams: pa.Table, weeks: pa.Table) -> pa.Table:
     tables = []
-    for week, _, finals in _final_scores(scenarios, teams, weeks):
-        lead = finals.max(axis=0)
-        whose = {name: pa.repeat(week[name], scenarios) for name in LEAGUE_WEEK}
-        tables.append(pa.table({**whose, "scenario": np.arange(scenarios), "lead": lead, "sharers": (finals == lead).sum(axis=0)}))
+    for outlook in _outlooks(scenarios, teams, weeks):
+        lead = outlook.finals.max(axis=0)
+        whose = {name: pa.repeat(outlook.week[name], scenarios) for name in LEAGUE_WEEK}
+        sharers = np.count_nonzero(outlook.finals == lead, axis=0)
+        tables.append(pa.table({**whose, "scenario": np.arange(scenarios), "lead": lead, "sharers": sharers}))
     return pa.concat_tables(tables)
 
 
 def _chances_in_block(scenarios: int, teams: pa.Table, weeks: pa.Table) -> pa.Table:
     tables = []
-    for week, score, finals in _final_scores(scenarios, teams, weeks):
+    for week, scores, expected, contenders, finals in _outlooks(scenarios, teams, weeks):
         known = week["leads"].values
-        winners, won = np.nonzero(finals == (finals.max(axis=0) if known is None else known.field("lead").to_numpy()))
+        lead = finals.max(axis=0) if known is None else known.field("lead").to_numpy()
+        winners, won = np.divmod(np.flatnonzero(finals == lead), scenarios)
         sharers = np.bincount(won) if known is None else known.field("sharers").to_numpy()
         figures = {
             "week": pa.repeat(week["week"], len(teams)),
-            "score": score,
-            "expected_score": finals.mean(axis=1).round(SCORE_DECIMALS),
-            "win_chance": np.bincount(winners, 1 / sharers[won], len(teams)) / scenarios,
+            "score": scores,
+            "expected_score": expected.round(SCORE_DECIMALS),
+            "win_chance": np.bincount(contenders[winners], 1 / sharers[won], len(teams)) / scenarios,
         }
         tables.append(pa.table({**{name: teams[name] for name in TEAM}, **figures}))
     return pa.concat_tables(tables).select([*TEAM_WEEK, "score", "expected_score", "win_chance"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguetally.form import CHOICE_QUESTIONS, number_of
-from leaguetally.models.encoding import encode_answers
+from leaguetally.operators.encoding import encode_answers
 from leaguetally.operators.joins import in_blocks, spread
 from leaguetally.operators.picks import choice_entries, league_sizes
 from leaguetally.sources.hosted import read_submissions
@@ -89,7 +89,7 @@ def _reweigh_blocks(codes: pa.Array, beliefs: pa.Array) -> pa.Array:
 
 
 def _pack_block(entries: pa.Table, passes: int) -> pa.Table:
-    codes, choices, answers = encode_answers(entries["answers"])
+    codes, choices, answers = encode_answers(entries["answers"].combine_chunks())
     mass = votes = np.bincount(codes[codes >= 0], minlength=len(choices))
     whole_league = entries["blocks"][0].as_py() == 1
     for _ in range(passes - 1 if whole_league else 0):

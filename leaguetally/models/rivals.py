@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguetally.form import CHOICE_QUESTIONS
-from leaguetally.models.encoding import encode_answers
+from leaguetally.operators.encoding import encode_answers
 from leaguetally.operators.joins import lookup_join, spread
 from leaguetally.operators.picks import choice_entries
 from leaguetally.operators.ranking import first_per_group, with_row_number
@@ -17,6 +17,7 @@ from leaguetally.storage.scratch import materialise
 
 ENTRIES_PER_BLOCK = 2_048
 ORDERINGS = 4
+ANSWERS_PER_KEY = 32
 
 
 def nearest_rivals(
@@ -39,7 +40,7 @@ def nearest_rivals(
 
     schema = "submission_id bigint, league_id bigint, rival_id bigint, agreeing int"
     found = spread(blocked, "league_id", "block").groupBy("league_id", "block").applyInArrow(_closest_in_block, schema)
-    return first_per_group(found, ["submission_id"], F.desc("agreeing"), "rival_id")
+    return first_per_group(found.filter(F.col("rival_id") != F.col("submission_id")), ["submission_id"], F.desc("agreeing"), "rival_id")
 
 
 def approx_nearest_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,20 +48,18 @@ def approx_nearest_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_rivals(materialise(choice_entries(read_submissions(spark, data_dir))))
 
 
-def _sort_key(seed: int) -> Column:
-    """One printable character per answer, the questions being shuffled by the seed."""
-    order = random.Random(seed).sample(range(len(CHOICE_QUESTIONS)), len(CHOICE_QUESTIONS))
-
-    def character(choice: Column) -> Column:
-        return F.char(ord("!") + F.pmod(F.hash(choice, F.get("answers", choice)), F.lit(ord("~") - ord("!"))))
-
-    return F.array_join(F.transform(F.lit(order), character), "")
+def _sort_key(orderings: int) -> Column:
+    """Two bits from each of the first answers, the questions being shuffled for each ``ordering``."""
+    orders = [random.Random(seed).sample(range(len(CHOICE_QUESTIONS)), ANSWERS_PER_KEY) for seed in range(orderings)]
+    choices = (f"array({', '.join(map(str, at_place))})[ordering]" for at_place in zip(*orders))
+    bits = (f"shiftleft(xxhash64({place}, answers[{choice}]) & 3, {2 * place})" for place, choice in enumerate(choices))
+    return F.expr(" | ".join(bits))
 
 
 def _sorted_blocks(entries: DataFrame, entries_per_block: int, orderings: int) -> DataFrame:
     """Each entry's ``block`` under each ordering. A league's blocks are of equal size."""
-    keys = F.posexplode(F.array(*map(_sort_key, range(orderings)))).alias("ordering", "key")
-    keyed = materialise(entries.select("league_id", "submission_id", "count", keys))
+    copies = entries.withColumn("ordering", F.explode(F.lit(list(range(orderings)))))
+    keyed = materialise(copies.withColumn("key", _sort_key(orderings)).drop("answers"))
     placed = with_row_number(keyed, ["league_id", "ordering"], ["key", "submission_id"], "place")
     block = F.floor((F.col("place") - 1) / F.col("count") * F.ceil(F.col("count") / entries_per_block))
     return placed.select("submission_id", (block * orderings + F.col("ordering")).alias("block"))
@@ -68,17 +67,16 @@ def _sorted_blocks(entries: DataFrame, entries_per_block: int, orderings: int) -
 
 def _closest_in_block(entries: pa.Table) -> pa.Table:
     entries = entries.sort_by("submission_id")
-    agreeing = np.zeros((len(entries), len(entries)), np.int8)
-    same = np.empty(agreeing.shape, bool)
-    for options in encode_answers(entries["answers"]).codes.T:
-        distinct, narrow = np.unique(options, return_inverse=True)
-        narrow = narrow.astype(np.min_scalar_type(len(distinct)))
-        # On one side blanks get a number that nothing has, so that they agree with nothing.
-        np.equal(narrow[:, None], np.where(options < 0, len(distinct), narrow), out=same)
-        agreeing += same.view(np.int8)
+    codes = encode_answers(entries["answers"].combine_chunks()).codes
+    holder, option = np.nonzero(codes >= 0)[0], codes[codes >= 0]
+    shared = np.bincount(option)[option] > 1
+    columns, column = np.unique(option[shared], return_inverse=True)
+    holds = np.zeros((len(entries), len(columns)), np.float32)
+    holds[holder[shared], column] = 1
+    agreeing = holds @ holds.T
     np.fill_diagonal(agreeing, -1)
     return (
         entries.select(["submission_id", "league_id"])
         .append_column("rival_id", entries["submission_id"].take(agreeing.argmax(axis=1)))
-        .append_column("agreeing", pa.array(agreeing.max(axis=1), pa.int32()))
+        .append_column("agreeing", pa.array(agreeing.max(axis=1).astype(np.int32)))
     )

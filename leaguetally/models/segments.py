@@ -63,7 +63,7 @@ _COUNTS = "start bigint, segment bigint, feature bigint, holders bigint"
 
 def _feature(answer: Column, choice: Column) -> Column:
     hashed = choice * FEATURES_PER_QUESTION + F.pmod(F.hash(choice, answer), F.lit(FEATURES_PER_QUESTION))
-    return F.when(answer.isNull(), BLANK).otherwise(hashed)
+    return F.when(answer != "", hashed).otherwise(BLANK)
 
 
 def _fit(counts: DataFrame, starts: int, segments: int) -> tuple[np.ndarray, np.ndarray]:

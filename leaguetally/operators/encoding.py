@@ -14,12 +14,13 @@ class Options(NamedTuple):
     answers: pa.Array
 
 
-def encode_answers(answers: pa.ChunkedArray) -> Options:
-    """Number the options that occur in a column of equally long answer arrays."""
-    texts = answers.combine_chunks().flatten().dictionary_encode()
-    cells = texts.indices.fill_null(-1).to_numpy().astype(np.int64).reshape(len(answers), -1)
+def encode_answers(answers: pa.ListArray) -> Options:
+    """Number the options in a column of equally long answer arrays. Null and empty are no options."""
+    texts = answers.flatten().fill_null("").dictionary_encode()
+    cells = texts.indices.to_numpy().astype(np.int64).reshape(len(answers), -1)
     width = cells.shape[1]
-    options = pa.array((cells * width + np.arange(width)).ravel(), mask=cells.ravel() < 0).dictionary_encode()
+    blank = cells.ravel() == texts.dictionary.index("").as_py()
+    options = pa.array((cells * width + np.arange(width)).ravel(), mask=blank).dictionary_encode()
     text_numbers, questions = np.divmod(options.dictionary.to_numpy(), width)
     codes = options.indices.fill_null(-1).to_numpy().reshape(cells.shape)
     return Options(codes, questions, texts.dictionary.take(text_numbers))

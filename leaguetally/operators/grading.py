@@ -21,7 +21,7 @@ def mark_sheet(key: DataFrame, questions: DataFrame | None = None) -> DataFrame:
         numbers = F.transform(F.sequence(F.lit(0), F.lit(QUESTIONS[-1])), question_number)
         asked = weeks.withColumn("question_number", F.explode(numbers))
     else:
-        asked = weeks.join(questions, "league_id")
+        asked = weeks.join(questions.hint("merge"), "league_id")
     return asked.join(key.hint("merge"), KEY_QUESTION, "left")
 
 

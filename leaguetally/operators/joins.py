@@ -30,6 +30,10 @@ def salted_join(
     rows are copied to every shard. Hashing, unlike a random salt, sends a row to the same shard when
     a lost task is run again. Neither side is broadcast, as both may grow with the data.
     """
+    if how != "left":
+        # Spark adds this filter to the joined side anyway. With it on the counted side too, a shuffle
+        # that produces ``large`` is run once for both.
+        large = large.filter(" AND ".join(f"{name} IS NOT NULL" for name in on))
     hot = _hot_keys(large, on)
     copied = small.join(hot, list(on), "left").withColumn(SHARD, F.explode(F.sequence(F.lit(0), _shards() - 1)))
     return _with_shard(large, hot, on, salt_by).join(copied.drop("_shards").hint("merge"), [*on, SHARD], how).drop(SHARD)

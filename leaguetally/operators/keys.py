@@ -31,5 +31,5 @@ def open_questions(keys: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each keyed week, the hosted questions that no line includes yet and that have a ``worth``."""
     worthwhile = catalog.filter((F.col("points") > 0) & (F.col("position") < len(QUESTIONS)))
     questions = worthwhile.select("league_id", "question_number", "position", F.col("points").alias("worth"))
-    asked = keys.select(*LEAGUE_WEEK).distinct().join(questions, "league_id")
+    asked = keys.select(*LEAGUE_WEEK).distinct().join(questions.hint("merge"), "league_id")
     return asked.join(keys.filter("included").hint("merge"), KEY_QUESTION, "left_anti")

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguetally.form import QUESTIONS
-from leaguetally.operators.joins import salted_join, spread
-from leaguetally.operators.reshape import given_answers
+from leaguetally.operators.joins import lookup_join, salted_join, spread
+from leaguetally.operators.reshape import trimmed_answers
 from leaguetally.storage.scratch import materialise
 
 MAX_DIFFERENCES = 2
@@ -25,16 +25,23 @@ BANDS = 5
 BAND_PAIRS = list(itertools.combinations(range(BANDS), MAX_DIFFERENCES))
 CROWDED = 32
 
+WHOSE = ["league_id", "submission_id", "received_at"]
+
 
 @dataclass(frozen=True)
 class NearCopies:
     """The outcome of `find_near_copies`, from which pairs or groups can be read."""
 
-    members: DataFrame
+    entries: DataFrame
     patterns: DataFrame
     candidates: DataFrame
     cliques: DataFrame | None
 
+    def members(self) -> DataFrame:
+        """Each submission with its ``pattern`` and the number of ``copies`` of that."""
+        named = self.patterns.select("digest", "pattern", "copies").hint("merge")
+        return self.entries.select(*WHOSE, "team", "digest").join(named, "digest").drop("digest")
+
     def all_links(self) -> DataFrame:
         """Every pair of patterns ``a < b`` that are near copies, with their ``agreeing`` answers."""
         if self.cliques is None:
@@ -51,10 +58,14 @@ class NearCopies:
         return self._checked(self.candidates.union(spokes))
 
     def _checked(self, pairs: DataFrame) -> DataFrame:
-        pairs = pairs.distinct()
+        pairs = materialise(pairs.distinct())
+        involved = pairs.select(F.explode(F.array("a", "b")).alias("submission_id"))
+        sheets = self.entries.select("submission_id", "answers")
+        sheets = lookup_join(sheets, involved, ["submission_id"], ["submission_id"], "left_semi")
         for side in "ab":
-            pairs = pairs.join(self.patterns.select("pattern", "answers").toDF(side, f"answers_{side}").hint("merge"), side)
-        agreeing = F.size(F.filter(F.zip_with("answers_a", "answers_b", lambda a, b: a == b), lambda same: same))
+            pairs = pairs.join(sheets.toDF(side, f"answers_{side}").hint("merge"), side)
+        alike = F.zip_with("answers_a", "answers_b", lambda a, b: (a == b) & (a != ""))
+        agreeing = F.size(F.filter(alike, lambda same: same))
         counted = pairs.select("a", "b", agreeing.alias("agreeing"))
         return counted.filter(F.col("agreeing") >= len(QUESTIONS) - MAX_DIFFERENCES)
 
@@ -62,27 +73,29 @@ class NearCopies:
 def find_near_copies(submissions: DataFrame, crowded: int = CROWDED) -> NearCopies:
     """Group the submissions into patterns, and the patterns into buckets and cliques.
 
-    ``members`` gives each submission's ``pattern``. Blank answers never agree, so entries with more
-    than two of them are near copies of nothing and are left out.
+    Blank answers never agree, so entries with more than two of them are near copies of nothing.
     """
-    who = ["league_id", "submission_id", "received_at"]
-    entries = submissions.select(*who, F.trim("team").alias("team"), given_answers().alias("answers")).distinct()
-    digest = F.unhex(F.sha2(F.to_json(F.struct("league_id", "answers")), 256))
-    entries = materialise(entries.withColumns({"digest": digest, "filled": F.size(F.array_compact("answers"))}))
+    cells = F.transform("answers", lambda answer, position: F.when(answer != "", F.xxhash64(position, answer)))
+    # A band's hash is the XOR of its cells' hashes, and so is null if one of them is blank.
+    bands = (" ^ ".join(f"cells[{position}]" for position in QUESTIONS[band::BANDS]) for band in range(BANDS))
+    summaries = {
+        "digest": F.array(*(F.xxhash64(F.lit(seed), "league_id", "cells") for seed in range(2))),
+        "bands": F.array(*map(F.expr, bands)),
+        "filled": F.size(F.array_compact("cells")),
+    }
+    distinct = submissions.select(*WHOSE, F.trim("team").alias("team"), trimmed_answers().alias("answers")).distinct()
+    entries = materialise(distinct.withColumn("cells", cells).withColumns(summaries))
     entries = entries.filter(F.col("filled") >= len(QUESTIONS) - MAX_DIFFERENCES)
     patterns = materialise(
-        entries.groupBy("digest", "league_id", "filled", "answers").agg(
-            F.min("submission_id").alias("pattern"), F.count("*").alias("copies")
-        )
+        entries.groupBy("league_id", *summaries).agg(F.min("submission_id").alias("pattern"), F.count("*").alias("copies"))
     )
-    members = entries.drop("answers").join(patterns.select("digest", "pattern", "copies").hint("merge"), "digest")
 
     buckets = materialise(_with_company(_buckets(patterns), "bucket"))
     ordinary, overfull = buckets.filter(F.col("size") <= crowded), buckets.filter(F.col("size") > crowded)
     lower, higher = (ordinary.select("bucket", F.col("pattern").alias(side)) for side in "ab")
     candidates = lower.join(higher, "bucket").filter(F.col("a") < F.col("b")).select("a", "b")
-    cliques = None if overfull.isEmpty() else materialise(_with_company(_cliques(overfull, patterns), "clique"))
-    return NearCopies(members.drop("digest"), patterns, candidates, cliques)
+    cliques = None if overfull.isEmpty() else materialise(_with_company(_cliques(overfull, entries), "clique"))
+    return NearCopies(entries, patterns, candidates, cliques)
 
 
 def _with_company(rows: DataFrame, key: str) -> DataFrame:
@@ -91,17 +104,11 @@ def _with_company(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(groups.filter(F.col("size") > 1).hint("shuffle_hash"), key)
 
 
-def _hash_unless_blank(values: Column, *label: Column | str) -> Column:
-    return F.when(F.forall(values, F.isnotnull), F.xxhash64(*label, values))
-
-
 def _buckets(patterns: DataFrame) -> DataFrame:
     """Each pattern's ``bucket`` for every ``band_pair`` whose leaving out hides all its blanks."""
-    cells = (", ".join(f"answers[{position}]" for position in QUESTIONS[band::BANDS]) for band in range(BANDS))
-    banded = patterns.withColumn("bands", F.array(*(_hash_unless_blank(F.expr(f"array({band})")) for band in cells)))
-    kept = (F.array(*(F.col("bands")[band] for band in range(BANDS) if band not in pair)) for pair in BAND_PAIRS)
-    keys = F.array(*(_hash_unless_blank(bands, "league_id", F.lit(index)) for index, bands in enumerate(kept)))
-    return banded.select("pattern", F.posexplode(keys).alias("band_pair", "bucket")).dropna()
+    kept = (" ^ ".join(f"bands[{band}]" for band in range(BANDS) if band not in pair) for pair in BAND_PAIRS)
+    rests = patterns.select("league_id", "pattern", F.posexplode(F.array(*map(F.expr, kept))).alias("band_pair", "rest"))
+    return rests.dropna().select("pattern", "band_pair", F.xxhash64("league_id", "rest").alias("bucket"))
 
 
 def _question_pairs() -> Column:
@@ -113,21 +120,20 @@ def _question_pairs() -> Column:
     return F.from_json(F.lit(str(list(shares.values()))), "array<array<array<int>>>")
 
 
-def _cliques(buckets: DataFrame, patterns: DataFrame) -> DataFrame:
+def _cliques(buckets: DataFrame, entries: DataFrame) -> DataFrame:
     """Each pattern's ``clique`` for every pair of questions that its crowded buckets answer for.
 
-    A pattern's hash is the XOR of its cells' hashes, so leaving two cells out takes two steps.
+    The hash of all filled cells is their XOR, so leaving two out takes two steps.
     """
     wanted = buckets.groupBy("pattern").agg(F.collect_list("band_pair").alias("band_pairs"))
-    hashes = F.transform("answers", lambda answer, position: F.when(answer.isNotNull(), F.xxhash64(position, answer)))
-    whole = F.aggregate(F.array_compact("hashes"), F.lit(0).cast("bigint"), lambda total, cell: total.bitwiseXOR(cell))
-    hashed = wanted.join(patterns.hint("merge"), "pattern").withColumn("hashes", hashes).withColumn("whole", whole)
+    sheets = entries.select(F.col("submission_id").alias("pattern"), "league_id", "filled", "cells")
+    whole = F.aggregate(F.array_compact("cells"), F.lit(0).cast("bigint"), lambda total, cell: total.bitwiseXOR(cell))
     masked = (
-        spread(hashed, "pattern")
+        spread(wanted.join(sheets.hint("merge"), "pattern").withColumn("whole", whole), "pattern")
         .withColumn("band_pair", F.explode("band_pairs"))
         .withColumn("left_out", F.explode(F.get(_question_pairs(), "band_pair")))
     )
-    first, second = (F.get("hashes", F.col("left_out")[index]) for index in (0, 1))
+    first, second = (F.get("cells", F.col("left_out")[index]) for index in (0, 1))
     rest = F.col("whole").bitwiseXOR(F.coalesce(first, F.lit(0))).bitwiseXOR(F.coalesce(second, F.lit(0)))
     hides_blanks = F.col("filled") + first.isNull().cast("int") + second.isNull().cast("int") == len(QUESTIONS)
-    return masked.filter(hides_blanks).select("pattern", F.xxhash64("league_id", "left_out", rest).alias("clique"))
+    return masked.filter(hides_blanks).select("pattern", F.xxhash64("league_id", rest).alias("clique"))

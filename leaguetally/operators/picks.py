@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leaguetally.form import CHOICE_QUESTIONS, FREE_TEXT_NUMBERS, FREE_TEXT_QUESTIONS, LEAGUE_QUESTION
 from leaguetally.functions.text import blank_to_null, plain
 from leaguetally.operators.joins import cluster
-from leaguetally.operators.reshape import given_answers, long_responses, responses_to
+from leaguetally.operators.reshape import long_responses, responses_to, trimmed_answers
 
 
 def answer_counts(entries: DataFrame) -> DataFrame:
@@ -33,8 +33,9 @@ def statements(submissions: DataFrame) -> DataFrame:
 
 
 def choice_entries(submissions: DataFrame) -> DataFrame:
-    """Each submission once, with its ``answers`` to the choice questions; blanks are null."""
-    return submissions.select("league_id", "submission_id", given_answers(CHOICE_QUESTIONS).alias("answers")).distinct()
+    """Each submission once, with its ``answers`` to the choice questions."""
+    answers = trimmed_answers(CHOICE_QUESTIONS).alias("answers")
+    return submissions.select("league_id", "submission_id", answers).distinct()
 
 
 def league_sizes(submissions: DataFrame) -> DataFrame:

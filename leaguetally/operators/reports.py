@@ -1,11 +1,13 @@
 """The CSV lines of the two files that organisers open: the question template and the results."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaguetally.form import SEASON_WEEKS
+from leaguetally.form import LEAGUE_WEEK, SEASON_WEEKS, TEAM
 from leaguetally.functions import labels
-from leaguetally.functions.csv_text import join_fields
+from leaguetally.functions.csv_text import join_fields, quote
 from leaguetally.functions.text import plain_decimal
 from leaguetally.operators.history import team_seasons
 
@@ -27,50 +29,51 @@ def template_lines(catalog: DataFrame) -> DataFrame:
 
 
 def result_lines(report: DataFrame) -> DataFrame:
-    """Each league's results as ``line`` values in `result_order`, the header at rank 0.
-
-    ``report`` has a team's week, rank, movement and score, and its earlier columns in the arrays
-    ``earlier_labels`` and ``earlier_figures``.
-    """
+    """The lines of each league's results from the rows of `attach_published`, the header at rank 0."""
     week = F.col("week")
+    header = _header([_week_labels(week, F.lit(True)), _fields_if_any(F.col("earlier_labels"))])
+    figures = _week_figures(week, F.lit(True), F.col("rank"), F.col("score"))
+    record = _record([figures, _fields_if_any(F.col("earlier_figures"))])
+    layouts = report.select("league_id", "week", "earlier_labels").distinct()
+    return _lines(layouts.select("league_id", header), report.select(*TEAM, "rank", record))
 
-    def line(team: list[Column], rank: Column, movement: Column, score: Column, earlier: str) -> Column:
-        current = F.when(week == 1, F.array(*team, rank, score)).otherwise(F.array(*team, rank, movement, score))
-        return join_fields(F.concat(current, earlier)).alias("line")
 
-    header = line(
-        [F.lit(labels.TEAM_LABEL), F.lit(labels.PAY_TYPE_LABEL)],
-        labels.rank_label(week),
-        F.lit(labels.MOVEMENT_LABEL),
-        labels.score_label(week),
-        "earlier_labels",
-    )
-    record = line(
-        [F.col("team"), F.col("pay_type")],
-        F.col("rank").cast("string"),
-        F.col("movement").cast("string"),
-        plain_decimal(F.col("score")),
-        "earlier_figures",
-    )
-    layouts = report.select("league_id", "week", "earlier_labels").distinct()
-    records = report.select("league_id", "rank", "team", "pay_type", record)
-    return records.unionByName(layouts.select("league_id", F.lit(0).alias("rank"), header), allowMissingColumns=True)
+def season_lines(history: DataFrame, weeks: Sequence[int] = SEASON_WEEKS) -> DataFrame:
+    """The same for each league's newest week, from the standings of all the weeks that it has run."""
+    header = F.transform("weeks", lambda week, age: _week_labels(week, age == 0))
+    record = F.transform("weeks", lambda run, age: _week_figures(run["week"], age == 0, run["rank"], run["score"]))
+    in_season = history.filter(F.col("week").isin(*weeks)).select(*LEAGUE_WEEK).distinct()
+    layouts = in_season.groupBy("league_id").agg(F.sort_array(F.collect_list("week"), asc=False).alias("weeks"))
+    records = team_seasons(history, weeks).select(*TEAM, F.get("weeks", 0)["rank"].alias("rank"), _record([record]))
+    return _lines(layouts.select("league_id", _header([header])), records)
 
 
-def season_lines(history: DataFrame) -> DataFrame:
-    """`result_lines` for each league's newest week, from the standings of all its weeks."""
+def _lines(headers: DataFrame, records: DataFrame) -> DataFrame:
+    return records.unionByName(headers.withColumn("rank", F.lit(0)), allowMissingColumns=True)
 
-    def labels_of(past: Column) -> Column:
-        return F.array(labels.rank_label(past["week"]), labels.score_label(past["week"]))
 
-    def figures_of(past: Column) -> Column:
-        return F.array(past["rank"].cast("string"), plain_decimal(past["score"]))
+def _header(weeks: list[Column]) -> Column:
+    return F.concat_ws(",", F.lit(labels.TEAM_LABEL), F.lit(labels.PAY_TYPE_LABEL), *weeks).alias("line")
 
-    earlier = {
-        "earlier_labels": F.flatten(F.transform("earlier", labels_of)),
-        "earlier_figures": F.flatten(F.transform("earlier", figures_of)),
-    }
-    return result_lines(team_seasons(history).withColumns(earlier))
+
+def _record(weeks: list[Column]) -> Column:
+    return F.concat_ws(",", quote(F.col("team")), quote(F.col("pay_type")), *weeks).alias("line")
+
+
+def _week_labels(week: Column, is_newest: Column) -> Column:
+    movement = F.when(is_newest & (week > 1), labels.MOVEMENT_LABEL)
+    return F.concat_ws(",", labels.rank_label(week), movement, labels.score_label(week))
+
+
+def _week_figures(week: Column, is_newest: Column, rank: Column, score: Column) -> Column:
+    rank, movement, score = (
+        F.coalesce(figure.cast("string"), F.lit("")) for figure in (rank, F.col("movement"), plain_decimal(score))
+    )
+    return F.concat_ws(",", rank, F.when(is_newest & (week > 1), movement), score)
+
+
+def _fields_if_any(values: Column) -> Column:
+    return F.when(F.size(values) > 0, join_fields(values))
 
 
 def result_order() -> list[Column]:

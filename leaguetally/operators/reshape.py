@@ -57,12 +57,6 @@ def trimmed_answers(positions: Iterable[int] = QUESTIONS) -> Column:
     return F.expr(f"array({', '.join(f'trim({column_of(position)})' for position in positions)})")
 
 
-def given_answers(positions: Iterable[int] = QUESTIONS) -> Column:
-    """As `trimmed_answers`, with null for every blank."""
-    cells = (f"nullif(trim({column_of(position)}), '')" for position in positions)
-    return F.expr(f"array({', '.join(cells)})")
-
-
 def trimmed_team() -> list[Column]:
     """``team`` and ``pay_type`` as they identify a team everywhere: without outer spaces."""
     return [F.trim(name).alias(name) for name in ("team", "pay_type")]
@@ -98,7 +92,8 @@ def split_answers(cells: DataFrame, rule: SplitRule = TWO_STATEMENTS) -> DataFra
 def long_responses(entries: DataFrame, rule: SplitRule = TWO_STATEMENTS) -> DataFrame:
     """One row per entry, question and part, null answers included. Needs no shuffle."""
     whose = entry_columns(entries)
-    cells = entries.select(*whose, F.posexplode("answers").alias("position", "answer"))
+    # A plain explode makes Spark test the array's size at the scan, for which it builds it twice.
+    cells = entries.select(*whose, F.posexplode_outer("answers").alias("position", "answer")).dropna(subset="position")
     number = question_number(F.col("position")).alias("question_number")
     return split_answers(cells.select(*whose, "answer", number), rule)
 

@@ -1,6 +1,7 @@
 """Checks on the entries themselves, before any key is applied."""
 
 import unicodedata
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,41 +11,44 @@ from leaguetally.form import COUNTING_QUESTION, FIXED_CHOICES, FREE, PAYING, QUE
 from leaguetally.functions.text import blank_to_null, guessed_count, normalise, split_at
 from leaguetally.functions.times import whole_seconds_between
 from leaguetally.operators.deadlines import with_timing
-from leaguetally.operators.reshape import given_answers
+from leaguetally.operators.reshape import melt
 from leaguetally.sources.hosted import read_submissions
 from leaguetally.sources.tables import read_table
 from leaguetally.storage.parquet import save_table
 from leaguetally.storage.scratch import materialise, new_folder
 
 
-def _off_the_list(choices: tuple[str, ...], positions: tuple[int, ...]) -> Column:
-    return F.size(F.filter(given_answers(positions), lambda answer: ~answer.isin(*choices)))
+def _cells_where(condition: str, positions: Iterable[int]) -> Column:
+    """How many of the trimmed cells meet a SQL condition, a null cell being taken as empty."""
+    return F.expr(" + ".join(f"int(coalesce(trim({column_of(position)}), '') {condition})" for position in positions))
 
 
-def with_problems(submissions: DataFrame) -> DataFrame:
-    """Each submission once, with ``problems``: a map from each problem to how often it occurs."""
+def _problem_counts() -> dict[str, Column]:
     guess = F.col(column_of(COUNTING_QUESTION))
     counts = {
         "redelivered": F.when(F.col("count") > 1, F.col("count")),
         "blank_team": blank_to_null(F.trim("team")).isNull(),
         "bad_pay_type": F.col("pay_type").isNull() | ~F.trim("pay_type").isin(PAYING, FREE),
-        "blank_answer": len(QUESTIONS) - F.size(F.array_compact(given_answers())),
-        "bad_choice": sum(_off_the_list(choices, positions) for choices, positions in FIXED_CHOICES.items()),
+        "blank_answer": _cells_where("= ''", QUESTIONS),
+        "bad_choice": sum(_cells_where(f"NOT IN {('', *choices)}", asked) for choices, asked in FIXED_CHOICES.items()),
         "bad_number": (F.trim(guess) != "") & guessed_count(guess).isNull(),
     }
-    found = F.map_from_arrays(F.lit(list(counts)), F.array(*(count.cast("bigint") for count in counts.values())))
-    deliveries = submissions.groupBy(*submissions.columns).count()
-    return deliveries.withColumn("problems", F.map_filter(found, lambda _, count: count > 0)).drop("count")
+    return {name: F.coalesce(count.cast("bigint"), F.lit(0)) for name, count in counts.items()}
 
 
 def validate_submissions(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """Sort submissions into a review table and a clean table, and list the problems of the former."""
+    """Sort submissions, once each, into a review table and a clean table, and list what is wrong.
+
+    The review table has a column for each problem, with the number of times that it occurs.
+    """
     storage = storage or new_folder(spark)
-    checked = materialise(with_problems(read_submissions(spark, data_dir)))
-    flagged = F.size("problems") > 0
-    save_table(checked.filter(~flagged).drop("problems"), f"{storage}/clean_submissions")
+    submissions, problems = read_submissions(spark, data_dir), _problem_counts()
+    checked = materialise(submissions.groupBy(*submissions.columns).count().withColumns(problems).drop("count"))
+    flagged = F.greatest(*problems) > 0
+    save_table(checked.filter(~flagged).drop(*problems), f"{storage}/clean_submissions")
     review = save_table(checked.filter(flagged), f"{storage}/submissions_for_review")
-    return review.select("submission_id", "league_id", F.explode("problems").alias("problem", "occurrences"))
+    found = melt(review, ["submission_id", "league_id"], list(problems), "occurrences", "problem")
+    return found.filter(F.col("occurrences") > 0).select("submission_id", "league_id", "problem", "occurrences")
 
 
 def submission_times(spark: SparkSession, data_dir: str) -> DataFrame:

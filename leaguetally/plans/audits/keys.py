@@ -12,7 +12,7 @@ from leaguetally.sources.hosted import read_catalog, read_keys
 
 def find_key_problems(keys: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per question of a week and ``problem``, with the number of key lines that show it."""
-    form = catalog.select(*LEAGUE_QUESTION, "position", F.col("points").alias("form_points"))
+    form = catalog.select(*LEAGUE_QUESTION, "position", F.col("points").alias("form_points")).hint("merge")
     included, numbered = F.col("included"), F.count("question_number")
     problems = {
         "unknown": F.count_if(F.col("position").isNull()),

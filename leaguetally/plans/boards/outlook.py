@@ -88,7 +88,7 @@ def suppose_outcomes(entries: DataFrame, totals: DataFrame, questions: DataFrame
     counted = answer_counts(entries).select(*pick, "picks").union(surplus).filter(F.col("answer") != "")
     gaining = counted.groupBy(*pick).agg(F.sum("picks").alias("teams_gaining"))
 
-    raised = join_null_safe(held, near, TEAM).join(stakes, KEY_QUESTION)
+    raised = join_null_safe(held, near.hint("merge"), TEAM).join(stakes, KEY_QUESTION)
     levels = (
         raised.withColumn("best", rounded(F.col("score") + F.col("worth") * F.col("count")))
         .filter(F.col("best") >= F.col("lead"))

@@ -65,7 +65,8 @@ def biggest_movers(spark: SparkSession, data_dir: str, places: int = 3) -> DataF
 
 def summarise_seasons(standings: DataFrame) -> DataFrame:
     """One row per team about its whole season."""
-    climbed = F.coalesce(F.col("movement") > 0, F.lit(False))
+    after_first = F.col("week") > 1
+    climbed = F.coalesce(after_first & (F.col("movement") > 0), F.lit(False))
     last_pause = F.max(F.when(~climbed, F.col("week"))).over(Window.partitionBy(*TEAM).orderBy("week"))
     weeks = with_movement(standings).withColumn("climb", F.col("week") - last_pause)
     return weeks.groupBy(*TEAM).agg(
@@ -76,7 +77,7 @@ def summarise_seasons(standings: DataFrame) -> DataFrame:
         F.max_by("score", "week").alias("final_score"),
         F.count_if((F.col("rank") == 1) & F.col("score").isNotNull()).cast("int").alias("weeks_leading"),
         F.max("climb").alias("longest_climb"),
-        F.count_if(F.col("score_change") < 0).cast("int").alias("score_drops"),
+        F.count_if(after_first & (F.col("score_change") < 0)).cast("int").alias("score_drops"),
     )
 
 

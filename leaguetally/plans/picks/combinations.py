@@ -5,10 +5,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from leaguetally.form import CHOICE_QUESTIONS, number_of
+from leaguetally.operators.encoding import encode_answers
 from leaguetally.operators.picks import choice_entries
 from leaguetally.sources.hosted import read_submissions
 from leaguetally.storage.scratch import materialise
@@ -25,13 +26,11 @@ def frequent_sets(entries: DataFrame) -> DataFrame:
     by matrix products, and only those counts are shuffled.
     """
     total = entries.count()
-    picks = entries.select(F.posexplode("answers").alias("choice", "answer")).dropna().groupBy("choice", "answer")
-    frequent = sorted(picks.agg(F.count("*").alias("holders")).filter(F.col("holders") * ONE_IN >= total).collect())
+    picks = entries.mapInArrow(_count_picks, "choice bigint, answer string, holders bigint").groupBy("choice", "answer")
+    frequent = sorted(picks.agg(F.sum("holders").alias("holders")).filter(F.col("holders") * ONE_IN >= total).collect())
 
-    held = F.array(*(F.col("answers")[pick.choice].eqNullSafe(pick.answer) for pick in frequent))
     sets = (
-        entries.select(held.cast("array<boolean>").alias("held"))
-        .mapInArrow(partial(_count_sets, len(frequent)), "first bigint, second bigint, third bigint, entries bigint")
+        entries.mapInArrow(partial(_count_sets, frequent), "first bigint, second bigint, third bigint, entries bigint")
         .groupBy("first", "second", "third")
         .agg(F.sum("entries").alias("entries"))
         .filter(F.col("entries") * ONE_IN >= total)
@@ -51,11 +50,21 @@ def frequent_sets(entries: DataFrame) -> DataFrame:
     )
 
 
-def _count_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_picks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codes, choices, answers = encode_answers(batch["answers"])
+        yield pa.record_batch([choices, answers, np.bincount(codes[codes >= 0])], names=["choice", "answer", "holders"])
+
+
+def _count_sets(picks: list[Row], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the holders of picks ``first < second <= third``; a pair repeats its second pick."""
+    width = len(picks)
     counts = np.zeros((width, width, width), dtype=np.int64)
     for batch in batches:
-        held = batch["held"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), width)
+        codes, choices, answers = encode_answers(batch["answers"])
+        code_of = {option: code for code, option in enumerate(zip(choices, answers.to_pylist()))}
+        wanted = [code_of.get((pick.choice, pick.answer), len(code_of)) for pick in picks]
+        held = codes[:, [pick.choice for pick in picks]] == wanted
         for first in range(width):
             later = held[held[:, first], first + 1 :].astype(np.float64)
             counts[first, first + 1 :, first + 1 :] += np.triu(later.T @ later).astype(np.int64)

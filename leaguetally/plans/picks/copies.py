@@ -17,11 +17,10 @@ def copy_pairs(found: NearCopies) -> DataFrame:
     its nature quadratic in a group of copies; `copy_groups` describes the same in linear size.
     """
     repeated = found.patterns.filter(F.col("copies") > 1).select("pattern", "pattern", "filled")
-    links = found.all_links().union(repeated)
-    one, other = (
-        found.members.select("pattern", "submission_id", "team", "league_id").toDF(side, f"id_{side}", f"team_{side}", "league_id")
-        for side in "ab"
-    )
+    links = materialise(found.all_links().union(repeated))
+    linked = links.select(F.explode(F.array("a", "b")).alias("pattern")).distinct()
+    members = materialise(found.members().join(linked, "pattern").select("pattern", "submission_id", "team", "league_id"))
+    one, other = (members.toDF(side, f"id_{side}", f"team_{side}", "league_id") for side in "ab")
     pairs = salted_join(materialise(one.join(links, "a")), other.drop("league_id"), ["b"], ["id_a"])
     return pairs.filter((F.col("a") != F.col("b")) | (F.col("id_a") < F.col("id_b"))).select(
         "league_id",
@@ -36,7 +35,8 @@ def copy_groups(found: NearCopies) -> DataFrame:
     """Every submission with a near copy, and the ring that chains of near copies connect it to."""
     components = connected_components(materialise(found.spanning_links())).toDF("pattern", "component")
     members = materialise(
-        found.members.join(components, "pattern", "left")
+        found.members()
+        .join(components, "pattern", "left")
         .filter(F.col("component").isNotNull() | (F.col("copies") > 1))
         .withColumn("ring_id", F.coalesce("component", "pattern"))
     )

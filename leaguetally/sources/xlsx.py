@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 TEXT, NUMBER, BOOLEAN = "text", "number", "boolean"
+LAST_ROW = 1_048_576
 
 # What a cut-off, foreign or internally inconsistent file raises on the way to its cells.
 UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
@@ -34,6 +35,8 @@ def first_sheet_cells(workbook: bytes) -> Iterator[tuple[int, int, str, str]]:
     row_no = 0
     for row in sheet.iterfind("{*}sheetData/{*}row"):
         row_no, column_no = int(row.get("r", row_no + 1)), 0
+        if not 1 <= row_no <= LAST_ROW:
+            raise ValueError(f"a sheet has no row {row_no}")
         namespace = row.tag.removesuffix("row")
         for cell in row.findall(f"{namespace}c"):
             column_no = _column_of(cell.get("r", "")) or column_no + 1

@@ -8,7 +8,7 @@ target and then moves the file into place. A task that is run twice leaves the s
 import itertools
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from operator import itemgetter
 
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from leaguetally.storage.paths import qualified
 
+COPY_BYTES = 1024 * 1024
+
 
 def write_files(chunks: DataFrame, root: str, order: Sequence[str] = ()) -> int:
     """Write ``content`` to ``path`` below ``root`` and return the number of files.
@@ -28,13 +30,13 @@ def write_files(chunks: DataFrame, root: str, order: Sequence[str] = ()) -> int:
     A file may come in several rows, which are joined in the order of the ``order`` columns.
     """
     writer = partial(_write_chunks, qualified(chunks.sparkSession, root))
-    written = (
-        chunks.repartition("path")
-        .sortWithinPartitions("path", *order)
-        .select("path", F.col("content").cast("binary"))
-        .mapInArrow(writer, "files bigint")
-    )
-    return written.agg(F.sum("files")).first()[0] or 0
+    ordered = chunks.repartition("path").sortWithinPartitions("path", *order)
+    return _run(ordered.select("path", F.col("content").cast("binary")), writer)
+
+
+def copy_files(pairs: DataFrame, root: str) -> int:
+    """Copy each ``source`` that exists to ``path``, both below ``root``, and return how many did."""
+    return _run(pairs.select("source", "path"), partial(_copy, qualified(pairs.sparkSession, root)))
 
 
 def write_lines(lines: DataFrame, root: str, order: Sequence[Column | str]) -> int:
@@ -62,27 +64,56 @@ def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([files.values, *position, content], names=["path", "task", "batch", "content"])
 
 
-def _write_chunks(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open(root)
-    chunks = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
-    files = 0
+def _run(rows: DataFrame, work: Callable[[Iterator[dict]], int]) -> int:
+    """Hand every partition's rows to ``work`` and add up the numbers of files that it reports."""
+
+    def count_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = work(itertools.chain.from_iterable(batch.to_pylist() for batch in batches))
+        yield pa.record_batch([[files]], names=["files"])
+
+    return rows.mapInArrow(count_files, "files bigint").agg(F.sum("files")).first()[0] or 0
+
+
+def _write_chunks(root: str, chunks: Iterator[dict]) -> int:
+    folder = _Folder(root)
     for path, parts in itertools.groupby(chunks, key=itemgetter("path")):
-        target = posixpath.normpath(f"{base}/{path}")
-        if not target.startswith(f"{base}/"):
+        folder.replace(path, map(itemgetter("content"), parts))
+    return folder.files_written
+
+
+def _copy(root: str, pairs: Iterator[dict]) -> int:
+    folder = _Folder(root)
+    for pair in pairs:
+        source = folder.locate(pair["source"])
+        if folder.file_system.get_file_info(source).is_file:
+            with folder.file_system.open_input_stream(source, compression=None) as stream:
+                folder.replace(pair["path"], iter(partial(stream.read, COPY_BYTES), b""))
+    return folder.files_written
+
+
+class _Folder:
+    """A storage folder as a task sees it. Tasks have no JVM at hand, so this goes through Arrow."""
+
+    def __init__(self, uri: str) -> None:
+        scheme, _, rest = uri.rstrip("/").partition(":")
+        if scheme == "file":
+            self.file_system, self.base = pafs.LocalFileSystem(), "/" + rest.lstrip("/")
+        else:
+            self.file_system, self.base = pafs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+        self.files_written = 0
+
+    def locate(self, path: str) -> str:
+        target = posixpath.normpath(f"{self.base}/{path}")
+        if not target.startswith(f"{self.base}/"):
             raise ValueError(f"{path!r} lies outside the storage folder")
-        folder = posixpath.dirname(target)
-        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-        file_system.create_dir(folder)
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            for part in parts:
-                stream.write(part["content"])
-        file_system.move(draft, target)
-        files += 1
-    yield pa.record_batch([[files]], names=["files"])
-
-
-def _open(root: str) -> tuple[pafs.FileSystem, str]:
-    scheme, _, rest = root.rstrip("/").partition(":")
-    if scheme == "file":
-        return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return pafs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+        return target
+
+    def replace(self, path: str, chunks: Iterable[bytes]) -> None:
+        target = self.locate(path)
+        draft = f"{posixpath.dirname(target)}/.draft-{uuid.uuid4().hex}"
+        self.file_system.create_dir(posixpath.dirname(target))
+        with self.file_system.open_output_stream(draft, compression=None) as stream:
+            for chunk in chunks:
+                stream.write(chunk)
+        self.file_system.move(draft, target)
+        self.files_written += 1

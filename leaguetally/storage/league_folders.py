@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguetally.operators.reports import result_order, template_lines
-from leaguetally.storage.files import write_files, write_lines
+from leaguetally.session import settings_unless_set
+from leaguetally.storage import paths
+from leaguetally.storage.files import copy_files, write_files, write_lines
 
 SAVE_TIME_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -106,13 +109,20 @@ class LeagueFolders:
 
     def list(self) -> LeagueListing:
         """List every league's files, in parallel."""
+        paths.make_folder(self.spark, self.root)
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return LeagueListing(reader.load(self.root), self.names)
+        # By default Spark starts a task for every folder, which takes longer than listing it.
+        with settings_unless_set(self.spark, {LISTING_TASKS: str(4 * self.spark.sparkContext.defaultParallelism)}):
+            return LeagueListing(reader.load(self.root), self.names)
 
     def write(self, files: DataFrame) -> int:
         """Write rows of ``league_id``, ``file_name`` and ``content``, replacing what is there."""
         return write_files(files.select(self._path(F.col("file_name")), "content"), self.root)
 
+    def copy(self, leagues: DataFrame, source: Column, target: Column) -> int:
+        """Copy a file to another name in the folder of each given league that has it."""
+        return copy_files(leagues.select(self._path(source).alias("source"), self._path(target)), self.root)
+
     def write_templates(self, catalog: DataFrame) -> int:
         """Replace each league's question template."""
         lines = template_lines(catalog).select("*", self._path(F.lit(self.names.template)))

@@ -32,6 +32,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folders."""
     file_system, location = _locate(spark, path)

@@ -8,6 +8,7 @@ the storage folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from leaguetally.session import settings_unless_set
 from leaguetally.storage.scratch import materialise
 from leaguetally.storage.slices import SliceTable
 
@@ -22,14 +23,8 @@ STATE_SETTINGS = {
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream, with `STATE_SETTINGS` where the session has made no choice of its own."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+    with settings_unless_set(spark, STATE_SETTINGS):
         return writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter) -> None:

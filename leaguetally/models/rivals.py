@@ -17,7 +17,7 @@ from leaguetally.storage.scratch import materialise
 
 ENTRIES_PER_BLOCK = 2_048
 ORDERINGS = 4
-ANSWERS_PER_KEY = 32
+ANSWERS_PER_KEY = 24
 
 
 def nearest_rivals(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguetally.form import LEAGUE_WEEK, SEASON_WEEKS, TEAM, TEAM_WEEK, TWO_STATEMENTS, SplitRule
-from leaguetally.functions.matching import comparable, is_correct, points_earned, rounded
+from leaguetally.functions.matching import comparable, is_correct, is_match, points_earned, rounded
 from leaguetally.operators.grading import slot_answer, with_accepted, with_slots
 from leaguetally.operators.joins import salted_join
 from leaguetally.operators.ranking import with_rank
@@ -44,21 +44,26 @@ def sum_entries(
     The detail is never built. A season's keys lie side by side on one card per question, so each
     answer is picked out and normalised once for all weeks, and a team is one row in the shuffle.
     """
+    given, multiple = F.col("given"), F.col("multiple_answers")
     pairs = salted_join(entries, with_slots(_key_cards(key), rule), ["league_id"], entry_columns(entries))
-    pairs = pairs.withColumn("given", comparable(slot_answer(rule), F.col("multiple_answers")))
-    columns = range(WEEKS_PER_CARD)
-    marked = pairs.withColumns({f"correct_{column}": _correct_in(column) for column in columns})
-    scores = (points_earned(F.col(f"correct_{column}"), F.col(f"points_{column}")) for column in columns)
-    sums = marked.groupBy(*by, "first_week").agg(
-        F.max(F.size("answers")).alias("questions"),
-        F.bit_or("weeks_keyed").alias("weeks_keyed"),
-        F.array(*map(F.sum, scores)).alias("scores"),
+    pairs = pairs.withColumns(
+        {"given": comparable(slot_answer(rule), multiple), "on_form": F.col("position") < F.size("answers")}
     )
+    earned = (
+        F.sum(F.when(F.col("on_form") & is_match(given, F.col(f"accepted_{column}"), multiple), F.col(f"worth_{column}")))
+        for column in range(WEEKS_PER_CARD)
+    )
+    sums = pairs.groupBy(*by, "first_week").agg(
+        F.expr("bit_or(keyed) FILTER (WHERE size(answers) > 0)").alias("keyed"),
+        F.expr("bit_or(if(given IS NULL, scores_blanks, scores_answers)) FILTER (WHERE on_form)").alias("scored"),
+        F.array(*earned).alias("earned"),
+    )
+    week = (F.col("first_week") + F.col("column")).cast("int")
+    score = F.when(F.getbit("scored", "column") == 1, F.coalesce("points", F.lit(0.0)))
     return (
-        sums.select("*", F.posexplode("scores").alias("column", "score"))
-        .filter((F.col("questions") > 0) & (F.getbit("weeks_keyed", "column") == 1))
-        .withColumn("week", (F.col("first_week") + F.col("column")).cast("int"))
-        .select(*LEAGUE_WEEK, *by[1:], "score")
+        sums.select("*", F.posexplode_outer("earned").alias("column", "points"))
+        .filter(F.getbit("keyed", "column") == 1)
+        .select("league_id", week.alias("week"), *by[1:], score.alias("score"))
     )
 
 
@@ -74,31 +79,33 @@ def rank_entries(entries: DataFrame, key: DataFrame, rule: SplitRule = TWO_STATE
 
 
 def _key_cards(key: DataFrame) -> DataFrame:
-    """Pivot key lines by week, with a column each for the weeks from ``first_week`` on.
+    """Pivot key lines by week: ``accepted_N`` and its ``worth_N`` for the weeks from ``first_week`` on.
 
-    Lines that rule alike are merged by adding their points. A question with conflicting lines in
-    one week gets a further card for each. ``weeks_keyed`` has a bit for each filled column.
+    Lines that accept the same text are merged by adding their worth, and a question with conflicting
+    lines in one week gets a further card for each. Three masks have a bit per week: ``keyed`` if it
+    has a line, ``scores_answers`` if that gives an answer a score, be it 0, and ``scores_blanks`` if
+    it gives a null answer one.
     """
+    accepted = F.col("accepted")
+
+    def score_of(given: Column) -> Column:
+        return points_earned(is_correct(given, accepted, F.col("included"), F.col("multiple_answers")), F.col("points"))
+
     column = F.pmod(F.col("week").cast("bigint") - 1, F.lit(WEEKS_PER_CARD))
     card = ["league_id", "first_week", "question_number", "multiple_answers"]
     lines = (
         with_accepted(key)
         .withColumns({"first_week": F.col("week") - column, "column": column.cast("int")})
-        .groupBy(*card, "column", "included", "accepted")
-        .agg(F.sum("points").alias("points"))
+        .groupBy(*card, "column", "accepted")
+        .agg(F.sum(score_of(accepted)).alias("worth"), F.sum(score_of(F.lit(None).cast("string"))).alias("if_blank"))
         .repartition(*card)
-        .withColumn("copy", F.row_number().over(Window.partitionBy(*card, "column").orderBy("included", "accepted")))
+        .withColumn("copy", F.row_number().over(Window.partitionBy(*card, "column").orderBy(accepted)))
     )
-    cells = (
-        F.expr(f"max({field}) FILTER (WHERE `column` = {column})").alias(f"{field}_{column}")
+    masks = {"keyed": "`column`", "scores_answers": "worth", "scores_blanks": "if_blank"}
+    cells = [f"bit_or(if({value} IS NULL, 0, shiftleft(1, `column`))) AS {name}" for name, value in masks.items()]
+    cells += [
+        f"max({field}) FILTER (WHERE `column` = {column}) AS {field}_{column}"
         for column in range(WEEKS_PER_CARD)
-        for field in ("included", "accepted", "points")
-    )
-    weeks_keyed = F.expr("bit_or(shiftleft(1, `column`))").alias("weeks_keyed")
-    return lines.groupBy(*card, "copy").agg(weeks_keyed, *cells).drop("copy")
-
-
-def _correct_in(column: int) -> Column:
-    accepted, included = F.col(f"accepted_{column}"), F.col(f"included_{column}")
-    on_form = F.col("position") < F.size("answers")
-    return F.when(on_form, is_correct(F.col("given"), accepted, included, F.col("multiple_answers")))
+        for field in ("accepted", "worth")
+    ]
+    return lines.groupBy(*card, "copy").agg(*map(F.expr, cells)).drop("copy")

@@ -2,6 +2,7 @@
 
 import unicodedata
 from collections.abc import Iterable
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,16 +12,16 @@ from leaguetally.form import COUNTING_QUESTION, FIXED_CHOICES, FREE, PAYING, QUE
 from leaguetally.functions.text import blank_to_null, guessed_count, normalise, split_at
 from leaguetally.functions.times import whole_seconds_between
 from leaguetally.operators.deadlines import with_timing
-from leaguetally.operators.reshape import melt
+from leaguetally.operators.reshape import melt, trimmed_answers
 from leaguetally.sources.hosted import read_submissions
 from leaguetally.sources.tables import read_table
 from leaguetally.storage.parquet import save_table
 from leaguetally.storage.scratch import materialise, new_folder
 
 
-def _cells_where(condition: str, positions: Iterable[int]) -> Column:
-    """How many of the trimmed cells meet a SQL condition, a null cell being taken as empty."""
-    return F.expr(" + ".join(f"int(coalesce(trim({column_of(position)}), '') {condition})" for position in positions))
+def _cells_other_than(choices: Iterable[str], positions: Iterable[int]) -> Column:
+    """How many of the cells are neither blank nor one of the choices."""
+    return F.size(reduce(F.array_remove, ["", *choices], F.array_compact(trimmed_answers(positions))))
 
 
 def _problem_counts() -> dict[str, Column]:
@@ -29,8 +30,8 @@ def _problem_counts() -> dict[str, Column]:
         "redelivered": F.when(F.col("count") > 1, F.col("count")),
         "blank_team": blank_to_null(F.trim("team")).isNull(),
         "bad_pay_type": F.col("pay_type").isNull() | ~F.trim("pay_type").isin(PAYING, FREE),
-        "blank_answer": _cells_where("= ''", QUESTIONS),
-        "bad_choice": sum(_cells_where(f"NOT IN {('', *choices)}", asked) for choices, asked in FIXED_CHOICES.items()),
+        "blank_answer": len(QUESTIONS) - _cells_other_than([], QUESTIONS),
+        "bad_choice": sum(_cells_other_than(choices, asked) for choices, asked in FIXED_CHOICES.items()),
         "bad_number": (F.trim(guess) != "") & guessed_count(guess).isNull(),
     }
     return {name: F.coalesce(count.cast("bigint"), F.lit(0)) for name, count in counts.items()}

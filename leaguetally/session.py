@@ -12,6 +12,9 @@ SETTINGS = {
     # Answers and keys compress so well that file sizes say little, so only measured sides are broadcast.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # Queries and weeks share their heaviest stages; these two let them share the compiled code too.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every Column makes plans over fifty questions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

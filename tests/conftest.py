@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with a half-hour offset and daylight saving exposes any result that depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)

@@ -50,7 +50,7 @@ class FileLeagues:
         that have already published a later week are not turned back.
         """
         check_week(week)
-        listing = self.folders.list()
+        listing = self.folders.listing()
         published = self._published(listing)
         ahead = published.filter(F.col("published_week") > week)
         responses = self._responses(listing.form_exports(), under_way=ahead if week == 1 else listing.form_exports())
@@ -58,7 +58,7 @@ class FileLeagues:
 
     def run_next_week(self, start_new: bool = True, today: date | None = None) -> DataFrame:
         """Run the week after each league's published one; with ``start_new``, week 1 for the rest."""
-        listing = self.folders.list()
+        listing = self.folders.listing()
         published = self._published(listing)
         last = F.coalesce("published_week", F.lit(0 if start_new else None))
         saves = listing.workbooks().join(published.select("league_id", "published_week"), "league_id", "left")
@@ -88,7 +88,9 @@ class FileLeagues:
             self.folders.write_templates(materialise(build_catalog(export_question_headers(fresh))))
             entries = export_entries(fresh).join(fresh.select(*version), "league_id", "left")
             # One more row per export, without a question, remembers even those that have no answers.
-            table.replace(long_responses(entries, self.rule).unionByName(fresh.select(*version), allowMissingColumns=True))
+            table.replace(
+                long_responses(entries, self.rule).unionByName(fresh.select(*version), allowMissingColumns=True)
+            )
         return table.read().dropna(subset="question_number").drop("export_hash")
 
     def _run(self, responses: DataFrame, workbooks: DataFrame, published: DataFrame, today: date | None) -> DataFrame:
@@ -109,7 +111,9 @@ def unpack_uploads(
     """Lay the uploaded files out in league folders, and return the job that runs on them."""
     job = FileLeagues(spark, storage or new_folder(spark))
     results = read_table(spark, data_dir, "result_files") if with_results else None
-    job.folders.unpack(read_table(spark, data_dir, "form_exports"), read_table(spark, data_dir, "key_workbooks"), results)
+    job.folders.unpack(
+        read_table(spark, data_dir, "form_exports"), read_table(spark, data_dir, "key_workbooks"), results
+    )
     return job
 
 

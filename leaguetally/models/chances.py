@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from leaguetally.form import FREE_TEXT_QUESTIONS, LEAGUE_QUESTION, LEAGUE_WEEK, QUESTIONS, TEAM, TEAM_WEEK, number_of
 from leaguetally.functions.matching import SCORE_DECIMALS
-from leaguetally.operators.joins import in_blocks, join_null_safe, spread
+from leaguetally.operators.joins import cluster, in_blocks, join_null_safe, spread
 from leaguetally.operators.keys import open_questions
 from leaguetally.operators.picks import as_pick, pick_counts
 from leaguetally.operators.ranking import first_per_group
@@ -68,7 +68,9 @@ def chances_of_winning(
     block_weeks = blocks.join(weeks.hint("merge"), "league_id")
 
     shared = F.col("blocks") > 1
-    leads = _by_block(teams.filter(shared), block_weeks.filter(shared), partial(_leads_in_block, scenarios), LEADS_SCHEMA)
+    leads = _by_block(
+        teams.filter(shared), block_weeks.filter(shared), partial(_leads_in_block, scenarios), LEADS_SCHEMA
+    )
     block_weeks = block_weeks.join(_league_leads(leads), LEAGUE_WEEK, "left")
     return _by_block(teams.dropna(subset="block"), block_weeks, partial(_chances_in_block, scenarios), CHANCES_SCHEMA)
 
@@ -103,7 +105,9 @@ def _odds(entries: DataFrame, scenarios: int) -> DataFrame:
 
 def _free_text_outcomes(position: int) -> Column:
     cell, number = F.col("answers")[position], F.lit(number_of(position))
-    return F.transform(answer_parts(number), lambda part: F.xxhash64(number, as_pick(answer_in(cell, number, part), number)))
+    return F.transform(
+        answer_parts(number), lambda part: F.xxhash64(number, as_pick(answer_in(cell, number, part), number))
+    )
 
 
 def _team_picks(entries: DataFrame, odds: DataFrame) -> DataFrame:
@@ -111,7 +115,7 @@ def _team_picks(entries: DataFrame, odds: DataFrame) -> DataFrame:
     as_typed = (f"xxhash64('{number_of(p)}', answers[{p}])" for p in QUESTIONS if p not in FREE_TEXT_QUESTIONS)
     picks = F.concat(F.expr(f"array({', '.join(as_typed)})"), *map(_free_text_outcomes, FREE_TEXT_QUESTIONS))
     repeating = entries.groupBy(*TEAM).count().filter(F.col("count") > 1)
-    flagged = join_null_safe(spread(entries, "submission_id"), repeating, TEAM, "left")
+    flagged = join_null_safe(cluster(entries, ["league_id"], ["submission_id"]), repeating, TEAM, "left")
     picked = materialise(flagged.select(*TEAM, "count", picks.alias("picks")))
     merged = (
         picked.filter(F.col("count") > 1)
@@ -129,7 +133,9 @@ def _team_picks(entries: DataFrame, odds: DataFrame) -> DataFrame:
 def _league_leads(block_leads: DataFrame) -> DataFrame:
     levels = block_leads.groupBy(*LEAGUE_WEEK, "scenario", "lead").agg(F.sum("sharers").alias("sharers"))
     best = first_per_group(levels, [*LEAGUE_WEEK, "scenario"], F.desc("lead"))
-    return best.groupBy(*LEAGUE_WEEK).agg(F.sort_array(F.collect_list(F.struct("scenario", "lead", "sharers"))).alias("leads"))
+    return best.groupBy(*LEAGUE_WEEK).agg(
+        F.sort_array(F.collect_list(F.struct("scenario", "lead", "sharers"))).alias("leads")
+    )
 
 
 class _Outlook(NamedTuple):

@@ -94,7 +94,9 @@ def _pack_block(entries: pa.Table, passes: int) -> pa.Table:
     whole_league = entries["blocks"][0].as_py() == 1
     for _ in range(passes - 1 if whole_league else 0):
         mass = _reweigh(codes, mass / np.bincount(choices, mass)[choices])
-    options = pa.StructArray.from_arrays([choices, answers, votes, mass.astype(float)], ["choice", "answer", "votes", "mass"])
+    options = pa.StructArray.from_arrays(
+        [choices, answers, votes, mass.astype(float)], ["choice", "answer", "votes", "mass"]
+    )
     return (
         entries.select([*BLOCK, "blocks"])
         .slice(0, 1)

@@ -122,7 +122,9 @@ def judge_answers(responses: DataFrame, key: DataFrame) -> DataFrame:
     answers = materialise(given.agg(F.count("*").alias("picks")))
     lines = with_accepted(key.filter(F.col("included") & F.col("correct_answer").isNotNull()))
     marked = mark(answers.join(lines.hint("merge"), LEAGUE_QUESTION))
-    items = F.when(F.col("multiple_answers"), split_at(F.col("correct_answer"), ",")).otherwise(F.array("correct_answer"))
+    items = F.when(F.col("multiple_answers"), split_at(F.col("correct_answer"), ",")).otherwise(
+        F.array("correct_answer")
+    )
     cases = materialise(
         marked.filter(~F.col("correct"))
         .join(marked.filter("correct"), [*LEAGUE_QUESTION, "answer"], "left_anti")

@@ -33,7 +33,9 @@ def find_segments(entries: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     first settles on a sample in a task of its own. One pass over all entries then scores every
     start, and the best is refined on all entries until its gain stops growing.
     """
-    coded = materialise(entries.select("submission_id", "league_id", F.transform("answers", _feature).alias("features")))
+    coded = materialise(
+        entries.select("submission_id", "league_id", F.transform("answers", _feature).alias("features"))
+    )
     if coded.isEmpty():
         return coded.select("submission_id", "league_id", F.lit(0).alias("segment"))
 

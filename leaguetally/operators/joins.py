@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,11 @@ def salted_join(
         large = large.filter(" AND ".join(f"{name} IS NOT NULL" for name in on))
     hot = _hot_keys(large, on)
     copied = small.join(hot, list(on), "left").withColumn(SHARD, F.explode(F.sequence(F.lit(0), _shards() - 1)))
-    return _with_shard(large, hot, on, salt_by).join(copied.drop("_shards").hint("merge"), [*on, SHARD], how).drop(SHARD)
+    return (
+        _with_shard(large, hot, on, salt_by)
+        .join(copied.drop("_shards").hint("merge"), [*on, SHARD], how)
+        .drop(SHARD)
+    )
 
 
 def lookup_join(
@@ -101,4 +106,14 @@ def _shards() -> Column:
 
 
 def _with_shard(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
-    return rows.join(hot, list(keys), "left").withColumn(SHARD, F.pmod(F.hash(*salt_by), _shards())).drop("_shards")
+    salted = rows.withColumn(SHARD, F.hash(*salt_by, *_place_in_file(rows)))
+    return salted.join(hot, list(keys), "left").withColumn(SHARD, F.pmod(SHARD, _shards())).drop("_shards")
+
+
+def _place_in_file(rows: DataFrame) -> list[Column]:
+    """The row's index, if it comes straight from Parquet. It tells even exact copies of a row apart."""
+    try:
+        metadata = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return []
+    return [metadata["row_index"]] if "row_index" in rows.select(metadata).schema[0].dataType.names else []

@@ -87,7 +87,9 @@ def find_near_copies(submissions: DataFrame, crowded: int = CROWDED) -> NearCopi
     entries = materialise(distinct.withColumn("cells", cells).withColumns(summaries))
     entries = entries.filter(F.col("filled") >= len(QUESTIONS) - MAX_DIFFERENCES)
     patterns = materialise(
-        entries.groupBy("league_id", *summaries).agg(F.min("submission_id").alias("pattern"), F.count("*").alias("copies"))
+        entries.groupBy("league_id", *summaries).agg(
+            F.min("submission_id").alias("pattern"), F.count("*").alias("copies")
+        )
     )
 
     buckets = materialise(_with_company(_buckets(patterns), "bucket"))
@@ -107,7 +109,9 @@ def _with_company(rows: DataFrame, key: str) -> DataFrame:
 def _buckets(patterns: DataFrame) -> DataFrame:
     """Each pattern's ``bucket`` for every ``band_pair`` whose leaving out hides all its blanks."""
     kept = (" ^ ".join(f"bands[{band}]" for band in range(BANDS) if band not in pair) for pair in BAND_PAIRS)
-    rests = patterns.select("league_id", "pattern", F.posexplode(F.array(*map(F.expr, kept))).alias("band_pair", "rest"))
+    rests = patterns.select(
+        "league_id", "pattern", F.posexplode(F.array(*map(F.expr, kept))).alias("band_pair", "rest")
+    )
     return rests.dropna().select("pattern", "band_pair", F.xxhash64("league_id", "rest").alias("bucket"))
 
 

@@ -50,7 +50,9 @@ def sum_entries(
         {"given": comparable(slot_answer(rule), multiple), "on_form": F.col("position") < F.size("answers")}
     )
     earned = (
-        F.sum(F.when(F.col("on_form") & is_match(given, F.col(f"accepted_{column}"), multiple), F.col(f"worth_{column}")))
+        F.sum(
+            F.when(F.col("on_form") & is_match(given, F.col(f"accepted_{column}"), multiple), F.col(f"worth_{column}"))
+        )
         for column in range(WEEKS_PER_CARD)
     )
     sums = pairs.groupBy(*by, "first_week").agg(

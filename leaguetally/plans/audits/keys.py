@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaguetally.form import KEY_QUESTION, LEAGUE_QUESTION, LEAGUE_WEEK, RULING
+from leaguetally.operators.catalog import build_catalog
 from leaguetally.operators.keys import last_lines
 from leaguetally.operators.ranking import first_per_group
 from leaguetally.operators.reshape import melt
+from leaguetally.sources.form_exports import export_question_headers
 from leaguetally.sources.hosted import read_catalog, read_keys
+from leaguetally.sources.tables import read_table
+from leaguetally.sources.workbooks import open_workbooks
+from leaguetally.storage.scratch import materialise
 
 
 def find_key_problems(keys: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -28,7 +33,9 @@ def find_key_problems(keys: DataFrame, catalog: DataFrame) -> DataFrame:
 
     expected = keys.select(*LEAGUE_WEEK).distinct().join(form, "league_id")
     missing = expected.join(keys.hint("merge"), KEY_QUESTION, "left_anti")
-    return shown.select(*KEY_QUESTION, "problem", "key_rows").union(missing.select(*KEY_QUESTION, F.lit("missing"), F.lit(0)))
+    return shown.select(*KEY_QUESTION, "problem", "key_rows").union(
+        missing.select(*KEY_QUESTION, F.lit("missing"), F.lit(0))
+    )
 
 
 def validate_answer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +43,13 @@ def validate_answer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_key_problems(read_keys(spark, data_dir), read_catalog(spark, data_dir))
 
 
+def validate_key_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slips in the file leagues' current workbooks, checked against their form exports."""
+    keys = materialise(open_workbooks(read_table(spark, data_dir, "key_workbooks")).key_lines())
+    catalog = materialise(build_catalog(export_question_headers(read_table(spark, data_dir, "form_exports"))))
+    return find_key_problems(keys, catalog)
+
+
 def key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each organiser added, removed or changed since the league's previous key."""
     keys = read_keys(spark, data_dir)

@@ -50,7 +50,9 @@ def near_miss_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers marked wrong that differ from an accepted one by case, punctuation or a small slip."""
     marked = mark_counted(answer_counts(read_entries(spark, data_dir)), read_newest_key(spark, data_dir))
     near = marked.filter(~F.col("correct")).select("*", F.inline(_nearest_item(F.col("answer_text"), F.col("items"))))
-    return near.groupBy(*LEAGUE_QUESTION, "answer_text", "nearest_item", "distance").agg(F.sum("picks").alias("answers"))
+    return near.groupBy(*LEAGUE_QUESTION, "answer_text", "nearest_item", "distance").agg(
+        F.sum("picks").alias("answers")
+    )
 
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:

@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguetally.form import TEAM
+from leaguetally.form import TEAM, TEAM_WEEK
 from leaguetally.functions.text import normalise
 from leaguetally.operators.joins import join_null_safe
 from leaguetally.operators.ranking import with_rank
+from leaguetally.operators.standings import rank_entries
 from leaguetally.sources.form_exports import export_entries
-from leaguetally.sources.results import published_standings
+from leaguetally.sources.results import published_history, published_standings
 from leaguetally.sources.tables import read_table
+from leaguetally.sources.workbooks import open_workbooks
 from leaguetally.storage.scratch import materialise
 
 
@@ -56,3 +58,18 @@ def roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams that would lack or lose their history in the next run, marking those probably just respelt."""
     entered = export_entries(read_table(spark, data_dir, "form_exports"))
     return compare_rosters(entered, published_standings(read_table(spark, data_dir, "result_files")))
+
+
+def restate_published_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published ranks and scores that the exports and workbooks held now would no longer give.
+
+    A weekly run carries earlier weeks along as published, so a key that was corrected afterwards
+    never reaches them. Only teams and weeks that can be graded again are compared.
+    """
+    entries = materialise(export_entries(read_table(spark, data_dir, "form_exports")))
+    keys = materialise(open_workbooks(read_table(spark, data_dir, "key_workbooks")).key_lines())
+    renamed = {"rank": "published_rank", "score": "published_score"}
+    published = published_history(read_table(spark, data_dir, "result_files")).withColumnsRenamed(renamed)
+    compared = rank_entries(entries, keys).join(published.hint("merge"), TEAM_WEEK)
+    same = F.col("rank").eqNullSafe(F.col("published_rank")) & F.col("score").eqNullSafe(F.col("published_score"))
+    return compared.filter(~same).select(*TEAM_WEEK, "record_no", *renamed.values(), *renamed)

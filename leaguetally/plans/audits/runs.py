@@ -65,7 +65,9 @@ def check_league_files(spark: SparkSession, data_dir: str) -> DataFrame:
     for others in (workbooks.select("league_id"), results.select("league_id"), published_weeks(results)):
         uploads = uploads.unionByName(others, allowMissingColumns=True)
     next_week = F.coalesce(F.max("published_week"), F.lit(0)) + 1
-    leagues = materialise(uploads.groupBy("league_id").agg(next_week.alias("week"), F.max("exported").alias("exported")))
+    leagues = materialise(
+        uploads.groupBy("league_id").agg(next_week.alias("week"), F.max("exported").alias("exported"))
+    )
 
     keys = key_statuses(open_workbooks(workbooks.join(leagues, LEAGUE_WEEK, "left_semi")))
     counts = {"records": F.count("*"), "malformed_records": F.count_if("malformed")}
@@ -75,6 +77,8 @@ def check_league_files(spark: SparkSession, data_dir: str) -> DataFrame:
         leagues.join(records, "league_id", "left")
         .join(keys, LEAGUE_WEEK, "left")
         .fillna({"records": 0, "malformed_records": 0, "key_status": "missing"})
-        .select("league_id", F.col("week").alias("next_week"), *counts, export_status.alias("export_status"), "key_status")
+        .select(
+            "league_id", F.col("week").alias("next_week"), *counts, export_status.alias("export_status"), "key_status"
+        )
         .withColumn("ready", (F.col("export_status") == "ok") & (F.col("key_status") == "ok"))
     )

@@ -26,7 +26,11 @@ def describe_scores(totals: DataFrame) -> DataFrame:
     )
     finest = ["week", "score", "league_id", "pay_type"]
     levels = [["week", "score", *extra] for extra in ([], ["pay_type"], ["league_id"], ["league_id", "pay_type"])]
-    tallies = tally(totals, *finest).groupingSets(levels, *finest).agg(level.alias("level"), F.sum("ties").alias("ties"))
+    tallies = (
+        tally(totals, *finest)
+        .groupingSets(levels, *finest)
+        .agg(level.alias("level"), F.sum("ties").alias("ties"))
+    )
 
     group = ["level", "week", "league_id", "pay_type"]
     score, scored = F.col("score"), F.when(F.col("score").isNotNull(), F.col("ties")).otherwise(0)
@@ -58,6 +62,10 @@ def score_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores that mark the top 1, 10 and 25 percent and other cut-offs, over all leagues by week."""
     cut_offs = F.percentile_approx("score", [percent / 100 for percent in PERCENTS], QUANTILE_ACCURACY)
-    weeks = weekly_totals(spark, data_dir).groupBy("week").agg(F.count("score").alias("teams"), cut_offs.alias("scores"))
+    weeks = (
+        weekly_totals(spark, data_dir)
+        .groupBy("week")
+        .agg(F.count("score").alias("teams"), cut_offs.alias("scores"))
+    )
     rows = weeks.select("week", "teams", F.posexplode("scores").alias("index", "score"))
     return rows.select("week", F.get(F.lit(list(PERCENTS)), "index").alias("percent"), "teams", "score")

@@ -18,7 +18,7 @@ def question_catalog(spark: SparkSession, data_dir: str, storage: str | None = N
 
 
 def export_question_catalog(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """The same from the header line of each form export, however many questions it has."""
+    """Build and write each file league's template from its export's header line, however long."""
     catalog = materialise(build_catalog(export_question_headers(read_table(spark, data_dir, "form_exports"))))
     LeagueFolders(spark, storage or new_folder(spark)).write_templates(catalog)
     return catalog

@@ -19,7 +19,9 @@ def copy_pairs(found: NearCopies) -> DataFrame:
     repeated = found.patterns.filter(F.col("copies") > 1).select("pattern", "pattern", "filled")
     links = materialise(found.all_links().union(repeated))
     linked = links.select(F.explode(F.array("a", "b")).alias("pattern")).distinct()
-    members = materialise(found.members().join(linked, "pattern").select("pattern", "submission_id", "team", "league_id"))
+    members = materialise(
+        found.members().join(linked, "pattern").select("pattern", "submission_id", "team", "league_id")
+    )
     one, other = (members.toDF(side, f"id_{side}", f"team_{side}", "league_id") for side in "ab")
     pairs = salted_join(materialise(one.join(links, "a")), other.drop("league_id"), ["b"], ["id_a"])
     return pairs.filter((F.col("a") != F.col("b")) | (F.col("id_a") < F.col("id_b"))).select(

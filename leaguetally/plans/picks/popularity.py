@@ -21,7 +21,9 @@ def pick_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     level = [*LEAGUE_QUESTION, "blank", "picks"]
     total = F.sum(F.col("picks") * F.col("ties")).over(Window.partitionBy(*LEAGUE_QUESTION))
     popularity = F.when(~F.col("blank"), tally_rank([*LEAGUE_QUESTION, "blank"], "picks")).cast("int")
-    levels = tally(picks, *level).select(*level, (F.col("picks") / total).alias("share"), popularity.alias("popularity"))
+    levels = tally(picks, *level).select(
+        *level, (F.col("picks") / total).alias("share"), popularity.alias("popularity")
+    )
     return picks.join(levels, level, "left").select(*LEAGUE_QUESTION, "pick", "picks", "share", "popularity")
 
 

@@ -25,14 +25,14 @@ def stored_form_records(spark: SparkSession, data_dir: str, storage: str | None
     """The records of the form exports in the league folders."""
     folders = LeagueFolders(spark, storage or new_folder(spark))
     folders.unpack(exports=read_table(spark, data_dir, "form_exports"))
-    return export_records(folders.list().form_exports())
+    return export_records(folders.listing().form_exports())
 
 
 def stored_key_lines(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """The key lines of the xlsx files in the league folders, earlier saves included."""
     folders = LeagueFolders(spark, storage or new_folder(spark))
     folders.unpack(workbooks=read_table(spark, data_dir, "key_workbooks"))
-    workbooks = open_workbooks(folders.list().workbooks())
+    workbooks = open_workbooks(folders.listing().workbooks())
     return workbooks.key_lines(workbooks.saves)
 
 
@@ -40,7 +40,7 @@ def stored_previous_results(spark: SparkSession, data_dir: str, storage: str | N
     """The long history in the uploaded results files in the league folders."""
     folders = LeagueFolders(spark, storage or new_folder(spark))
     folders.unpack(results=read_table(spark, data_dir, "result_files"))
-    return published_history(folders.list().results())
+    return published_history(folders.listing().results())
 
 
 def stored_templates(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def stored_templates(spark: SparkSession, data_dir: str, storage: str | None = N
     folders = LeagueFolders(spark, storage or new_folder(spark))
     question_catalog(spark, data_dir, folders.storage)
     fields = (F.get("fields", index).alias(name) for index, name in enumerate(TEMPLATE_HEADERS))
-    records = csv_records(folders.list().templates()).select("league_id", "record_no", *fields)
+    records = csv_records(folders.listing().templates()).select("league_id", "record_no", *fields)
     return records.withColumn("points", F.col("points").cast("int"))
 
 
@@ -83,11 +83,11 @@ def stored_archives(spark: SparkSession, data_dir: str, storage: str | None = No
     """The name and the text of every file in the leagues' archives."""
     folders = LeagueFolders(spark, storage or new_folder(spark))
     archive_previous_results(spark, data_dir, folders.storage)
-    return folders.list().texts("archive/.*")
+    return folders.listing().texts("archive/.*")
 
 
 def stored_leaderboards(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """The hosted leagues' published results, as the long history that a next run would find in them."""
     folders = LeagueFolders(spark, storage or new_folder(spark))
     publish_results_csv(spark, data_dir, folders.storage)
-    return published_history(folders.list().results())
+    return published_history(folders.listing().results())

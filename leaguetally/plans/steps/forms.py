@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from leaguetally.form import FREE_TEXT_QUESTIONS, TWO_STATEMENTS
 from leaguetally.functions.text import normalise, piece
-from leaguetally.operators.joins import spread
-from leaguetally.operators.reshape import drop_time, melt, name_by_position, question_columns, responses_to, split_answers
+from leaguetally.operators.reshape import (
+    drop_time,
+    melt,
+    name_by_position,
+    question_columns,
+    responses_to,
+    split_answers,
+)
 from leaguetally.sources.hosted import read_submissions
 
 IDS = ["submission_id", "league_id"]
@@ -32,7 +38,7 @@ def form_answer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def form_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per form row and question, with the cell exactly as typed."""
     form = form_answer_columns(spark, data_dir)
-    return melt(spread(form, "submission_id"), WHOSE, question_columns(form), "answer", "question_number")
+    return melt(form, WHOSE, question_columns(form), "answer", "question_number")
 
 
 def two_part_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +47,7 @@ def two_part_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def two_part_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each such cell beside the two pieces that are graded and the third, which is not."""
+    """Each two-statement cell beside the two pieces that are graded and the third, which is not."""
     pieces = (piece(F.col("answer"), TWO_STATEMENTS.delimiter, index).alias(f"piece_{index + 1}") for index in range(3))
     return two_part_cells(spark, data_dir).select(*IDS, "answer", *pieces)
 
@@ -54,4 +60,6 @@ def split_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalised_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each free-text answer beside the form in which a key is searched for it."""
     responses = responses_to(read_submissions(spark, data_dir), FREE_TEXT_QUESTIONS)
-    return responses.select(*IDS, "question_number", "answer_part", "answer", normalise(F.col("answer")).alias("normalised"))
+    return responses.select(
+        *IDS, "question_number", "answer_part", "answer", normalise(F.col("answer")).alias("normalised")
+    )

@@ -26,7 +26,9 @@ def contained_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marked_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each answer is correct, beside the flags and the text that decided it."""
-    return newest_detail(spark, data_dir).select(*ANSWER, "answer", "included", "multiple_answers", "correct_answer", "correct")
+    return newest_detail(spark, data_dir).select(
+        *ANSWER, "answer", "included", "multiple_answers", "correct_answer", "correct"
+    )
 
 
 def answer_scores(spark: SparkSession, data_dir: str) -> DataFrame:

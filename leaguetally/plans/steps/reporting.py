@@ -21,12 +21,12 @@ def newest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those totals with each team's rank in its league."""
+    """The newest totals with each team's rank in its league."""
     return rank_teams(newest_totals(spark, data_dir))
 
 
 def totals_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those totals by league and from the highest down, teams without a score last."""
+    """The newest totals by league and from the highest down, teams without a score last."""
     order = F.desc_nulls_last("score"), F.asc_nulls_last("team"), F.asc_nulls_last("pay_type")
     return newest_totals(spark, data_dir).orderBy("league_id", *order)
 
@@ -43,7 +43,7 @@ def leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaderboard_for_display(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That leaderboard under the headers that entrants see, such as ``Episode 3 Rank``."""
+    """The season's leaderboard under the headers that entrants see, such as ``Episode 3 Rank``."""
     return with_display_headers(leaderboard_history(spark, data_dir))
 
 

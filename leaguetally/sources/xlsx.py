@@ -12,7 +12,16 @@ TEXT, NUMBER, BOOLEAN = "text", "number", "boolean"
 LAST_ROW = 1_048_576
 
 # What a cut-off, foreign or internally inconsistent file raises on the way to its cells.
-UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+UNREADABLE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 _CELL_ADDRESS = re.compile(r"([A-Z]{1,3})[0-9]+")
 _ESCAPED_CONTROL = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")

@@ -1,15 +1,15 @@
 """A storage folder with one sub-folder per league, holding the files that organisers handle::
 
-    leagues/7/responses.csv                             form export
-    leagues/7/answer_key_3.xlsx                         key for week 3
-    leagues/7/answer_key_3_20240318T091500000000_52.xlsx  the same, with time and id of the save
-    leagues/7/questions.csv                             question template
-    leagues/7/results.csv                               published results
-    leagues/7/archive/results_2024-03-18_week2.csv      results that were replaced
+    leagues/7/responses.csv                              form export
+    leagues/7/answer_key_3.xlsx                          key for week 3
+    leagues/7/answer_key_3_2024-03-18T09-15-00_52.xlsx   the same, with the UTC time and id of the save
+    leagues/7/questions.csv                              question template
+    leagues/7/results.csv                                published results
+    leagues/7/archive/results_2024-03-18_week2.csv       results that were replaced
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from leaguetally.session import settings_unless_set
 from leaguetally.storage import paths
 from leaguetally.storage.files import copy_files, write_files, write_lines
 
-SAVE_TIME_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
+LEAGUES = "leagues"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -34,6 +34,11 @@ class FileNames:
     long_responses: str = "long_responses"
     scored_detail: str = "scored_detail"
 
+    def __post_init__(self) -> None:
+        names = astuple(self)
+        if len(set(names)) < len(names) or not all(re.fullmatch(r"[^/._][^/]*", name) for name in names):
+            raise ValueError("names must differ, hold no slash, and start with neither a dot nor an underscore")
+
 
 def archive_path(file_name: Column, *marks: Column) -> Column:
     """``archive/<stem>_<mark>.csv``, the stem being the file name up to its first dot."""
@@ -67,21 +72,22 @@ class LeagueListing:
     def workbooks(self, week: int | None = None) -> DataFrame:
         """The saves of one week's keys, or of all. A name without a time is dated by its file."""
         weeks = "-?[0-9]+" if week is None else week
-        pattern = rf"{re.escape(self.names.answer_key_prefix)}({weeks})(?:_([0-9T]+)_(-?[0-9]+))?\.xlsx"
-        keyed, saved, number = (F.regexp_extract("file_name", pattern, group) for group in (1, 2, 3))
-        modified = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+        pattern = rf"{re.escape(self.names.answer_key_prefix)}({weeks})(?:_([-.0-9T]+)_(-?[0-9]+))?\.xlsx"
+        keyed, stamp, number = (F.regexp_extract("file_name", pattern, group) for group in (1, 2, 3))
+        named_time = F.regexp_replace(stamp, "T(..)-(..)-", " $1:$2:").try_cast("timestamp_ntz")
+        file_time = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
         return self._matching(pattern).select(
             F.coalesce(number.try_cast("bigint"), F.lit(-1)).alias("workbook_id"),
             "league_id",
             keyed.try_cast("int").alias("week"),
-            F.when(saved == "", modified).otherwise(F.to_timestamp_ntz(saved, F.lit(SAVE_TIME_FORMAT))).alias("saved_at"),
+            F.coalesce(named_time, file_time).alias("saved_at"),
             F.col("content").alias("xlsx_bytes"),
         )
 
     def _matching(self, pattern: str) -> DataFrame:
         # A filter on the metadata column, unlike one on ``path``, applies before files are opened.
         path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        located = rf"(?s).*/leagues/(-?[0-9]+)/({pattern})\z"
+        located = rf"(?s)/{LEAGUES}/(0|-?[1-9][0-9]*)/({pattern})\z"
         return self.files.filter(path.rlike(located)).withColumns(
             {
                 "league_id": F.regexp_extract(path, located, 1).try_cast("bigint"),
@@ -105,9 +111,9 @@ class LeagueFolders:
     @property
     def root(self) -> str:
         """The folder that holds the league folders."""
-        return f"{self.storage}/leagues"
+        return f"{self.storage}/{LEAGUES}"
 
-    def list(self) -> LeagueListing:
+    def listing(self) -> LeagueListing:
         """List every league's files, in parallel."""
         paths.make_folder(self.spark, self.root)
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -136,7 +142,7 @@ class LeagueFolders:
         self, exports: DataFrame | None = None, workbooks: DataFrame | None = None, results: DataFrame | None = None
     ) -> int:
         """Lay out files that were uploaded as rows of the three file tables, byte for byte."""
-        saved = F.date_format("saved_at", SAVE_TIME_FORMAT)
+        saved = F.translate(F.col("saved_at").cast("string"), " :", "T-")
         save = F.concat(F.lit(self.names.answer_key_prefix), F.concat_ws("_", "week", saved, "workbook_id"))
         uploads = [
             (exports, F.lit(self.names.form_export), "csv_text"),

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from leaguetally.storage.paths import mark_done
+from leaguetally.storage.paths import check_replaceable, mark_done
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a table and return the saved rows, so that nothing is computed a second time."""
     spark = rows.sparkSession
+    check_replaceable(spark, path)
     rows.write.parquet(path, mode="overwrite")
     mark_done(spark, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -5,6 +5,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 DONE_MARKER = "_DONE"
+SPARK_FILES = ("part-", "_temporary", "_SUCCESS")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -49,6 +50,12 @@ def mark_done(spark: SparkSession, folder: str) -> None:
     touch(spark, f"{folder}/{DONE_MARKER}")
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to overwrite a folder that holds anything but a table written, or begun, by Spark."""
+    if not is_done(spark, folder) and not all(name.startswith(SPARK_FILES) for name in names_in(spark, folder)):
+        raise FileExistsError(f"{folder} is not a table of this library and will not be overwritten")
+
+
 def is_done(spark: SparkSession, folder: str) -> bool:
     """Whether `mark_done` was called since the folder was last overwritten."""
     return exists(spark, f"{folder}/{DONE_MARKER}")

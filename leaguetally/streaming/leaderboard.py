@@ -27,7 +27,9 @@ def leaderboard_writer(submissions: DataFrame, key: DataFrame, storage: str) ->
     table = live_standings(submissions.sparkSession, storage)
     weeks = key.select("league_id", "week").distinct()
 
-    def add_batch(entries: DataFrame, batch_id: int) -> None:
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        # The number lets many deliveries of one row be dealt to different tasks.
+        entries = materialise(batch.withColumn("arrival", F.monotonically_increasing_id()))
         graded = sum_entries(entries, key).withColumnRenamed("score", "total")
         counted = entries.groupBy("league_id", "team", "pay_type").agg(F.count("*").alias("entries"))
         stored = table.read().join(entries.select("league_id").distinct(), "league_id", "left_semi")

@@ -69,7 +69,11 @@ def is_correct(answer, line: dict):
 def marks(answers: list, key: list[dict]) -> list[tuple]:
     """Question number, answer, key line, mark and score of every answer that has a line."""
     lines = grouped(key, lambda line: line["question_number"])
-    marked = ((number, answer, line, is_correct(answer, line)) for number, answer in responses(answers) for line in lines[number])
+    marked = (
+        (number, answer, line, is_correct(answer, line))
+        for number, answer in responses(answers)
+        for line in lines[number]
+    )
     return [(*row, None if row[3] is None or row[2]["points"] is None else row[2]["points"] * row[3]) for row in marked]
 
 
@@ -81,7 +85,9 @@ def standings(entries: list[tuple], key: list[dict]) -> list[tuple]:
             scores[trim(team), trim(pay_type)] += [row[-1] for row in marks(answers, key) if row[-1] is not None]
     totals = {team: round(sum(earned), 6) if earned else None for team, earned in scores.items()}
     scored = [total for total in totals.values() if total is not None]
-    return [(*team, 1 + sum(total is None or other > total for other in scored), total) for team, total in totals.items()]
+    return [
+        (*team, 1 + sum(total is None or other > total for other in scored), total) for team, total in totals.items()
+    ]
 
 
 def newest_keys(lines: list[dict]) -> dict[int, list[dict]]:
@@ -140,12 +146,17 @@ def sheet(content: bytes) -> dict | None:
     def text_in(node, tag: str) -> str:
         return "".join(child.data for found in node.getElementsByTagName(tag) for child in found.childNodes)
 
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in elements("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     part = "xl/" + targets[elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")].removeprefix("/xl/")
     shared = [text_in(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
     values = {}
     for cell in elements(part, "c"):
-        address, stored_as, text = cell.getAttribute("r"), cell.getAttribute("t"), text_in(cell, "v") + text_in(cell, "t")
+        address, stored_as, text = cell.getAttribute("r"), cell.getAttribute("t"), text_in(cell, "v") + text_in(
+            cell, "t"
+        )
         text = shared[int(text)] if stored_as == "s" else ["FALSE", "TRUE"][int(text)] if stored_as == "b" else text
         if text and stored_as != "e":
             values[int(address[1:]), ord(address[0]) - 64] = {"": "number", "b": "boolean"}.get(stored_as, "text"), text
@@ -156,7 +167,9 @@ def sheet_lines(values: dict) -> list[dict]:
     columns = {text: column for (row, column), (_, text) in sorted(values.items(), reverse=True) if row == 1}
     lines = []
     for row in sorted({row for row, _ in values} - {1}):
-        number, points, included, multiple, answer = (values.get((row, columns.get(name)), ("", "")) for name in KEY_HEADER)
+        number, points, included, multiple, answer = (
+            values.get((row, columns.get(name)), ("", "")) for name in KEY_HEADER
+        )
         is_number = points[0] == "number" or re.fullmatch(r"[0-9]+(\.[0-9]+)?", points[1])
         flags = ({"true": True, "false": False}.get(text.lower()) for _, text in (included, multiple))
         typed = [number[1] or None, float(points[1]) if is_number else None, *flags, answer[1] or None]

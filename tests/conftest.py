@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from leaguetally.session import build_session
+from leaguetally.session import build_session, settings_unless_set
 from tests import made_up
 
 
@@ -27,6 +27,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep small shuffles in several tasks, as large ones would be."""
+    with settings_unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def given_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import string
 import zipfile
 from datetime import datetime, timedelta
 from xml.sax.saxutils import escape
@@ -10,10 +11,34 @@ from xml.sax.saxutils import escape
 START = datetime(2024, 3, 9, 20)
 KEY_HEADER = ["questionNumber", "points", "include", "multipleAnswers", "correctAnswer"]
 
-TEAMS = [None, "", "  ", "Gulls", " Gulls ", "gulls!", "Ｇｕｌｌｓ", "Gúlls", "NULL", 'The "Best", Ever', "Two\nLines", "a\rb", "⚓"]
+TEAMS = [
+    None,
+    "",
+    "  ",
+    "Gulls",
+    " Gulls ",
+    "gulls!",
+    "Ｇｕｌｌｓ",
+    "Gúlls",
+    "NULL",
+    'The "Best", Ever',
+    "Two\nLines",
+    "a\rb",
+    "⚓",
+]
 PAY_TYPES = ["Paying", "Paying", "Paying", "Free", " Free", "paying", "", None]
 NAMES = ["Ann Reed", "Ann Reed", "Bo", "Bo", "Cyra", "St. Ives", "Ann Red", "ann reed", "Ünn", "?", "R"]
-STATEMENTS = ["Ann beats Bo", "Bo beats Cyra", "ann beats bo!", "Ann beats B", "Ann bets B", "Ann beats Bö", "Bo", "-", ""]
+STATEMENTS = [
+    "Ann beats Bo",
+    "Bo beats Cyra",
+    "ann beats bo!",
+    "Ann beats B",
+    "Ann bets B",
+    "Ann beats Bö",
+    "Bo",
+    "-",
+    "",
+]
 TIMES = [
     "2024/03/10 2:30:00 AM UTC",
     "2024/03/09 12:00:01 AM PST",
@@ -67,13 +92,14 @@ def _cell(address: str, value) -> str:
     return f'<c r="{address}"><v>{value}</v></c>'
 
 
+def _row(number: int, values: list) -> str:
+    cells = "".join(_cell(f"{letter}{number}", value) for letter, value in zip(string.ascii_uppercase, values))
+    return f'<row r="{number}">{cells}</row>'
+
+
 def workbook(rows: list[list]) -> bytes:
     """An xlsx file with the given values in its first tab."""
-    lines = (
-        f'<row r="{number}">{"".join(_cell(f"{chr(65 + index)}{number}", value) for index, value in enumerate(row))}</row>'
-        for number, row in enumerate(rows, 1)
-    )
-    return workbook_from_xml("".join(lines))
+    return workbook_from_xml("".join(_row(number, values) for number, values in enumerate(rows, 1)))
 
 
 def workbook_from_xml(rows: str, shared_strings: str = "") -> bytes:
@@ -81,13 +107,15 @@ def workbook_from_xml(rows: str, shared_strings: str = "") -> bytes:
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     parts = {
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook {main} xmlns:r="{kinds}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>'
+        ),
         "xl/_rels/workbook.xml.rels": (
             f'<Relationships><Relationship Id="a" Type="{kinds}/worksheet" Target="worksheets/sheet1.xml"/>'
             f'<Relationship Id="b" Type="{kinds}/worksheet" Target="/xl/worksheets/sheet2.xml"/>'
             f'<Relationship Id="c" Type="{kinds}/sharedStrings" Target="sharedStrings.xml"/></Relationships>'
         ),
-        "xl/worksheets/sheet1.xml": f'<worksheet {main}><sheetData><row r="1">{_cell("A1", "notes")}</row></sheetData></worksheet>',
+        "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData>{_row(1, ['notes'])}</sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>",
         "xl/sharedStrings.xml": f"<sst {main}>{shared_strings}</sst>",
     }
@@ -116,7 +144,9 @@ def _ruling(rng: random.Random, position: int) -> dict:
     several = position in (25, 26, 28, 40)
     accepted = [_answer(rng, 25 if position == 26 else position) for _ in range(2 if several else 1)]
     return {
-        "question_number": rng.choices([f"Q{position:02d}", f"q{position:02d}", "Q007", "Q49", None], [60, 1, 1, 1, 1])[0],
+        "question_number": rng.choices([f"Q{position:02d}", f"q{position:02d}", "Q007", "Q49", None], [60, 1, 1, 1, 1])[
+            0
+        ],
         "points": rng.choice([1.0, 1.0, 2.0, 3.0, 0.1, 0.25, -1.0, 0.0, None]),
         "included": rng.choices([True, False, None], [12, 7, 1])[0],
         "multiple_answers": rng.choices([several, not several, None], [18, 1, 1])[0],
@@ -157,14 +187,19 @@ def _hosted_tables(rng: random.Random) -> dict[str, list[dict]]:
     weeks = {9001: [1, 2, 3, 5, 6], 9002: [2, 3, 4], 9003: [0, 1, 6, 7, 8], 9004: [1], 9006: [1, 2], 9007: [1, 2, 3]}
     keys = {(league_id, week): _key(rng) for league_id, keyed in weeks.items() for week in keyed}
     keys[9002, 3] = [{**line, "included": None} for line in keys[9002, 3]]
-    keys[9003, 6] = [{**_ruling(rng, 26), "question_number": "Q26", "points": 2.0, "included": True, "multiple_answers": True}]
+    keys[9003, 6] = [
+        {**_ruling(rng, 26), "question_number": "Q26", "points": 2.0, "included": True, "multiple_answers": True}
+    ]
     edits = [{"league_id": 9003, "week": 6, "removed": True, "question_number": "Q26"}]
     for _ in range(80):
         position = rng.choice([0, 1, 25, 26])
         line = {} if rng.random() < 0.3 else _ruling(rng, position)
         where = {"league_id": rng.choice([9001, 9002, 9005]), "week": rng.choice([2, 4, 5])}
         edits.append({**line, **where, "removed": not line, "question_number": f"Q{position:02d}"})
-    edits = [{**edit, "edit_id": 9_000_000 + n, "edited_at": START + timedelta(days=rng.randrange(3))} for n, edit in enumerate(edits)]
+    edits = [
+        {**edit, "edit_id": 9_000_000 + n, "edited_at": START + timedelta(days=rng.randrange(3))}
+        for n, edit in enumerate(edits)
+    ]
     return {
         "leagues": [
             {"league_id": 9001, "closes_at": datetime(2024, 3, 10, 2, 30)},
@@ -199,7 +234,9 @@ def _export(rng: random.Random, questions: int, timed: bool = True, **dialect) -
 def _results(rng: random.Random, labels: list[str]) -> str:
     teams = [(team, pay_type) for team in [*TEAMS, "Ter ns", "Departed"] for pay_type in ("Paying", "Free")]
     cells = ["1", "2", "2", "3.0", " 4 ", "-1", "2.5", "T3", "n/a", "", "99999999999"]
-    return csv_text([["Crew", "Pot", *labels], *([*team, *rng.choices(cells, k=len(labels))] for team in teams), ["Short"]])
+    return csv_text(
+        [["Crew", "Pot", *labels], *([*team, *rng.choices(cells, k=len(labels))] for team in teams), ["Short"]]
+    )
 
 
 def _file_tables(rng: random.Random) -> dict[str, list[dict]]:
@@ -213,7 +250,9 @@ def _file_tables(rng: random.Random) -> dict[str, list[dict]]:
     }
     movement = "Movement from Previous Episode"
     results = {
-        9101: _results(rng, ["Episode 2 Score", movement, "Episode 2 Rank", "Notes", "Episode 1 Rank", "Episode 2 Rank"]),
+        9101: _results(
+            rng, ["Episode 2 Score", movement, "Episode 2 Rank", "Notes", "Episode 1 Rank", "Episode 2 Rank"]
+        ),
         9102: _results(rng, ["Episode 1 Rank", "Episode 1 Score"]),
         9103: "Team,Pay Type,Episode 4 Rank\n",
         9104: "",
@@ -226,15 +265,29 @@ def _file_tables(rng: random.Random) -> dict[str, list[dict]]:
     saves = [(league_id, week, key_book()) for league_id in (9101, 9102, 9103, 9106) for week in (1, 2, 2, 3)]
     saves += [(9104, 1, b"not a workbook"), (9105, 1, key_book(["questionNumber", "Points"])), (9108, 1, b"")]
     rows = [(*save, START + timedelta(hours=rng.randrange(2))) for save in saves]
-    rows += [(9102, 2, key_book()[:200], START + timedelta(days=1)), (9103, 2, workbook([KEY_HEADER]), datetime(2024, 3, 10, 2, 30))]
+    rows += [
+        (9102, 2, key_book()[:200], START + timedelta(days=1)),
+        (9103, 2, workbook([KEY_HEADER]), datetime(2024, 3, 10, 2, 30)),
+    ]
     return {
         "form_exports": [{"league_id": key, "downloaded_at": START, "csv_text": text} for key, text in exports.items()],
         "result_files": [
-            {"league_id": key, "file_name": rng.choice(["a+b 100%.v2.csv", "scores"]), "written_at": START, "csv_text": text}
+            {
+                "league_id": key,
+                "file_name": rng.choice(["a+b 100%.v2.csv", "scores"]),
+                "written_at": START,
+                "csv_text": text,
+            }
             for key, text in results.items()
         ],
         "key_workbooks": [
-            {"workbook_id": 9_000_000 + n, "league_id": league_id, "week": week, "xlsx_bytes": content, "saved_at": saved_at}
+            {
+                "workbook_id": 9_000_000 + n,
+                "league_id": league_id,
+                "week": week,
+                "xlsx_bytes": content,
+                "saved_at": saved_at,
+            }
             for n, (league_id, week, content, saved_at) in enumerate(rows)
         ],
     }

@@ -55,8 +55,12 @@ def test_saved_responses_come_back_unchanged(spark, tmp_path):
 
 def test_one_large_export_read_natively_gives_the_same_entries(spark, tmp_path):
     header = ["Timestamp", "Name", "Team, e.g. Gulls.", "Pay", "Vote", "St. Ives (1 Point)", "Same", "Same"]
-    text = csv_text([header, ["now", "Ann", ' The "Best", Ever ', "Free", "", "two\nlines", "", " a\\b "]], lineterminator="\n")
+    text = csv_text(
+        [header, ["now", "Ann", ' The "Best", Ever ', "Free", "", "two\nlines", "", " a\\b "]], lineterminator="\n"
+    )
     (tmp_path / "form.csv").write_text(text)
     native = form_entries(read_form_csv(spark, str(tmp_path / "form.csv"), line_breaks_in_fields=True), league_id=4)
     assert_same_rows(native, [(4, 'The "Best", Ever', "Free", ["two\nlines", None, "a\\b"])])
-    assert_same_rows(native, export_entries(spark.createDataFrame([(4, text)], ["league_id", "csv_text"])).drop("record_no"))
+    assert_same_rows(
+        native, export_entries(spark.createDataFrame([(4, text)], ["league_id", "csv_text"])).drop("record_no")
+    )

@@ -6,10 +6,12 @@ import pytest
 
 from leaguetally.jobs.file_leagues import FileLeagues, first_week_run, later_week_run, weekly_run
 from leaguetally.plain_sql import plain_sql
+from leaguetally.plans.audits.keys import validate_answer_keys, validate_key_workbooks
+from leaguetally.plans.audits.results import restate_published_results
 from leaguetally.plans.audits.runs import check_league_files
 from leaguetally.storage.league_folders import FileNames, LeagueFolders
 from tests import by_hand
-from tests.helpers import Stopped, assert_same_rows, league_files, stop
+from tests.helpers import Stopped, add_rows, assert_same_rows, league_files, stop
 from tests.made_up import KEY_HEADER, workbook
 
 TODAY = date(2024, 4, 1)
@@ -39,7 +41,11 @@ def next_week_rows(ranked: dict, published: dict) -> list[tuple]:
     for league_id, records in published.items():
         week = records[0]["week"] + 1
         for team, pay_type, rank, score in ranked.get((league_id, week), []):
-            found = [old for old in records if (old["team"], old["pay_type"]) == (team, pay_type) and None not in (team, pay_type)]
+            found = [
+                old
+                for old in records
+                if (old["team"], old["pay_type"]) == (team, pay_type) and None not in (team, pay_type)
+            ]
             for old in found or [{"rank": None, "score": None}]:
                 movement = None if old["rank"] is None else old["rank"] - rank
                 rows.append((league_id, week, team, pay_type, rank, movement, score, old["rank"], old["score"]))
@@ -56,11 +62,17 @@ def test_first_week_matches_grading_by_hand_in_rows_and_files(spark, data_dir, r
         assert header == ["Team", "Pay Type", "Episode 1 Rank", "Episode 1 Score"]
         assert records == sorted(records, key=lambda record: int(record[2]))
         assert path.with_name("questions.csv").exists()
-        written += [(int(path.parent.name), team, pay, int(rank), score and float(score)) for team, pay, rank, score in records]
-    assert_same_rows(written, [(league_id, team or None, pay or None, *figures) for league_id, team, pay, *figures in expected])
+        written += [
+            (int(path.parent.name), team, pay, int(rank), score and float(score)) for team, pay, rank, score in records
+        ]
+    assert_same_rows(
+        written, [(league_id, team or None, pay or None, *figures) for league_id, team, pay, *figures in expected]
+    )
 
 
-def test_later_week_matches_grading_by_hand_and_archives_what_it_replaces(spark, data_dir, tables, ranked, published, tmp_path):
+def test_later_week_matches_grading_by_hand_and_archives_what_it_replaces(
+    spark, data_dir, tables, ranked, published, tmp_path
+):
     expected = next_week_rows(ranked, published)
     assert_same_rows(later_week_run(spark, data_dir, str(tmp_path)), expected)
     archived = {int(path.parts[-3]): path.read_bytes().decode() for path in tmp_path.glob("leagues/*/archive/*")}
@@ -81,9 +93,13 @@ def test_weekly_run_also_starts_leagues_without_results(spark, data_dir, ranked,
 
 def test_readiness_matches_a_check_by_hand(spark, data_dir, tables, published):
     exports = {row["league_id"]: by_hand.parse_csv(row["csv_text"]) for row in tables["form_exports"]}
-    saves = by_hand.grouped(by_hand.in_save_order(tables["key_workbooks"]), lambda save: (save["league_id"], save["week"]))
+    saves = by_hand.grouped(
+        by_hand.in_save_order(tables["key_workbooks"]), lambda save: (save["league_id"], save["week"])
+    )
     expected = []
-    for league_id in {row["league_id"] for name in ("form_exports", "key_workbooks", "result_files") for row in tables[name]}:
+    for league_id in {
+        row["league_id"] for name in ("form_exports", "key_workbooks", "result_files") for row in tables[name]
+    }:
         week = published[league_id][0]["week"] + 1 if league_id in published else 1
         header, *records = exports.get(league_id) or [[]]
         sheets = [by_hand.sheet(save["xlsx_bytes"]) for save in saves[league_id, week]]
@@ -102,6 +118,27 @@ def test_readiness_matches_a_check_by_hand(spark, data_dir, tables, published):
     assert_same_rows(check_league_files(spark, data_dir), expected)
 
 
+def test_restated_results_match_grading_by_hand(spark, data_dir, duck, ranked):
+    due = {(*week, *row[:2]): row[2:] for week, rows in ranked.items() for row in rows if None not in row[:2]}
+    history = duck.sql(plain_sql("read_previous_results"))
+    records = history.project("league_id, week, team, pay_type, record_no, rank, score").fetchall()
+    expected = [(*record, *due[record[:4]]) for record in records if due.get(record[:4], record[5:]) != record[5:]]
+    assert expected
+    assert_same_rows(restate_published_results(spark, data_dir), expected)
+
+
+def test_workbook_problems_are_those_of_the_same_key_when_hosted(spark, data_dir, tables, duck, tmp_path):
+    lines = [
+        {"league_id": league_id, "week": week, **line}
+        for (league_id, week), (_, key) in by_hand.workbook_keys(tables["key_workbooks"]).items()
+        for line in key
+    ]
+    headers = duck.sql(plain_sql("header_rows")).project("league_id, position + 5 AS column_index, header_text")
+    add_rows(tmp_path, "answer_keys", lines)
+    add_rows(tmp_path, "form_headers", headers.to_arrow_table().to_pylist())
+    assert_same_rows(validate_key_workbooks(spark, data_dir), validate_answer_keys(spark, str(tmp_path)))
+
+
 def test_a_week_below_one_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="from 1"):
         FileLeagues(spark, str(tmp_path)).run_week(0)

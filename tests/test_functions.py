@@ -43,7 +43,12 @@ def test_question_numbers_and_positions_are_inverse(spark):
 
 
 def test_normalising_deletes_only_ascii_punctuation(spark):
-    cases = [(string.punctuation, ""), (" It’s  ÉMILE's!\u00a0", " it’s  émiles\u00a0"), ("¿Qué?", "¿qué"), (None, None)]
+    cases = [
+        (string.punctuation, ""),
+        (" It’s  ÉMILE's!\u00a0", " it’s  émiles\u00a0"),
+        ("¿Qué?", "¿qué"),
+        (None, None),
+    ]
     check(spark, text.normalise, "answer string", cases)
 
 
@@ -63,7 +68,9 @@ def test_scores_are_written_as_plain_decimals(spark):
 
 def test_marks(spark):
     def mark(included, multiple, answer, key):
-        return matching.is_correct(matching.comparable(answer, multiple), matching.comparable(key, multiple), included, multiple)
+        return matching.is_correct(
+            matching.comparable(answer, multiple), matching.comparable(key, multiple), included, multiple
+        )
 
     cases = [
         (False, False, "Yes", "Yes", False),

@@ -18,7 +18,11 @@ from tests.made_up import START, key_line, submission
 def small(spark, tmp_path):
     """League 1 has keys for weeks 1 to 3; league 2 skips week 2."""
     folder = tmp_path / "tables"
-    add_rows(folder, "submissions", [submission(1, 1, "Ash", q00="Lives"), submission(2, 1, "Birch", q00="Dies"), submission(3, 2)])
+    add_rows(
+        folder,
+        "submissions",
+        [submission(1, 1, "Ash", q00="Lives"), submission(2, 1, "Birch", q00="Dies"), submission(3, 2)],
+    )
     add_rows(folder, "form_headers", [{"league_id": 1, "column_index": 5, "header_text": "Keeper (1 Point)"}])
     lines = [key_line(1, "Q00", "Lives"), key_line(2, "Q00", "Dies", 2.0), key_line(3, "Q00", "Dies", 3.0)]
     add_rows(folder, "answer_keys", lines + [key_line(week, "Q00", None, league_id=2) for week in (1, 3)])
@@ -26,7 +30,12 @@ def small(spark, tmp_path):
 
 
 def edit(edit_id: int, day: int, answer: str | None, removed: bool = False) -> dict:
-    return {**key_line(1, "Q00", answer), "edit_id": edit_id, "edited_at": START + timedelta(days=day), "removed": removed}
+    return {
+        **key_line(1, "Q00", answer),
+        "edit_id": edit_id,
+        "edited_at": START + timedelta(days=day),
+        "removed": removed,
+    }
 
 
 def request(run_id: int, week: int | None, day: int) -> dict:
@@ -62,7 +71,11 @@ def test_a_season_resumes_after_a_stop_and_a_week_can_be_repeated(spark, small,
 
     files = league_files(storage)
     newest_weeks = {name[0] + name[-10:]: text.split(b",")[2] for name, text in files.items() if "archive" in name}
-    assert newest_weeks == {"1_week1.csv": b"Episode 1 Rank", "1_week2.csv": b"Episode 2 Rank", "2_week1.csv": b"Episode 1 Rank"}
+    assert newest_weeks == {
+        "1_week1.csv": b"Episode 1 Rank",
+        "1_week2.csv": b"Episode 2 Rank",
+        "2_week1.csv": b"Episode 1 Rank",
+    }
     assert files["2/results.csv"].decode().splitlines()[1] == "Gulls,Paying,1,,1.0,1,1.0"
     assert "1/questions.csv" in files
 
@@ -79,7 +92,11 @@ def test_a_season_refuses_a_week_below_one(spark, small, tmp_path):
 
 def test_requests_replace_only_their_own_week_and_only_if_newer(spark, small, tmp_path):
     storage = str(tmp_path / "storage")
-    add_rows(small, "run_requests", [request(1, 1, 1), request(2, 3, 2), request(3, None, 3), request(4, 0, 3), request(5, 9, 3)])
+    add_rows(
+        small,
+        "run_requests",
+        [request(1, 1, 1), request(2, 3, 2), request(3, None, 3), request(4, 0, 3), request(5, 9, 3)],
+    )
     replay_run_requests(spark, str(small), storage)
     replay_run_requests(spark, str(small), storage)
     assert served_history(spark, storage).versions() == [0]
@@ -88,7 +105,9 @@ def test_requests_replace_only_their_own_week_and_only_if_newer(spark, small, tm
 
     add_rows(small, "run_requests", [request(6, 1, 0), request(7, 3, 4), request(8, 2, 5)])
     history = replay_run_requests(spark, str(small), storage).filter("team = 'Birch'")
-    assert_same_rows(history.select("week", "rank", "movement", "run_id"), [(1, 2, None, 1), (2, 1, 1, 8), (3, 1, 0, 7)])
+    assert_same_rows(
+        history.select("week", "rank", "movement", "run_id"), [(1, 2, None, 1), (2, 1, 1, 8), (3, 1, 0, 7)]
+    )
 
 
 def test_an_older_edit_merged_later_does_not_revive_a_removed_question(spark, small, tmp_path):
@@ -111,7 +130,17 @@ def test_regrading_twice_reports_the_same_changes(spark, small, tmp_path):
 def test_the_command_line_lists_and_runs_queries(spark, small, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
-    main(["query", "question_catalog", str(small), "--storage", str(tmp_path / "kept"), "--output", str(tmp_path / "out")])
+    main(
+        [
+            "query",
+            "question_catalog",
+            str(small),
+            "--storage",
+            str(tmp_path / "kept"),
+            "--output",
+            str(tmp_path / "out"),
+        ]
+    )
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), [(1, "Q00", "Keeper (1 Point)", "Keeper", 1)])
     assert list(league_files(tmp_path / "kept")) == ["1/questions.csv"]
     with pytest.raises(SystemExit):

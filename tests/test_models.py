@@ -70,7 +70,9 @@ def test_skills_and_difficulties_minimise_the_loss(spark, data_dir, marked):
     assert len(rows) == len(fitted) == sum(len(ids) + len(numbers) for ids, numbers, _, _ in marked.values())
     for league_id, (ids, numbers, hits, _) in marked.items():
         entry_hits, skills = np.transpose([fitted[league_id, "skill", entry, None] for entry in ids])
-        question_hits, difficulties = np.transpose([fitted[league_id, "difficulty", None, number] for number in numbers])
+        question_hits, difficulties = np.transpose(
+            [fitted[league_id, "difficulty", None, number] for number in numbers]
+        )
         assert (entry_hits == hits.sum(axis=1)).all() and (question_hits == hits.sum(axis=0)).all()
         # The prior makes the loss strongly convex, so the gradient bounds the distance to the optimum.
         errors = 1 / (1 + np.exp(difficulties - skills[:, None])) - hits
@@ -90,7 +92,9 @@ def consensus_by_hand(submissions: list[dict], passes: int) -> list[tuple]:
                     totals[vote[0]] += weight
             beliefs = {vote: mass / totals[vote[0]] for vote, mass in masses.items()}
             weights = [sum(map(beliefs.get, ballot)) / len(ballot) for ballot in ballots]
-        expected += [(league_id, *vote, count, beliefs[vote]) for vote, count in Counter(itertools.chain(*ballots)).items()]
+        expected += [
+            (league_id, *vote, count, beliefs[vote]) for vote, count in Counter(itertools.chain(*ballots)).items()
+        ]
     return expected
 
 
@@ -128,7 +132,9 @@ def test_rivals_are_exact_in_leagues_that_fit_one_block(spark, data_dir, tables)
 
 
 def test_rivals_are_close_in_a_league_of_many_blocks(spark, given_data):
-    entries = choice_entries(read_submissions(spark, str(given_data / "sf0.01")).withColumn("league_id", F.lit(1).cast("long")))
+    entries = choice_entries(
+        read_submissions(spark, str(given_data / "sf0.01")).withColumn("league_id", F.lit(1).cast("long"))
+    )
     rows = by_hand.once(pq.read_table(given_data / "sf0.01" / "submissions.parquet").to_pylist())
     (shortfalls,) = rival_shortfalls(nearest_rivals(entries, entries_per_block=128), {1: rows})
     assert (shortfalls <= 3).mean() >= 0.9
@@ -140,10 +146,14 @@ def test_segments_gain_nearly_as_much_as_the_best_of_ten_runs(spark, data_dir, t
     found = {row[0]: row[2] for row in tuples(pick_segments(spark, data_dir))}
     segments = np.array([found.pop(entry["submission_id"]) for entry in entries])
     assert not found and set(segments) <= set(range(5))
-    assert len({(row.tobytes(), segment) for row, segment in zip(features, segments)}) == len(np.unique(features, axis=0))
+    assert len({(row.tobytes(), segment) for row, segment in zip(features, segments)}) == len(
+        np.unique(features, axis=0)
+    )
 
     def cost(members: np.ndarray) -> float:
-        return sum(features[members == segment].var(axis=0).sum() * (members == segment).sum() for segment in set(members))
+        return sum(
+            features[members == segment].var(axis=0).sum() * (members == segment).sum() for segment in set(members)
+        )
 
     def converged(seed: int) -> np.ndarray:
         centres, members, previous = np.random.default_rng(seed).choice(features, 5, replace=False), 0, None
@@ -173,7 +183,9 @@ def test_held_out_outcomes_do_not_reach_the_forecast(spark):
     features = (f"pmod(hash(id, {seed}), 100) / 100 AS {name}" for seed, name in enumerate([*FEATURES, "position_now"]))
     teams, held_out = spark.range(300).selectExpr("id", *features), F.col("id") % 3 == 0
     one, other = (
-        with_forecast(teams.withColumn("position_final", F.when(held_out, outcome).otherwise(F.col("standing"))), held_out)
+        with_forecast(
+            teams.withColumn("position_final", F.when(held_out, outcome).otherwise(F.col("standing"))), held_out
+        )
         for outcome in (0.0, 1.0)
     )
     assert_same_rows(one.select("id", F.round("forecast", 6)), other.select("id", F.round("forecast", 6)))
@@ -194,12 +206,25 @@ def test_win_chances_add_up_and_respect_who_is_out(spark, data_dir, duck):
 
 @pytest.mark.parametrize("teams_per_block", [2, 100])
 def test_win_chances_are_close_to_full_enumeration(spark, tmp_path, teams_per_block):
-    picks = [("Ash", "AAAA"), ("Birch", "BABA"), ("Twin", "BABA"), ("Cedar", "BBBC"), (None, "ABAB"), ("Elm", "BC A"), ("Elm", "B  A")]
-    rows = [submission(n, 1, team, **{f"q0{q}": pick for q, pick in enumerate(sheet)}) for n, (team, sheet) in enumerate(picks)]
+    picks = [
+        ("Ash", "AAAA"),
+        ("Birch", "BABA"),
+        ("Twin", "BABA"),
+        ("Cedar", "BBBC"),
+        (None, "ABAB"),
+        ("Elm", "BC A"),
+        ("Elm", "B  A"),
+    ]
+    rows = [
+        submission(n, 1, team, **{f"q0{q}": pick for q, pick in enumerate(sheet)})
+        for n, (team, sheet) in enumerate(picks)
+    ]
     worth = [2, 3, 2, 1]
     add_rows(tmp_path, "submissions", rows)
     add_rows(tmp_path, "answer_keys", [key_line(1, "Q00", "A", 2.0)])
-    headers = [{"league_id": 1, "column_index": 5 + q, "header_text": f"? ({points} Points)"} for q, points in enumerate(worth)]
+    headers = [
+        {"league_id": 1, "column_index": 5 + q, "header_text": f"? ({points} Points)"} for q, points in enumerate(worth)
+    ]
     add_rows(tmp_path, "form_headers", headers)
 
     exact = Counter()
@@ -240,7 +265,9 @@ def test_free_text_verdicts(spark, tmp_path):
         "🤷": "different",
     }
     usual = ["Brannock betrays Dell", "Ysolde betrays Dellam"] * 400
-    add_rows(tmp_path, "submissions", [submission(n, q25=answer) for n, answer in enumerate([*verdicts, *usual, None, " "])])
+    add_rows(
+        tmp_path, "submissions", [submission(n, q25=answer) for n, answer in enumerate([*verdicts, *usual, None, " "])]
+    )
     accepted = "Brannock betrays Dell, Ysolde betrays Dellam,"
     add_rows(tmp_path, "answer_keys", [key_line(1, "Q25", accepted, 4.0, multiple_answers=True)])
     rulings = judge_free_text(spark, str(tmp_path)).collect()

@@ -26,23 +26,28 @@ def test_salting_changes_no_row(spark, skewed, how):
     assert_same_rows(joins.salted_join(skewed, small, ["key"], ["id"], how), skewed.join(small, "key", how))
 
 
-def test_a_hot_key_is_spread_over_tasks_and_other_keys_stay_together(spark, skewed):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        placed = joins.cluster(skewed, ["key"], ["id"]).select("key", F.spark_partition_id().alias("task"))
-        tasks = dict(placed.groupBy("key").agg(F.count_distinct("task")).collect())
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_a_hot_key_is_spread_over_tasks_and_other_keys_stay_together(skewed, uncoalesced):
+    placed = joins.cluster(skewed, ["key"], ["id"]).select("key", F.spark_partition_id().alias("task"))
+    tasks = dict(placed.groupBy("key").agg(F.count_distinct("task")).collect())
     assert tasks.pop(0) >= 4
     assert set(tasks.values()) == {1}
 
 
+def test_exact_copies_of_a_stored_row_are_spread_too(spark, tmp_path, uncoalesced):
+    spark.range(10_000).selectExpr("0 AS key", "0 AS id").write.parquet(str(tmp_path / "copies"))
+    placed = joins.cluster(spark.read.parquet(str(tmp_path / "copies")).select("id", "key"), ["key"], ["id"])
+    assert placed.columns == ["key", "id"]
+    assert placed.select(F.spark_partition_id()).distinct().count() >= 4
+
+
 @pytest.mark.parametrize(("limit", "strategy"), [(10_000, "BroadcastHashJoin"), (1_000, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, skewed, monkeypatch, limit, strategy):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     small = spark.createDataFrame([(1, "x" * 2_000), (0, None)], "key bigint, label string")
     joined = joins.lookup_join(skewed, small, ["key"], ["id"])
-    joins_planned = [line for line in joined._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    joins_planned = [
+        line for line in joined._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line
+    ]
     assert strategy in joins_planned[0]
     assert_same_rows(joined, skewed.join(small, "key"))
 
@@ -59,23 +64,21 @@ def test_ranks_equal_those_of_a_window(skewed):
     assert_same_rows(with_rank(skewed, ["key"], "score"), skewed.withColumn("rank", rank))
 
 
-def test_running_figures_equal_those_of_a_window_across_blocks(spark, skewed):
+def test_running_figures_equal_those_of_a_window_across_blocks(skewed, uncoalesced):
     order = [F.desc_nulls_first("score"), "id"]
     window = Window.partitionBy("key").orderBy(*order)
     value = F.when(F.col("id") % 3 > 0, F.hash("id"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        numbered = with_row_number(skewed, ["key"], order, "number")
-        running = with_earlier_max(skewed, ["key"], order, value, "highest")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    numbered = with_row_number(skewed, ["key"], order, "number")
+    running = with_earlier_max(skewed, ["key"], order, value, "highest")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     assert_same_rows(numbered, skewed.withColumn("number", F.row_number().over(window)))
     assert_same_rows(running, skewed.withColumn("highest", F.max(value).over(earlier)))
 
 
 def test_long_chains_are_followed_to_their_roots(spark):
-    parents = spark.createDataFrame([(node, node - 1) for node in range(1, 40)] + [(100, 200)], "node long, parent long")
+    parents = spark.createDataFrame(
+        [(node, node - 1) for node in range(1, 40)] + [(100, 200)], "node long, parent long"
+    )
     assert_same_rows(follow_to_roots(parents), [(node, 0, node) for node in range(1, 40)] + [(100, 200, 1)])
 
 

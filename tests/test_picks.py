@@ -71,7 +71,11 @@ def one_slip_apart(one: str, other: str) -> bool:
 def spellings_by_hand(counts: dict) -> list[tuple]:
     parents = {}
     for (number, text), picks in counts.items():
-        better = [(-n, other) for (asked, other), n in counts.items() if asked == number and n > picks and one_slip_apart(text, other)]
+        better = [
+            (-n, other)
+            for (asked, other), n in counts.items()
+            if asked == number and n > picks and one_slip_apart(text, other)
+        ]
         parents[number, text] = min(better)[1] if better else None
     expected = []
     for (number, text), picks in counts.items():
@@ -96,7 +100,9 @@ def test_a_crowd_of_near_copies_is_resolved_exactly(spark, tmp_path):
     for number in range(400):
         answers = {f"q{position:02d}": "Yes" for position in range(49)}
         varying = list(answers)[::5] if number % 2 else list(answers)
-        answers.update({name: rng.choice(["No", str(number), "", None]) for name in rng.sample(varying, rng.randrange(5))})
+        answers.update(
+            {name: rng.choice(["No", str(number), "", None]) for name in rng.sample(varying, rng.randrange(5))}
+        )
         rows.append(submission(number, **answers))
     add_rows(tmp_path, "submissions", rows)
     found = find_near_copies(read_submissions(spark, str(tmp_path)))
@@ -121,7 +127,9 @@ def test_slips_are_found_at_every_place_of_short_and_long_texts(spark):
     ]
     counts = {("Q25", text): rng.randrange(1, 30) for text in [*short, *variants]}
     counts |= {("Q25", medium): 50, ("Q25", long): 50, ("Q26", "ab"): 99}
-    frame = spark.createDataFrame([(*key, picks) for key, picks in counts.items()], ["question_number", "statement", "picks"])
+    frame = spark.createDataFrame(
+        [(*key, picks) for key, picks in counts.items()], ["question_number", "statement", "picks"]
+    )
     assert_same_rows(usual_spellings(frame), spellings_by_hand(counts))
 
 

@@ -8,6 +8,8 @@ from pyspark.errors import PythonException
 
 from leaguetally.storage import paths, scratch, slices
 from leaguetally.storage.files import copy_files, write_files, write_lines
+from leaguetally.storage.league_folders import FileNames
+from leaguetally.storage.parquet import save_table
 from leaguetally.storage.slices import SliceTable
 from tests.helpers import Stopped, assert_same_rows, stop
 
@@ -32,14 +34,10 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_file_sorted_by_many_tasks_comes_out_in_order(spark, tmp_path):
+def test_a_file_sorted_by_many_tasks_comes_out_in_order(spark, tmp_path, uncoalesced):
     rows = [("big one/é.csv", number, f"line {number}") for number in range(25_000)] + [("small.csv.gz", 0, "")]
     random.Random(0).shuffle(rows)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        assert write_lines(spark.createDataFrame(rows, ["path", "number", "line"]), str(tmp_path), ["number"]) == 2
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert write_lines(spark.createDataFrame(rows, ["path", "number", "line"]), str(tmp_path), ["number"]) == 2
     assert (tmp_path / "big one/é.csv").read_text().splitlines() == [f"line {number}" for number in range(25_000)]
     assert (tmp_path / "small.csv.gz").read_text() == "\n"
     assert len([path for path in tmp_path.rglob("*") if path.is_file()]) == 2
@@ -57,9 +55,24 @@ def test_a_name_from_the_data_cannot_leave_the_folder(spark, tmp_path):
     assert not (tmp_path / "stray").exists()
 
 
+def test_a_table_overwrites_itself_but_nothing_else(spark, tmp_path):
+    save_table(spark.range(5), str(tmp_path / "table"))
+    assert save_table(spark.range(2), str(tmp_path / "table")).count() == 2
+    with pytest.raises(FileExistsError):
+        save_table(spark.range(2), str(tmp_path))
+
+
+@pytest.mark.parametrize("name", ["", "..", "a/b", "_hidden", "results.csv"])
+def test_file_names_are_plain_and_distinct(name):
+    with pytest.raises(ValueError, match="names must"):
+        FileNames(scored_detail=name)
+
+
 def test_only_the_named_slices_are_replaced(spark, table):
     before = table.read()
-    table.replace(spark.createDataFrame([("b", 5), (None, 6)], SCHEMA), clear=spark.createDataFrame([("c",)], ["league"]))
+    table.replace(
+        spark.createDataFrame([("b", 5), (None, 6)], SCHEMA), clear=spark.createDataFrame([("c",)], ["league"])
+    )
     assert_same_rows(table.read(), [("a", 1), ("a", 1), ("b", 5), (None, 6)])
     assert_same_rows(table.read(as_of=0), before)
 
@@ -81,6 +94,8 @@ def test_a_stop_before_the_commit_changes_nothing(spark, table, monkeypatch):
 def test_snapshots_bound_the_versions_read_and_keep_the_rows(spark, table, monkeypatch):
     monkeypatch.setattr(slices, "VERSIONS_PER_SNAPSHOT", 2)
     for score, cleared in enumerate("xcy"):
-        table.replace(spark.createDataFrame([("b", score)], SCHEMA), clear=spark.createDataFrame([(cleared,)], ["league"]))
+        table.replace(
+            spark.createDataFrame([("b", score)], SCHEMA), clear=spark.createDataFrame([(cleared,)], ["league"])
+        )
     assert table.versions() == [2, 3]
     assert_same_rows(table.read(), [("a", 1), ("a", 1), ("b", 2), (None, 3)])

@@ -40,7 +40,9 @@ def run_with_a_restart(spark, query, tables: dict, streamed: str, arrivals: list
 @pytest.mark.parametrize("name", STREAMED)
 def test_shuffled_batches_and_a_restart_give_the_batch_result(spark, tables, duck, tmp_path, name):
     rows = tables[STREAMED[name]]
-    result = run_with_a_restart(spark, QUERIES[name], tables, STREAMED[name], random.Random(3).sample(rows, len(rows)), tmp_path)
+    result = run_with_a_restart(
+        spark, QUERIES[name], tables, STREAMED[name], random.Random(3).sample(rows, len(rows)), tmp_path
+    )
     assert_same_rows(result, duck.sql(plain_sql(name)).fetchall())
 
 
@@ -54,7 +56,9 @@ def test_the_newest_readable_workbook_wins_in_any_order_of_arrival(spark, tables
     ]
     # The last save is a key without lines. It comes first, so the older ones must not bring its week back.
     arrivals = [saves[-1], *random.Random(3).sample(saves[:-1], len(saves) - 1)]
-    assert_same_rows(run_with_a_restart(spark, stream_score_workbooks, tables, "key_workbooks", arrivals, tmp_path), expected)
+    assert_same_rows(
+        run_with_a_restart(spark, stream_score_workbooks, tables, "key_workbooks", arrivals, tmp_path), expected
+    )
     set_aside = unreadable_workbooks(spark, str(tmp_path / "storage")).read().select("workbook_id")
     assert_same_rows(set_aside, [(save["workbook_id"],) for save in saves if by_hand.sheet(save["xlsx_bytes"]) is None])
 

@@ -67,7 +67,9 @@ def test_keys_match_the_naive_reader_and_bad_files_are_listed(spark, data_dir, t
     keys = by_hand.workbook_keys(tables["key_workbooks"])
     expected = [(*week, number, *line.values()) for week, (number, lines) in keys.items() for line in lines]
     assert_same_rows(read_key_workbooks(spark, data_dir, str(tmp_path)), expected)
-    unreadable = [(save["workbook_id"],) for save in tables["key_workbooks"] if by_hand.sheet(save["xlsx_bytes"]) is None]
+    unreadable = [
+        (save["workbook_id"],) for save in tables["key_workbooks"] if by_hand.sheet(save["xlsx_bytes"]) is None
+    ]
     assert_same_rows(spark.read.parquet(str(tmp_path / "unreadable_workbooks")).select("workbook_id"), unreadable)
 
 

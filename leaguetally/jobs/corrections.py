@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguetally.form import KEY_QUESTION, LEAGUE_WEEK, RULING, TEAM_WEEK
-from leaguetally.operators.joins import join_null_safe
+from leaguetally.operators.joins import fits_broadcast, join_null_safe
 from leaguetally.operators.keys import deciding_edits
 from leaguetally.operators.standings import STANDINGS_SCHEMA, rank_entries
 from leaguetally.sources.hosted import read_entries, read_keys
@@ -53,8 +53,11 @@ class Corrections:
     def regrade(self, entries: DataFrame, weeks: DataFrame) -> None:
         """Replace the standings of the given leagues and weeks; a week without key lines is emptied."""
         key = materialise(self.current_key().join(weeks, LEAGUE_WEEK, "left_semi"))
-        concerned = entries.join(weeks.select("league_id").distinct(), "league_id", "left_semi")
-        self.standings.replace(rank_entries(concerned, key), clear=weeks)
+        leagues = weeks.select("league_id").distinct()
+        if fits_broadcast(leagues):
+            # Usually few leagues are edited, and the others' entries need not even be shuffled.
+            entries = entries.join(F.broadcast(leagues), "league_id", "left_semi")
+        self.standings.replace(rank_entries(entries, key), clear=weeks)
 
 
 def changed_standings(old: DataFrame, new: DataFrame) -> DataFrame:

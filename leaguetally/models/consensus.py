@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leaguetally.form import CHOICE_QUESTIONS, number_of
 from leaguetally.operators.encoding import encode_answers
-from leaguetally.operators.joins import in_blocks, spread
+from leaguetally.operators.joins import in_blocks, join_back, spread
 from leaguetally.operators.picks import choice_entries, league_sizes
 from leaguetally.sources.hosted import read_submissions
 from leaguetally.storage.scratch import materialise
@@ -63,7 +63,7 @@ def _beliefs(options: DataFrame) -> DataFrame:
     summed = options.groupBy(*OPTION).agg(F.sum("votes").alias("votes"), F.sum("mass").alias("mass"))
     totals = options.groupBy("league_id", "choice").agg(F.sum("mass").alias("total"))
     belief = (F.col("mass") / F.col("total")).alias("belief")
-    return summed.join(totals, ["league_id", "choice"], "left").select(*OPTION, "votes", belief)
+    return join_back(summed, totals, ["league_id", "choice"]).select(*OPTION, "votes", belief)
 
 
 def _next_pass(blocks: DataFrame, options: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leaguetally.operators.joins import join_back
 from leaguetally.storage.scratch import materialise
 
 
@@ -41,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.least(F.min("neighbour"), F.col("node")).alias("lowest"))
-    return edges.join(lowest, "node")
+    return join_back(edges, lowest, ["node"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -22,6 +22,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*twins.values())
 
 
+def join_back(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows with a summary of their groups, in a way that lets Spark split a hot group.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
+    later step relies on its partitioning. A summary grouped by the join keys, or a grouping after
+    the join, would prevent that. Null-safe keys are partitioned as expressions, which nothing shares.
+    """
+    return join_null_safe(rows, summary.dropna(subset=list(on)), on, how)
+
+
 def salted_join(
     large: DataFrame, small: DataFrame, on: Sequence[str], salt_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguetally.form import KEY_QUESTION, LEAGUE_WEEK, QUESTIONS
+from leaguetally.operators.joins import join_back
 from leaguetally.operators.ranking import first_per_group
 
 
@@ -14,7 +15,7 @@ def newest_weeks(keys: DataFrame) -> DataFrame:
 
 def newest_key(keys: DataFrame) -> DataFrame:
     """The lines of each league's highest week."""
-    return keys.join(newest_weeks(keys), LEAGUE_WEEK, "left_semi")
+    return join_back(keys, newest_weeks(keys), LEAGUE_WEEK, "left_semi")
 
 
 def last_lines(keys: DataFrame) -> DataFrame:

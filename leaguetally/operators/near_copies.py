@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguetally.form import QUESTIONS
-from leaguetally.operators.joins import lookup_join, salted_join, spread
+from leaguetally.operators.joins import join_back, lookup_join, salted_join, spread
 from leaguetally.operators.reshape import trimmed_answers
 from leaguetally.storage.scratch import materialise
 
@@ -103,7 +103,7 @@ def find_near_copies(submissions: DataFrame, crowded: int = CROWDED) -> NearCopi
 def _with_company(rows: DataFrame, key: str) -> DataFrame:
     """The rows that are not alone under their key, with the group's ``size`` and ``lowest`` pattern."""
     groups = rows.groupBy(key).agg(F.count("*").alias("size"), F.min("pattern").alias("lowest"))
-    return rows.join(groups.filter(F.col("size") > 1).hint("shuffle_hash"), key)
+    return join_back(rows, groups.filter(F.col("size") > 1).hint("shuffle_hash"), [key], "inner")
 
 
 def _buckets(patterns: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from leaguetally.form import FREE_TEXT_NUMBERS, FREE_TEXT_QUESTIONS, KEY_QUESTIO
 from leaguetally.functions.matching import accepted_items
 from leaguetally.functions.text import plain
 from leaguetally.operators.grading import grade_responses, mark, mark_sheet, with_accepted
+from leaguetally.operators.joins import join_back
 from leaguetally.operators.picks import answer_counts
 from leaguetally.operators.reshape import responses_to
 from leaguetally.sources.hosted import read_entries, read_newest_key, read_submissions
@@ -20,7 +21,7 @@ def mark_counted(counts: DataFrame, key: DataFrame) -> DataFrame:
     lines = with_accepted(key.filter(F.col("included") & F.col("correct_answer").isNotNull()))
     lines = lines.withColumn("items", accepted_items(F.col("correct_answer"), F.col("multiple_answers")))
     given = counts.filter(F.col("answer").isNotNull()).withColumn("answer_text", plain(F.col("answer")))
-    return mark(given.join(lines.hint("merge"), LEAGUE_QUESTION))
+    return mark(join_back(given, lines.hint("merge"), LEAGUE_QUESTION, "inner"))
 
 
 def loose_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leaguetally.form import TEAM, TEAM_WEEK
 from leaguetally.functions.text import normalise
-from leaguetally.operators.joins import join_null_safe
+from leaguetally.operators.joins import join_back, join_null_safe
 from leaguetally.operators.ranking import with_rank
 from leaguetally.operators.standings import rank_entries
 from leaguetally.sources.form_exports import export_entries
@@ -44,10 +44,10 @@ def compare_rosters(entered: DataFrame, published: DataFrame) -> DataFrame:
     )
     leagues = teams.groupBy("league_id").agg(on_both).filter("on_both")
     bare_name = F.regexp_replace(normalise(F.col("team")), r"[ \t\r\n\xA0]", "")
-    lone = teams.dropna().filter(F.col("is_new") != F.col("is_old")).join(leagues, "league_id", "left_semi")
+    lone = join_back(teams.dropna().filter(F.col("is_new") != F.col("is_old")), leagues, ["league_id"], "left_semi")
     lone = lone.withColumn("bare_name", bare_name)
     twins = lone.groupBy("league_id", "bare_name").agg(on_both)
-    return lone.join(twins, ["league_id", "bare_name"], "left").select(
+    return join_back(lone, twins, ["league_id", "bare_name"]).select(
         *TEAM,
         F.when(F.col("is_new"), "new").otherwise("departed").alias("change"),
         (F.col("on_both") & (F.col("bare_name") != "")).alias("likely_same_team"),

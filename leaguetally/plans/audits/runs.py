@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leaguetally.form import LEAGUE_WEEK
 from leaguetally.functions.times import local_date
+from leaguetally.operators.joins import join_back
 from leaguetally.operators.ranking import first_per_group, with_earlier_max
 from leaguetally.sources.form_exports import export_records
 from leaguetally.sources.results import published_weeks
@@ -20,7 +21,7 @@ def _with_seen_before(requests: DataFrame, column: str, name: str) -> DataFrame:
     group = ["league_id", column]
     firsts = first_per_group(requests, group, *REQUEST_ORDER).select(*group, F.col("run_id").alias("first_id"))
     seen = F.coalesce(F.col("run_id") != F.col("first_id"), F.lit(False))
-    return requests.join(firsts, group, "left").withColumn(name, seen).drop("first_id")
+    return join_back(requests, firsts, group).withColumn(name, seen).drop("first_id")
 
 
 def audit_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leaguetally.form import COUNTING_QUESTION, PAYING, TEAM, TEAM_WEEK, column_of, number_of
 from leaguetally.functions.text import guessed_count
 from leaguetally.operators.deadlines import with_timing
-from leaguetally.operators.joins import join_null_safe
+from leaguetally.operators.joins import join_back, join_null_safe
 from leaguetally.operators.keys import last_lines
 from leaguetally.operators.ranking import first_per_group, tally, tally_rank, with_rank
 from leaguetally.operators.reshape import to_entries, trimmed_team
@@ -37,7 +37,7 @@ def closest_guesses(submissions: DataFrame, key: DataFrame) -> DataFrame:
     lines = last_lines(key.filter(F.col("question_number") == number_of(COUNTING_QUESTION)))
     targets = lines.select("league_id", guessed_count(F.col("correct_answer")).alias("target"))
     guess = guessed_count(F.col(column_of(COUNTING_QUESTION))).alias("guess")
-    guesses = submissions.select("league_id", *trimmed_team(), guess).join(targets, "league_id", "left")
+    guesses = join_back(submissions.select("league_id", *trimmed_team(), guess), targets, ["league_id"])
     return guesses.groupBy(*TEAM).agg(F.min(F.abs(F.col("guess") - F.col("target"))).alias("miss"))
 
 

@@ -17,7 +17,7 @@ from leaguetally.form import (
 )
 from leaguetally.functions.matching import rounded
 from leaguetally.functions.text import split_at
-from leaguetally.operators.joins import join_null_safe, salted_join
+from leaguetally.operators.joins import join_back, join_null_safe, salted_join
 from leaguetally.operators.keys import open_questions
 from leaguetally.operators.picks import answer_counts
 from leaguetally.operators.ranking import first_per_group, tally
@@ -59,7 +59,7 @@ def title_contenders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     leads = teams.groupBy(*LEAGUE_WEEK).agg(F.max("score").alias("lead"))
     return (
-        teams.join(leads, LEAGUE_WEEK, "left")
+        join_back(teams, leads, LEAGUE_WEEK)
         .withColumn("best_case", rounded(F.col("score") + F.col("open_points")))
         .withColumn("in_contention", F.col("best_case") >= F.col("lead"))
         .drop("lead")
@@ -79,8 +79,8 @@ def suppose_outcomes(entries: DataFrame, totals: DataFrame, questions: DataFrame
 
     repeating = entries.groupBy(*TEAM).count().filter(F.col("count") > 1)
     at_best = rounded(F.col("score") + F.col("most") * F.coalesce("count", F.lit(1)))
-    near = join_null_safe(totals, repeating, TEAM, "left").join(reach, LEAGUE_WEEK).filter(at_best >= F.col("lead"))
-    near = materialise(near.select(*TEAM_WEEK, "score"))
+    near = join_back(join_null_safe(totals, repeating, TEAM, "left"), reach, LEAGUE_WEEK)
+    near = materialise(near.filter(at_best >= F.col("lead")).select(*TEAM_WEEK, "score"))
     followed = join_null_safe(entries, near.select(*TEAM).union(repeating.select(*TEAM)).distinct(), TEAM, "left_semi")
     held = materialise(long_responses(followed).groupBy(*TEAM, "question_number", "answer").count())
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguetally.operators.graphs import connected_components
-from leaguetally.operators.joins import salted_join
+from leaguetally.operators.joins import join_back, salted_join
 from leaguetally.operators.near_copies import NearCopies, find_near_copies
 from leaguetally.sources.hosted import read_submissions
 from leaguetally.storage.scratch import materialise
@@ -19,9 +19,8 @@ def copy_pairs(found: NearCopies) -> DataFrame:
     repeated = found.patterns.filter(F.col("copies") > 1).select("pattern", "pattern", "filled")
     links = materialise(found.all_links().union(repeated))
     linked = links.select(F.explode(F.array("a", "b")).alias("pattern")).distinct()
-    members = materialise(
-        found.members().join(linked, "pattern").select("pattern", "submission_id", "team", "league_id")
-    )
+    members = join_back(found.members(), linked, ["pattern"], "left_semi")
+    members = materialise(members.select("pattern", "submission_id", "team", "league_id"))
     one, other = (members.toDF(side, f"id_{side}", f"team_{side}", "league_id") for side in "ab")
     pairs = salted_join(materialise(one.join(links, "a")), other.drop("league_id"), ["b"], ["id_a"])
     return pairs.filter((F.col("a") != F.col("b")) | (F.col("id_a") < F.col("id_b"))).select(
@@ -48,7 +47,7 @@ def copy_groups(found: NearCopies) -> DataFrame:
         F.min(F.struct("received_at", "submission_id"))["submission_id"].alias("first_id"),
     )
     is_first = (F.col("submission_id") == F.col("first_id")).alias("is_first")
-    described = members.join(rings, "ring_id", "left")
+    described = join_back(members, rings, ["ring_id"])
     return described.select("submission_id", "league_id", "ring_id", "ring_size", "ring_teams", is_first)
 
 

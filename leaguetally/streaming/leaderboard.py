@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from leaguetally.form import TEAM_WEEK
 from leaguetally.functions.matching import rounded
+from leaguetally.operators.joins import join_back
 from leaguetally.operators.reshape import to_entries
 from leaguetally.operators.standings import STANDINGS_SCHEMA, rank_teams, sum_entries
 from leaguetally.sources.hosted import read_newest_key
@@ -32,7 +33,7 @@ def leaderboard_writer(submissions: DataFrame, key: DataFrame, storage: str) ->
         entries = materialise(batch.withColumn("arrival", F.monotonically_increasing_id()))
         graded = sum_entries(entries, key).withColumnRenamed("score", "total")
         counted = entries.groupBy("league_id", "team", "pay_type").agg(F.count("*").alias("entries"))
-        stored = table.read().join(entries.select("league_id").distinct(), "league_id", "left_semi")
+        stored = join_back(table.read(), entries.select("league_id").distinct(), ["league_id"], "left_semi")
         totals = (
             stored.unionByName(graded, allowMissingColumns=True)
             .unionByName(counted.join(weeks, "league_id"), allowMissingColumns=True)

@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, as it would when its executor is lost.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -243,6 +243,20 @@ def test_win_chances_are_close_to_full_enumeration(spark, tmp_path, teams_per_bl
     assert sum(found.values()) == pytest.approx(1)
 
 
+def test_win_chances_foretell_the_winners_better_than_the_lead_or_an_even_split(spark, given_data):
+    teams = win_chances(spark, str(given_data / "sf0.01")).toArrow().to_pandas()
+    boards = [teams.league_id, teams.week]
+    leads = teams.score == teams.score.groupby(boards).transform("max")
+    teams = teams.assign(
+        led=leads / leads.groupby(boards).transform("sum"), even=1 / leads.groupby(boards).transform("size")
+    )
+    known = teams[teams.week < 6].merge(
+        teams[teams.week == 6], on=["league_id", "team", "pay_type"], suffixes=("", "_last")
+    )
+    errors = {name: ((known[name] - known.led_last) ** 2).sum() for name in ("win_chance", "led", "even")}
+    assert min(errors, key=errors.get) == "win_chance"
+
+
 def test_free_text_verdicts(spark, tmp_path):
     # The answers are made up for the test, misspellings included.
     verdicts = {

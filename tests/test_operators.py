@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from leaguetally.operators import joins
 from leaguetally.operators.graphs import connected_components, follow_to_roots
 from leaguetally.operators.ranking import with_earlier_max, with_rank, with_row_number
+from leaguetally.session import settings_unless_set
 from tests.helpers import assert_same_rows
 
 
@@ -52,6 +53,20 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, skewed, m
     assert_same_rows(joined, skewed.join(small, "key"))
 
 
+def test_a_hot_group_is_split_when_joined_with_its_summary(spark, skewed, uncoalesced):
+    scaled_down = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    rows = skewed.repartition(4, "id")
+    sizes = rows.groupBy("key").count().hint("merge")
+    with settings_unless_set(spark, scaled_down):
+        joined = joins.join_back(rows, sizes, ["key"])
+        assert_same_rows(joined.collect(), rows.join(sizes, "key", "left").select(*joined.columns))
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_blocks_are_of_bounded_size(skewed):
     sizes = skewed.groupBy("key").count()
     blocks = joins.in_blocks(skewed, sizes, "key", ["id"], 1_000).groupBy("key", "block").count().collect()

@@ -23,7 +23,7 @@ from leaguetally.plans.picks.spellings import canonical_spellings, usual_spellin
 from leaguetally.sources.hosted import read_submissions
 from tests import by_hand
 from tests.helpers import add_rows, assert_same_rows, tuples
-from tests.made_up import submission
+from tests.made_up import key_line, submission
 
 
 @pytest.fixture(scope="module")
@@ -179,6 +179,22 @@ def test_near_miss_answers(spark, data_dir, tables):
     assert_same_rows(near_miss_answers(spark, data_dir), [(*row, count) for row, count in near.items()])
 
 
+def test_near_misses_count_code_points_not_bytes(spark, tmp_path):
+    rng = random.Random(4)
+    accepted = "aé🤷aaé⚓aé"
+    answers = {
+        accepted[:cut] + "".join(rng.choices("aé🤷⚓", k=rng.randrange(3))) + accepted[cut + rng.randrange(3) :]
+        for cut in [*range(9)] * 40
+    }
+    answers = sorted((answers | {answer[1:] for answer in answers}) - {accepted})
+    add_rows(tmp_path, "submissions", [submission(number, q23=answer) for number, answer in enumerate(answers)])
+    add_rows(tmp_path, "answer_keys", [key_line(1, "Q23", accepted)])
+    measured = [(1, "Q23", answer, accepted, by_hand.levenshtein(answer, accepted), 1) for answer in answers]
+    assert_same_rows(
+        near_miss_answers(spark, str(tmp_path)), [row for row in measured if len(row[2]) >= 8 and row[4] <= 2]
+    )
+
+
 def test_distinct_answers_are_within_five_percent(spark, data_dir, tables):
     days = by_hand.grouped(tables["submissions"], lambda row: row["received_at"].date())
     estimates = {row[:2]: row[2:] for row in tuples(approx_distinct_answers(spark, data_dir))}

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 import leaguetally
+from leaguetally.operators import joins
 from leaguetally.plain_sql import plain_sql
 from leaguetally.queries import QUERIES
 from tests.helpers import assert_same_rows
@@ -35,3 +36,9 @@ def test_query_returns_the_rows_of_its_sql(spark, data_dir, duck, name):
     assert_same_rows(found, wanted)
     if name in ORDERED:
         assert found == wanted
+
+
+@pytest.mark.parametrize("name", ["audit_sample", "submission_times", "stream_regrade"])
+def test_the_rows_are_the_same_when_nothing_fits_a_broadcast(spark, data_dir, duck, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_same_rows(QUERIES[name](spark, data_dir), duck.sql(plain_sql(name)).fetchall())

@@ -4,9 +4,10 @@ import random
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
-from leaguetally.storage import paths, scratch, slices
+from leaguetally.storage import files, paths, scratch, slices
 from leaguetally.storage.files import copy_files, write_files, write_lines
 from leaguetally.storage.league_folders import FileNames
 from leaguetally.storage.parquet import save_table
@@ -43,6 +44,24 @@ def test_a_file_sorted_by_many_tasks_comes_out_in_order(spark, tmp_path, uncoale
     assert len([path for path in tmp_path.rglob("*") if path.is_file()]) == 2
 
 
+def test_a_task_lost_in_the_middle_of_a_file_leaves_it_whole(spark, tmp_path, monkeypatch):
+    write_chunks = files._write_chunks
+
+    def lost_at_first(chunks):
+        for number, chunk in enumerate(chunks):
+            if number == 1 and TaskContext.get().attemptNumber() == 0:
+                (tmp_path / "seen when lost").write_text((tmp_path / "results.csv").read_text())
+                raise OSError("lost for the test")
+            yield chunk
+
+    monkeypatch.setattr(files, "_write_chunks", lambda root, chunks: write_chunks(root, lost_at_first(chunks)))
+    (tmp_path / "results.csv").write_text("old")
+    chunks = spark.createDataFrame([("results.csv", text) for text in "cab"], ["path", "content"])
+    assert write_files(chunks, str(tmp_path), ["content"]) == 1
+    assert (tmp_path / "seen when lost").read_text() == "old"
+    assert (tmp_path / "results.csv").read_text() == "abc"
+
+
 def test_copying_passes_over_missing_files(spark, tmp_path):
     (tmp_path / "a").write_text("kept")
     assert copy_files(spark.createDataFrame([("a", "x/a"), ("b", "x/b")], ["source", "path"]), str(tmp_path)) == 1

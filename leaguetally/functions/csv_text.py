@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers never backtrack, so matching takes linear time and constant stack.
 INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-OUTSIDE_QUOTES = r"(?:[^,\r\n]++|\r(?!\n))*+"
-FIELD = rf'(?:"({INSIDE_QUOTES})"?)?+({OUTSIDE_QUOTES})'
-RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({FIELD}(?:,{FIELD})*+)"
+QUOTED = rf'"{INSIDE_QUOTES}"?+'
+FIELD = rf"(?:{QUOTED})?+[^,]*+"
+RECORD = rf'\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)((?:{QUOTED})?+(?:[^"\r\n]++|(?<=,){QUOTED}|"|\r(?!\n))*+)'
 
 
 def split_records(text: Column) -> Column:
@@ -25,12 +25,20 @@ def split_records(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The untrimmed values of one record. Empty fields are null, quoted or not."""
-    inside, outside = (
-        F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",{FIELD}"), group) for group in (1, 2)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
+    return F.transform(F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ",")), _value)
+
+
+def _value(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, rf'(?s)"({INSIDE_QUOTES})"?(.*)', group) for group in (1, 2))
+    bare = F.replace(field, F.lit('"'), F.lit(""))
+    only_outer_quotes = field.endswith('"') & (F.octet_length(field) - F.octet_length(bare) == 2)
+    return (
+        F.when(field.isin("", '"', '""'), None)
+        .when(~field.startswith('"'), field)
+        .when(only_outer_quotes, bare)
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
     )
-    unquoted = F.zip_with(inside, outside, lambda body, rest: F.concat(F.replace(body, F.lit('""'), F.lit('"')), rest))
-    values = F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
-    return F.transform(values, lambda value: F.when(value != "", value))
 
 
 def header_fields(text: Column) -> Column:

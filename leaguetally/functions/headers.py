@@ -3,9 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leaguetally.form import QUESTIONS
 from leaguetally.functions.text import trim_controls
 
 
+def hosted_positions() -> Column:
+    """The array of all question positions on the hosted form."""
+    return F.sequence(F.lit(QUESTIONS[0]), F.lit(QUESTIONS[-1]))
+
+
 def question_number(position: Column) -> Column:
     """``Q`` and the zero-based position in at least two digits, so Q99 is followed by Q100."""
     return F.concat(F.when(position < 10, "Q0").otherwise("Q"), position.cast("string"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leaguetally.functions.text import normalise, plain, split_at
+from leaguetally.functions.text import normalise, split_at
 
 SCORE_DECIMALS = 6
 
@@ -42,6 +42,5 @@ def rounded(score: Column) -> Column:
 
 
 def accepted_items(correct_answer: Column, multiple_answers: Column) -> Column:
-    """The separate answers that a key line means to accept, each in `plain` form."""
-    items = F.when(multiple_answers, split_at(correct_answer, ",")).otherwise(F.array(correct_answer))
-    return F.transform(items, plain)
+    """The separate answers that a key line means to accept."""
+    return F.when(multiple_answers, split_at(correct_answer, ",")).otherwise(F.array(correct_answer))

@@ -48,7 +48,8 @@ class Corrections:
     def merge(self, edits: DataFrame) -> None:
         """Let each question's latest edit, new or already stored, replace all of its lines."""
         edited = self.keys.read().filter(F.col("edit_id").isNotNull())
-        self.keys.replace(deciding_edits(edits.unionByName(edited.join(edits, KEY_QUESTION, "left_semi"))))
+        rivals = edited.join(edits.select(*KEY_QUESTION).distinct(), KEY_QUESTION, "left_semi")
+        self.keys.replace(deciding_edits(edits.unionByName(rivals)))
 
     def regrade(self, entries: DataFrame, weeks: DataFrame) -> None:
         """Replace the standings of the given leagues and weeks; a week without key lines is emptied."""

@@ -15,7 +15,7 @@ from leaguetally.operators.reports import result_lines
 from leaguetally.operators.reshape import long_responses
 from leaguetally.operators.standings import rank_teams, total_detail
 from leaguetally.sources.form_exports import export_entries, export_question_headers
-from leaguetally.sources.results import published_records, published_weeks
+from leaguetally.sources.results import published_records, with_published_week
 from leaguetally.sources.saved_responses import EXPORT_RESPONSES_SCHEMA
 from leaguetally.sources.tables import read_table
 from leaguetally.sources.workbooks import open_workbooks
@@ -43,6 +43,18 @@ class FileLeagues:
         """The league folders in the storage."""
         return LeagueFolders(self.spark, self.storage, self.names)
 
+    @property
+    def responses(self) -> SliceTable:
+        """The saved long responses."""
+        path = f"{self.storage}/{self.names.long_responses}"
+        return SliceTable(self.spark, path, EXPORT_RESPONSES_SCHEMA, ["league_id"])
+
+    @property
+    def _forms(self) -> SliceTable:
+        """The questions of each league's saved responses, and a hash of the export that they came from."""
+        schema = "league_id bigint, export_hash bigint, question_number string"
+        return SliceTable(self.spark, f"{self.responses.path}/forms", schema, ["league_id"])
+
     def run_week(self, week: int, today: date | None = None) -> DataFrame:
         """Grade and publish one week, and return the rows published.
 
@@ -51,52 +63,43 @@ class FileLeagues:
         """
         check_week(week)
         listing = self.folders.listing()
-        published = self._published(listing)
+        published = _copy_of_results(listing)
         ahead = published.filter(F.col("published_week") > week)
-        responses = self._responses(listing.form_exports(), under_way=ahead if week == 1 else listing.form_exports())
-        return self._run(responses, listing.workbooks(week).join(ahead, "league_id", "left_anti"), published, today)
+        self._reshape(listing.form_exports(), under_way=ahead if week == 1 else listing.form_exports())
+        return self._grade_and_publish(listing.workbooks(week).join(ahead, "league_id", "left_anti"), published, today)
 
     def run_next_week(self, start_new: bool = True, today: date | None = None) -> DataFrame:
         """Run the week after each league's published one; with ``start_new``, week 1 for the rest."""
         listing = self.folders.listing()
-        published = self._published(listing)
-        last = F.coalesce("published_week", F.lit(0 if start_new else None))
-        saves = listing.workbooks().join(published.select("league_id", "published_week"), "league_id", "left")
-        responses = self._responses(listing.form_exports(), under_way=published.dropna(subset="published_week"))
-        return self._run(responses, saves.filter(F.col("week") == last + 1), published, today)
-
-    @staticmethod
-    def _published(listing: LeagueListing) -> DataFrame:
-        """A copy of the current results, as no step may read a file that the run replaces."""
-        files = materialise(listing.results())
-        return materialise(files.join(published_weeks(files), "league_id", "left"))
-
-    def _responses(self, exports: DataFrame, under_way: DataFrame) -> DataFrame:
-        """The saved long responses, after reshaping the exports that are new or have changed.
-
-        A league that is under way keeps the entries that it started with.
+        published = _copy_of_results(listing)
+        under_way = published.select("league_id", "published_week").dropna()
+        self._reshape(listing.form_exports(), under_way)
+        last_week = F.coalesce("published_week", F.lit(0 if start_new else None))
+        due = listing.workbooks().join(under_way, "league_id", "left").filter(F.col("week") == last_week + 1)
+        return self._grade_and_publish(due, published, today)
+
+    def _reshape(self, exports: DataFrame, under_way: DataFrame) -> None:
+        """Write the template and save the long responses of each export that is new or has changed.
+
+        A league that is under way keeps the entries that it started with. If all do, no export is opened.
         """
-        path, version = f"{self.storage}/{self.names.long_responses}", ["league_id", "export_hash"]
-        table = SliceTable(self.spark, path, f"{EXPORT_RESPONSES_SCHEMA}, export_hash bigint", ["league_id"])
-        saved = table.read().select(*version).distinct()
-        fresh = materialise(
-            exports.join(saved.join(under_way, "league_id", "left_semi"), "league_id", "left_anti")
-            .withColumn("export_hash", F.xxhash64("csv_text"))
-            .join(saved, version, "left_anti")
-        )
-        if not fresh.isEmpty():
-            self.folders.write_templates(materialise(build_catalog(export_question_headers(fresh))))
-            entries = export_entries(fresh).join(fresh.select(*version), "league_id", "left")
-            # One more row per export, without a question, remembers even those that have no answers.
-            table.replace(
-                long_responses(entries, self.rule).unionByName(fresh.select(*version), allowMissingColumns=True)
-            )
-        return table.read().dropna(subset="question_number").drop("export_hash")
-
-    def _run(self, responses: DataFrame, workbooks: DataFrame, published: DataFrame, today: date | None) -> DataFrame:
-        key = open_workbooks(workbooks).key_lines()
-        sheet = materialise(mark_sheet(materialise(key), responses.select(*LEAGUE_QUESTION).distinct()))
-        detail = save_table(grade_responses(responses, sheet), f"{self.storage}/{self.names.scored_detail}")
+        known = self._forms.read().select("league_id", "export_hash").distinct()
+        candidates = exports.join(known.join(under_way, "league_id", "left_semi"), "league_id", "left_anti")
+        if candidates.isEmpty():
+            return
+        hashed = candidates.withColumn("export_hash", F.xxhash64("csv_text"))
+        fresh = materialise(hashed.join(known, known.columns, "left_anti"))
+        if fresh.isEmpty():
+            return
+        catalog = materialise(build_catalog(export_question_headers(fresh)))
+        self.folders.write_templates(catalog)
+        self.responses.replace(long_responses(export_entries(fresh), self.rule), clear=fresh)
+        self._forms.replace(fresh.select(known.columns).join(catalog, "league_id", "left"))
+
+    def _grade_and_publish(self, workbooks: DataFrame, published: DataFrame, today: date | None) -> DataFrame:
+        key = materialise(open_workbooks(workbooks).key_lines())
+        sheet = materialise(mark_sheet(key, self._forms.read().select(*LEAGUE_QUESTION)))
+        detail = save_table(grade_responses(self.responses.read(), sheet), f"{self.storage}/{self.names.scored_detail}")
         report = materialise(attach_published(rank_teams(total_detail(detail)), published_records(published)))
 
         replaced = published.join(report.select(*LEAGUE_WEEK).distinct(), "league_id")
@@ -105,14 +108,20 @@ class FileLeagues:
         return report
 
 
+def _copy_of_results(listing: LeagueListing) -> DataFrame:
+    """A retried task must never read a results file that the run has replaced in the meantime."""
+    return materialise(with_published_week(listing.results()))
+
+
 def unpack_uploads(
     spark: SparkSession, data_dir: str, storage: str | None = None, with_results: bool = True
 ) -> FileLeagues:
     """Lay the uploaded files out in league folders, and return the job that runs on them."""
     job = FileLeagues(spark, storage or new_folder(spark))
-    results = read_table(spark, data_dir, "result_files") if with_results else None
     job.folders.unpack(
-        read_table(spark, data_dir, "form_exports"), read_table(spark, data_dir, "key_workbooks"), results
+        exports=read_table(spark, data_dir, "form_exports"),
+        workbooks=read_table(spark, data_dir, "key_workbooks"),
+        results=read_table(spark, data_dir, "result_files") if with_results else None,
     )
     return job
 

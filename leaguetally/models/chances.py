@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from leaguetally.form import FREE_TEXT_QUESTIONS, LEAGUE_QUESTION, LEAGUE_WEEK, QUESTIONS, TEAM, TEAM_WEEK, number_of
 from leaguetally.functions.matching import SCORE_DECIMALS
+from leaguetally.functions.text import plain
 from leaguetally.operators.joins import cluster, in_blocks, join_back, join_null_safe, spread
 from leaguetally.operators.keys import open_questions
-from leaguetally.operators.picks import as_pick, pick_counts
+from leaguetally.operators.picks import pick_counts, repeating_teams
 from leaguetally.operators.ranking import first_per_group
 from leaguetally.operators.reshape import answer_in, answer_parts
 from leaguetally.operators.standings import total_entries
@@ -50,29 +51,17 @@ def chances_of_winning(
     Teams are scored in blocks of bounded size that all see the same scenarios. For a league of
     several blocks, a first pass finds each scenario's winning score and how many teams share it.
     """
-    in_week_order = F.sort_array(F.collect_list(F.struct("week", F.coalesce("score", F.lit(0.0)).alias("score"))))
-    scores = materialise(total_entries(entries, keys).groupBy(*TEAM).agg(in_week_order["score"].alias("scores")))
     odds = materialise(_odds(entries, scenarios))
-    scores = in_blocks(scores, scores.groupBy("league_id").count(), "league_id", TEAM, teams_per_block)
-    teams = materialise(spread(join_null_safe(_team_picks(entries, odds), scores, TEAM, "left"), *BLOCK))
+    weeks = _open_outcomes(keys, catalog, odds)
+    scores = materialise(_scores_by_week(entries, keys))
+    placed = in_blocks(scores, scores.groupBy("league_id").count(), "league_id", TEAM, teams_per_block)
+    teams = materialise(join_null_safe(placed, _team_picks(entries, odds).hint("merge"), TEAM))
+    block_weeks = materialise(placed.select(*BLOCK, "blocks").distinct().join(weeks.hint("merge"), "league_id"))
 
-    outcome = F.struct("outcome", "position", "worth", "lowest_ticket", "share")
-    stakes = odds.join(open_questions(keys, catalog), LEAGUE_QUESTION).groupBy(*LEAGUE_WEEK)
-    weeks = materialise(
-        keys.select(*LEAGUE_WEEK)
-        .distinct()
-        .join(stakes.agg(F.collect_list(outcome).alias("outcomes")), LEAGUE_WEEK, "left")
-        .withColumn("outcomes", F.coalesce("outcomes", F.array()))
-    )
-    blocks = materialise(scores.select(*BLOCK, "blocks").distinct())
-    block_weeks = blocks.join(weeks.hint("merge"), "league_id")
-
-    shared = F.col("blocks") > 1
-    leads = _by_block(
-        teams.filter(shared), block_weeks.filter(shared), partial(_leads_in_block, scenarios), LEADS_SCHEMA
-    )
-    block_weeks = block_weeks.join(_league_leads(leads), LEAGUE_WEEK, "left")
-    return _by_block(teams.dropna(subset="block"), block_weeks, partial(_chances_in_block, scenarios), CHANCES_SCHEMA)
+    of_large_leagues = (side.filter(F.col("blocks") > 1) for side in (teams, block_weeks))
+    leads = _league_leads(_by_block(*of_large_leagues, partial(_leads_in_block, scenarios), LEADS_SCHEMA))
+    with_leads = block_weeks.join(leads, LEAGUE_WEEK, "left")
+    return _by_block(teams, with_leads, partial(_chances_in_block, scenarios), CHANCES_SCHEMA)
 
 
 def win_chances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,22 +92,42 @@ def _odds(entries: DataFrame, scenarios: int) -> DataFrame:
     )
 
 
-def _free_text_outcomes(position: int) -> Column:
-    cell, number = F.col("answers")[position], F.lit(number_of(position))
-    return F.transform(
-        answer_parts(number), lambda part: F.xxhash64(number, as_pick(answer_in(cell, number, part), number))
-    )
+def _open_outcomes(keys: DataFrame, catalog: DataFrame, odds: DataFrame) -> DataFrame:
+    """One row per keyed week with the ``outcomes`` that its open questions can have."""
+    outcome = F.struct("outcome", "position", "worth", "lowest_ticket", "share")
+    stakes = odds.join(open_questions(keys, catalog), LEAGUE_QUESTION)
+    listed = stakes.groupBy(*LEAGUE_WEEK).agg(F.collect_list(outcome).alias("outcomes"))
+    weeks = keys.select(*LEAGUE_WEEK).distinct().join(listed, LEAGUE_WEEK, "left")
+    return weeks.withColumn("outcomes", F.coalesce("outcomes", F.array()))
 
 
-def _team_picks(entries: DataFrame, odds: DataFrame) -> DataFrame:
-    """One row per team with the outcomes that it ``picks``, and how many ``times`` if it entered twice."""
+def _scores_by_week(entries: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row per team with its ``scores`` in the order of the weeks, none counting as 0."""
+    in_week_order = F.sort_array(F.collect_list(F.struct("week", "score")))["score"]
+    return total_entries(entries, keys).fillna(0.0, ["score"]).groupBy(*TEAM).agg(in_week_order.alias("scores"))
+
+
+def _picked_outcomes() -> Column:
+    """An entry's picks under the hashes by which `_odds` names them."""
+
+    def statements_at(position: int) -> Column:
+        cell, number = F.col("answers")[position], F.lit(number_of(position))
+        parts = F.transform(answer_parts(number), lambda part: answer_in(cell, number, part))
+        return F.transform(parts, lambda answer: F.xxhash64(number, plain(answer)))
+
     as_typed = (f"xxhash64('{number_of(p)}', answers[{p}])" for p in QUESTIONS if p not in FREE_TEXT_QUESTIONS)
-    picks = F.concat(F.expr(f"array({', '.join(as_typed)})"), *map(_free_text_outcomes, FREE_TEXT_QUESTIONS))
-    repeating = entries.groupBy(*TEAM).count().filter(F.col("count") > 1)
-    flagged = join_null_safe(cluster(entries, ["league_id"], ["submission_id"]), repeating, TEAM, "left")
-    picked = materialise(flagged.select(*TEAM, "count", picks.alias("picks")))
+    return F.concat(F.expr(f"array({', '.join(as_typed)})"), *map(statements_at, FREE_TEXT_QUESTIONS))
+
+
+def _team_picks(entries: DataFrame, odds: DataFrame) -> DataFrame:
+    """One row per team with the outcomes that it ``picks``, and how many ``times`` if it entered twice.
+
+    Repeated entries are merged, keeping only outcomes with odds, so no team's row is unbounded.
+    """
+    flagged = join_null_safe(cluster(entries, ["league_id"], ["submission_id"]), repeating_teams(entries), TEAM, "left")
+    picked = materialise(flagged.select(*TEAM, "entries", _picked_outcomes().alias("picks")))
     merged = (
-        picked.filter(F.col("count") > 1)
+        picked.filter(F.col("entries") > 1)
         .select(*TEAM, F.explode("picks").alias("outcome"))
         .groupBy(*TEAM, "outcome")
         .count()
@@ -127,7 +136,7 @@ def _team_picks(entries: DataFrame, odds: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.when(F.col("share") > 0, F.struct("outcome", "count"))).alias("held"))
         .select(*TEAM, F.col("held.outcome").alias("picks"), F.col("held.count").alias("times"))
     )
-    return picked.filter(F.col("count").isNull()).drop("count").unionByName(merged, allowMissingColumns=True)
+    return picked.filter(F.col("entries").isNull()).drop("entries").unionByName(merged, allowMissingColumns=True)
 
 
 def _league_leads(block_leads: DataFrame) -> DataFrame:

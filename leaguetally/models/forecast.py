@@ -64,9 +64,8 @@ def with_forecast(teams: DataFrame, held_out: Column) -> DataFrame:
     if count >= FEWEST_TRAINING_TEAMS and variance > 0:
         examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(training)
         model = LinearRegression(labelCol="position_final", regParam=RIDGE, solver="normal").fit(examples)
-        forecast = model.intercept + sum(
-            float(weight) * F.col(name) for name, weight in zip(FEATURES, model.coefficients)
-        )
+        terms = (float(weight) * F.col(name) for name, weight in zip(FEATURES, model.coefficients))
+        forecast = model.intercept + sum(terms)
     return teams.withColumns({"held_out": held_out, "forecast": F.greatest(F.lit(0.0), F.least(forecast, F.lit(1.0)))})
 
 

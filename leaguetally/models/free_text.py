@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguetally.form import FREE_TEXT_QUESTIONS, KEY_QUESTION, LEAGUE_QUESTION
-from leaguetally.functions.text import split_at
+from leaguetally.functions.matching import accepted_items
 from leaguetally.operators.grading import mark, with_accepted
 from leaguetally.operators.joins import spread
 from leaguetally.operators.ranking import first_per_group
@@ -46,7 +46,10 @@ def words(text: Column) -> Column:
 
 
 def common_words(answers: DataFrame) -> DataFrame:
-    """Each question's ``common`` words, from answers with their number of ``picks``."""
+    """Each question's ``common`` words, from answers with their number of ``picks``.
+
+    There is a row per free-text question, with at most 200 words, so it can always be broadcast.
+    """
     texts = answers.groupBy("question_number", "answer").agg(F.sum("picks").alias("picks"))
     used = spread(texts, "answer").withColumn("word", F.explode(F.array_distinct(words(F.col("answer")))))
     uses = used.groupBy("question_number", "word").agg(F.sum("picks").alias("uses"))
@@ -122,9 +125,7 @@ def judge_answers(responses: DataFrame, key: DataFrame) -> DataFrame:
     answers = materialise(given.agg(F.count("*").alias("picks")))
     lines = with_accepted(key.filter(F.col("included") & F.col("correct_answer").isNotNull()))
     marked = mark(answers.join(lines.hint("merge"), LEAGUE_QUESTION))
-    items = F.when(F.col("multiple_answers"), split_at(F.col("correct_answer"), ",")).otherwise(
-        F.array("correct_answer")
-    )
+    items = accepted_items(F.col("correct_answer"), F.col("multiple_answers"))
     cases = materialise(
         marked.filter(~F.col("correct"))
         .join(marked.filter("correct"), [*LEAGUE_QUESTION, "answer"], "left_anti")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguetally.form import QUESTIONS
-from leaguetally.functions.headers import question_number
+from leaguetally.functions.headers import hosted_positions, question_number
 from leaguetally.functions.matching import rounded
 from leaguetally.operators.grading import grade_entries, question_total
 from leaguetally.operators.joins import spread
@@ -34,7 +34,7 @@ def entry_marks(entries: DataFrame, key: DataFrame) -> DataFrame:
 
 
 def _by_question(marks: DataFrame) -> DataFrame:
-    positions = marks.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(QUESTIONS[-1]))))
+    positions = marks.withColumn("position", F.explode(hosted_positions()))
     return positions.filter(F.getbit("asked", "position") == 1).withColumn("hit", F.getbit("hit", "position"))
 
 

@@ -40,9 +40,8 @@ def nearest_rivals(
 
     schema = "submission_id bigint, league_id bigint, rival_id bigint, agreeing int"
     found = spread(blocked, "league_id", "block").groupBy("league_id", "block").applyInArrow(_closest_in_block, schema)
-    return first_per_group(
-        found.filter(F.col("rival_id") != F.col("submission_id")), ["submission_id"], F.desc("agreeing"), "rival_id"
-    )
+    not_alone = found.filter(F.col("rival_id") != F.col("submission_id"))
+    return first_per_group(not_alone, ["submission_id"], F.desc("agreeing"), "rival_id")
 
 
 def approx_nearest_rivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ START_SAMPLE = 4_000
 MAX_PASSES = 50
 LEAST_IMPROVEMENT = 0.005
 
+COUNTS_SCHEMA = "start bigint, segment bigint, feature bigint, holders bigint"
+
 
 def find_segments(entries: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Give each of `choice_entries` a ``segment``.
@@ -41,12 +43,12 @@ def find_segments(entries: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     sample = coded.orderBy(F.xxhash64("submission_id"), "submission_id").limit(START_SAMPLE)
     starts = sample.withColumn("start", F.explode(F.lit(list(range(STARTS))))).repartitionById(STARTS, "start")
-    settled = starts.groupBy("start").applyInArrow(lambda rows: _settle_start(rows, segments), _COUNTS)
+    settled = starts.groupBy("start").applyInArrow(lambda rows: _settle_start(rows, segments), COUNTS_SCHEMA)
     centres, _ = _fit(settled, STARTS, segments)
 
     gain = 0.0
     for _ in range(MAX_PASSES):
-        counts = coded.select("features").mapInArrow(partial(_count_members, centres), _COUNTS)
+        counts = coded.select("features").mapInArrow(partial(_count_members, centres), COUNTS_SCHEMA)
         centres, gains = _fit(counts, len(centres), segments)
         centres, gain, previous = centres[[gains.argmax()]], gains.max(), gain
         if gain - previous <= LEAST_IMPROVEMENT * abs(gain):
@@ -60,16 +62,16 @@ def pick_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_segments(choice_entries(read_submissions(spark, data_dir)))
 
 
-_COUNTS = "start bigint, segment bigint, feature bigint, holders bigint"
-
-
 def _feature(answer: Column, choice: Column) -> Column:
     hashed = choice * FEATURES_PER_QUESTION + F.pmod(F.hash(choice, answer), F.lit(FEATURES_PER_QUESTION))
     return F.when(answer != "", hashed).otherwise(BLANK)
 
 
 def _fit(counts: DataFrame, starts: int, segments: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each start's centres and its gain over a single segment, from the tasks' counts."""
+    """Each start's centres and its gain over a single segment, from the tasks' counts.
+
+    What is collected has the fixed size of the centres.
+    """
     summed = counts.groupBy("start", "segment", "feature").agg(F.sum("holders")).toArrow()
     *index, values = (column.to_numpy() for column in summed.columns)
     holders = np.zeros((starts, segments, BLANK + 1))

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaguetally.form import KEY_QUESTION, LEAGUE_QUESTION, LEAGUE_WEEK, QUESTIONS, TWO_STATEMENTS, SplitRule
-from leaguetally.functions.headers import question_number, question_position
+from leaguetally.form import KEY_QUESTION, LEAGUE_QUESTION, LEAGUE_WEEK, TWO_STATEMENTS, SplitRule
+from leaguetally.functions.headers import hosted_positions, question_number, question_position
 from leaguetally.functions.matching import comparable, is_correct, points_earned
 from leaguetally.operators.joins import lookup_join, salted_join
 from leaguetally.operators.reshape import answer_in, answer_parts, entry_columns
@@ -18,7 +18,7 @@ def mark_sheet(key: DataFrame, questions: DataFrame | None = None) -> DataFrame:
     """
     weeks = key.select(*LEAGUE_WEEK).distinct()
     if questions is None:
-        numbers = F.transform(F.sequence(F.lit(0), F.lit(QUESTIONS[-1])), question_number)
+        numbers = F.transform(hosted_positions(), question_number)
         asked = weeks.withColumn("question_number", F.explode(numbers))
     else:
         asked = weeks.join(questions.hint("merge"), "league_id")

@@ -47,11 +47,8 @@ def salted_join(
         large = large.filter(" AND ".join(f"{name} IS NOT NULL" for name in on))
     hot = _hot_keys(large, on)
     copied = small.join(hot, list(on), "left").withColumn(SHARD, F.explode(F.sequence(F.lit(0), _shards() - 1)))
-    return (
-        _with_shard(large, hot, on, salt_by)
-        .join(copied.drop("_shards").hint("merge"), [*on, SHARD], how)
-        .drop(SHARD)
-    )
+    dealt = _with_shard(large, hot, on, salt_by)
+    return dealt.join(copied.drop("_shards").hint("merge"), [*on, SHARD], how).drop(SHARD)
 
 
 def lookup_join(

@@ -1,9 +1,9 @@
 """What entrants picked, counted or laid out for comparison."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaguetally.form import CHOICE_QUESTIONS, FREE_TEXT_NUMBERS, FREE_TEXT_QUESTIONS, LEAGUE_QUESTION
+from leaguetally.form import CHOICE_QUESTIONS, FREE_TEXT_NUMBERS, FREE_TEXT_QUESTIONS, LEAGUE_QUESTION, TEAM
 from leaguetally.functions.text import blank_to_null, plain
 from leaguetally.operators.joins import cluster
 from leaguetally.operators.reshape import long_responses, responses_to, trimmed_answers
@@ -15,14 +15,13 @@ def answer_counts(entries: DataFrame) -> DataFrame:
     return long_responses(together).groupBy(*LEAGUE_QUESTION, "answer_part", "answer").agg(F.count("*").alias("picks"))
 
 
-def as_pick(answer: Column, number: Column) -> Column:
-    """An answer as it is counted: free text in plain form, choices exactly, and blanks as null."""
-    return blank_to_null(F.when(number.isin(FREE_TEXT_NUMBERS), plain(answer)).otherwise(answer))
-
-
 def pick_counts(entries: DataFrame) -> DataFrame:
-    """The number of ``picks`` of each ``pick``, by league and question, over all parts."""
-    pick = as_pick(F.col("answer"), F.col("question_number")).alias("pick")
+    """The number of ``picks`` of each ``pick``, by league and question, over all parts.
+
+    Free text is counted in plain form and choices exactly. All blanks are the null pick.
+    """
+    answer, is_free_text = F.col("answer"), F.col("question_number").isin(FREE_TEXT_NUMBERS)
+    pick = blank_to_null(F.when(is_free_text, plain(answer)).otherwise(answer)).alias("pick")
     return answer_counts(entries).groupBy(*LEAGUE_QUESTION, pick).agg(F.sum("picks").alias("picks"))
 
 
@@ -41,3 +40,8 @@ def choice_entries(submissions: DataFrame) -> DataFrame:
 def league_sizes(submissions: DataFrame) -> DataFrame:
     """The ``count`` of distinct submissions in each league."""
     return submissions.select("league_id", "submission_id").distinct().groupBy("league_id").count()
+
+
+def repeating_teams(entries: DataFrame) -> DataFrame:
+    """The teams that entered more than once, with their number of ``entries``."""
+    return entries.groupBy(*TEAM).agg(F.count("*").alias("entries")).filter(F.col("entries") > 1)

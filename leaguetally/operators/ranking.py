@@ -34,9 +34,15 @@ def with_rank(rows: DataFrame, group: Sequence[str], by: str, name: str = "rank"
     return join_null_safe(rows, ranks, [*group, by], "left")
 
 
-def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number each group's rows from 1. ``order`` must tell all rows of a group apart."""
-    running = _with_earlier(rows, group, order, F.lit(1), F.sum)
+def with_row_number(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, size: Column | int = 1
+) -> DataFrame:
+    """Number each group's rows from 1. ``order`` must tell all rows of a group apart.
+
+    Each row takes up ``size`` numbers. On a `tally` with its ``ties`` that gives ranks, however many
+    distinct values a group has.
+    """
+    running = _with_earlier(rows, group, order, F.lit(size), F.sum)
     number = F.coalesce("_in_block", F.lit(0)) + F.coalesce("_before_block", F.lit(0)) + 1
     return running.select(*rows.columns, number.alias(name))
 

@@ -49,12 +49,10 @@ def sum_entries(
     pairs = pairs.withColumns(
         {"given": comparable(slot_answer(rule), multiple), "on_form": F.col("position") < F.size("answers")}
     )
-    earned = (
-        F.sum(
-            F.when(F.col("on_form") & is_match(given, F.col(f"accepted_{column}"), multiple), F.col(f"worth_{column}"))
-        )
-        for column in range(WEEKS_PER_CARD)
-    )
+    earned = []
+    for column in range(WEEKS_PER_CARD):
+        matched = F.col("on_form") & is_match(given, F.col(f"accepted_{column}"), multiple)
+        earned.append(F.sum(F.when(matched, F.col(f"worth_{column}"))))
     sums = pairs.groupBy(*by, "first_week").agg(
         F.expr("bit_or(keyed) FILTER (WHERE size(answers) > 0)").alias("keyed"),
         F.expr("bit_or(if(given IS NULL, scores_blanks, scores_answers)) FILTER (WHERE on_form)").alias("scored"),

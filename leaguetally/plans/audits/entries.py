@@ -69,9 +69,8 @@ def split_answer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     def says_something(text: Column) -> Column:
         return normalise(text) != ""
 
-    pieces = answers.withColumn(
-        "pieces", F.transform(split_at(cell, delimiter), lambda text: F.trim(text))
-    ).withColumns(
+    pieces = answers.withColumn("pieces", F.transform(split_at(cell, delimiter), lambda text: F.trim(text)))
+    pieces = pieces.withColumns(
         {
             "graded": F.transform(F.slice("pieces", 1, parts), normalise),
             "dropped": F.filter(F.slice("pieces", parts + 1, F.size("pieces")), says_something),

@@ -33,9 +33,8 @@ def find_key_problems(keys: DataFrame, catalog: DataFrame) -> DataFrame:
 
     expected = keys.select(*LEAGUE_WEEK).distinct().join(form, "league_id")
     missing = expected.join(keys.hint("merge"), KEY_QUESTION, "left_anti")
-    return shown.select(*KEY_QUESTION, "problem", "key_rows").union(
-        missing.select(*KEY_QUESTION, F.lit("missing"), F.lit(0))
-    )
+    missing = missing.select(*KEY_QUESTION, F.lit("missing").alias("problem"), F.lit(0).alias("key_rows"))
+    return missing.unionByName(shown)
 
 
 def validate_answer_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ SHORTEST_WITH_SLIPS = 8
 def mark_counted(counts: DataFrame, key: DataFrame) -> DataFrame:
     """Mark each distinct answer once per included key line, and add both sides in plain form."""
     lines = with_accepted(key.filter(F.col("included") & F.col("correct_answer").isNotNull()))
-    lines = lines.withColumn("items", accepted_items(F.col("correct_answer"), F.col("multiple_answers")))
+    items = accepted_items(F.col("correct_answer"), F.col("multiple_answers"))
+    lines = lines.withColumn("items", F.transform(items, plain))
     given = counts.filter(F.col("answer").isNotNull()).withColumn("answer_text", plain(F.col("answer")))
     return mark(join_back(given, lines.hint("merge"), LEAGUE_QUESTION, "inner"))
 
@@ -51,9 +52,8 @@ def near_miss_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers marked wrong that differ from an accepted one by case, punctuation or a small slip."""
     marked = mark_counted(answer_counts(read_entries(spark, data_dir)), read_newest_key(spark, data_dir))
     near = marked.filter(~F.col("correct")).select("*", F.inline(_nearest_item(F.col("answer_text"), F.col("items"))))
-    return near.groupBy(*LEAGUE_QUESTION, "answer_text", "nearest_item", "distance").agg(
-        F.sum("picks").alias("answers")
-    )
+    alike = near.groupBy(*LEAGUE_QUESTION, "answer_text", "nearest_item", "distance")
+    return alike.agg(F.sum("picks").alias("answers"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ from leaguetally.functions.times import local_date
 from leaguetally.operators.joins import join_back
 from leaguetally.operators.ranking import first_per_group, with_earlier_max
 from leaguetally.sources.form_exports import export_records
-from leaguetally.sources.results import published_weeks
+from leaguetally.sources.results import with_published_week
 from leaguetally.sources.tables import read_table
 from leaguetally.sources.workbooks import KEY_HEADERS, WORKBOOK, Workbooks, last_save, open_workbooks
 from leaguetally.storage.scratch import materialise
@@ -57,29 +57,32 @@ def key_statuses(workbooks: Workbooks) -> DataFrame:
     return newest.select(*LEAGUE_WEEK, status.alias("key_status"))
 
 
-def check_league_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each file league has a usable export and a usable key for its next week."""
-    exports, workbooks, results = (
-        read_table(spark, data_dir, name) for name in ("form_exports", "key_workbooks", "result_files")
-    )
+def upcoming_weeks(exports: DataFrame, workbooks: DataFrame, results: DataFrame) -> DataFrame:
+    """Every league that has uploaded anything, with its next ``week`` and whether it has ``exported``."""
     uploads = exports.select("league_id", F.lit(True).alias("exported"))
-    for others in (workbooks.select("league_id"), results.select("league_id"), published_weeks(results)):
+    for others in (workbooks.select("league_id"), with_published_week(results).select("league_id", "published_week")):
         uploads = uploads.unionByName(others, allowMissingColumns=True)
     next_week = F.coalesce(F.max("published_week"), F.lit(0)) + 1
-    leagues = materialise(
-        uploads.groupBy("league_id").agg(next_week.alias("week"), F.max("exported").alias("exported"))
-    )
+    return uploads.groupBy("league_id").agg(next_week.alias("week"), F.max("exported").alias("exported"))
+
 
+def check_league_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each file league has a usable export and a usable key for its next week.
+
+    A key is ``stale`` if a later save than the one in use exists but does not open.
+    """
+    exports, workbooks = read_table(spark, data_dir, "form_exports"), read_table(spark, data_dir, "key_workbooks")
+    leagues = materialise(upcoming_weeks(exports, workbooks, read_table(spark, data_dir, "result_files")))
     keys = key_statuses(open_workbooks(workbooks.join(leagues, LEAGUE_WEEK, "left_semi")))
     counts = {"records": F.count("*"), "malformed_records": F.count_if("malformed")}
     records = export_records(exports).groupBy("league_id").agg(*(count.alias(name) for name, count in counts.items()))
+
     export_status = F.when(F.col("exported").isNull(), "missing").when(F.col("records") == 0, "empty").otherwise("ok")
     return (
         leagues.join(records, "league_id", "left")
         .join(keys, LEAGUE_WEEK, "left")
         .fillna({"records": 0, "malformed_records": 0, "key_status": "missing"})
-        .select(
-            "league_id", F.col("week").alias("next_week"), *counts, export_status.alias("export_status"), "key_status"
-        )
+        .select(*LEAGUE_WEEK, *counts, export_status.alias("export_status"), "key_status")
+        .withColumnRenamed("week", "next_week")
         .withColumn("ready", (F.col("export_status") == "ok") & (F.col("key_status") == "ok"))
     )

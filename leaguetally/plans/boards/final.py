@@ -8,9 +8,9 @@ from leaguetally.functions.text import guessed_count
 from leaguetally.operators.deadlines import with_timing
 from leaguetally.operators.joins import join_back, join_null_safe
 from leaguetally.operators.keys import last_lines
-from leaguetally.operators.ranking import first_per_group, tally, tally_rank, with_rank
+from leaguetally.operators.ranking import first_per_group, tally, tally_rank, with_row_number
 from leaguetally.operators.reshape import to_entries, trimmed_team
-from leaguetally.operators.standings import rank_entries, rank_teams, total_entries
+from leaguetally.operators.standings import rank_teams, total_entries
 from leaguetally.sources.hosted import read_newest_key, read_submissions
 from leaguetally.sources.tables import read_table
 from leaguetally.storage.scratch import materialise
@@ -44,10 +44,12 @@ def closest_guesses(submissions: DataFrame, key: DataFrame) -> DataFrame:
 def tie_break_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest standings with ties broken by the closest guess on the unscored counting question."""
     submissions, key = read_submissions(spark, data_dir), read_newest_key(spark, data_dir)
-    standings = rank_entries(to_entries(submissions), key)
-    guessed = materialise(join_null_safe(standings, closest_guesses(submissions, key), TEAM, "left"))
-    broken = with_rank(guessed.withColumn("closeness", -F.col("miss")), ["league_id", "rank"], "closeness", "in_tie")
-    return broken.select(*TEAM_WEEK, "rank", "miss", (F.col("rank") + F.col("in_tie") - 1).alias("final_rank"))
+    totals = total_entries(to_entries(submissions), key)
+    teams = materialise(join_null_safe(totals, closest_guesses(submissions, key), TEAM, "left"))
+    level, order = ["league_id", "score", "miss"], [F.desc_nulls_last("score"), F.asc_nulls_last("miss")]
+    places = with_row_number(tally(teams, *level), ["league_id"], order, "final_rank", size=F.col("ties"))
+    placed = join_null_safe(rank_teams(teams), places, level, "left")
+    return placed.select(*TEAM_WEEK, "rank", "miss", F.col("final_rank").cast("int"))
 
 
 def voted_rules(paying: DataFrame) -> DataFrame:

@@ -19,13 +19,15 @@ from leaguetally.functions.matching import rounded
 from leaguetally.functions.text import split_at
 from leaguetally.operators.joins import join_back, join_null_safe, salted_join
 from leaguetally.operators.keys import open_questions
-from leaguetally.operators.picks import answer_counts
+from leaguetally.operators.picks import answer_counts, repeating_teams
 from leaguetally.operators.ranking import first_per_group, tally
 from leaguetally.operators.reshape import long_responses, to_entries, trimmed_team
 from leaguetally.operators.standings import total_entries
 from leaguetally.sources.hosted import read_catalog, read_keys, read_submissions
 from leaguetally.storage.scratch import materialise
 
+OUTCOME = [*KEY_QUESTION, "answer"]
+
 
 def _parts_answered(position: int) -> Column:
     if number_of(position) not in TWO_STATEMENTS.questions:
@@ -72,37 +74,21 @@ def suppose_outcomes(entries: DataFrame, totals: DataFrame, questions: DataFrame
     Only teams within reach of the lead can take it, and only teams with several entries can hold an
     answer twice. Just those two kinds are followed team by team; the rest are merely counted.
     """
-    pick = [*LEAGUE_QUESTION, "answer"]
     tops = first_per_group(tally(totals, *LEAGUE_WEEK, "score"), LEAGUE_WEEK, F.desc("score"))
     stakes = materialise(questions.join(tops.toDF(*LEAGUE_WEEK, "lead", "old_leaders"), LEAGUE_WEEK))
-    reach = stakes.groupBy(*LEAGUE_WEEK, "lead").agg(F.max("worth").alias("most"))
-
-    repeating = entries.groupBy(*TEAM).count().filter(F.col("count") > 1)
-    at_best = rounded(F.col("score") + F.col("most") * F.coalesce("count", F.lit(1)))
-    near = join_back(join_null_safe(totals, repeating, TEAM, "left"), reach, LEAGUE_WEEK)
-    near = materialise(near.filter(at_best >= F.col("lead")).select(*TEAM_WEEK, "score"))
+    repeating = repeating_teams(entries)
+    near = materialise(_within_reach(totals, repeating, stakes))
     followed = join_null_safe(entries, near.select(*TEAM).union(repeating.select(*TEAM)).distinct(), TEAM, "left_semi")
-    held = materialise(long_responses(followed).groupBy(*TEAM, "question_number", "answer").count())
-
-    surplus = held.filter(F.col("count") > 1).select(*pick, (1 - F.col("count")).alias("picks"))
-    counted = answer_counts(entries).select(*pick, "picks").union(surplus).filter(F.col("answer") != "")
-    gaining = counted.groupBy(*pick).agg(F.sum("picks").alias("teams_gaining"))
-
-    raised = join_null_safe(held, near.hint("merge"), TEAM).join(stakes, KEY_QUESTION)
-    levels = (
-        raised.withColumn("best", rounded(F.col("score") + F.col("worth") * F.col("count")))
-        .filter(F.col("best") >= F.col("lead"))
-        .groupBy(*KEY_QUESTION, "answer", "best")
-        .agg(F.count("*").alias("at_best"), F.count_if(F.col("score") == F.col("lead")).alias("led_before"))
+    held = materialise(
+        long_responses(followed).groupBy(*TEAM, "question_number", "answer").agg(F.count("*").alias("times"))
     )
-    challenges = first_per_group(levels, [*KEY_QUESTION, "answer"], F.desc("best"))
 
-    outcomes = stakes.join(gaining, LEAGUE_QUESTION).join(challenges, [*KEY_QUESTION, "answer"], "left")
+    outcomes = stakes.join(_teams_per_answer(entries, held), LEAGUE_QUESTION)
+    outcomes = outcomes.join(_best_challenges(held, near, stakes), OUTCOME, "left")
     passes, draws = F.col("best") > F.col("lead"), F.col("best") == F.col("lead")
     new, old = F.col("at_best"), F.col("old_leaders")
     return outcomes.select(
-        *KEY_QUESTION,
-        "answer",
+        *OUTCOME,
         "teams_gaining",
         F.coalesce("best", "lead").alias("top_score"),
         F.when(passes, new).when(draws, new + old).otherwise(old).alias("leaders"),
@@ -110,6 +96,34 @@ def suppose_outcomes(entries: DataFrame, totals: DataFrame, questions: DataFrame
     )
 
 
+def _within_reach(totals: DataFrame, repeating: DataFrame, stakes: DataFrame) -> DataFrame:
+    """The totals that one open question could raise to the lead."""
+    reach = stakes.groupBy(*LEAGUE_WEEK, "lead").agg(F.max("worth").alias("most"))
+    teams = join_back(join_null_safe(totals, repeating, TEAM, "left"), reach, LEAGUE_WEEK)
+    at_best = rounded(F.col("score") + F.col("most") * F.coalesce("entries", F.lit(1)))
+    return teams.filter(at_best >= F.col("lead")).select(*totals.columns)
+
+
+def _teams_per_answer(entries: DataFrame, held: DataFrame) -> DataFrame:
+    """How many teams hold each answer: all of its picks, less those that a team made again."""
+    answer = [*LEAGUE_QUESTION, "answer"]
+    surplus = held.filter(F.col("times") > 1).select(*answer, (1 - F.col("times")).alias("picks"))
+    counted = answer_counts(entries).select(*answer, "picks").union(surplus).filter(F.col("answer") != "")
+    return counted.groupBy(*answer).agg(F.sum("picks").alias("teams_gaining"))
+
+
+def _best_challenges(held: DataFrame, near: DataFrame, stakes: DataFrame) -> DataFrame:
+    """The ``best`` score of an outcome's holders, if it reaches the lead, and how many of them have it."""
+    levels = (
+        join_back(join_null_safe(held, near.hint("merge"), TEAM), stakes, KEY_QUESTION, "inner")
+        .withColumn("best", rounded(F.col("score") + F.col("worth") * F.col("times")))
+        .filter(F.col("best") >= F.col("lead"))
+        .groupBy(*OUTCOME, "best")
+        .agg(F.count("*").alias("at_best"), F.count_if(F.col("score") == F.col("lead")).alias("led_before"))
+    )
+    return first_per_group(levels, OUTCOME, F.desc("best"))
+
+
 def what_if_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each open choice question and each answer given to it, whether it would change who leads."""
     entries, keys = to_entries(read_submissions(spark, data_dir)), read_keys(spark, data_dir)

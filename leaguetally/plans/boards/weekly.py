@@ -50,6 +50,7 @@ def top_teams(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame
         tally_rank(board, "score").cast("int").alias("board_rank"),
         rounded(F.max("score").over(Window.partitionBy(*board)) - F.col("score")).alias("points_behind"),
     )
+    # Unhinted, Spark may take the totals for the smaller side, as it measures them before the weeks fan out.
     listed = join_null_safe(totals, ranks.filter(F.col("board_rank") <= places).hint("shuffle_hash"), [*board, "score"])
     return listed.select(*board, "team", "board_rank", "league_rank", "score", "points_behind")
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguetally.form import LEAGUE_QUESTION
+from leaguetally.form import LEAGUE_QUESTION, TEAM
+from leaguetally.functions.headers import hosted_positions, question_number
 from leaguetally.operators.joins import cluster
+from leaguetally.operators.ranking import tally
 from leaguetally.operators.reshape import long_responses, melt
 from leaguetally.sources.form_exports import export_entries
 from leaguetally.sources.hosted import read_entries
@@ -12,7 +14,7 @@ from leaguetally.sources.saved_responses import read_responses_csv, write_respon
 from leaguetally.sources.tables import read_table
 from leaguetally.storage.league_folders import FileNames
 from leaguetally.storage.parquet import save_table
-from leaguetally.storage.scratch import new_folder
+from leaguetally.storage.scratch import materialise, new_folder
 
 
 def hosted_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,16 +34,33 @@ def reshape_form_exports(spark: SparkSession, data_dir: str, storage: str | None
 
 
 def summarise_responses(responses: DataFrame) -> DataFrame:
-    """Per league and question, counts that any lost, trimmed or merged text would change."""
-    answer = F.col("answer")
-    return responses.groupBy(*LEAGUE_QUESTION).agg(
-        F.count("*").alias("answers"),
-        F.count_if(answer.isNull()).alias("null_answers"),
-        F.count_if(answer == "").alias("empty_answers"),
-        F.count_distinct(answer).alias("distinct_answers"),
-        F.coalesce(F.sum(F.length(answer)), F.lit(0)).alias("answer_chars"),
-        F.count_distinct(F.struct("team", "pay_type")).alias("teams"),
+    """Per league and hosted question, counts that any lost, trimmed or merged text would change.
+
+    Counting distinct teams by question would shuffle a row per answer. Instead, one pass tallies the
+    answers and gives each team a bit for every question that it has a row for.
+    """
+    by_answer = [*LEAGUE_QUESTION, "answer"]
+    tallies = materialise(
+        responses.withColumn("bit", F.expr("shiftleft(1L, int(substr(question_number, 2)))"))
+        .groupingSets([by_answer, TEAM], *by_answer, "team", "pay_type")
+        .agg((F.grouping("team") == 0).alias("is_team"), F.count("*").alias("rows"), F.bit_or("bit").alias("questions"))
+    )
+
+    answer, rows = F.col("answer"), F.col("rows")
+    answers = tallies.filter(~F.col("is_team")).groupBy(*LEAGUE_QUESTION).agg(
+        F.sum(rows).alias("answers"),
+        F.sum(F.when(answer.isNull(), rows)).alias("null_answers"),
+        F.sum(F.when(answer == "", rows)).alias("empty_answers"),
+        F.count(answer).alias("distinct_answers"),
+        F.sum(rows * F.length(answer)).alias("answer_chars"),
+    )
+    teams = (
+        tally(tallies.filter("is_team"), "league_id", "questions")
+        .withColumn("position", F.explode(hosted_positions()))
+        .groupBy("league_id", question_number(F.col("position")).alias("question_number"))
+        .agg(F.sum(F.col("ties") * F.getbit("questions", "position")).alias("teams"))
     )
+    return answers.fillna(0).join(teams, LEAGUE_QUESTION, "left")
 
 
 def reload_saved_responses(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:

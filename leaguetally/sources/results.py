@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaguetally.functions.csv_text import header_fields, split_records
 from leaguetally.functions.labels import MOVEMENT_LABEL, rank_label, score_label, week_of_label
 from leaguetally.sources.csv_files import csv_records
 
@@ -15,8 +16,7 @@ def published_records(files: DataFrame) -> DataFrame:
     ``weeks`` lists the weeks for which the file has a column. Figures stay text, as published.
     """
     labels = _after_team(F.col("header"))
-    weeks = F.array_distinct(F.array_compact(F.transform(labels, week_of_label)))
-    return csv_records(files, labels.alias("labels"), weeks.alias("weeks")).select(
+    return csv_records(files, labels.alias("labels"), _weeks_in(labels).alias("weeks")).select(
         "league_id",
         "record_no",
         F.trim(F.get("fields", 0)).alias("team"),
@@ -62,9 +62,11 @@ def published_standings(files: DataFrame) -> DataFrame:
     )
 
 
-def published_weeks(files: DataFrame) -> DataFrame:
-    """The ``published_week`` of each league whose file has a record and a weekly column."""
-    return published_standings(files).select("league_id", F.col("week").alias("published_week")).distinct()
+def with_published_week(files: DataFrame) -> DataFrame:
+    """Add each file's newest week as ``published_week``; null without a record or a weekly column."""
+    text = F.col("csv_text")
+    newest = F.array_max(_weeks_in(_after_team(header_fields(text))))
+    return files.withColumn("published_week", F.when(F.size(split_records(text)) > 1, newest))
 
 
 def figure(label: Column) -> Column:
@@ -91,5 +93,9 @@ def _whole_number(text: Column) -> Column:
     return F.regexp_extract(text, r"\A *(-?[0-9]+)(?:\.0+)? *\z", 1).try_cast("int")
 
 
+def _weeks_in(labels: Column) -> Column:
+    return F.array_distinct(F.array_compact(F.transform(labels, week_of_label)))
+
+
 def _after_team(values: Column) -> Column:
     return F.slice(values, TEAM_COLUMNS + 1, F.size(values))

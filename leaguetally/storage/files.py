@@ -71,7 +71,7 @@ def _run(rows: DataFrame, work: Callable[[Iterator[dict]], int]) -> int:
         files = work(itertools.chain.from_iterable(batch.to_pylist() for batch in batches))
         yield pa.record_batch([[files]], names=["files"])
 
-    return rows.mapInArrow(count_files, "files bigint").agg(F.sum("files")).first()[0] or 0
+    return sum(task.files for task in rows.mapInArrow(count_files, "files bigint").collect())
 
 
 def _write_chunks(root: str, chunks: Iterator[dict]) -> int:

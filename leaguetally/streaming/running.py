@@ -5,6 +5,10 @@ running, or to `drain` to process what has arrived and stop. Either resumes from
 the storage folder.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -36,9 +40,15 @@ def first_deliveries(submissions: DataFrame) -> DataFrame:
     """Drop the rows that were delivered before.
 
     The form service may repeat a row, or first send it, any time later, so there is no watermark.
-    The state is one id per submission.
+    The state is one id per submission. A stream's deduplication does not combine rows before its
+    shuffle, so that is done first: a row delivered a million times must not go to one task as often.
     """
-    return submissions.dropDuplicates(["submission_id"])
+    return submissions.mapInArrow(_without_repeats, submissions.schema).dropDuplicates(["submission_id"])
+
+
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["submission_id"].to_numpy(), return_index=True)[1])
 
 
 def upsert_writer(aggregate: DataFrame, table: SliceTable, checkpoint: str) -> DataStreamWriter:

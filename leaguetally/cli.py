@@ -15,7 +15,10 @@ from leaguetally.storage.league_folders import FileNames
 
 def week_number(text: str) -> int:
     """A week as typed on the command line."""
-    check_week(int(text))
+    try:
+        check_week(int(text))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
     return int(text)
 
 

@@ -99,7 +99,9 @@ class FileLeagues:
     def _grade_and_publish(self, workbooks: DataFrame, published: DataFrame, today: date | None) -> DataFrame:
         key = materialise(open_workbooks(workbooks).key_lines())
         sheet = materialise(mark_sheet(key, self._forms.read().select(*LEAGUE_QUESTION)))
-        detail = save_table(grade_responses(self.responses.read(), sheet), f"{self.storage}/{self.names.scored_detail}")
+        detail = grade_responses(self.responses.read(), sheet)
+        if not sheet.isEmpty():
+            detail = save_table(detail, f"{self.storage}/{self.names.scored_detail}")
         report = materialise(attach_published(rank_teams(total_detail(detail)), published_records(published)))
 
         replaced = published.join(report.select(*LEAGUE_WEEK).distinct(), "league_id")

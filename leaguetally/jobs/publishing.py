@@ -34,7 +34,11 @@ def plan_archives(files: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def archive_previous_results(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """Copy each league's published results to its archive, and return what went where."""
+    """Copy each league's published results to its archive, and return what went where.
+
+    The archive is dated by the league's last request for a week beyond the first, not by the clock, so
+    running this again writes the same files.
+    """
     archives = plan_archives(read_table(spark, data_dir, "result_files"), read_table(spark, data_dir, "run_requests"))
     copies = archives.select("league_id", F.col("archive_path").alias("file_name"), F.col("csv_text").alias("content"))
     LeagueFolders(spark, storage or new_folder(spark)).write(copies)

@@ -39,7 +39,11 @@ def _by_question(marks: DataFrame) -> DataFrame:
 
 
 def question_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scored question's hit rate, and how far a hit on it goes with points on the others."""
+    """Each scored question's hit rate, and how far a hit on it goes with points on the others.
+
+    ``discrimination`` is the Pearson correlation of the two over the league's distinct submissions, and
+    null if either never varies.
+    """
     own, total = (F.coalesce(score, F.lit(0.0)) for score in (F.get("scores", F.col("position")), "total"))
     marks = entry_marks(read_entries(spark, data_dir), read_newest_key(spark, data_dir))
     both_vary = (F.min("hit") < F.max("hit")) & (F.min("rest") < F.max("rest"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHARD = "shard"
-ROWS_PER_SHARD = 1_000
+ROWS_PER_SHARD = 250
 MAX_HOT_KEYS = 10_000
 BROADCAST_BYTES = 64 * 1024 * 1024
 

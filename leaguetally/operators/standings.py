@@ -4,8 +4,6 @@ A team is a league, a team name and a pay type; null counts as a value. Repeated
 key lines add up. Every week restates the total, so weeks are never added together.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,25 +19,13 @@ STANDINGS_SCHEMA = "league_id bigint, week int, team string, pay_type string, ra
 WEEKS_PER_CARD = len(SEASON_WEEKS)
 
 
-def total_detail(detail: DataFrame) -> DataFrame:
+def total_detail(detail: DataFrame, *also_by: str) -> DataFrame:
     """Each team's weekly ``score`` from scored detail; null if none of its answers has a score."""
-    return detail.groupBy(*TEAM_WEEK).agg(rounded(F.sum("score")).alias("score"))
-
-
-def total_entries(
-    entries: DataFrame, key: DataFrame, rule: SplitRule = TWO_STATEMENTS, by: Sequence[str] = TEAM
-) -> DataFrame:
-    """Each team's ``score`` for every week in ``key``, equal to `total_detail` of its detail.
-
-    ``by`` names the entry columns that make a team, and starts with ``league_id``.
-    """
-    return sum_entries(entries, key, rule, by).withColumn("score", rounded(F.col("score")))
+    return detail.groupBy(*TEAM_WEEK, *also_by).agg(rounded(F.sum("score")).alias("score"))
 
 
-def sum_entries(
-    entries: DataFrame, key: DataFrame, rule: SplitRule = TWO_STATEMENTS, by: Sequence[str] = TEAM
-) -> DataFrame:
-    """`total_entries` at full precision, for totals that are still to be added to.
+def total_entries(entries: DataFrame, key: DataFrame, rule: SplitRule = TWO_STATEMENTS) -> DataFrame:
+    """Each team's ``score`` for every week in ``key``: the faster way to `total_detail` for several weeks.
 
     The detail is never built. A season's keys lie side by side on one card per question, so each
     answer is picked out and normalised once for all weeks, and a team is one row in the shuffle.
@@ -53,17 +39,17 @@ def sum_entries(
     for column in range(WEEKS_PER_CARD):
         matched = F.col("on_form") & is_match(given, F.col(f"accepted_{column}"), multiple)
         earned.append(F.sum(F.when(matched, F.col(f"worth_{column}"))))
-    sums = pairs.groupBy(*by, "first_week").agg(
+    sums = pairs.groupBy(*TEAM, "first_week").agg(
         F.expr("bit_or(keyed) FILTER (WHERE size(answers) > 0)").alias("keyed"),
         F.expr("bit_or(if(given IS NULL, scores_blanks, scores_answers)) FILTER (WHERE on_form)").alias("scored"),
         F.array(*earned).alias("earned"),
     )
     week = (F.col("first_week") + F.col("column")).cast("int")
-    score = F.when(F.getbit("scored", "column") == 1, F.coalesce("points", F.lit(0.0)))
+    score = F.when(F.getbit("scored", "column") == 1, F.coalesce(rounded(F.col("points")), F.lit(0.0)))
     return (
         sums.select("*", F.posexplode_outer("earned").alias("column", "points"))
         .filter(F.getbit("keyed", "column") == 1)
-        .select("league_id", week.alias("week"), *by[1:], score.alias("score"))
+        .select("league_id", week.alias("week"), "team", "pay_type", score.alias("score"))
     )
 
 

@@ -61,7 +61,11 @@ def submission_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_answer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-part answers on which cutting at dots gives points away or loses a statement."""
+    """Two-part answers on which cutting at dots gives points away or loses a statement.
+
+    ``free_match``: a graded piece says nothing, so every key contains it. ``dropped``: a statement comes
+    after the second piece. ``same_twice``: both pieces are the same. ``single``: there is no dot.
+    """
     delimiter, parts = TWO_STATEMENTS.delimiter, TWO_STATEMENTS.parts
     cell = F.col(TWO_STATEMENTS.questions[0].lower())
     answers = read_submissions(spark, data_dir).select("submission_id", "league_id", cell).dropna().distinct()
@@ -97,7 +101,11 @@ def _compatibility_form(texts: pa.Array) -> pa.Array:
 
 
 def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teams entered under several spellings, each of which would get a leaderboard row of its own."""
+    """Teams entered under several spellings, each of which would get a leaderboard row of its own.
+
+    Spellings belong together if they differ only in case, ASCII punctuation, white space or look-alike
+    Unicode forms. Accents keep them apart. The usual spelling is the one with most submissions.
+    """
     named = read_submissions(spark, data_dir).select("league_id", "submission_id", "team").dropna().distinct()
     spellings = named.groupBy("league_id", "team").count()
     # Spark has no Unicode normalisation of its own.

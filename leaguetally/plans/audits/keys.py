@@ -38,7 +38,11 @@ def find_key_problems(keys: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def validate_answer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slips that silently change scores, found by checking each key against its league's form."""
+    """The slips that silently change scores, found by checking each key against its league's form.
+
+    A question may be ``missing`` from the key, ``unknown`` to the form or ``repeated``. A line may have a
+    ``null_flag``, be included with ``no_answer`` or ``no_points``, or have ``points_differ`` from the header.
+    """
     return find_key_problems(read_keys(spark, data_dir), read_catalog(spark, data_dir))
 
 
@@ -50,7 +54,10 @@ def validate_key_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each organiser added, removed or changed since the league's previous key."""
+    """What each organiser added, removed or changed since the league's previous key.
+
+    Where a sheet has several lines for a question, the last one is compared. Case and spaces matter.
+    """
     keys = read_keys(spark, data_dir)
     previous = F.lag("week").over(Window.partitionBy("league_id").orderBy("week"))
     steps = keys.select(*LEAGUE_WEEK).distinct().withColumn("previous_week", previous).dropna()

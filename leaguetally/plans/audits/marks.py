@@ -49,7 +49,10 @@ def _nearest_item(text: Column, items: Column) -> Column:
 
 
 def near_miss_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answers marked wrong that differ from an accepted one by case, punctuation or a small slip."""
+    """Answers marked wrong that differ from an accepted one by case, punctuation or a small slip.
+
+    Up to two edits are allowed, but none in answers under eight characters, where they change the word.
+    """
     marked = mark_counted(answer_counts(read_entries(spark, data_dir)), read_newest_key(spark, data_dir))
     near = marked.filter(~F.col("correct")).select("*", F.inline(_nearest_item(F.col("answer_text"), F.col("items"))))
     alike = near.groupBy(*LEAGUE_QUESTION, "answer_text", "nearest_item", "distance")

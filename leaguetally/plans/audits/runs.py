@@ -25,7 +25,11 @@ def _with_seen_before(requests: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def audit_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every call of the weekly job by those before it, and flag any that share an archive date."""
+    """Judge every call of the weekly job by those before it, and flag any that share an archive date.
+
+    The ``verdict`` is ``invalid`` for no week or one below 1, ``repeat`` for a week asked before, and
+    otherwise ``next``, ``gap`` or ``backfill`` by how it compares with the league's highest week so far.
+    """
     week, highest = F.col("week"), F.col("highest_before")
     requests = read_table(spark, data_dir, "run_requests")
     requests = requests.withColumn("archive_date", F.when(week > 1, local_date(F.col("requested_at"))))

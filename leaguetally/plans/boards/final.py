@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from leaguetally.form import COUNTING_QUESTION, PAYING, TEAM, TEAM_WEEK, column_of, number_of
 from leaguetally.functions.text import guessed_count
 from leaguetally.operators.deadlines import with_timing
+from leaguetally.operators.grading import grade_entries, mark_sheet
 from leaguetally.operators.joins import join_back, join_null_safe
 from leaguetally.operators.keys import last_lines
 from leaguetally.operators.ranking import first_per_group, tally, tally_rank, with_row_number
 from leaguetally.operators.reshape import to_entries, trimmed_team
-from leaguetally.operators.standings import rank_teams, total_entries
+from leaguetally.operators.standings import rank_teams, total_detail
 from leaguetally.sources.hosted import read_newest_key, read_submissions
 from leaguetally.sources.tables import read_table
 from leaguetally.storage.scratch import materialise
@@ -28,8 +29,8 @@ def latest_entry_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     newest_first = F.coalesce("sent_at", "received_at").desc(), F.desc("submission_id")
     last = first_per_group(timed.filter(~F.col("after_close")), ["league_id", "team"], *newest_first)
     kept = materialise(last.select(*TEAM, "submission_id", "answers"))
-    totals = total_entries(kept, read_newest_key(spark, data_dir), by=[*TEAM, "submission_id"])
-    return rank_teams(totals).select(*TEAM_WEEK, "submission_id", "rank", "score")
+    detail = grade_entries(kept, mark_sheet(read_newest_key(spark, data_dir)))
+    return rank_teams(total_detail(detail, "submission_id")).select(*TEAM_WEEK, "submission_id", "rank", "score")
 
 
 def closest_guesses(submissions: DataFrame, key: DataFrame) -> DataFrame:
@@ -42,9 +43,13 @@ def closest_guesses(submissions: DataFrame, key: DataFrame) -> DataFrame:
 
 
 def tie_break_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest standings with ties broken by the closest guess on the unscored counting question."""
+    """The newest standings with ties broken by the closest guess on the unscored counting question.
+
+    ``miss`` is the distance of the team's best guess from the key. Teams without a guess come last in
+    their tie, and teams that are equally close still share their ``final_rank``.
+    """
     submissions, key = read_submissions(spark, data_dir), read_newest_key(spark, data_dir)
-    totals = total_entries(to_entries(submissions), key)
+    totals = total_detail(grade_entries(to_entries(submissions), mark_sheet(key)))
     teams = materialise(join_null_safe(totals, closest_guesses(submissions, key), TEAM, "left"))
     level, order = ["league_id", "score", "miss"], [F.desc_nulls_last("score"), F.asc_nulls_last("miss")]
     places = with_row_number(tally(teams, *level), ["league_id"], order, "final_rank", size=F.col("ties"))
@@ -68,9 +73,13 @@ def _tied_share(rule: Column, place: Column, ties: Column) -> Column:
 
 
 def prize_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each winning team's share of its league's pot, by the rule that the paying entrants voted for."""
+    """Each winning team's share of its league's pot, by the rule that the paying entrants voted for.
+
+    Only paying teams with a score take a place. A place that nobody fills stays unpaid.
+    """
     paying = read_submissions(spark, data_dir).filter(F.trim("pay_type") == PAYING)
-    totals = total_entries(to_entries(paying), read_newest_key(spark, data_dir)).filter(F.col("score").isNotNull())
+    detail = grade_entries(to_entries(paying), mark_sheet(read_newest_key(spark, data_dir)))
+    totals = total_detail(detail).filter(F.col("score").isNotNull())
     prizes = (
         tally(totals, "league_id", "score")
         .withColumn("place", tally_rank(["league_id"], "score").cast("int"))
@@ -78,5 +87,5 @@ def prize_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("share", _tied_share(F.col("rule"), F.col("place"), F.col("ties")))
         .filter(F.col("share") > 0)
     )
-    winners = totals.join(prizes.hint("shuffle_hash"), ["league_id", "score"])
+    winners = totals.join(prizes, ["league_id", "score"])
     return winners.select("league_id", "team", "rule", "place", "score", "share")

@@ -19,7 +19,11 @@ def weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hosted team's score and rank in each week."""
+    """Every hosted team's score and rank in each week.
+
+    A league has rows for the weeks in which it has a key. All pay types are ranked together, ties share
+    a rank, and teams without any score come last.
+    """
     return rank_teams(weekly_totals(spark, data_dir))
 
 

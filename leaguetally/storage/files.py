@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaguetally.storage.paths import qualified
+from leaguetally.storage.paths import make_folder, qualified
 
 COPY_BYTES = 1024 * 1024
 
@@ -29,6 +29,7 @@ def write_files(chunks: DataFrame, root: str, order: Sequence[str] = ()) -> int:
 
     A file may come in several rows, which are joined in the order of the ``order`` columns.
     """
+    make_folder(chunks.sparkSession, root)
     writer = partial(_write_chunks, qualified(chunks.sparkSession, root))
     ordered = chunks.repartition("path").sortWithinPartitions("path", *order)
     return _run(ordered.select("path", F.col("content").cast("binary")), writer)

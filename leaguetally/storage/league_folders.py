@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from leaguetally.operators.reports import result_order, template_lines
 from leaguetally.session import settings_unless_set
-from leaguetally.storage import paths
 from leaguetally.storage.files import copy_files, write_files, write_lines
 
 LEAGUES = "leagues"
@@ -115,7 +114,6 @@ class LeagueFolders:
 
     def listing(self) -> LeagueListing:
         """List every league's files, in parallel."""
-        paths.make_folder(self.spark, self.root)
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         # By default Spark starts a task for every folder, which takes longer than listing it.
         with settings_unless_set(self.spark, {LISTING_TASKS: str(4 * self.spark.sparkContext.defaultParallelism)}):

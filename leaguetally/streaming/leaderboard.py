@@ -6,9 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from leaguetally.form import TEAM_WEEK
 from leaguetally.functions.matching import rounded
+from leaguetally.operators.grading import grade_entries, mark_sheet
 from leaguetally.operators.joins import join_back
 from leaguetally.operators.reshape import to_entries
-from leaguetally.operators.standings import STANDINGS_SCHEMA, rank_teams, sum_entries
+from leaguetally.operators.standings import STANDINGS_SCHEMA, rank_teams
 from leaguetally.sources.hosted import read_newest_key
 from leaguetally.sources.tables import stream_table
 from leaguetally.storage.scratch import materialise, new_folder
@@ -31,7 +32,7 @@ def leaderboard_writer(submissions: DataFrame, key: DataFrame, storage: str) ->
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         # The number lets many deliveries of one row be dealt to different tasks.
         entries = materialise(batch.withColumn("arrival", F.monotonically_increasing_id()))
-        graded = sum_entries(entries, key).withColumnRenamed("score", "total")
+        graded = grade_entries(entries, mark_sheet(key)).groupBy(*TEAM_WEEK).agg(F.sum("score").alias("total"))
         counted = entries.groupBy("league_id", "team", "pay_type").agg(F.count("*").alias("entries"))
         stored = join_back(table.read(), entries.select("league_id").distinct(), ["league_id"], "left_semi")
         totals = (

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from leaguetally.jobs.file_leagues import FileLeagues, first_week_run, later_week_run, weekly_run
 from leaguetally.plain_sql import plain_sql
@@ -145,6 +146,12 @@ def test_a_week_below_one_is_refused(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_storage_folder_without_leagues_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        FileLeagues(spark, str(tmp_path / "mistyped")).run_week(1)
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_league_through_repeats_a_stop_and_a_gap(spark, tmp_path, monkeypatch):
     folder = tmp_path / "leagues" / "7"
     folder.mkdir(parents=True)
@@ -186,6 +193,7 @@ def test_a_league_through_repeats_a_stop_and_a_gap(spark, tmp_path, monkeypatch)
     job.run_week(2, TODAY)
     assert job.run_week(1, TODAY).isEmpty()
     assert league_files(tmp_path) == before
+    assert_same_rows(spark.read.parquet(str(tmp_path / "scored_detail")).groupBy("week").count(), [(2, 6)])
 
     job.run_week(4, TODAY)
     assert results.read_text().splitlines()[1:] == [

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -257,6 +258,28 @@ def test_win_chances_foretell_the_winners_better_than_the_lead_or_an_even_split(
     assert min(errors, key=errors.get) == "win_chance"
 
 
+def test_free_text_is_judged_accurately_on_randomly_garbled_statements(spark, tmp_path):
+    # The statements and their slips are made up for the test.
+    rng = random.Random(11)
+    names = ["Brannock", "Dell", "Dellam", "Ysoldë", "O'Marrow", "Tessaly"]
+    statements = [f"{one} betrays {other}" for one, other in itertools.permutations(names, 2)]
+    accepted = rng.sample(statements, 8)
+
+    def garbled(text: str) -> str:
+        at = rng.randrange(len(text) - 1)
+        slip = rng.choice([text[at + 1], "x" + text[at + 1], text[at] + text[at : at + 2], text[at + 1] + text[at]])
+        return rng.choice(["{}", "{}", "{}, I suppose", "Surely {} at sea"]).format(text[:at] + slip + text[at + 2 :])
+
+    meant = {garbled(statement): statement for statement in rng.choices(statements, k=600)}
+    add_rows(tmp_path, "submissions", [submission(n, q25=text) for n, text in enumerate([*meant, *statements * 100])])
+    add_rows(tmp_path, "answer_keys", [key_line(1, "Q25", ", ".join(accepted), multiple_answers=True)])
+    rulings = judge_free_text(spark, str(tmp_path)).collect()
+    granted = {(row.answer, row.accepted_answer) for row in rulings if row.same_meaning}
+    due = {(row.answer, meant[row.answer]) for row in rulings if meant.get(row.answer) in accepted}
+    assert len(granted & due) >= 0.95 * len(granted)
+    assert len(granted & due) >= 0.9 * len(due)
+
+
 def test_free_text_verdicts(spark, tmp_path):
     # The answers are made up for the test, misspellings included.
     verdicts = {

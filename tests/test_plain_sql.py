@@ -12,7 +12,7 @@ from tests.helpers import assert_same_rows
 
 OWN_SQL = {path.stem for path in Path(leaguetally.__file__).parent.rglob("*.sql")} & set(QUERIES)
 
-# Round trips through storage and second ways to the same rows.
+# Queries that reach the rows of another through storage, or by a second way.
 SAME_ROWS_AS = {
     "stored_form_records": "read_form_exports",
     "stored_export_responses": "reshape_form_exports",

@@ -16,7 +16,7 @@ def final_plan(frame) -> str:
 def test_boards_grade_once_in_the_jvm_and_gather_nothing_in_one_task(spark, data_dir, name):
     plan = final_plan(QUERIES[name](spark, data_dir))
     assert len(re.findall(r"FileScan parquet \[[^\]]*q00", plan)) == 1
-    assert plan.count("partial_bit_or(keyed") == 1
+    assert len(re.findall(r"SortMergeJoin \[league_id#\w+, shard", plan)) == 1
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 

@@ -10,12 +10,11 @@ from leaguetally.form import LEAGUE_QUESTION, LEAGUE_WEEK, TEAM, TEAM_WEEK, TWO_
 from leaguetally.jobs.weeks import archive_results, check_week
 from leaguetally.operators.catalog import build_catalog
 from leaguetally.operators.grading import grade_responses, mark_sheet
-from leaguetally.operators.history import attach_published
 from leaguetally.operators.reports import result_lines
 from leaguetally.operators.reshape import long_responses
 from leaguetally.operators.standings import rank_teams, total_detail
 from leaguetally.sources.form_exports import export_entries, export_question_headers
-from leaguetally.sources.results import published_records, with_published_week
+from leaguetally.sources.results import attach_published, published_records, with_published_week
 from leaguetally.sources.saved_responses import EXPORT_RESPONSES_SCHEMA
 from leaguetally.sources.tables import read_table
 from leaguetally.sources.workbooks import open_workbooks

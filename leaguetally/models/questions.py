@@ -10,6 +10,7 @@ from leaguetally.functions.headers import hosted_positions, question_number
 from leaguetally.functions.matching import rounded
 from leaguetally.operators.grading import grade_entries, question_total
 from leaguetally.operators.joins import spread
+from leaguetally.operators.keys import merge_equal_lines
 from leaguetally.sources.hosted import read_entries, read_newest_key
 from leaguetally.storage.scratch import materialise
 
@@ -23,7 +24,8 @@ def entry_marks(entries: DataFrame, key: DataFrame) -> DataFrame:
     A question is hit if any part of the answer is correct under any line. ``scores`` holds the
     points by position, and ``total`` their sum.
     """
-    detail = grade_entries(entries.select("league_id", "submission_id", "answers").distinct(), key.filter("included"))
+    once_each = entries.select("league_id", "submission_id", "answers").distinct()
+    detail = grade_entries(once_each, merge_equal_lines(key.filter("included")))
     bit = F.expr("shiftleft(1L, position)")
     return detail.groupBy("league_id", "submission_id").agg(
         F.bit_or(bit).alias("asked"),

@@ -18,6 +18,12 @@ def newest_key(keys: DataFrame) -> DataFrame:
     return join_back(keys, newest_weeks(keys), LEAGUE_WEEK, "left_semi")
 
 
+def merge_equal_lines(keys: DataFrame) -> DataFrame:
+    """One line, with the points added, for all that rule alike. Sums of scores stay as they are."""
+    alike = keys.groupBy(*KEY_QUESTION, "included", "multiple_answers", "correct_answer")
+    return alike.agg(F.sum("points").alias("points"))
+
+
 def last_lines(keys: DataFrame) -> DataFrame:
     """The line that has the last word on each question of a week: the lowest on the sheet."""
     return first_per_group(keys.filter(F.col("question_number").isNotNull()), KEY_QUESTION, F.desc("sheet_row"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from leaguetally.form import LEAGUE_WEEK, SEASON_WEEKS, TEAM, TEAM_WEEK, TWO_STATEMENTS, SplitRule
 from leaguetally.functions.matching import comparable, is_correct, is_match, points_earned, rounded
-from leaguetally.operators.grading import slot_answer, with_accepted, with_slots
+from leaguetally.operators.grading import grade_entries, mark_sheet, slot_answer, with_accepted, with_slots
 from leaguetally.operators.joins import salted_join
+from leaguetally.operators.keys import merge_equal_lines
 from leaguetally.operators.ranking import with_rank
 from leaguetally.operators.reshape import entry_columns
 
@@ -24,6 +25,11 @@ def total_detail(detail: DataFrame, *also_by: str) -> DataFrame:
     return detail.groupBy(*TEAM_WEEK, *also_by).agg(rounded(F.sum("score")).alias("score"))
 
 
+def total_week(entries: DataFrame, key: DataFrame, *also_by: str) -> DataFrame:
+    """Each hosted team's ``score`` under a key that has one week per league."""
+    return total_detail(grade_entries(entries, mark_sheet(merge_equal_lines(key))), *also_by)
+
+
 def total_entries(entries: DataFrame, key: DataFrame, rule: SplitRule = TWO_STATEMENTS) -> DataFrame:
     """Each team's ``score`` for every week in ``key``: the faster way to `total_detail` for several weeks.
 

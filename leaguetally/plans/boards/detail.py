@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leaguetally.form import LEAGUE_QUESTION, LEAGUE_WEEK, QUESTIONS, RULING, TEAM_WEEK, column_of
 from leaguetally.functions.matching import rounded
 from leaguetally.operators.grading import grade_entries, mark_sheet, question_total
-from leaguetally.operators.keys import newest_weeks
+from leaguetally.operators.keys import merge_equal_lines, newest_weeks
 from leaguetally.operators.ranking import with_rank
 from leaguetally.sources.hosted import read_catalog, read_entries, read_keys, read_newest_key
 from leaguetally.storage.league_folders import FileNames
@@ -31,7 +31,8 @@ def score_responses(spark: SparkSession, data_dir: str, storage: str | None = No
 def team_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per team, with its points on each question under the newest key."""
     totals = (question_total(position).alias(column_of(position)) for position in QUESTIONS)
-    return newest_detail(spark, data_dir).groupBy(*TEAM_WEEK).agg(*totals)
+    sheet = mark_sheet(merge_equal_lines(read_newest_key(spark, data_dir)))
+    return grade_entries(read_entries(spark, data_dir), sheet).groupBy(*TEAM_WEEK).agg(*totals)
 
 
 def grid_section_scores(spark: SparkSession, data_dir: str) -> DataFrame:

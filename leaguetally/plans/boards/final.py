@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from leaguetally.form import COUNTING_QUESTION, PAYING, TEAM, TEAM_WEEK, column_of, number_of
 from leaguetally.functions.text import guessed_count
 from leaguetally.operators.deadlines import with_timing
-from leaguetally.operators.grading import grade_entries, mark_sheet
 from leaguetally.operators.joins import join_back, join_null_safe
 from leaguetally.operators.keys import last_lines
 from leaguetally.operators.ranking import first_per_group, tally, tally_rank, with_row_number
 from leaguetally.operators.reshape import to_entries, trimmed_team
-from leaguetally.operators.standings import rank_teams, total_detail
+from leaguetally.operators.standings import rank_teams, total_week
 from leaguetally.sources.hosted import read_newest_key, read_submissions
 from leaguetally.sources.tables import read_table
 from leaguetally.storage.scratch import materialise
@@ -29,8 +28,8 @@ def latest_entry_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     newest_first = F.coalesce("sent_at", "received_at").desc(), F.desc("submission_id")
     last = first_per_group(timed.filter(~F.col("after_close")), ["league_id", "team"], *newest_first)
     kept = materialise(last.select(*TEAM, "submission_id", "answers"))
-    detail = grade_entries(kept, mark_sheet(read_newest_key(spark, data_dir)))
-    return rank_teams(total_detail(detail, "submission_id")).select(*TEAM_WEEK, "submission_id", "rank", "score")
+    totals = total_week(kept, read_newest_key(spark, data_dir), "submission_id")
+    return rank_teams(totals).select(*TEAM_WEEK, "submission_id", "rank", "score")
 
 
 def closest_guesses(submissions: DataFrame, key: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def tie_break_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     their tie, and teams that are equally close still share their ``final_rank``.
     """
     submissions, key = read_submissions(spark, data_dir), read_newest_key(spark, data_dir)
-    totals = total_detail(grade_entries(to_entries(submissions), mark_sheet(key)))
+    totals = total_week(to_entries(submissions), key)
     teams = materialise(join_null_safe(totals, closest_guesses(submissions, key), TEAM, "left"))
     level, order = ["league_id", "score", "miss"], [F.desc_nulls_last("score"), F.asc_nulls_last("miss")]
     places = with_row_number(tally(teams, *level), ["league_id"], order, "final_rank", size=F.col("ties"))
@@ -78,8 +77,7 @@ def prize_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     Only paying teams with a score take a place. A place that nobody fills stays unpaid.
     """
     paying = read_submissions(spark, data_dir).filter(F.trim("pay_type") == PAYING)
-    detail = grade_entries(to_entries(paying), mark_sheet(read_newest_key(spark, data_dir)))
-    totals = total_detail(detail).filter(F.col("score").isNotNull())
+    totals = total_week(to_entries(paying), read_newest_key(spark, data_dir)).filter(F.col("score").isNotNull())
     prizes = (
         tally(totals, "league_id", "score")
         .withColumn("place", tally_rank(["league_id"], "score").cast("int"))

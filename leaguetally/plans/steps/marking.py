@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguetally.form import RULING
+from leaguetally.functions.matching import comparable, is_match
 from leaguetally.operators.grading import grade_entries
 from leaguetally.plans.boards.detail import ANSWER, newest_detail
 from leaguetally.sources.hosted import read_entries, read_newest_key
@@ -38,5 +39,7 @@ def answer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _matches(spark: SparkSession, data_dir: str, multiple_answers: bool) -> DataFrame:
     lines = read_newest_key(spark, data_dir).filter(F.col("multiple_answers") == multiple_answers)
-    marked = grade_entries(read_entries(spark, data_dir), lines.withColumn("included", F.lit(True)))
-    return marked.select(*ANSWER, "answer", "correct_answer", F.col("correct").alias("matches"))
+    several = F.lit(multiple_answers)
+    matches = is_match(comparable(F.col("answer"), several), comparable(F.col("correct_answer"), several), several)
+    pairs = grade_entries(read_entries(spark, data_dir), lines)
+    return pairs.select(*ANSWER, "answer", "correct_answer", matches.alias("matches"))

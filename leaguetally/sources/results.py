@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaguetally.form import TEAM
 from leaguetally.functions.csv_text import header_fields, split_records
 from leaguetally.functions.labels import MOVEMENT_LABEL, rank_label, score_label, week_of_label
 from leaguetally.sources.csv_files import csv_records
@@ -30,12 +31,12 @@ def published_records(files: DataFrame) -> DataFrame:
 def published_history(files: DataFrame) -> DataFrame:
     """One typed row per record and week. Only a file's newest week has a published movement."""
     week = F.col("week")
-    movement = F.when(week == F.array_max("weeks"), published_movement())
+    movement = F.when(week == F.array_max("weeks"), _published_movement())
     return (
         published_records(files)
         .withColumn("week", F.explode_outer("weeks"))
         .filter(week.isNotNull())
-        .withColumns({"rank": published_rank(week), "score": published_score(week), "movement": movement})
+        .withColumns({"rank": _published_rank(week), "score": _published_score(week), "movement": movement})
         .drop("weeks", "labels", "figures")
     )
 
@@ -53,11 +54,11 @@ def published_standings(files: DataFrame) -> DataFrame:
             "team",
             "pay_type",
             "week",
-            published_rank(week).alias("rank"),
-            published_movement().alias("movement"),
-            published_score(week).alias("score"),
-            published_rank(week - 1).alias("previous_rank"),
-            published_score(week - 1).alias("previous_score"),
+            _published_rank(week).alias("rank"),
+            _published_movement().alias("movement"),
+            _published_score(week).alias("score"),
+            _published_rank(week - 1).alias("previous_rank"),
+            _published_score(week - 1).alias("previous_score"),
         )
     )
 
@@ -69,24 +70,44 @@ def with_published_week(files: DataFrame) -> DataFrame:
     return files.withColumn("published_week", F.when(F.size(split_records(text)) > 1, newest))
 
 
-def figure(label: Column) -> Column:
+def attach_published(standings: DataFrame, records: DataFrame) -> DataFrame:
+    """Put each team's published record beside its new standing.
+
+    New teams get a null history, departed ones vanish, and a repeated record repeats the team.
+    ``earlier_labels`` and ``earlier_figures`` are the columns of weeks before ``week``, as they were
+    published, so a week that is run again replaces only its own columns.
+    """
+    week = F.col("week")
+    layouts = records.select("league_id", "labels").distinct()
+    joined = standings.join(records.select(*TEAM, "figures"), TEAM, "left").join(layouts, "league_id", "left")
+    earlier = F.array_distinct(F.filter("labels", lambda label: week_of_label(label) < week))
+    return (
+        joined.withColumn("earlier_labels", F.coalesce(earlier, F.array()))
+        .withColumns({"previous_rank": _published_rank(week - 1), "previous_score": _published_score(week - 1)})
+        .withColumn("movement", F.try_subtract("previous_rank", "rank"))
+        .withColumn("earlier_figures", F.transform("earlier_labels", _figure))
+        .drop("labels", "figures")
+    )
+
+
+def _figure(label: Column) -> Column:
     """On `published_records`: the text under a label, the leftmost if it is repeated."""
     return F.get("figures", F.array_position("labels", label).cast("int") - 1)
 
 
-def published_rank(week: Column) -> Column:
+def _published_rank(week: Column) -> Column:
     """On `published_records`: the rank shown for a week. ``3.0`` is 3; ``T3`` and ``2.5`` are null."""
-    return _whole_number(figure(rank_label(week)))
+    return _whole_number(_figure(rank_label(week)))
 
 
-def published_score(week: Column) -> Column:
+def _published_score(week: Column) -> Column:
     """On `published_records`: the score shown for a week, if it is a plain decimal."""
-    return F.regexp_extract(figure(score_label(week)), r"\A *(-?[0-9]+(?:\.[0-9]+)?) *\z", 1).try_cast("double")
+    return F.regexp_extract(_figure(score_label(week)), r"\A *(-?[0-9]+(?:\.[0-9]+)?) *\z", 1).try_cast("double")
 
 
-def published_movement() -> Column:
+def _published_movement() -> Column:
     """On `published_records`: the movement shown, if it is a whole number."""
-    return _whole_number(figure(F.lit(MOVEMENT_LABEL)))
+    return _whole_number(_figure(F.lit(MOVEMENT_LABEL)))
 
 
 def _whole_number(text: Column) -> Column:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leaguetally.form import QUESTIONS, column_of
 
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
 RULING_SCHEMA = "points double, included boolean, multiple_answers boolean, correct_answer string"
 
 SCHEMAS = {
@@ -33,9 +35,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a league table as a stream of the files that are added to it."""
+    """Read a league table as a stream of the files that are added to it.
+
+    A backlog is taken in batches that suit the cluster's size, so that a stop loses little work.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark ignores files a week older than the newest unless told otherwise, and it accepts a
     # single file as a source only behind a pattern.

@@ -8,6 +8,7 @@ from leaguetally.form import TEAM_WEEK
 from leaguetally.functions.matching import rounded
 from leaguetally.operators.grading import grade_entries, mark_sheet
 from leaguetally.operators.joins import join_back
+from leaguetally.operators.keys import merge_equal_lines
 from leaguetally.operators.reshape import to_entries
 from leaguetally.operators.standings import STANDINGS_SCHEMA, rank_teams
 from leaguetally.sources.hosted import read_newest_key
@@ -27,12 +28,13 @@ def live_standings(spark: SparkSession, storage: str) -> SliceTable:
 def leaderboard_writer(submissions: DataFrame, key: DataFrame, storage: str) -> DataStreamWriter:
     """Grade only the arriving rows, add them to their teams, and rank the leagues concerned again."""
     table = live_standings(submissions.sparkSession, storage)
-    weeks = key.select("league_id", "week").distinct()
+    sheet = materialise(mark_sheet(merge_equal_lines(key)))
+    weeks = sheet.select("league_id", "week").distinct()
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         # The number lets many deliveries of one row be dealt to different tasks.
         entries = materialise(batch.withColumn("arrival", F.monotonically_increasing_id()))
-        graded = grade_entries(entries, mark_sheet(key)).groupBy(*TEAM_WEEK).agg(F.sum("score").alias("total"))
+        graded = grade_entries(entries, sheet).groupBy(*TEAM_WEEK).agg(F.sum("score").alias("total"))
         counted = entries.groupBy("league_id", "team", "pay_type").agg(F.count("*").alias("entries"))
         stored = join_back(table.read(), entries.select("league_id").distinct(), ["league_id"], "left_semi")
         totals = (

@@ -15,7 +15,7 @@ from leaguetally.operators.near_copies import find_near_copies
 from leaguetally.plain_sql import plain_sql
 from leaguetally.plans.audits.entries import team_name_variants
 from leaguetally.plans.audits.marks import near_miss_answers
-from leaguetally.plans.boards.spread import PERCENTS, approx_score_quantiles
+from leaguetally.plans.boards.distribution import PERCENTS, approx_score_quantiles
 from leaguetally.plans.picks.combinations import frequent_pick_sets
 from leaguetally.plans.picks.copies import copied_entries, copy_groups, copy_pairs, copy_rings
 from leaguetally.plans.picks.sketches import approx_distinct_answers, approx_top_statements

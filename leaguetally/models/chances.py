@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from leaguetally.form import FREE_TEXT_QUESTIONS, LEAGUE_QUESTION, LEAGUE_WEEK, QUESTIONS, TEAM, TEAM_WEEK, number_of
 from leaguetally.functions.matching import SCORE_DECIMALS
 from leaguetally.functions.text import plain
-from leaguetally.operators.joins import cluster, in_blocks, join_back, join_null_safe, spread
+from leaguetally.operators.joins import cluster, in_blocks, join_null_safe, spread
 from leaguetally.operators.keys import open_questions
 from leaguetally.operators.picks import pick_counts, repeating_teams
 from leaguetally.operators.ranking import first_per_group
@@ -84,7 +84,7 @@ def _odds(entries: DataFrame, scenarios: int) -> DataFrame:
     totals = picks.groupBy(*LEAGUE_QUESTION).agg(F.sum("picks").alias("total"))
     share = F.col("share")
     return (
-        join_back(picks, totals, LEAGUE_QUESTION)
+        join_null_safe(picks, totals, LEAGUE_QUESTION, "left")
         .withColumns({"outcome": F.xxhash64("question_number", "pick"), "share": F.col("picks") / F.col("total")})
         .filter(share >= 1 / scenarios)
         .withColumn("lowest_ticket", F.sum(share).over(Window.partitionBy(*LEAGUE_QUESTION).orderBy("pick")) - share)

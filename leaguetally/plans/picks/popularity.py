@@ -7,6 +7,7 @@ from leaguetally.form import LEAGUE_QUESTION, LEAGUE_WEEK
 from leaguetally.functions.matching import rounded
 from leaguetally.functions.text import blank_to_null
 from leaguetally.operators.grading import mark, with_accepted
+from leaguetally.operators.joins import join_null_safe
 from leaguetally.operators.picks import answer_counts, pick_counts
 from leaguetally.operators.ranking import first_per_group, tally, tally_rank
 from leaguetally.operators.standings import total_entries
@@ -21,10 +22,8 @@ def pick_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     level = [*LEAGUE_QUESTION, "blank", "picks"]
     total = F.sum(F.col("picks") * F.col("ties")).over(Window.partitionBy(*LEAGUE_QUESTION))
     popularity = F.when(~F.col("blank"), tally_rank([*LEAGUE_QUESTION, "blank"], "picks")).cast("int")
-    levels = tally(picks, *level).select(
-        *level, (F.col("picks") / total).alias("share"), popularity.alias("popularity")
-    )
-    return picks.join(levels, level, "left").select(*LEAGUE_QUESTION, "pick", "picks", "share", "popularity")
+    levels = tally(picks, *level).withColumns({"share": F.col("picks") / total, "popularity": popularity})
+    return join_null_safe(picks, levels, level, "left").select(*LEAGUE_QUESTION, "pick", "picks", "share", "popularity")
 
 
 def crowd_answers(entries: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ def test_boards_grade_once_in_the_jvm_and_gather_nothing_in_one_task(spark, data
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_picks_are_counted_once_for_their_shares_and_their_order(spark, data_dir):
+    plan = final_plan(QUERIES["pick_distribution"](spark, data_dir))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*q00", plan)) == 1
+
+
 def test_only_the_answer_columns_in_question_are_read(spark, data_dir):
     for name, columns in {"two_part_cells": {"q26"}, "approx_top_statements": {"q25", "q26"}}.items():
         scans = re.findall(r"FileScan parquet \[([^\]]*)", final_plan(QUERIES[name](spark, data_dir)))

@@ -6,24 +6,31 @@ target and then moves the file into place. A task that is run twice leaves the s
 """
 
 import itertools
-import posixpath
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaguetally.storage.folder import Folder
 from leaguetally.storage.paths import make_folder, qualified
 
 COPY_BYTES = 1024 * 1024
 
 
+def list_files(folders: DataFrame, root: str) -> DataFrame:
+    """The ``path`` below ``root`` and the ``size`` of every file directly inside each ``folder``.
+
+    Tasks do the listing. Unlike Spark's readers it includes empty files and names that start with ``_`` or a dot.
+    """
+    lister = partial(_list, qualified(folders.sparkSession, root))
+    return folders.select("folder").mapInArrow(lister, "path string, size bigint")
+
+
 def write_files(chunks: DataFrame, root: str, order: Sequence[str] = ()) -> int:
     """Write ``content`` to ``path`` below ``root`` and return the number of files.
 
@@ -75,46 +82,25 @@ def _run(rows: DataFrame, work: Callable[[Iterator[dict]], int]) -> int:
     return sum(task.files for task in rows.mapInArrow(count_files, "files bigint").collect())
 
 
+def _list(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder, schema = Folder(root), pa.schema({"path": pa.string(), "size": pa.int64()})
+    for batch in batches:
+        files = [file for name in batch["folder"].to_pylist() for file in folder.files_in(name)]
+        yield pa.record_batch([[path for path, _ in files], [size for _, size in files]], schema)
+
+
 def _write_chunks(root: str, chunks: Iterator[dict]) -> int:
-    folder = _Folder(root)
+    folder = Folder(root)
     for path, parts in itertools.groupby(chunks, key=itemgetter("path")):
         folder.replace(path, map(itemgetter("content"), parts))
     return folder.files_written
 
 
 def _copy(root: str, pairs: Iterator[dict]) -> int:
-    folder = _Folder(root)
+    folder = Folder(root)
     for pair in pairs:
         source = folder.locate(pair["source"])
         if folder.file_system.get_file_info(source).is_file:
             with folder.file_system.open_input_stream(source, compression=None) as stream:
                 folder.replace(pair["path"], iter(partial(stream.read, COPY_BYTES), b""))
     return folder.files_written
-
-
-class _Folder:
-    """A storage folder as a task sees it. Tasks have no JVM at hand, so this goes through Arrow."""
-
-    def __init__(self, uri: str) -> None:
-        scheme, _, rest = uri.rstrip("/").partition(":")
-        if scheme == "file":
-            self.file_system, self.base = pafs.LocalFileSystem(), "/" + rest.lstrip("/")
-        else:
-            self.file_system, self.base = pafs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-        self.files_written = 0
-
-    def locate(self, path: str) -> str:
-        target = posixpath.normpath(f"{self.base}/{path}")
-        if not target.startswith(f"{self.base}/"):
-            raise ValueError(f"{path!r} lies outside the storage folder")
-        return target
-
-    def replace(self, path: str, chunks: Iterable[bytes]) -> None:
-        target = self.locate(path)
-        draft = f"{posixpath.dirname(target)}/.draft-{uuid.uuid4().hex}"
-        self.file_system.create_dir(posixpath.dirname(target))
-        with self.file_system.open_output_stream(draft, compression=None) as stream:
-            for chunk in chunks:
-                stream.write(chunk)
-        self.file_system.move(draft, target)
-        self.files_written += 1

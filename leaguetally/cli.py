@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Sequence
 
 from leaguetally.jobs.file_leagues import FileLeagues
+from leaguetally.jobs.live_season import LiveSeason
 from leaguetally.jobs.season import Season
 from leaguetally.jobs.weeks import check_week
 from leaguetally.queries import QUERIES
@@ -36,6 +37,11 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("week", type=week_number, nargs="?", help="default: each league's next week")
     files.set_defaults(run=_run_files)
 
+    live = commands.add_parser("live", parents=[names], help="the same from a stored history, so any week can be redone")
+    live.add_argument("storage")
+    live.add_argument("week", type=week_number)
+    live.set_defaults(run=_run_live)
+
     hosted = commands.add_parser("hosted", parents=[names], help="run a week for the leagues in a folder of tables")
     hosted.add_argument("data_dir")
     hosted.add_argument("storage")
@@ -63,6 +69,11 @@ def _run_files(arguments: argparse.Namespace) -> None:
     print(f"Leagues published: {report.select('league_id').distinct().count()}")
 
 
+def _run_live(arguments: argparse.Namespace) -> None:
+    served = LiveSeason(build_session(), arguments.storage, _file_names(arguments)).run_week(arguments.week)
+    print(f"Leagues published: {served.count()}")
+
+
 def _run_hosted(arguments: argparse.Namespace) -> None:
     season = Season(build_session(), arguments.data_dir, arguments.storage, _file_names(arguments))
     if arguments.week is None:

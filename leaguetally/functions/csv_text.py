@@ -23,6 +23,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(RECORD), 1)
 
 
+def has_records(text: Column) -> Column:
+    """Whether a record follows the header. Nothing beyond its start is looked at."""
+    return text.rlike(rf"\A{RECORD}(?:\r?\n)*+(?!\z)")
+
+
 def split_fields(record: Column) -> Column:
     """The untrimmed values of one record. Empty fields are null, quoted or not."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguetally.form import KEY_QUESTION, LEAGUE_WEEK, RULING, TEAM_WEEK
-from leaguetally.operators.joins import fits_broadcast, join_null_safe
+from leaguetally.operators.joins import join_null_safe, only_leagues
 from leaguetally.operators.keys import deciding_edits
 from leaguetally.operators.standings import STANDINGS_SCHEMA, rank_entries
 from leaguetally.sources.hosted import read_entries, read_keys
@@ -47,17 +47,13 @@ class Corrections:
 
     def merge(self, edits: DataFrame) -> None:
         """Let each question's latest edit, new or already stored, replace all of its lines."""
-        edited = self.keys.read().filter(F.col("edit_id").isNotNull())
+        edited = only_leagues(self.keys.read(), edits).filter(F.col("edit_id").isNotNull())
         rivals = edited.join(edits.select(*KEY_QUESTION).distinct(), KEY_QUESTION, "left_semi")
         self.keys.replace(deciding_edits(edits.unionByName(rivals)))
 
     def regrade(self, entries: DataFrame, weeks: DataFrame) -> None:
         """Replace the standings of the given leagues and weeks; a week without key lines is emptied."""
-        key = materialise(self.current_key().join(weeks, LEAGUE_WEEK, "left_semi"))
-        leagues = weeks.select("league_id").distinct()
-        if fits_broadcast(leagues):
-            # Usually few leagues are edited, and the others' entries need not even be shuffled.
-            entries = entries.join(F.broadcast(leagues), "league_id", "left_semi")
+        key = materialise(only_leagues(self.current_key(), weeks).join(weeks, LEAGUE_WEEK, "left_semi"))
         self.standings.replace(rank_entries(entries, key), clear=weeks)
 
 
@@ -90,6 +86,6 @@ def regrade_after_edits(spark: SparkSession, data_dir: str, storage: str | None
     stored.start_from(keys)
     stored.standings.replace(rank_entries(entries, keys), version=0)
     stored.merge(edits)
-    stored.regrade(entries, weeks)
+    stored.regrade(only_leagues(entries, weeks), weeks)
     sides = stored.standings.read(as_of=0), stored.standings.read()
     return changed_standings(*(side.join(weeks, LEAGUE_WEEK, "left_semi") for side in sides))

@@ -6,30 +6,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguetally.form import LEAGUE_QUESTION, LEAGUE_WEEK, TEAM, TEAM_WEEK, TWO_STATEMENTS, SplitRule
-from leaguetally.jobs.weeks import archive_results, check_week
-from leaguetally.operators.catalog import build_catalog
-from leaguetally.operators.grading import grade_responses, mark_sheet
+from leaguetally.form import TEAM, TEAM_WEEK, TWO_STATEMENTS, SplitRule
+from leaguetally.jobs.saved_forms import SavedForms
+from leaguetally.jobs.weeks import check_week, weekly_archives
+from leaguetally.operators.keys import newest_key
 from leaguetally.operators.reports import result_lines
-from leaguetally.operators.reshape import long_responses
 from leaguetally.operators.standings import rank_teams, total_detail
-from leaguetally.sources.form_exports import export_entries, export_question_headers
 from leaguetally.sources.results import attach_published, published_records, with_published_week
-from leaguetally.sources.saved_responses import EXPORT_RESPONSES_SCHEMA
 from leaguetally.sources.tables import read_table
 from leaguetally.sources.workbooks import open_workbooks
 from leaguetally.storage.league_folders import FileNames, LeagueFolders, LeagueListing
-from leaguetally.storage.parquet import save_table
 from leaguetally.storage.scratch import materialise, new_folder
-from leaguetally.storage.slices import SliceTable
 
 
 @dataclass(frozen=True)
 class FileLeagues:
-    """Runs a week for all leagues in a storage folder at once.
+    """Runs a week for all leagues in a storage folder at once, building on the results that they have published.
 
     A league without answers or without a readable key is left as it is. Results are archived before
-    they are replaced, and each file is replaced whole, so a run can be stopped and repeated.
+    they change, and each file is replaced whole, so a run can be stopped and repeated.
     """
 
     spark: SparkSession
@@ -43,19 +38,12 @@ class FileLeagues:
         return LeagueFolders(self.spark, self.storage, self.names)
 
     @property
-    def responses(self) -> SliceTable:
-        """The saved long responses."""
-        path = f"{self.storage}/{self.names.long_responses}"
-        return SliceTable(self.spark, path, EXPORT_RESPONSES_SCHEMA, ["league_id"])
-
-    @property
-    def _forms(self) -> SliceTable:
-        """The questions of each league's saved responses, and a hash of the export that they came from."""
-        schema = "league_id bigint, export_hash bigint, question_number string"
-        return SliceTable(self.spark, f"{self.responses.path}/forms", schema, ["league_id"])
+    def forms(self) -> SavedForms:
+        """The saved responses."""
+        return SavedForms(self.folders, self.rule)
 
     def run_week(self, week: int, today: date | None = None) -> DataFrame:
-        """Grade and publish one week, and return the rows published.
+        """Grade and publish one week, by its own key or by one edited in place, and return the rows published.
 
         A repeated week replaces its own columns, and a week after a gap has no movement. Leagues
         that have already published a later week are not turned back.
@@ -63,49 +51,35 @@ class FileLeagues:
         check_week(week)
         listing = self.folders.listing()
         published = _copy_of_results(listing)
-        ahead = published.filter(F.col("published_week") > week)
-        self._reshape(listing.form_exports(), under_way=ahead if week == 1 else listing.form_exports())
-        return self._grade_and_publish(listing.workbooks(week).join(ahead, "league_id", "left_anti"), published, today)
+        ahead = _published_weeks(published).filter(F.col("published_week") > week)
+        self.forms.save(listing, under_way=ahead if week == 1 else listing.files)
+        saves = listing.saves().fillna(week, ["week"]).filter(F.col("week") == week)
+        return self._grade_and_publish(listing.workbooks(saves.join(ahead, "league_id", "anti")), published, today)
 
     def run_next_week(self, start_new: bool = True, today: date | None = None) -> DataFrame:
-        """Run the week after each league's published one; with ``start_new``, week 1 for the rest."""
+        """Run the week after each league's published one; with ``start_new``, week 1 for the rest.
+
+        A key that is edited in place counts as the next week's once it is newer than the results.
+        """
         listing = self.folders.listing()
         published = _copy_of_results(listing)
-        under_way = published.select("league_id", "published_week").dropna()
-        self._reshape(listing.form_exports(), under_way)
-        last_week = F.coalesce("published_week", F.lit(0 if start_new else None))
-        due = listing.workbooks().join(under_way, "league_id", "left").filter(F.col("week") == last_week + 1)
-        return self._grade_and_publish(due, published, today)
+        under_way = _published_weeks(published).dropna()
+        self.forms.save(listing, under_way)
 
-    def _reshape(self, exports: DataFrame, under_way: DataFrame) -> None:
-        """Write the template and save the long responses of each export that is new or has changed.
-
-        A league that is under way keeps the entries that it started with. If all do, no export is opened.
-        """
-        known = self._forms.read().select("league_id", "export_hash").distinct()
-        candidates = exports.join(known.join(under_way, "league_id", "left_semi"), "league_id", "left_anti")
-        if candidates.isEmpty():
-            return
-        hashed = candidates.withColumn("export_hash", F.xxhash64("csv_text"))
-        fresh = materialise(hashed.join(known, known.columns, "left_anti"))
-        if fresh.isEmpty():
-            return
-        catalog = materialise(build_catalog(export_question_headers(fresh)))
-        self.folders.write_templates(catalog)
-        self.responses.replace(long_responses(export_entries(fresh), self.rule), clear=fresh)
-        self._forms.replace(fresh.select(known.columns).join(catalog, "league_id", "left"))
+        written = listing.files.filter(F.col("file_name") == self.names.results).select("league_id", "modified")
+        saves = listing.saves().join(under_way.join(written, "league_id"), "league_id", "left")
+        next_week = F.coalesce("published_week", F.lit(0 if start_new else None)) + 1
+        is_due = F.coalesce(F.col("week") == next_week, F.col("saved_at") > F.col("modified"), F.lit(start_new))
+        due = saves.filter(is_due).withColumn("week", next_week)
+        return self._grade_and_publish(listing.workbooks(due), published, today)
 
     def _grade_and_publish(self, workbooks: DataFrame, published: DataFrame, today: date | None) -> DataFrame:
-        key = materialise(open_workbooks(workbooks).key_lines())
-        sheet = materialise(mark_sheet(key, self._forms.read().select(*LEAGUE_QUESTION)))
-        detail = grade_responses(self.responses.read(), sheet)
-        if not sheet.isEmpty():
-            detail = save_table(detail, f"{self.storage}/{self.names.scored_detail}")
-        report = materialise(attach_published(rank_teams(total_detail(detail)), published_records(published)))
-
-        replaced = published.join(report.select(*LEAGUE_WEEK).distinct(), "league_id")
-        archive_results(self.folders, replaced.filter(~F.col("published_week").eqNullSafe(F.col("week"))), today)
-        self.folders.write_results(result_lines(report))
+        opened = open_workbooks(workbooks)
+        lines = materialise(opened.full_lines())
+        standings = rank_teams(total_detail(self.forms.publish_detail(lines, opened.layouts(lines))))
+        report = materialise(attach_published(standings, published_records(published)))
+        archives = weekly_archives(_published_weeks(published), self.names, today)
+        self.folders.write_results(result_lines(report), archives)
         return report
 
 
@@ -114,6 +88,10 @@ def _copy_of_results(listing: LeagueListing) -> DataFrame:
     return materialise(with_published_week(listing.results()))
 
 
+def _published_weeks(results: DataFrame) -> DataFrame:
+    return results.groupBy("league_id").agg(F.max("published_week").alias("published_week"))
+
+
 def unpack_uploads(
     spark: SparkSession, data_dir: str, storage: str | None = None, with_results: bool = True
 ) -> FileLeagues:
@@ -134,7 +112,7 @@ def first_week_run(spark: SparkSession, data_dir: str, storage: str | None = Non
 
 
 def later_week_run(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """Take every league with uploaded results one week on, and return its teams with their movement."""
+    """Take every league with results, uploaded or stored, one week on, and return its teams with their movement."""
     return _with_history(unpack_uploads(spark, data_dir, storage).run_next_week(start_new=False))
 
 

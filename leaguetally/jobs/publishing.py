@@ -1,16 +1,22 @@
-"""Publishing leaderboards, and archiving the published ones, outside a weekly run."""
+"""Publishing leaderboards and scored details, and archiving published results, outside a weekly run."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguetally.form import SEASON_WEEKS
-from leaguetally.functions.csv_text import split_records
+from leaguetally.form import KEY_QUESTION, LEAGUE_QUESTION, RULING, SEASON_WEEKS
+from leaguetally.functions.csv_text import has_records, split_records
 from leaguetally.functions.times import local_date
-from leaguetally.operators.ranking import first_per_group, with_row_number
+from leaguetally.operators.catalog import build_catalog
+from leaguetally.operators.detail import detail_headers, detail_records, detail_sheet
+from leaguetally.operators.grading import grade_entries
+from leaguetally.operators.keys import newest_key
+from leaguetally.operators.ranking import first_per_group, sorted_blocks, with_row_number
 from leaguetally.operators.reports import result_order, season_lines
 from leaguetally.operators.standings import rank_entries
+from leaguetally.sources.form_exports import export_entries, export_question_headers
 from leaguetally.sources.hosted import read_entries, read_keys
 from leaguetally.sources.tables import read_table
+from leaguetally.sources.workbooks import open_workbooks
 from leaguetally.storage.league_folders import LeagueFolders, archive_path
 from leaguetally.storage.scratch import materialise, new_folder
 
@@ -19,11 +25,28 @@ def publish_results_csv(spark: SparkSession, data_dir: str, storage: str | None
     """Write each hosted league's leaderboard for the season so far, and return its numbered lines."""
     keys = read_keys(spark, data_dir).filter(F.col("week").isin(*SEASON_WEEKS))
     history = materialise(rank_entries(read_entries(spark, data_dir), keys))
-    lines = materialise(season_lines(history))
-    LeagueFolders(spark, storage or new_folder(spark)).write_results(lines)
+    lines = sorted_blocks(season_lines(history), "league_id", *result_order())
+    LeagueFolders(spark, storage or new_folder(spark)).write_sorted_results(lines)
     return with_row_number(lines, ["league_id"], result_order(), "line_no").select("league_id", "line_no", "line")
 
 
+def publish_scored_detail(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
+    """Write each uploaded league's graded answers as one CSV, with every column of its newest key beside them.
+
+    Organisers open it to settle disputes. Other leagues in the storage keep their files.
+    """
+    opened = open_workbooks(read_table(spark, data_dir, "key_workbooks"))
+    lines = materialise(newest_key(materialise(opened.full_lines())))
+    exports = read_table(spark, data_dir, "form_exports").filter(has_records(F.col("csv_text")))
+    questions = build_catalog(export_question_headers(exports)).select(*LEAGUE_QUESTION)
+    sheet = materialise(detail_sheet(lines, opened.layouts(lines), questions))
+    detail = grade_entries(materialise(export_entries(exports)), sheet)
+    headers = detail_headers(opened.layouts(lines).join(sheet, "league_id", "left_semi"))
+    LeagueFolders(spark, storage or new_folder(spark)).write_details(headers, detail_records(detail))
+    whose = [*KEY_QUESTION, "team", "pay_type", "answer"]
+    return detail.select(*whose, *RULING, "extra_names", "extra_values", "correct", "score")
+
+
 def plan_archives(files: DataFrame, requests: DataFrame) -> DataFrame:
     """The results files that a run beyond week 1 was requested for, named after its last request."""
     later_weeks = requests.filter(F.col("week") > 1)

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from leaguetally.form import KEY_QUESTION, LEAGUE_QUESTION, LEAGUE_WEEK, TWO_STATEMENTS, SplitRule
 from leaguetally.functions.headers import hosted_positions, question_number, question_position
 from leaguetally.functions.matching import comparable, is_correct, points_earned
-from leaguetally.operators.joins import lookup_join, salted_join
+from leaguetally.operators.joins import SHARD, fits_broadcast, lookup_join, salted_join
 from leaguetally.operators.reshape import answer_in, answer_parts, entry_columns
 
+# Lets a join use a partitioning by only some of its keys.
+JOIN_ON_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def mark_sheet(key: DataFrame, questions: DataFrame | None = None) -> DataFrame:
     """For every league and week in ``key``, each question with its key lines, or one line of nulls.
@@ -66,6 +69,17 @@ def grade_responses(responses: DataFrame, sheet: DataFrame) -> DataFrame:
     return mark(lookup_join(responses, with_accepted(sheet), LEAGUE_QUESTION, salt_by))
 
 
+def grade_sharded(responses: DataFrame, sheet: DataFrame) -> DataFrame:
+    """The same for responses in buckets by league and shard, which stay in place if run with `JOIN_ON_BUCKETS`."""
+    lines = with_accepted(sheet)
+    if fits_broadcast(lines):
+        return mark(responses.drop(SHARD).join(F.broadcast(lines), LEAGUE_QUESTION))
+    copied = lines.join(responses.select("league_id", SHARD).distinct().hint("merge"), "league_id")
+    # Dealt by expressions, this side offers no partitioning that Spark might prefer to the buckets.
+    dealt = copied.repartition(F.hash("league_id", SHARD))
+    return mark(responses.join(dealt.hint("merge"), ["league_id", SHARD, "question_number"]).drop(SHARD))
+
+
 def question_total(position: int) -> Column:
     """An aggregate over `grade_entries`: the points on one question, null if it has no scores."""
     return F.expr(f"sum(score) FILTER (WHERE position = {position})")

@@ -33,11 +33,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("neighbour"))
     edges = edges.filter(F.col("node") != F.col("neighbour"))
-    while True:
+    edges = materialise(edges.distinct())
+    while not _only_stars(edges):
         edges = materialise(_small_star(materialise(_large_star(edges))))
-        if _only_stars(edges):
-            centres = edges.select("neighbour", "neighbour").distinct()
-            return edges.union(centres).toDF("node", "component")
+    return edges.union(edges.select("neighbour", "neighbour").distinct()).toDF("node", "component")
 
 
 def _with_lowest(edges: DataFrame) -> DataFrame:

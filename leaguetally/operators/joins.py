@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 SHARD = "shard"
 ROWS_PER_SHARD = 250
 MAX_HOT_KEYS = 10_000
+MAX_LISTED_LEAGUES = 1_000
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
@@ -61,10 +62,26 @@ def lookup_join(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure flat rows. Spark's own estimate is the file size, which for a key is a byte a row."""
+    """Measure rows. Spark's own estimate is the file size, which for a key is a byte a row."""
     fixed = F.lit(16 * (len(rows.columns) + 1)).cast("bigint")
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary"))
-    return (rows.agg(F.sum(sum(texts, fixed))).first()[0] or 0) <= BROADCAST_BYTES
+    texts = [F.col(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    texts += [F.to_json(name) for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))]
+    size = sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), fixed)
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def only_leagues(rows: DataFrame, leagues: DataFrame) -> DataFrame:
+    """The rows of the given leagues. A few become a filter that reaches the files; many are joined."""
+    wanted = leagues.select("league_id").distinct()
+    listed = [row.league_id for row in wanted.take(MAX_LISTED_LEAGUES + 1)]
+    if len(listed) > MAX_LISTED_LEAGUES:
+        return join_back(rows, wanted, ["league_id"], "left_semi")
+    return rows.filter(F.col("league_id").isin(listed))
+
+
+def with_shard(rows: DataFrame, by: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
+    """Add a ``shard`` that cuts each hot key's rows into parts, and is 0 for all other keys."""
+    return _with_shard(rows, _hot_keys(rows, by), by, salt_by)
 
 
 def cluster(rows: DataFrame, by: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
@@ -73,7 +90,7 @@ def cluster(rows: DataFrame, by: Sequence[str], salt_by: Sequence[str]) -> DataF
     Done before an explode, this lets the partial aggregate after it collapse the many small rows
     instead of shuffling them.
     """
-    return _with_shard(rows, _hot_keys(rows, by), by, salt_by).repartition(*by, SHARD).drop(SHARD)
+    return with_shard(rows, by, salt_by).repartition(*by, SHARD).drop(SHARD)
 
 
 def in_blocks(rows: DataFrame, sizes: DataFrame, by: str, salt_by: Sequence[str], rows_per_block: int) -> DataFrame:
@@ -89,7 +106,18 @@ def in_blocks(rows: DataFrame, sizes: DataFrame, by: str, salt_by: Sequence[str]
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal rows to all cores ahead of work that is heavy for their size, however few files hold them."""
-    return rows.repartition(max(_shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism), *by)
+    return rows.repartition(task_count(rows), *by)
+
+
+def on_all_cores(table: DataFrame, *by: str) -> DataFrame:
+    """A table as it is read, unless its files come in fewer pieces than there are cores: then it is dealt out."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, *by) if table.rdd.getNumPartitions() < cores else table
+
+
+def task_count(rows: DataFrame) -> int:
+    """The number of partitions that `spread` makes."""
+    return max(_shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -34,6 +34,15 @@ def with_rank(rows: DataFrame, group: Sequence[str], by: str, name: str = "rank"
     return join_null_safe(rows, ranks, [*group, by], "left")
 
 
+def sorted_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows into ranges, numbered by ``_block``. The running figures below take such rows as they are.
+
+    They are written out because the ranges' bounds come from a sample, and all readers must see the same ones.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialise(ordered.withColumn("_block", F.spark_partition_id()))
+
+
 def with_row_number(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, size: Column | int = 1
 ) -> DataFrame:
@@ -68,12 +77,8 @@ def _with_earlier(
     value: Column,
     aggregate: Callable[[Column], Column],
 ) -> DataFrame:
-    """Aggregate over earlier rows in two parts: the row's own block and the blocks before it.
-
-    Blocks are ranges of the sort order. They are written out because their bounds come from a
-    sample, and both parts must see the same ones.
-    """
-    blocks = materialise(rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id()))
+    """Aggregate over earlier rows in two parts: the row's own block and the blocks before it."""
+    blocks = rows if "_block" in rows.columns else sorted_blocks(rows, *group, *order)
     block = [*group, "_block"]
     earlier_blocks = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from leaguetally.form import LEAGUE_QUESTION, TEAM
 from leaguetally.functions.headers import hosted_positions, question_number
-from leaguetally.operators.joins import cluster
+from leaguetally.operators.joins import SHARD, on_all_cores
 from leaguetally.operators.ranking import tally
-from leaguetally.operators.reshape import long_responses, melt
+from leaguetally.operators.reshape import long_responses, melt, to_entries
 from leaguetally.sources.form_exports import export_entries
-from leaguetally.sources.hosted import read_entries
-from leaguetally.sources.saved_responses import read_responses_csv, write_responses_csv
+from leaguetally.sources.hosted import read_entries, read_submissions
+from leaguetally.sources.saved_responses import (
+    hosted_responses_table,
+    read_responses_csv,
+    sharded_responses,
+    write_responses_csv,
+)
 from leaguetally.sources.tables import read_table
 from leaguetally.storage.league_folders import FileNames
 from leaguetally.storage.parquet import save_table
@@ -18,13 +23,18 @@ from leaguetally.storage.scratch import materialise, new_folder
 
 
 def hosted_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hosted leagues' long responses, with each league's rows together as they are to be saved."""
-    return long_responses(cluster(read_entries(spark, data_dir), ["league_id"], ["submission_id"]))
+    """The hosted leagues' long responses, made where the submissions are read."""
+    return long_responses(to_entries(on_all_cores(read_submissions(spark, data_dir), "submission_id")))
 
 
 def reshape_responses(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """Save and return one row per hosted answer, two for the question that asks for two statements."""
-    return save_table(hosted_responses(spark, data_dir), f"{storage or new_folder(spark)}/{FileNames.long_responses}")
+    """Save and return one row per hosted answer, two for the question that asks for two statements.
+
+    They are saved in buckets by league, which a season on the same storage grades without a shuffle.
+    """
+    saved = hosted_responses_table(spark, f"{storage or new_folder(spark)}/{FileNames.long_responses}")
+    saved.write(sharded_responses(read_entries(spark, data_dir)))
+    return saved.read().drop(SHARD)
 
 
 def reshape_form_exports(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from leaguetally.form import RULING
 from leaguetally.jobs.publishing import archive_previous_results, publish_results_csv
 from leaguetally.jobs.season import Season
+from leaguetally.operators.joins import SHARD
 from leaguetally.operators.reports import TEMPLATE_HEADERS
 from leaguetally.operators.reshape import long_responses
 from leaguetally.plans.boards.detail import ANSWER, score_responses
@@ -17,7 +18,7 @@ from leaguetally.sources.results import published_history
 from leaguetally.sources.saved_responses import EXPORT_RESPONSES_SCHEMA, read_responses_csv, write_responses_csv
 from leaguetally.sources.tables import read_table
 from leaguetally.sources.workbooks import open_workbooks
-from leaguetally.storage.league_folders import FileNames, LeagueFolders
+from leaguetally.storage.league_folders import ARCHIVE, FileNames, LeagueFolders
 from leaguetally.storage.scratch import new_folder
 
 
@@ -32,7 +33,8 @@ def stored_key_lines(spark: SparkSession, data_dir: str, storage: str | None = N
     """The key lines of the xlsx files in the league folders, earlier saves included."""
     folders = LeagueFolders(spark, storage or new_folder(spark))
     folders.unpack(workbooks=read_table(spark, data_dir, "key_workbooks"))
-    workbooks = open_workbooks(folders.listing().workbooks())
+    listing = folders.listing()
+    workbooks = open_workbooks(listing.workbooks(listing.saves()))
     return workbooks.key_lines(workbooks.saves)
 
 
@@ -68,7 +70,7 @@ def stored_export_responses(spark: SparkSession, data_dir: str, storage: str | N
 
 def season_responses(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """The responses that a season grades: those in storage, or else new ones saved with the templates."""
-    return Season(spark, data_dir, storage or new_folder(spark)).responses()
+    return Season(spark, data_dir, storage or new_folder(spark)).responses().drop(SHARD)
 
 
 def stored_detail(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
@@ -80,10 +82,13 @@ def stored_detail(spark: SparkSession, data_dir: str, storage: str | None = None
 
 
 def stored_archives(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """The name and the text of every file in the leagues' archives."""
+    """The name and the text of every file in the leagues' archives.
+
+    A large file comes in several rows, each the header and the records from the byte at ``start`` on.
+    """
     folders = LeagueFolders(spark, storage or new_folder(spark))
     archive_previous_results(spark, data_dir, folders.storage)
-    return folders.listing().texts("archive/.*")
+    return folders.listing(ARCHIVE).texts().select("league_id", "file_name", "start", "csv_text")
 
 
 def stored_leaderboards(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Records of many CSV files, given as rows of ``league_id`` and ``csv_text``."""
+"""Records of many CSV files, given as rows of ``league_id`` and ``csv_text``.
+
+A large file comes as several pieces, each with the header and with the number of ``records_before`` it.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +19,14 @@ def csv_records(files: DataFrame, *layout: Column) -> DataFrame:
     repeated on its records. The task that reads a file only finds the record ends; runs of records
     are then dealt to all tasks, so that a very long file does not hold up the rest.
     """
-    described = files.withColumn("header", header_fields(F.col("csv_text"))).select("league_id", *layout, "csv_text")
-    records = described.select("*", F.posexplode(split_records(F.col("csv_text"))).alias("record_no", "record"))
-    records = records.drop("csv_text").filter(F.col("record_no") > 0)
+    before = F.col("records_before") if "records_before" in files.columns else F.lit(0)
+    with_header = files.withColumn("header", header_fields(F.col("csv_text")))
+    described = with_header.select("league_id", *layout, "csv_text", before.alias("before"))
+    records = (
+        described.select("*", F.posexplode(split_records(F.col("csv_text"))).alias("place", "record"))
+        .filter(F.col("place") > 0)
+        .withColumn("record_no", (F.col("before") + F.col("place")).cast("int"))
+        .drop("csv_text", "before", "place")
+    )
     dealt = spread(records, "league_id", F.floor(F.col("record_no") / RECORDS_PER_RUN))
     return dealt.withColumn("fields", split_fields(F.col("record"))).drop("record")

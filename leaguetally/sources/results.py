@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguetally.form import TEAM
-from leaguetally.functions.csv_text import header_fields, split_records
+from leaguetally.functions.csv_text import has_records, header_fields
 from leaguetally.functions.labels import MOVEMENT_LABEL, rank_label, score_label, week_of_label
 from leaguetally.sources.csv_files import csv_records
 
@@ -67,7 +67,7 @@ def with_published_week(files: DataFrame) -> DataFrame:
     """Add each file's newest week as ``published_week``; null without a record or a weekly column."""
     text = F.col("csv_text")
     newest = F.array_max(_weeks_in(_after_team(header_fields(text))))
-    return files.withColumn("published_week", F.when(F.size(split_records(text)) > 1, newest))
+    return files.withColumn("published_week", F.when(has_records(text), newest))
 
 
 def attach_published(standings: DataFrame, records: DataFrame) -> DataFrame:

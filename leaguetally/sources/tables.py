@@ -25,6 +25,10 @@ SCHEMAS = {
     "form_exports": "league_id bigint, downloaded_at timestamp_ntz, csv_text string",
     "key_workbooks": "workbook_id bigint, league_id bigint, week int, saved_at timestamp_ntz, xlsx_bytes binary",
     "result_files": "league_id bigint, file_name string, written_at timestamp_ntz, csv_text string",
+    "appeals": (
+        "appeal_id bigint, league_id bigint, question_number string, answer string, correct_answer string, "
+        "granted boolean, granted_as string"
+    ),
 }
 
 

@@ -58,8 +58,16 @@ class Workbooks:
         named = self.headers().filter(F.col("column_name").isin(*KEY_HEADERS))
         return named.groupBy(*WORKBOOK, "column_name").agg(F.min("column_no").alias("column_no"))
 
+    def filled_saves(self) -> DataFrame:
+        """The saves that open and have a key line."""
+        return self._body().select(*WORKBOOK).distinct()
+
     def key_lines(self, saves: DataFrame | None = None) -> DataFrame:
         """One typed key line per filled row of the given saves, by default the current ones."""
+        return self.full_lines(saves).drop("cells")
+
+    def full_lines(self, saves: DataFrame | None = None) -> DataFrame:
+        """The `key_lines`, each with the text of all its ``cells`` by column number."""
         saves = self.current_saves() if saves is None else saves
         body = self._body().join(saves.select(*WORKBOOK), WORKBOOK, "left_semi")
         named = body.join(self.key_columns(), [*WORKBOOK, "column_no"], "left")
@@ -68,7 +76,16 @@ class Workbooks:
             F.max(F.when(F.col("column_name") == header, typed.get(name, F.col("text")))).alias(name)
             for header, name in KEY_HEADERS.items()
         )
-        return named.groupBy(*WORKBOOK, "sheet_row").agg(*fields)
+        cells = F.map_from_entries(F.collect_list(F.struct("column_no", "text"))).alias("cells")
+        return named.groupBy(*WORKBOOK, "sheet_row").agg(*fields, cells)
+
+    def layouts(self, saves: DataFrame) -> DataFrame:
+        """The named ``columns`` of the given saves in sheet order, each with the ``field`` that it gives, if any."""
+        field = F.create_map(*(F.lit(name) for pair in KEY_HEADERS.items() for name in pair))[F.col("column_name")]
+        fields = self.key_columns().select(*WORKBOOK, "column_no", field.alias("field"))
+        named = self.headers().join(saves, WORKBOOK, "left_semi").join(fields, [*WORKBOOK, "column_no"], "left")
+        columns = F.sort_array(F.collect_list(F.struct("column_no", "column_name", "field")))
+        return named.groupBy(*WORKBOOK).agg(columns.alias("columns"))
 
     def column_types(self) -> DataFrame:
         """For every headed column, how many values of each kind it holds and the type that fits all."""
@@ -123,7 +140,8 @@ def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners, rows = [], []
         for index, content in enumerate(batch["xlsx_bytes"]):
             try:
-                found = [(None, None, None, None), *first_sheet_cells(content.as_py() or b"")]
+                by_address = {cell[:2]: cell for cell in first_sheet_cells(content.as_py() or b"")}
+                found = [(None, None, None, None), *by_address.values()]
             except UNREADABLE as error:
                 found = [(None, None, None, f"{type(error).__name__}: {error}")]
             owners += [index] * len(found)

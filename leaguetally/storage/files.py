@@ -6,8 +6,7 @@ target and then moves the file into place. A task that is run twice leaves the s
 """
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 from operator import itemgetter
 
 import pyarrow as pa
@@ -19,88 +18,55 @@ from pyspark.sql import functions as F
 from leaguetally.storage.folder import Folder
 from leaguetally.storage.paths import make_folder, qualified
 
-COPY_BYTES = 1024 * 1024
-
-
-def list_files(folders: DataFrame, root: str) -> DataFrame:
-    """The ``path`` below ``root`` and the ``size`` of every file directly inside each ``folder``.
-
-    Tasks do the listing. Unlike Spark's readers it includes empty files and names that start with ``_`` or a dot.
-    """
-    lister = partial(_list, qualified(folders.sparkSession, root))
-    return folders.select("folder").mapInArrow(lister, "path string, size bigint")
-
 
 def write_files(chunks: DataFrame, root: str, order: Sequence[str] = ()) -> int:
-    """Write ``content`` to ``path`` below ``root`` and return the number of files.
+    """Write ``content`` to ``path`` below ``root`` and return the number of files written.
 
-    A file may come in several rows, which are joined in the order of the ``order`` columns.
+    A file may come in several rows, which are joined in the order of the ``order`` columns. Two optional
+    columns say what becomes of a file that is there already: ``keep`` leaves it as it is, and
+    ``archive`` is a path to which it is copied if it changes.
     """
     make_folder(chunks.sparkSession, root)
-    writer = partial(_write_chunks, qualified(chunks.sparkSession, root))
-    ordered = chunks.repartition("path").sortWithinPartitions("path", *order)
-    return _run(ordered.select("path", F.col("content").cast("binary")), writer)
+    uri = qualified(chunks.sparkSession, root)
 
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = _write_chunks(uri, itertools.chain.from_iterable(batch.to_pylist() for batch in batches))
+        yield pa.record_batch([[files]], names=["files"])
 
-def copy_files(pairs: DataFrame, root: str) -> int:
-    """Copy each ``source`` that exists to ``path``, both below ``root``, and return how many did."""
-    return _run(pairs.select("source", "path"), partial(_copy, qualified(pairs.sparkSession, root)))
+    options = [name for name in ("keep", "archive") if name in chunks.columns]
+    ordered = chunks.repartition("path").sortWithinPartitions("path", *order)
+    written = ordered.select("path", F.col("content").cast("binary"), *options).mapInArrow(write_partition, "files long")
+    return sum(task.files for task in written.collect())
 
 
-def write_lines(lines: DataFrame, root: str, order: Sequence[Column | str]) -> int:
+def write_lines(lines: DataFrame, root: str, order: Sequence[Column | str], archives: DataFrame | None = None) -> int:
     """Write each ``path``'s ``line`` values in the given order and return the number of files.
 
     Lines are sorted and packed into chunks by range, so many tasks share the work on a large file
-    and the task that owns it only appends finished bytes.
+    and the task that owns it only appends finished bytes. ``archives`` gives paths their ``archive``.
     """
-    chunks = (
-        lines.repartitionByRange("path", *order)
-        .sortWithinPartitions("path", *order)
-        .select("path", "line")
-        .mapInArrow(_pack_lines, "path string, task bigint, batch bigint, content string")
-    )
-    return write_files(chunks, root, ["task", "batch"])
+    chunks = pack_lines(lines.repartitionByRange("path", *order).sortWithinPartitions("path", *order))
+    return write_files(chunks if archives is None else chunks.join(archives, "path", "left"), root, ["chunk"])
+
+
+def pack_lines(lines: DataFrame) -> DataFrame:
+    """Join runs of one ``path``'s ``line`` values into ``content``, with a ``chunk`` number that keeps their order."""
+    return lines.select("path", "line").mapInArrow(_pack_lines, "path string, chunk bigint, content string")
 
 
 def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    task = TaskContext.get().partitionId()
-    for batch_no, batch in enumerate(batches):
+    for chunk, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
         files = pc.run_end_encode(batch["path"])
         ended = pc.binary_join_element_wise(batch["line"], "", "\n")
         content = pc.binary_join(pa.ListArray.from_arrays([0, *files.run_ends.to_pylist()], ended), "")
-        position = [pa.repeat(number, len(content)) for number in (task, batch_no)]
-        yield pa.record_batch([files.values, *position, content], names=["path", "task", "batch", "content"])
-
-
-def _run(rows: DataFrame, work: Callable[[Iterator[dict]], int]) -> int:
-    """Hand every partition's rows to ``work`` and add up the numbers of files that it reports."""
-
-    def count_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = work(itertools.chain.from_iterable(batch.to_pylist() for batch in batches))
-        yield pa.record_batch([[files]], names=["files"])
-
-    return sum(task.files for task in rows.mapInArrow(count_files, "files bigint").collect())
-
-
-def _list(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder, schema = Folder(root), pa.schema({"path": pa.string(), "size": pa.int64()})
-    for batch in batches:
-        files = [file for name in batch["folder"].to_pylist() for file in folder.files_in(name)]
-        yield pa.record_batch([[path for path, _ in files], [size for _, size in files]], schema)
+        yield pa.record_batch([files.values, pa.repeat(chunk, len(content)), content], ["path", "chunk", "content"])
 
 
 def _write_chunks(root: str, chunks: Iterator[dict]) -> int:
-    folder = Folder(root)
-    for path, parts in itertools.groupby(chunks, key=itemgetter("path")):
-        folder.replace(path, map(itemgetter("content"), parts))
-    return folder.files_written
-
-
-def _copy(root: str, pairs: Iterator[dict]) -> int:
-    folder = Folder(root)
-    for pair in pairs:
-        source = folder.locate(pair["source"])
-        if folder.file_system.get_file_info(source).is_file:
-            with folder.file_system.open_input_stream(source, compression=None) as stream:
-                folder.replace(pair["path"], iter(partial(stream.read, COPY_BYTES), b""))
-    return folder.files_written
+    folder, written = Folder(root), 0
+    files = itertools.groupby(chunks, key=lambda chunk: (chunk["path"], chunk.get("keep"), chunk.get("archive")))
+    for (path, keep, archive), parts in files:
+        if not (keep and folder.has(path)):
+            folder.replace(path, map(itemgetter("content"), parts), archive)
+            written += 1
+    return written

@@ -1,13 +1,16 @@
 """A storage folder as a task sees it. Tasks have no JVM at hand, so this goes through Arrow."""
 
+import itertools
 import posixpath
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.fs as pafs
 
 DRAFT_PREFIX = ".draft-"
+CHUNK_BYTES = 1024 * 1024
 
 
 class Folder:
@@ -19,32 +22,47 @@ class Folder:
             self.file_system, self.base = pafs.LocalFileSystem(), "/" + rest.lstrip("/")
         else:
             self.file_system, self.base = pafs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-        self.files_written = 0
 
-    def locate(self, path: str) -> str:
-        """The file system's own name for a path. One that leads out of the folder is refused."""
-        target = posixpath.normpath(f"{self.base}/{path}")
-        if not f"{target}/".startswith(f"{self.base}/"):
-            raise ValueError(f"{path!r} lies outside the storage folder")
-        return target
+    def has(self, path: str) -> bool:
+        """Whether a file lies at the path."""
+        return self.file_system.get_file_info(self._locate(path)).is_file
 
     def open(self, path: str) -> pa.NativeFile:
         """Open a file for reading at any offset."""
-        return self.file_system.open_input_file(self.locate(path))
-
-    def files_in(self, path: str) -> list[tuple[str, int]]:
-        """The path and size of each finished file directly inside a folder; none if it is absent."""
-        entries = self.file_system.get_file_info(pafs.FileSelector(self.locate(path), allow_not_found=True))
-        finished = (entry for entry in entries if entry.is_file and not entry.base_name.startswith(DRAFT_PREFIX))
-        return [(posixpath.join(path, entry.base_name), entry.size) for entry in finished]
-
-    def replace(self, path: str, chunks: Iterable[bytes]) -> None:
-        """Write beside the target and move the file into place once it is complete."""
-        target = self.locate(path)
-        draft = f"{posixpath.dirname(target)}/{DRAFT_PREFIX}{uuid.uuid4().hex}"
-        self.file_system.create_dir(posixpath.dirname(target))
-        with self.file_system.open_output_stream(draft, compression=None) as stream:
+        return self.file_system.open_input_file(self._locate(path))
+
+    def entries_in(self, path: str) -> list[pafs.FileInfo]:
+        """The folders and finished files directly inside a folder; none if it is absent."""
+        entries = self.file_system.get_file_info(pafs.FileSelector(self._locate(path), allow_not_found=True))
+        return [entry for entry in entries if not entry.base_name.startswith(DRAFT_PREFIX)]
+
+    def replace(self, path: str, chunks: Iterable[bytes], archive: str | None = None) -> None:
+        """Write beside the target and move the file into place once it is complete.
+
+        If that changes the file, the old one is first copied to ``archive``. An archive is never
+        overwritten: where the name is taken by other content, a number is added to it.
+        """
+        draft = posixpath.join(posixpath.dirname(path), f"{DRAFT_PREFIX}{uuid.uuid4().hex}")
+        self.file_system.create_dir(posixpath.dirname(self._locate(path)))
+        with self.file_system.open_output_stream(self._locate(draft), compression=None) as stream:
             for chunk in chunks:
                 stream.write(chunk)
-        self.file_system.move(draft, target)
-        self.files_written += 1
+        if archive and self.has(path) and not self._same(path, draft):
+            stem, suffix = posixpath.splitext(archive)
+            names = itertools.chain([archive], (f"{stem}_{number}{suffix}" for number in itertools.count(2)))
+            free = next(name for name in names if not self.has(name) or self._same(name, path))
+            self.replace(free, self._chunks(path))
+        self.file_system.move(self._locate(draft), self._locate(path))
+
+    def _locate(self, path: str) -> str:
+        target = posixpath.normpath(f"{self.base}/{path}")
+        if not f"{target}/".startswith(f"{self.base}/"):
+            raise ValueError(f"{path!r} lies outside the storage folder")
+        return target
+
+    def _chunks(self, path: str) -> Iterator[bytes]:
+        with self.open(path) as file:
+            yield from iter(partial(file.read, CHUNK_BYTES), b"")
+
+    def _same(self, one: str, other: str) -> bool:
+        return all(left == right for left, right in itertools.zip_longest(self._chunks(one), self._chunks(other)))

@@ -1,25 +1,30 @@
 """A storage folder with one sub-folder per league, holding the files that organisers handle::
 
     leagues/7/responses.csv                              form export
-    leagues/7/answer_key_3.xlsx                          key for week 3
+    leagues/7/answer_key.xlsx                            one key, edited in place each week
+    leagues/7/answer_key_3.xlsx                          or a key for each week
     leagues/7/answer_key_3_2024-03-18T09-15-00_52.xlsx   the same, with the UTC time and id of the save
     leagues/7/questions.csv                              question template
+    leagues/7/scored_detail.csv                          every answer as it was last graded
     leagues/7/results.csv                                published results
     leagues/7/archive/results_2024-03-18_week2.csv       results that were replaced
 """
 
 import re
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaguetally.operators.joins import spread
 from leaguetally.operators.reports import result_order, template_lines
-from leaguetally.session import settings_unless_set
-from leaguetally.storage.files import copy_files, write_files, write_lines
+from leaguetally.storage.csv_pieces import read_csv_pieces
+from leaguetally.storage.files import pack_lines, write_files, write_lines
+from leaguetally.storage.listing import list_files, list_folders, with_content
+from leaguetally.storage.scratch import materialise
 
 LEAGUES = "leagues"
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+ARCHIVE = "archive"
 
 
 @dataclass(frozen=True)
@@ -28,7 +33,9 @@ class FileNames:
 
     form_export: str = "responses.csv"
     answer_key_prefix: str = "answer_key_"
+    answer_key: str = "answer_key.xlsx"
     template: str = "questions.csv"
+    detail: str = "scored_detail.csv"
     results: str = "results.csv"
     long_responses: str = "long_responses"
     scored_detail: str = "scored_detail"
@@ -42,7 +49,16 @@ class FileNames:
 def archive_path(file_name: Column, *marks: Column) -> Column:
     """``archive/<stem>_<mark>.csv``, the stem being the file name up to its first dot."""
     name = F.concat_ws("_", F.substring_index(file_name, ".", 1), *(mark.cast("string") for mark in marks))
-    return F.concat(F.lit("archive/"), name, F.lit(".csv"))
+    return F.concat(F.lit(f"{ARCHIVE}/"), name, F.lit(".csv"))
+
+
+def _path(file_name: Column | str) -> Column:
+    return F.concat(F.col("league_id").cast("string"), F.lit("/"), F.lit(file_name)).alias("path")
+
+
+def _located(files: DataFrame) -> DataFrame:
+    parts = F.split("path", "/", 2)
+    return files.withColumns({"league_id": parts[0].cast("bigint"), "file_name": parts[1]})
 
 
 @dataclass(frozen=True)
@@ -50,53 +66,46 @@ class LeagueListing:
     """The files that the league folders held when they were listed. Each is read only if asked for."""
 
     files: DataFrame
+    root: str
     names: FileNames
 
-    def texts(self, pattern: str) -> DataFrame:
-        """``league_id``, ``file_name`` and ``csv_text`` of the files whose path in the folder matches."""
-        return self._matching(pattern).select("league_id", "file_name", _as_text(F.col("content")).alias("csv_text"))
+    def without(self, leagues: DataFrame) -> "LeagueListing":
+        """The files of all other leagues."""
+        return replace(self, files=self.files.join(leagues, "league_id", "left_anti"))
+
+    def texts(self, name: str | None = None) -> DataFrame:
+        """The CSV files of one name, or all, as `read_csv_pieces` with their ``league_id`` and ``file_name``."""
+        files = self.files if name is None else self.files.filter(F.col("file_name") == name)
+        return _located(read_csv_pieces(files, self.root)).drop("path")
 
     def form_exports(self) -> DataFrame:
         """Each league's form export."""
-        return self.texts(re.escape(self.names.form_export))
+        return self.texts(self.names.form_export)
 
     def templates(self) -> DataFrame:
         """Each league's question template."""
-        return self.texts(re.escape(self.names.template))
+        return self.texts(self.names.template)
 
     def results(self) -> DataFrame:
         """Each league's published results."""
-        return self.texts(re.escape(self.names.results))
+        return self.texts(self.names.results)
 
-    def workbooks(self, week: int | None = None) -> DataFrame:
-        """The saves of one week's keys, or of all. A name without a time is dated by its file."""
-        weeks = "-?[0-9]+" if week is None else week
-        pattern = rf"{re.escape(self.names.answer_key_prefix)}({weeks})(?:_([-.0-9T]+)_(-?[0-9]+))?\.xlsx"
-        keyed, stamp, number = (F.regexp_extract("file_name", pattern, group) for group in (1, 2, 3))
+    def saves(self) -> DataFrame:
+        """The key workbooks, unread. One edited in place has no ``week``; one without a time is dated by its file."""
+        pattern = rf"\A{re.escape(self.names.answer_key_prefix)}(-?[0-9]{{1,10}})(?:_([-.0-9T]+)_(-?[0-9]+))?\.xlsx\z"
+        week, stamp, number = (F.regexp_extract("file_name", pattern, group) for group in (1, 2, 3))
         named_time = F.regexp_replace(stamp, "T(..)-(..)-", " $1:$2:").try_cast("timestamp_ntz")
-        file_time = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-        return self._matching(pattern).select(
+        return self.files.filter(week.try_cast("int").isNotNull() | (F.col("file_name") == self.names.answer_key)).select(
             F.coalesce(number.try_cast("bigint"), F.lit(-1)).alias("workbook_id"),
             "league_id",
-            keyed.try_cast("int").alias("week"),
-            F.coalesce(named_time, file_time).alias("saved_at"),
-            F.col("content").alias("xlsx_bytes"),
-        )
-
-    def _matching(self, pattern: str) -> DataFrame:
-        # A filter on the metadata column, unlike one on ``path``, applies before files are opened.
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        located = rf"(?s)/{LEAGUES}/(0|-?[1-9][0-9]*)/({pattern})\z"
-        return self.files.filter(path.rlike(located)).withColumns(
-            {
-                "league_id": F.regexp_extract(path, located, 1).try_cast("bigint"),
-                "file_name": F.regexp_extract(path, located, 2),
-            }
+            week.try_cast("int").alias("week"),
+            F.coalesce(named_time, "modified").alias("saved_at"),
+            "path",
         )
 
-
-def _as_text(content: Column) -> Column:
-    return F.make_valid_utf8(content.cast("string"))
+    def workbooks(self, saves: DataFrame) -> DataFrame:
+        """Some of the `saves` with their ``xlsx_bytes``."""
+        return with_content(spread(saves, "path"), self.root).withColumnRenamed("content", "xlsx_bytes")
 
 
 @dataclass(frozen=True)
@@ -112,47 +121,59 @@ class LeagueFolders:
         """The folder that holds the league folders."""
         return f"{self.storage}/{LEAGUES}"
 
-    def listing(self) -> LeagueListing:
-        """List every league's files, in parallel."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        # By default Spark starts a task for every folder, which takes longer than listing it.
-        with settings_unless_set(self.spark, {LISTING_TASKS: str(4 * self.spark.sparkContext.defaultParallelism)}):
-            return LeagueListing(reader.load(self.root), self.names)
+    def listing(self, subfolder: str | None = None) -> LeagueListing:
+        """List, in tasks, the files directly in every league's folder or in one of its sub-folders."""
+        name = F.col("folder")
+        leagues = list_folders(self.spark, self.root).filter(name.try_cast("bigint").cast("string") == name)
+        folders = spread(leagues.select(F.concat_ws("/", name, F.lit(subfolder)).alias("folder")), "folder")
+        return LeagueListing(materialise(_located(list_files(folders, self.root))), self.root, self.names)
 
     def write(self, files: DataFrame) -> int:
-        """Write rows of ``league_id``, ``file_name`` and ``content``, replacing what is there."""
-        return write_files(files.select(self._path(F.col("file_name")), "content"), self.root)
-
-    def copy(self, leagues: DataFrame, source: Column, target: Column) -> int:
-        """Copy a file to another name in the folder of each given league that has it."""
-        return copy_files(leagues.select(self._path(source).alias("source"), self._path(target)), self.root)
+        """Write rows of ``league_id``, ``file_name`` and ``content``. What is there is replaced, unless ``keep``."""
+        return write_files(files.select("*", _path(F.col("file_name"))), self.root)
 
     def write_templates(self, catalog: DataFrame) -> int:
         """Replace each league's question template."""
-        lines = template_lines(catalog).select("*", self._path(F.lit(self.names.template)))
-        return write_lines(lines, self.root, ["position"])
-
-    def write_results(self, lines: DataFrame) -> int:
-        """Replace each league's published results."""
-        return write_lines(lines.select("*", self._path(F.lit(self.names.results))), self.root, result_order())
+        lines = template_lines(catalog).withColumn("content", F.concat("line", F.lit("\n")))
+        return write_files(lines.select("*", _path(self.names.template)), self.root, ["position"])
+
+    def write_details(self, headers: DataFrame, records: DataFrame) -> int:
+        """Replace each league's scored detail. The records' lines are packed where they are, without a global sort."""
+        path = _path(self.names.detail)
+        first = headers.select(path, F.lit(-1).alias("chunk"), F.concat("line", F.lit("\n")).alias("content"))
+        rest = pack_lines(records.sortWithinPartitions("league_id", "line").select(path, "line"))
+        return write_files(first.union(rest), self.root, ["chunk"])
+
+    def write_results(self, lines: DataFrame, archives: DataFrame | None = None) -> int:
+        """Replace each league's published results, first copying them to its ``archive`` if they change.
+
+        Lines that have a ``file_name`` go to that file instead.
+        """
+        name = F.col("file_name") if "file_name" in lines.columns else self.names.results
+        if archives is not None:
+            archives = archives.select(_path(self.names.results), _path(F.col("archive")).alias("archive"))
+        return write_lines(lines.select("*", _path(name)), self.root, result_order(), archives)
+
+    def write_sorted_results(self, lines: DataFrame) -> int:
+        """Replace each league's published results by lines that are in their order already."""
+        return write_files(pack_lines(lines.select(_path(self.names.results), "line")), self.root, ["chunk"])
 
     def unpack(
         self, exports: DataFrame | None = None, workbooks: DataFrame | None = None, results: DataFrame | None = None
     ) -> int:
-        """Lay out files that were uploaded as rows of the three file tables, byte for byte."""
+        """Lay out files that were uploaded as rows of the three file tables, byte for byte.
+
+        Uploaded results are only where a league starts from: they never replace results that it has.
+        """
         saved = F.translate(F.col("saved_at").cast("string"), " :", "T-")
         save = F.concat(F.lit(self.names.answer_key_prefix), F.concat_ws("_", "week", saved, "workbook_id"))
         uploads = [
-            (exports, F.lit(self.names.form_export), "csv_text"),
-            (workbooks, F.concat(save, F.lit(".xlsx")), "xlsx_bytes"),
-            (results, F.lit(self.names.results), "csv_text"),
+            (exports, F.lit(self.names.form_export), "csv_text", False),
+            (workbooks, F.concat(save, F.lit(".xlsx")), "xlsx_bytes", False),
+            (results, F.lit(self.names.results), "csv_text", True),
         ]
-        files = self.spark.createDataFrame([], "league_id bigint, file_name string, content binary").limit(0)
-        for table, name, content in uploads:
+        files = self.spark.createDataFrame([], "league_id long, file_name string, content binary, keep boolean").limit(0)
+        for table, name, content, keep in uploads:
             if table is not None:
-                files = files.union(table.select("league_id", name, F.col(content).cast("binary")))
+                files = files.union(table.select("league_id", name, F.col(content).cast("binary"), F.lit(keep)))
         return self.write(files)
-
-    @staticmethod
-    def _path(file_name: Column) -> Column:
-        return F.concat(F.col("league_id").cast("string"), F.lit("/"), file_name).alias("path")

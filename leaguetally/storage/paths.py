@@ -4,6 +4,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from leaguetally.storage.folder import Folder
+
 DONE_MARKER = "_DONE"
 SPARK_FILES = ("part-", "_temporary", "_SUCCESS")
 
@@ -45,6 +47,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def write_number(spark: SparkSession, folder: str, name: str, number: int) -> None:
+    """Replace, all or nothing, a small file that holds a number."""
+    Folder(qualified(spark, folder)).replace(name, [str(number).encode()])
+
+
+def read_number(spark: SparkSession, folder: str, name: str) -> int | None:
+    """The number that `write_number` left, if any."""
+    files = Folder(qualified(spark, folder))
+    if not files.has(name):
+        return None
+    with files.open(name) as file:
+        return int(file.read())
+
+
 def mark_done(spark: SparkSession, folder: str) -> None:
     """Record that a folder is completely written. Clusters may turn Spark's own marker off."""
     touch(spark, f"{folder}/{DONE_MARKER}")

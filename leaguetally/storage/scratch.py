@@ -4,11 +4,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[DataFrame]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -39,4 +44,21 @@ def new_folder(spark: SparkSession) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    _made_in_block.get([]).append(kept)
+    return kept
+
+
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Remove, at the end of a block, the files that `materialise` made in it. Streams do so after each batch."""
+    made: list[DataFrame] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for kept in made:
+            context = kept.sparkSession.sparkContext
+            own_files = kept._jdf.queryExecution().logical().rdd().id()
+            context._jvm.org.apache.spark.rdd.ReliableRDDCheckpointData.cleanCheckpoint(context._jsc.sc(), own_files)

@@ -1,15 +1,18 @@
 """CSV texts are cut as a character-by-character reader cuts them, and saved responses lose nothing."""
 
 import itertools
+import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from leaguetally.functions.csv_text import header_fields, join_fields, split_fields, split_records
-from leaguetally.sources.form_csv import form_entries, read_form_csv
-from leaguetally.sources.form_exports import export_entries
+from leaguetally.functions.csv_text import has_records, header_fields, join_fields, split_fields, split_records
+from leaguetally.sources.csv_files import csv_records
 from leaguetally.sources.saved_responses import HOSTED_RESPONSES_SCHEMA, read_responses_csv, write_responses_csv
+from leaguetally.storage import csv_pieces
+from leaguetally.storage.league_folders import LeagueFolders
 from tests import by_hand
 from tests.helpers import assert_same_rows, evaluate
 from tests.made_up import csv_text
@@ -32,6 +35,9 @@ def test_header_is_the_first_record(spark):
     texts = all_texts('a,"\n\ufeff', 4)
     expected = [(by_hand.parse_csv(text) or [[None]])[0] for text in texts]
     assert evaluate(spark, header_fields, list(zip(texts)), "text string") == expected
+    assert evaluate(spark, has_records, list(zip(texts)), "text string") == [
+        len(by_hand.parse_csv(text)) > 1 for text in texts
+    ]
 
 
 def test_very_long_fields_and_records_do_not_overflow_the_stack(spark):
@@ -53,14 +59,17 @@ def test_saved_responses_come_back_unchanged(spark, tmp_path):
     assert_same_rows(read_responses_csv(spark, str(tmp_path / "saved")), rows)
 
 
-def test_one_large_export_read_natively_gives_the_same_entries(spark, tmp_path):
-    header = ["Timestamp", "Name", "Team, e.g. Gulls.", "Pay", "Vote", "St. Ives (1 Point)", "Same", "Same"]
-    text = csv_text(
-        [header, ["now", "Ann", ' The "Best", Ever ', "Free", "", "two\nlines", "", " a\\b "]], lineterminator="\n"
-    )
-    (tmp_path / "form.csv").write_text(text)
-    native = form_entries(read_form_csv(spark, str(tmp_path / "form.csv"), line_breaks_in_fields=True), league_id=4)
-    assert_same_rows(native, [(4, 'The "Best", Ever', "Free", ["two\nlines", None, "a\\b"])])
-    assert_same_rows(
-        native, export_entries(spark.createDataFrame([(4, text)], ["league_id", "csv_text"])).drop("record_no")
-    )
+@pytest.mark.parametrize("piece_bytes", [3, 40])
+def test_files_read_in_pieces_give_the_records_of_reading_them_whole(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", piece_bytes)
+    monkeypatch.setattr(csv_pieces, "READ_AHEAD_BYTES", 4)
+    rng, expected = random.Random(0), []
+    for league_id in range(40):
+        text = rng.choice(["", "\ufeff"]) + "".join(rng.choices('aé,,""\r\n\n\ufeff', k=5 * league_id))
+        (tmp_path / "leagues" / str(league_id)).mkdir(parents=True)
+        (tmp_path / "leagues" / str(league_id) / "responses.csv").write_bytes(text.encode())
+        header, *records = by_hand.parse_csv(text) or [None]
+        expected += [(league_id, header, number, record) for number, record in enumerate(records, 1)]
+    pieces = LeagueFolders(spark, str(tmp_path)).listing().form_exports().withColumn("task", F.spark_partition_id())
+    assert pieces.filter("league_id = 39").select("task").distinct().count() > 1
+    assert_same_rows(csv_records(pieces, F.col("header")), expected)

@@ -3,17 +3,17 @@
 from datetime import date
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from leaguetally.jobs.file_leagues import FileLeagues, first_week_run, later_week_run, weekly_run
 from leaguetally.plain_sql import plain_sql
 from leaguetally.plans.audits.keys import validate_answer_keys, validate_key_workbooks
 from leaguetally.plans.audits.results import restate_published_results
 from leaguetally.plans.audits.runs import check_league_files
+from leaguetally.plans.steps.files import stored_archives
 from leaguetally.storage.league_folders import FileNames, LeagueFolders
 from tests import by_hand
 from tests.helpers import Stopped, add_rows, assert_same_rows, league_files, stop
-from tests.made_up import KEY_HEADER, workbook
+from tests.made_up import KEY_HEADER, START, workbook
 
 TODAY = date(2024, 4, 1)
 EXPORT = """Timestamp,Name,Team,Pay,Vote,Keeper (3 Points),"Ships, or not? (1 point each) [Ring]"
@@ -92,6 +92,35 @@ def test_weekly_run_also_starts_leagues_without_results(spark, data_dir, ranked,
     assert_same_rows(weekly_run(spark, data_dir), starting + next_week_rows(ranked, published))
 
 
+def test_weekly_runs_on_one_storage_advance_and_lose_nothing(spark, tmp_path):
+    uploaded = "Team,Pay Type,Episode 1 Rank,Episode 1 Score\nAsh,Paying,1,9.0\n"
+    key = workbook([KEY_HEADER, ["Q00", 3, True, False, "Lives"]])
+    add_rows(tmp_path, "form_exports", [{"league_id": league_id, "csv_text": EXPORT} for league_id in (7, 8)])
+    add_rows(tmp_path, "result_files", [{"league_id": 7, "csv_text": uploaded}])
+    saves = [{"workbook_id": week, "league_id": 7, "week": week, "saved_at": START, "xlsx_bytes": key} for week in (2, 3)]
+    add_rows(tmp_path, "key_workbooks", saves)
+    (tmp_path / "leagues" / "8").mkdir(parents=True)
+    (tmp_path / "leagues" / "8" / "answer_key.xlsx").write_bytes(key)
+
+    def run() -> set:
+        return {(row.league_id, row.week) for row in weekly_run(spark, str(tmp_path), str(tmp_path)).collect()}
+
+    assert run() == {(7, 2), (8, 1)}
+    before = league_files(tmp_path)
+    assert run() == {(7, 3)}
+    after = league_files(tmp_path)
+    assert [after[name] for name in sorted(after) if "archive" in name] == [uploaded.encode(), before["7/results.csv"]]
+    assert after["8/scored_detail.csv"] == before["8/scored_detail.csv"]
+
+
+def test_empty_archives_and_those_with_hidden_names_are_listed(spark, tmp_path):
+    uploads = list(enumerate([("r.csv", "a\n"), ("r.csv", ""), ("_r.csv", "b\n"), (".csv", "c\n")]))
+    add_rows(tmp_path, "result_files", [{"league_id": n, "file_name": name, "csv_text": text} for n, (name, text) in uploads])
+    add_rows(tmp_path, "run_requests", [{"run_id": n, "league_id": n, "week": 2, "requested_at": START} for n in range(4)])
+    found = stored_archives(spark, str(tmp_path)).select("league_id", "csv_text")
+    assert_same_rows(found, [(n, text) for n, (_, text) in uploads])
+
+
 def test_readiness_matches_a_check_by_hand(spark, data_dir, tables, published):
     exports = {row["league_id"]: by_hand.parse_csv(row["csv_text"]) for row in tables["form_exports"]}
     saves = by_hand.grouped(
@@ -147,7 +176,7 @@ def test_a_week_below_one_is_refused(spark, tmp_path):
 
 
 def test_a_storage_folder_without_leagues_is_an_error(spark, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError):
         FileLeagues(spark, str(tmp_path / "mistyped")).run_week(1)
     assert not list(tmp_path.iterdir())
 
@@ -193,7 +222,7 @@ def test_a_league_through_repeats_a_stop_and_a_gap(spark, tmp_path, monkeypatch)
     job.run_week(2, TODAY)
     assert job.run_week(1, TODAY).isEmpty()
     assert league_files(tmp_path) == before
-    assert_same_rows(spark.read.parquet(str(tmp_path / "scored_detail")).groupBy("week").count(), [(2, 6)])
+    assert len((folder / "scored_detail.csv").read_text().splitlines()) == 7
 
     job.run_week(4, TODAY)
     assert results.read_text().splitlines()[1:] == [

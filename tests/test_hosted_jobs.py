@@ -7,9 +7,9 @@ import pytest
 from leaguetally.cli import main
 from leaguetally.jobs.corrections import merge_key_edits, regrade_after_edits
 from leaguetally.jobs.run_log import replay_run_requests, served_history
-from leaguetally.jobs.season import Season
+from leaguetally.jobs.season import Season, season_run
 from leaguetally.queries import QUERIES
-from leaguetally.storage import paths
+from leaguetally.storage.league_folders import LeagueFolders
 from tests.helpers import Stopped, add_rows, assert_same_rows, league_files
 from tests.made_up import START, key_line, submission
 
@@ -45,18 +45,18 @@ def request(run_id: int, week: int | None, day: int) -> dict:
 def test_a_season_resumes_after_a_stop_and_a_week_can_be_repeated(spark, small, tmp_path, monkeypatch):
     storage = tmp_path / "storage"
     season = Season(spark, str(small), str(storage))
-    touch = paths.touch
+    write_results = LeagueFolders.write_results
 
-    def stop_when_week_2_is_written(session, path):
-        if path.endswith("week_2/_PUBLISHED"):
+    def stop_when_week_2_is_written(*arguments):
+        write_results(*arguments)
+        if b"Episode 2" in league_files(storage)["1/results.csv"]:
             raise Stopped
-        touch(session, path)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(paths, "touch", stop_when_week_2_is_written)
+        patch.setattr(LeagueFolders, "write_results", stop_when_week_2_is_written)
         season.run([1, 2, 3])
     assert season.published_weeks() == [1]
-    first_detail = sorted((storage / "scored_detail" / "week_1").iterdir())
+    first_detail = sorted((storage / "scored_detail").rglob("*"))
 
     add_rows(small, "submissions", [submission(4, 1, "After the responses were saved")])
     assert_same_rows(
@@ -67,7 +67,7 @@ def test_a_season_resumes_after_a_stop_and_a_week_can_be_repeated(spark, small,
             (2, "Gulls", "Paying", 3, None, 1, 1.0, None, None, 1, 1.0),
         ],
     )
-    assert sorted((storage / "scored_detail" / "week_1").iterdir()) == first_detail
+    assert sorted((storage / "scored_detail").rglob("*")) == first_detail
 
     files = league_files(storage)
     newest_weeks = {name[0] + name[-10:]: text.split(b",")[2] for name, text in files.items() if "archive" in name}
@@ -83,6 +83,17 @@ def test_a_season_resumes_after_a_stop_and_a_week_can_be_repeated(spark, small,
     assert league_files(storage) == files
 
 
+def test_keys_that_arrive_later_give_the_season_of_a_fresh_run(spark, small, tmp_path):
+    kept, fresh = tmp_path / "kept", tmp_path / "fresh"
+    season_run(spark, str(small), str(kept))
+    add_rows(small, "answer_keys", [key_line(2, "Q00", None, 5.0, league_id=2), key_line(4, "Q00", "Lives", 7.0)])
+    resumed = season_run(spark, str(small), str(kept))
+    assert_same_rows(resumed.select("league_id", "last_week", "score_2"), [(1, 4, 0.0), (1, 4, 2.0), (2, 3, 5.0)])
+    assert_same_rows(resumed, QUERIES["leaderboard_history"](spark, str(small)))
+    QUERIES["publish_results_csv"](spark, str(small), str(fresh))
+    assert league_files(fresh).items() <= league_files(kept).items()
+
+
 def test_a_season_refuses_a_week_below_one(spark, small, tmp_path):
     season = Season(spark, str(small), str(tmp_path / "storage"))
     with pytest.raises(ValueError, match="from 1"):

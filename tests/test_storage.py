@@ -8,7 +8,8 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from leaguetally.storage import files, paths, scratch, slices
-from leaguetally.storage.files import copy_files, write_files, write_lines
+from leaguetally.storage.files import write_files, write_lines
+from leaguetally.storage.folder import Folder
 from leaguetally.storage.league_folders import FileNames
 from leaguetally.storage.parquet import save_table
 from leaguetally.storage.slices import SliceTable
@@ -62,10 +63,11 @@ def test_a_task_lost_in_the_middle_of_a_file_leaves_it_whole(spark, tmp_path, mo
     assert (tmp_path / "results.csv").read_text() == "abc"
 
 
-def test_copying_passes_over_missing_files(spark, tmp_path):
-    (tmp_path / "a").write_text("kept")
-    assert copy_files(spark.createDataFrame([("a", "x/a"), ("b", "x/b")], ["source", "path"]), str(tmp_path)) == 1
-    assert [path.read_text() for path in (tmp_path / "x").iterdir()] == ["kept"]
+def test_a_file_is_archived_only_if_it_changes_and_no_archive_is_overwritten(tmp_path):
+    for content in (b"first", b"first", b"second", b"third", b"second", b"third"):
+        Folder(tmp_path.as_uri()).replace("now.csv", [content], archive="old/then.csv")
+    archived = {path.name: path.read_text() for path in (tmp_path / "old").iterdir()}
+    assert archived == {"then.csv": "first", "then_2.csv": "second", "then_3.csv": "third"}
 
 
 def test_a_name_from_the_data_cannot_leave_the_folder(spark, tmp_path):
@@ -99,11 +101,13 @@ def test_only_the_named_slices_are_replaced(spark, table):
 def test_a_committed_version_is_not_written_again(spark, table):
     table.replace(spark.createDataFrame([("a", 9)], SCHEMA), version=0)
     assert table.read().count() == 5
+    with pytest.raises(ValueError, match="lacks the batches before 2"):
+        table.replace(spark.createDataFrame([("a", 9)], SCHEMA), version=2)
 
 
 def test_a_stop_before_the_commit_changes_nothing(spark, table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(paths, "touch", stop)
+        patch.setattr(paths, "write_number", stop)
         table.replace(spark.createDataFrame([("a", 9)], SCHEMA))
     assert table.read().count() == 5
     table.replace(spark.createDataFrame([("b", 7)], SCHEMA))

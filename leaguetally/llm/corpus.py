@@ -6,16 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguetally.operators.joins import fits_broadcast, join_null_safe
+from leaguetally.operators.joins import fits_broadcast, join_null_safe, on_all_cores
 from leaguetally.sources.tables import read_table
 
 FOLDS = 5
 
 
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents. A table in fewer pieces than there are cores is dealt out first; no larger one is shuffled."""
-    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    return docs.repartition(cores, "doc_id") if docs.rdd.getNumPartitions() < cores else docs
+    """The documents, in enough pieces to keep every core busy."""
+    return on_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
 
 
 def held_out() -> Column:

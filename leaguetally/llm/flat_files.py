@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguetally.operators.joins import spread
-from leaguetally.storage.files import list_files
 from leaguetally.storage.folder import Folder
+from leaguetally.storage.listing import list_files
 from leaguetally.storage.paths import exists, make_folder, names_in, qualified
 from leaguetally.storage.scratch import materialise
 
@@ -48,7 +48,7 @@ def flat_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     if not exists(spark, folder):
         raise FileNotFoundError(folder)
     listed = list_files(spark.range(1, numPartitions=1).select(F.lit("").alias("folder")), folder)
-    return materialise(listed.filter(F.col("path").endswith(suffix) & (F.col("size") > 0)))
+    return materialise(listed.filter(F.col("path").endswith(suffix) & (F.col("size") > 0)).drop("modified"))
 
 
 def file_blocks(files: DataFrame, block_bytes: int) -> DataFrame:

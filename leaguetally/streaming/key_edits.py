@@ -7,22 +7,25 @@ from leaguetally.form import LEAGUE_WEEK
 from leaguetally.jobs.corrections import Corrections
 from leaguetally.sources.hosted import read_entries, read_keys
 from leaguetally.sources.tables import stream_table
-from leaguetally.storage.scratch import new_folder
-from leaguetally.streaming.running import drain
+from leaguetally.storage.layouts import EntriesByLeague
+from leaguetally.storage.scratch import materialise, new_folder
+from leaguetally.streaming.running import batch_writer, drain
 
 
 def regrade_writer(edits: DataFrame, entries: DataFrame, stored: Corrections) -> DataStreamWriter:
     """Merge each batch into the stored keys and grade the weeks it names again.
 
-    Doing either twice changes nothing, so a batch that is delivered again needs no special care.
+    The entries are first stored by league, so that a batch reads only those that it needs. Merging or
+    grading twice changes nothing, so a batch that is delivered again needs no special care.
     """
+    by_league = EntriesByLeague.store_once(entries, "submission_id", f"{stored.storage}/hosted_entries")
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        weeks = materialise(batch.select(*LEAGUE_WEEK).distinct())
         stored.merge(batch)
-        stored.regrade(entries, batch.select(*LEAGUE_WEEK).distinct())
+        stored.regrade(by_league.of(weeks), weeks)
 
-    writer = edits.writeStream.foreachBatch(apply_batch)
-    return writer.option("checkpointLocation", f"{stored.storage}/checkpoints/key_edits")
+    return batch_writer(edits, apply_batch, f"{stored.storage}/checkpoints/key_edits")
 
 
 def stream_regrade(

@@ -4,30 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from leaguetally.form import TEAM_WEEK
+from leaguetally.form import TEAM, TEAM_WEEK
 from leaguetally.functions.matching import rounded
 from leaguetally.operators.grading import grade_entries, mark_sheet
-from leaguetally.operators.joins import join_back
+from leaguetally.operators.joins import join_null_safe, only_leagues
 from leaguetally.operators.keys import merge_equal_lines
 from leaguetally.operators.reshape import to_entries
-from leaguetally.operators.standings import STANDINGS_SCHEMA, rank_teams
+from leaguetally.operators.standings import rank_teams
 from leaguetally.sources.hosted import read_newest_key
 from leaguetally.sources.tables import stream_table
 from leaguetally.storage.scratch import materialise, new_folder
 from leaguetally.storage.slices import SliceTable
-from leaguetally.streaming.running import drain
+from leaguetally.streaming.running import batch_writer, drain
 
 TABLE = "live_standings"
 
 
-def live_standings(spark: SparkSession, storage: str) -> SliceTable:
-    """The stored leaderboards. ``total`` is the score at full precision, which entries are added to."""
-    return SliceTable(spark, f"{storage}/{TABLE}", f"{STANDINGS_SCHEMA}, entries bigint, total double", ["league_id"])
+def live_totals(spark: SparkSession, storage: str) -> SliceTable:
+    """Each team's stored ``total`` at full precision, which its entries are added to."""
+    schema = "league_id bigint, week int, team string, pay_type string, entries bigint, total double"
+    return SliceTable(spark, f"{storage}/{TABLE}", schema, TEAM)
+
+
+def live_standings(spark: SparkSession, storage: str) -> DataFrame:
+    """The leaderboards now. Ranks are read off the stored totals, since one entry can move those of a whole league."""
+    totals = live_totals(spark, storage).read().select(*TEAM_WEEK, "entries", rounded(F.col("total")).alias("score"))
+    return rank_teams(totals).select(*TEAM_WEEK, "entries", "rank", "score")
 
 
 def leaderboard_writer(submissions: DataFrame, key: DataFrame, storage: str) -> DataStreamWriter:
-    """Grade only the arriving rows, add them to their teams, and rank the leagues concerned again."""
-    table = live_standings(submissions.sparkSession, storage)
+    """Grade only the arriving rows, and store the new totals of only their teams."""
+    table = live_totals(submissions.sparkSession, storage)
     sheet = materialise(mark_sheet(merge_equal_lines(key)))
     weeks = sheet.select("league_id", "week").distinct()
 
@@ -35,18 +42,17 @@ def leaderboard_writer(submissions: DataFrame, key: DataFrame, storage: str) ->
         # The number lets many deliveries of one row be dealt to different tasks.
         entries = materialise(batch.withColumn("arrival", F.monotonically_increasing_id()))
         graded = grade_entries(entries, sheet).groupBy(*TEAM_WEEK).agg(F.sum("score").alias("total"))
-        counted = entries.groupBy("league_id", "team", "pay_type").agg(F.count("*").alias("entries"))
-        stored = join_back(table.read(), entries.select("league_id").distinct(), ["league_id"], "left_semi")
+        counted = entries.groupBy(*TEAM).agg(F.count("*").alias("entries"))
+        stored = join_null_safe(only_leagues(table.read(), entries), counted, TEAM, "left_semi")
         totals = (
             stored.unionByName(graded, allowMissingColumns=True)
             .unionByName(counted.join(weeks, "league_id"), allowMissingColumns=True)
             .groupBy(*TEAM_WEEK)
             .agg(F.sum("entries").alias("entries"), F.sum("total").alias("total"))
         )
-        table.replace(rank_teams(materialise(totals.withColumn("score", rounded(F.col("total"))))), version=batch_id)
+        table.replace(totals, version=batch_id)
 
-    writer = to_entries(submissions).writeStream.foreachBatch(add_batch)
-    return writer.option("checkpointLocation", f"{storage}/checkpoints/{TABLE}")
+    return batch_writer(to_entries(submissions), add_batch, f"{storage}/checkpoints/{TABLE}")
 
 
 def stream_live_standings(
@@ -56,4 +62,4 @@ def stream_live_standings(
     storage = storage or new_folder(spark)
     submissions = stream_table(spark, data_dir, "submissions", files_per_batch)
     drain(spark, leaderboard_writer(submissions, read_newest_key(spark, data_dir), storage))
-    return live_standings(spark, storage).read().select(*TEAM_WEEK, "entries", "rank", "score")
+    return live_standings(spark, storage)

@@ -5,7 +5,7 @@ running, or to `drain` to process what has arrived and stop. Either resumes from
 the storage folder.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from leaguetally.session import settings_unless_set
-from leaguetally.storage.scratch import materialise
+from leaguetally.storage.scratch import materialise, passing_scratch
 from leaguetally.storage.slices import SliceTable
 
 # State without a watermark grows with the season, so it belongs on disk rather than in the heap.
@@ -36,6 +36,11 @@ def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
     start(spark, writer.trigger(availableNow=True)).awaitTermination()
 
 
+def batch_writer(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> DataStreamWriter:
+    """Hand each batch and its number to a function, and clear the scratch files that it made afterwards."""
+    return stream.writeStream.foreachBatch(passing_scratch()(handle)).option("checkpointLocation", checkpoint)
+
+
 def first_deliveries(submissions: DataFrame) -> DataFrame:
     """Drop the rows that were delivered before.
 
@@ -53,6 +58,9 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def upsert_writer(aggregate: DataFrame, table: SliceTable, checkpoint: str) -> DataStreamWriter:
     """Write the groups that a batch changed to a table, once per batch."""
-    writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    # Computing the batch even when its write is skipped lets Spark commit that batch's state.
-    return writer.foreachBatch(lambda changed, batch_id: table.replace(materialise(changed), version=batch_id))
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        # Computing the batch even when its write is skipped lets Spark commit that batch's state.
+        table.replace(materialise(changed), version=batch_id)
+
+    return batch_writer(aggregate, upsert, checkpoint).outputMode("update")

@@ -8,9 +8,10 @@ from leaguetally.operators.standings import STANDINGS_SCHEMA, rank_entries
 from leaguetally.sources.form_exports import export_entries
 from leaguetally.sources.tables import read_table, stream_table
 from leaguetally.sources.workbooks import WORKBOOK, last_save, open_workbooks
+from leaguetally.storage.layouts import EntriesByLeague
 from leaguetally.storage.scratch import materialise, new_folder
 from leaguetally.storage.slices import SliceTable
-from leaguetally.streaming.running import drain
+from leaguetally.streaming.running import batch_writer, drain
 
 SAVE_SCHEMA = "league_id bigint, week int, workbook_id bigint, saved_at timestamp_ntz"
 
@@ -29,10 +30,12 @@ def workbook_writer(workbooks: DataFrame, exports: DataFrame, storage: str) -> D
     """Replace the standings of the weeks for which a batch holds the newest readable save so far.
 
     The save in force is kept in a table of its own, since a key without lines leaves no standings
-    and must still outrank older saves that arrive after it.
+    and must still outrank older saves that arrive after it. The exports are parsed once, into entries
+    stored by league, so that a batch reads only those that it needs.
     """
     spark = workbooks.sparkSession
     in_force = SliceTable(spark, f"{storage}/workbooks_in_force", SAVE_SCHEMA, LEAGUE_WEEK)
+    entries = EntriesByLeague.store_once(export_entries(exports), "record_no", f"{storage}/exported_entries")
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         opened = open_workbooks(batch)
@@ -41,13 +44,12 @@ def workbook_writer(workbooks: DataFrame, exports: DataFrame, storage: str) -> D
         arrived = opened.current_saves()
         rivals = in_force.read().join(arrived, LEAGUE_WEEK, "left_semi")
         newest = materialise(last_save(rivals.unionByName(arrived)).join(arrived, WORKBOOK, "left_semi"))
-        entries = materialise(export_entries(exports.join(newest, "league_id", "left_semi")))
-        standings = rank_entries(entries, materialise(opened.key_lines(newest))).join(newest, LEAGUE_WEEK, "left")
+        key = materialise(opened.key_lines(newest))
+        standings = rank_entries(entries.of(newest), key).join(newest, LEAGUE_WEEK, "left")
         workbook_standings(spark, storage).replace(standings, clear=newest, version=batch_id)
         in_force.replace(newest, version=batch_id)
 
-    writer = workbooks.writeStream.foreachBatch(score_batch)
-    return writer.option("checkpointLocation", f"{storage}/checkpoints/key_workbooks")
+    return batch_writer(workbooks, score_batch, f"{storage}/checkpoints/key_workbooks")
 
 
 def stream_score_workbooks(

@@ -1,16 +1,22 @@
 """Streams give the batch result whatever the order of arrival, the batches and the restarts."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from leaguetally.operators import joins
 from leaguetally.plain_sql import plain_sql
 from leaguetally.queries import QUERIES
+from leaguetally.sources.hosted import read_entries
+from leaguetally.storage.layouts import EntriesByLeague
 from leaguetally.streaming.hourly import stream_hourly_entries
+from leaguetally.streaming.leaderboard import stream_live_standings
 from leaguetally.streaming.workbooks import stream_score_workbooks, unreadable_workbooks
 from tests import by_hand
 from tests.helpers import add_rows, assert_same_rows
+from tests.made_up import key_line, submission
 
 STREAMED = {
     "stream_ingest_responses": "submissions",
@@ -63,6 +69,36 @@ def test_the_newest_readable_workbook_wins_in_any_order_of_arrival(spark, tables
     assert_same_rows(set_aside, [(save["workbook_id"],) for save in saves if by_hand.sheet(save["xlsx_bytes"]) is None])
 
 
+def test_one_more_entry_stores_one_team_and_batches_leave_no_scratch(spark, tmp_path):
+    add_rows(tmp_path, "answer_keys", [key_line(1, "Q00", "Lives")])
+    add_rows(tmp_path, "submissions", [submission(n, 1, f"Team {n}", q00="Lives") for n in range(500)])
+    stream_live_standings(spark, str(tmp_path), str(tmp_path))
+    add_rows(tmp_path, "submissions", [submission(500, 1, "Team 7", q00="Lives")])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.glob("*/rdd-*"))
+    board = stream_live_standings(spark, str(tmp_path), str(tmp_path))
+    assert_same_rows(board.groupBy("rank", "entries").count(), [(1, 2, 1), (2, 1, 499)])
+    assert spark.read.parquet(str(tmp_path / "live_standings" / "v00000001")).count() == 1
+    assert len(set(shared.glob("*/rdd-*")) - scratch) <= 1, "only the key may outlive a batch"
+
+
+@pytest.mark.parametrize("listed_leagues", [1, 1_000])
+def test_a_batch_opens_only_the_entries_of_its_own_leagues(spark, data_dir, tmp_path, monkeypatch, listed_leagues):
+    monkeypatch.setattr(joins, "MAX_LISTED_LEAGUES", listed_leagues)
+    entries = read_entries(spark, data_dir)
+    wanted = entries.filter("league_id IN (9002, 9003)")
+    stored = EntriesByLeague.store_once(entries, "submission_id", str(tmp_path))
+    others = [path for path in tmp_path.rglob("*.parquet") if not {9002, 9003} & set(league_ids(path))]
+    for path in others:
+        path.write_text("damaged for the test")
+    assert others
+    assert_same_rows(stored.of(wanted), wanted)
+
+
+def league_ids(path: Path) -> list[int]:
+    return pq.ParquetFile(path).read(["league_id"])["league_id"].to_pylist()
+
+
 def test_hourly_counts_without_a_broadcast(spark, data_dir, duck, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     assert_same_rows(stream_hourly_entries(spark, data_dir), duck.sql(plain_sql("stream_hourly_entries")).fetchall())

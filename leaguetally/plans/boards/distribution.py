@@ -1,9 +1,10 @@
 """How team scores are spread within a week."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguetally.operators.ranking import tally
+from leaguetally.operators.joins import join_null_safe
+from leaguetally.operators.ranking import tally, with_row_number
 from leaguetally.plans.boards.weekly import weekly_totals
 
 PERCENTS = (1, 10, 25, 50, 75, 90, 99)
@@ -34,11 +35,9 @@ def describe_scores(totals: DataFrame) -> DataFrame:
 
     group = ["level", "week", "league_id", "pay_type"]
     score, scored = F.col("score"), F.when(F.col("score").isNotNull(), F.col("ties")).otherwise(0)
-    counted = tallies.select(
-        "*",
-        F.sum(scored).over(Window.partitionBy(*group).orderBy("score")).alias("up_to"),
-        F.sum(scored).over(Window.partitionBy(*group)).alias("in_all"),
-    )
+    numbered = with_row_number(tallies, group, ["score"], "first", size=scored)
+    sizes = numbered.groupBy(*group).agg(F.sum(scored).alias("in_all"))
+    counted = join_null_safe(numbered.withColumn("up_to", F.col("first") - 1 + scored), sizes, group, "left")
 
     def first_score(reached: Column) -> Column:
         return F.min(F.when(reached, score))

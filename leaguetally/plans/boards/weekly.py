@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from leaguetally.form import LEAGUE_WEEK, TEAM, TEAM_WEEK
 from leaguetally.functions.matching import rounded
 from leaguetally.operators.history import with_movement
-from leaguetally.operators.joins import join_null_safe
-from leaguetally.operators.ranking import tally, tally_rank, with_rank
+from leaguetally.operators.joins import join_back, join_null_safe
+from leaguetally.operators.ranking import tally, tally_rank, with_rank, with_row_number
 from leaguetally.operators.standings import rank_teams, total_entries
 from leaguetally.sources.hosted import read_entries, read_keys
 from leaguetally.storage.scratch import materialise
@@ -35,10 +35,12 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """One leaderboard per week over all leagues, with the share of teams that are ahead."""
-    totals = weekly_totals(spark, data_dir)
-    rank, teams = tally_rank(["week"], "score"), F.sum("ties").over(Window.partitionBy("week"))
-    ranks = tally(totals, "week", "score").select(
-        "week", "score", rank.alias("overall_rank"), ((rank - 1) / teams).alias("share_ahead")
+    totals = materialise(weekly_totals(spark, data_dir))
+    # A week's distinct scores over all leagues may be too many for one window, so they are ranked in blocks.
+    order = [F.desc_nulls_last("score")]
+    ranks = with_row_number(tally(totals, "week", "score"), ["week"], order, "overall_rank", size=F.col("ties"))
+    ranks = join_back(ranks, totals.groupBy("week").count(), ["week"]).select(
+        "week", "score", "overall_rank", ((F.col("overall_rank") - 1) / F.col("count")).alias("share_ahead")
     )
     return join_null_safe(totals, ranks, ["week", "score"], "left")
 

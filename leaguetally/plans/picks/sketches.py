@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaguetally.functions.text import blank_to_null, plain
-from leaguetally.operators.joins import cluster
+from leaguetally.operators.joins import on_all_cores
 from leaguetally.operators.picks import statements
 from leaguetally.operators.reshape import long_responses, trimmed_answers
 from leaguetally.sources.hosted import read_submissions
@@ -22,10 +22,10 @@ LEAST_SHARE = 0.0075
 def approx_distinct_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different answers each question drew on each day, and up to that day."""
     day = F.col("received_at").cast("date").alias("day")
-    entries = read_submissions(spark, data_dir).select(day, "submission_id", trimmed_answers().alias("answers"))
-    answers = long_responses(cluster(entries, ["day"], ["submission_id"])).select("question_number", "day", "answer")
+    submissions = on_all_cores(read_submissions(spark, data_dir), "submission_id")
+    answers = long_responses(submissions.select(day, trimmed_answers().alias("answers")))
     sketch = F.hll_sketch_agg(blank_to_null(plain(F.col("answer"))), REGISTER_BITS)
-    days = answers.distinct().groupBy("question_number", "day").agg(sketch.alias("sketch"))
+    days = answers.groupBy("question_number", "day").agg(sketch.alias("sketch"))
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("question_number").orderBy("day"))
     return days.select(
         "question_number",

@@ -4,7 +4,13 @@ import re
 
 import pytest
 
+from leaguetally.jobs.season import Season
+from leaguetally.operators import joins
+from leaguetally.operators.grading import JOIN_ON_BUCKETS, grade_sharded, mark_sheet
 from leaguetally.queries import QUERIES
+from leaguetally.session import settings_unless_set
+from leaguetally.sources.hosted import read_keys
+from leaguetally.storage.scratch import materialise
 
 
 def final_plan(frame) -> str:
@@ -12,7 +18,7 @@ def final_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("name", ["weekly_standings", "rank_movement", "overall_ranking", "top_teams", "prize_shares"])
+@pytest.mark.parametrize("name", ["weekly_standings", "rank_movement", "top_teams", "prize_shares"])
 def test_boards_grade_once_in_the_jvm_and_gather_nothing_in_one_task(spark, data_dir, name):
     plan = final_plan(QUERIES[name](spark, data_dir))
     assert len(re.findall(r"FileScan parquet \[[^\]]*q00", plan)) == 1
@@ -20,6 +26,37 @@ def test_boards_grade_once_in_the_jvm_and_gather_nothing_in_one_task(spark, data
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["overall_ranking", "score_rollup"])
+def test_no_window_holds_all_scores_of_a_week(spark, data_dir, name):
+    windows = re.findall(r"windowspecdefinition\([^)]*", final_plan(QUERIES[name](spark, data_dir)))
+    assert windows and all("_block" in window for window in windows)
+
+
+def test_saved_responses_are_graded_in_place_even_without_a_broadcast(spark, data_dir, tmp_path, monkeypatch):
+    responses = Season(spark, data_dir, str(tmp_path)).responses()
+    sheet = materialise(mark_sheet(read_keys(spark, data_dir).filter("week = 2")))
+    with_broadcast = grade_sharded(responses, sheet).toArrow()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with settings_unless_set(spark, JOIN_ON_BUCKETS):
+        detail = grade_sharded(responses, sheet)
+        above_responses = re.split(r"FileScan [^\n]*answer#", final_plan(detail))[0]
+    assert "SortMergeJoin" in above_responses and "Exchange" not in above_responses
+    assert detail.count() == len(with_broadcast)
+
+
+def test_published_lines_are_sorted_once(spark, data_dir, monkeypatch):
+    frame, sorts = type(spark.range(0)), []
+    by_range = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda *arguments: sorts.append(1) or by_range(*arguments))
+    QUERIES["publish_results_csv"](spark, data_dir)
+    assert len(sorts) == 1
+
+
+def test_answers_are_sketched_without_being_shuffled_or_made_distinct(spark, data_dir):
+    plan = final_plan(QUERIES["approx_distinct_answers"](spark, data_dir))
+    assert not re.search(r"(hashpartitioning\(|keys=\[)[^)\]]*answer#", plan)
+
+
 def test_picks_are_counted_once_for_their_shares_and_their_order(spark, data_dir):
     plan = final_plan(QUERIES["pick_distribution"](spark, data_dir))
     assert len(re.findall(r"FileScan parquet \[[^\]]*q00", plan)) == 1

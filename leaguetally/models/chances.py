@@ -1,9 +1,10 @@
 """Every team's chance of winning its league, from the standings and the questions still open.
 
-Included questions are taken as final. On each open question one answer comes true, as likely as it is
-popular in the league, and independently of the other questions. A team's chance is its share of the
-wins in a fixed set of such scenarios, a shared win being divided. Teams that picked alike thus rise
-and fall together, a team that cannot reach the leader gets 0, and a league's chances add up to 1.
+Included questions are taken as final. On each open question an answer is drawn from all the league's
+picks, independently of the other questions, and as many are drawn as the keys that already include the
+question accept on average. A team's chance is its share of the wins in a fixed set of such scenarios,
+a shared win being divided. Teams that picked alike thus rise and fall together, a team that cannot
+reach the leader gets 0, and a league's chances add up to 1. The expected score is exact.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,12 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaguetally.form import FREE_TEXT_QUESTIONS, LEAGUE_QUESTION, LEAGUE_WEEK, QUESTIONS, TEAM, TEAM_WEEK, number_of
-from leaguetally.functions.matching import SCORE_DECIMALS
+from leaguetally.functions.matching import accepted_items, rounded
 from leaguetally.functions.text import plain
-from leaguetally.operators.joins import cluster, in_blocks, join_null_safe, spread
+from leaguetally.operators.joins import cluster, in_blocks, join_back, join_null_safe, lookup_join, spread
 from leaguetally.operators.keys import open_questions
 from leaguetally.operators.picks import pick_counts, repeating_teams
-from leaguetally.operators.ranking import first_per_group
+from leaguetally.operators.ranking import first_per_group, with_row_number
 from leaguetally.operators.reshape import answer_in, answer_parts
 from leaguetally.operators.standings import total_entries
 from leaguetally.sources.hosted import read_catalog, read_entries, read_keys
@@ -51,17 +52,21 @@ def chances_of_winning(
     Teams are scored in blocks of bounded size that all see the same scenarios. For a league of
     several blocks, a first pass finds each scenario's winning score and how many teams share it.
     """
-    odds = materialise(_odds(entries, scenarios))
-    weeks = _open_outcomes(keys, catalog, odds)
+    odds, questions = materialise(_odds(entries, scenarios)), materialise(_open_questions(keys, catalog))
+    drawn, undrawn = odds.filter(F.col("tickets") > 0), odds.filter(F.col("tickets") == 0)
+    picked, weeks = _picked(entries), _open_outcomes(keys, questions, drawn)
     scores = materialise(_scores_by_week(entries, keys))
     placed = in_blocks(scores, scores.groupBy("league_id").count(), "league_id", TEAM, teams_per_block)
-    teams = materialise(join_null_safe(placed, _team_picks(entries, odds).hint("merge"), TEAM))
+    teams = materialise(join_null_safe(placed, _team_picks(picked, drawn).hint("merge"), TEAM))
     block_weeks = materialise(placed.select(*BLOCK, "blocks").distinct().join(weeks.hint("merge"), "league_id"))
 
     of_large_leagues = (side.filter(F.col("blocks") > 1) for side in (teams, block_weeks))
     leads = _league_leads(_by_block(*of_large_leagues, partial(_leads_in_block, scenarios), LEADS_SCHEMA))
     with_leads = block_weeks.join(leads, LEAGUE_WEEK, "left")
-    return _by_block(teams, with_leads, partial(_chances_in_block, scenarios), CHANCES_SCHEMA)
+    chances = _by_block(teams, with_leads, partial(_chances_in_block, scenarios), CHANCES_SCHEMA)
+    expected = rounded(F.col("expected_score") + F.coalesce("long_shots", F.lit(0.0)))
+    completed = join_null_safe(chances, _long_shots(picked, undrawn, questions), TEAM_WEEK, "left")
+    return completed.withColumn("expected_score", expected).drop("long_shots")
 
 
 def win_chances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,31 +81,53 @@ def _by_block(teams: DataFrame, weeks: DataFrame, work: Callable[..., pa.Table],
 
 
 def _odds(entries: DataFrame, scenarios: int) -> DataFrame:
-    """Each pick's ``share`` of its question, as a stretch of the tickets from 0 to 1.
+    """Each pick's ``share`` of its question, and its run of the question's tickets, one for each scenario.
 
-    A pick too rare to be due a single scenario is left out, which bounds a question's outcomes.
+    The tickets are spaced evenly over all the picks. One too rare for a ticket of its own may thus get
+    one or none, and the rare picks together get their due.
     """
-    picks = pick_counts(entries).dropna()
+    picks = materialise(pick_counts(entries).dropna().withColumn("outcome", F.xxhash64("question_number", "pick")))
+    queued = with_row_number(picks.drop("pick"), LEAGUE_QUESTION, ["outcome"], "first", size=F.col("picks"))
     totals = picks.groupBy(*LEAGUE_QUESTION).agg(F.sum("picks").alias("total"))
-    share = F.col("share")
-    return (
-        join_null_safe(picks, totals, LEAGUE_QUESTION, "left")
-        .withColumns({"outcome": F.xxhash64("question_number", "pick"), "share": F.col("picks") / F.col("total")})
-        .filter(share >= 1 / scenarios)
-        .withColumn("lowest_ticket", F.sum(share).over(Window.partitionBy(*LEAGUE_QUESTION).orderBy("pick")) - share)
-        .select(*LEAGUE_QUESTION, "outcome", "share", "lowest_ticket")
+    first, end = (F.ceil((F.col("first") - 1 + own) / F.col("total") * scenarios - 0.5) for own in (0, F.col("picks")))
+    return join_null_safe(queued, totals, LEAGUE_QUESTION, "left").select(
+        *LEAGUE_QUESTION,
+        "outcome",
+        (F.col("picks") / F.col("total")).alias("share"),
+        first.alias("first_ticket"),
+        (end - first).alias("tickets"),
     )
 
 
-def _open_outcomes(keys: DataFrame, catalog: DataFrame, odds: DataFrame) -> DataFrame:
-    """One row per keyed week with the ``outcomes`` that its open questions can have."""
-    outcome = F.struct("outcome", "position", "worth", "lowest_ticket", "share")
-    stakes = odds.join(open_questions(keys, catalog), LEAGUE_QUESTION)
+def _open_questions(keys: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The `open_questions`, with the number of ``draws`` that the same week's other keys suggest."""
+    accepted = F.size(accepted_items(F.col("correct_answer"), F.col("multiple_answers")))
+    usual = keys.filter("included").groupBy("week", "question_number").agg(F.round(F.avg(accepted)).alias("draws"))
+    questions = join_back(open_questions(keys, catalog), usual, ["week", "question_number"])
+    return questions.withColumn("draws", F.coalesce(F.col("draws").cast("int"), F.lit(1)))
+
+
+def _expected_gain() -> Column:
+    return F.col("worth") * (1 - (1 - F.col("share")) ** F.col("draws"))
+
+
+def _open_outcomes(keys: DataFrame, questions: DataFrame, drawn: DataFrame) -> DataFrame:
+    """One row per keyed week with the ``outcomes`` that its open questions have in any scenario."""
+    outcome = F.struct("outcome", "position", "worth", "draws", "first_ticket", "tickets", _expected_gain().alias("gain"))
+    stakes = drawn.join(questions, LEAGUE_QUESTION)
     listed = stakes.groupBy(*LEAGUE_WEEK).agg(F.collect_list(outcome).alias("outcomes"))
     weeks = keys.select(*LEAGUE_WEEK).distinct().join(listed, LEAGUE_WEEK, "left")
     return weeks.withColumn("outcomes", F.coalesce("outcomes", F.array()))
 
 
+def _long_shots(picked: DataFrame, undrawn: DataFrame, questions: DataFrame) -> DataFrame:
+    """What each team can expect, by week, from picks that come true in none of the scenarios."""
+    gains = undrawn.join(questions, LEAGUE_QUESTION).select(*LEAGUE_WEEK, "outcome", _expected_gain().alias("gain"))
+    picks = picked.select(*TEAM, F.explode("picks").alias("outcome"))
+    held = lookup_join(picks, materialise(gains), ["league_id", "outcome"], TEAM)
+    return held.groupBy(*TEAM_WEEK).agg(F.sum("gain").alias("long_shots"))
+
+
 def _scores_by_week(entries: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per team with its ``scores`` in the order of the weeks, none counting as 0."""
     in_week_order = F.sort_array(F.collect_list(F.struct("week", "score")))["score"]
@@ -119,19 +146,23 @@ def _picked_outcomes() -> Column:
     return F.concat(F.expr(f"array({', '.join(as_typed)})"), *map(statements_at, FREE_TEXT_QUESTIONS))
 
 
-def _team_picks(entries: DataFrame, odds: DataFrame) -> DataFrame:
+def _picked(entries: DataFrame) -> DataFrame:
+    """Each entry's ``picks``, with its team's number of ``entries`` if there are several."""
+    flagged = join_null_safe(cluster(entries, ["league_id"], ["submission_id"]), repeating_teams(entries), TEAM, "left")
+    return materialise(flagged.select(*TEAM, "entries", _picked_outcomes().alias("picks")))
+
+
+def _team_picks(picked: DataFrame, drawn: DataFrame) -> DataFrame:
     """One row per team with the outcomes that it ``picks``, and how many ``times`` if it entered twice.
 
-    Repeated entries are merged, keeping only outcomes with odds, so no team's row is unbounded.
+    Repeated entries are merged, keeping the outcomes that some scenario has, so no team's row is unbounded.
     """
-    flagged = join_null_safe(cluster(entries, ["league_id"], ["submission_id"]), repeating_teams(entries), TEAM, "left")
-    picked = materialise(flagged.select(*TEAM, "entries", _picked_outcomes().alias("picks")))
     merged = (
         picked.filter(F.col("entries") > 1)
         .select(*TEAM, F.explode("picks").alias("outcome"))
         .groupBy(*TEAM, "outcome")
         .count()
-        .join(odds.select("league_id", "outcome", "share"), ["league_id", "outcome"], "left")
+        .join(drawn.select("league_id", "outcome", "share"), ["league_id", "outcome"], "left")
         .groupBy(*TEAM)
         .agg(F.collect_list(F.when(F.col("share") > 0, F.struct("outcome", "count"))).alias("held"))
         .select(*TEAM, F.col("held.outcome").alias("picks"), F.col("held.count").alias("times"))
@@ -157,9 +188,21 @@ class _Outlook(NamedTuple):
     finals: np.ndarray
 
 
+def _come_true(scenarios: int, outcomes: dict[str, np.ndarray], dealt: list[np.ndarray]) -> np.ndarray:
+    """By outcome and scenario, whether any draw is one of its tickets. ``dealt`` keeps each draw's tickets."""
+    hits = np.zeros((len(outcomes["draws"]), scenarios), bool)
+    for draw in range(outcomes["draws"].max(initial=0)):
+        if draw == len(dealt):
+            in_order = np.tile(np.arange(scenarios, dtype=np.int32), (len(QUESTIONS), 1))
+            dealt.append(np.random.default_rng(draw).permuted(in_order, axis=1))
+        drawing = outcomes["draws"] > draw
+        ticket, first = dealt[draw][outcomes["position"][drawing]], outcomes["first_ticket"][drawing, None]
+        hits[drawing] |= (ticket >= first) & (ticket < first + outcomes["tickets"][drawing, None])
+    return hits
+
+
 def _outlooks(scenarios: int, teams: pa.Table, weeks: pa.Table) -> Iterator[_Outlook]:
-    evenly = np.tile((np.arange(scenarios) + 0.5) / scenarios, (len(QUESTIONS), 1))
-    tickets = np.random.default_rng(0).permuted(evenly, axis=1)
+    dealt: list[np.ndarray] = []
     picks = pc.list_flatten(teams["picks"])
     owners = pc.list_parent_indices(teams["picks"]).to_numpy()
     times = np.ones(len(picks))
@@ -167,11 +210,12 @@ def _outlooks(scenarios: int, teams: pa.Table, weeks: pa.Table) -> Iterator[_Out
     by_week = pc.list_flatten(teams["scores"]).to_numpy().reshape(len(teams), len(weeks)).T
 
     for week, scores in zip(weeks.sort_by("week").to_struct_array(), by_week):
-        outcomes, position, worth, lowest, share = (field.to_numpy() for field in week["outcomes"].values.flatten())
-        beyond = tickets[position] - lowest[:, None]
-        gains = ((beyond >= 0) & (beyond < share[:, None])) * worth.astype(float)[:, None]
-        columns = pc.index_in(picks, pa.array(outcomes)).fill_null(-1).to_numpy()
-        held = np.zeros((len(teams), len(outcomes)))
+        listed = week["outcomes"].values
+        outcomes = {name: listed.field(name).to_numpy() for name in listed.type.names}
+        worth = outcomes["worth"].astype(float)
+        gains = _come_true(scenarios, outcomes, dealt) * worth[:, None]
+        columns = pc.index_in(picks, listed.field("outcome")).fill_null(-1).to_numpy()
+        held = np.zeros((len(teams), len(listed)))
         np.add.at(held, (owners[columns >= 0], columns[columns >= 0]), times[columns >= 0])
 
         # On a binary grid, adding whole points is exact, so equal final scores compare as equal.
@@ -179,7 +223,7 @@ def _outlooks(scenarios: int, teams: pa.Table, weeks: pa.Table) -> Iterator[_Out
         contenders = np.flatnonzero(exact + held @ worth >= exact.max())
         finals = held[contenders] @ gains
         finals += exact[contenders, None]
-        yield _Outlook(week, scores, scores + held @ (worth * share), contenders, finals)
+        yield _Outlook(week, scores, scores + held @ outcomes["gain"], contenders, finals)
 
 
 def _leads_in_block(scenarios: int, teams: pa.Table, weeks: pa.Table) -> pa.Table:

@@ -16,7 +16,6 @@ NOW, FINAL = 3, SEASON_WEEKS[-1]
 
 # Every third league is kept out of training, so that the forecast can be judged on it.
 HOLD_OUT_EVERY = 3
-FEWEST_TRAINING_TEAMS = 20
 RIDGE = 1e-3
 
 FEATURES = ["standing", "last_move", "move_before", "league_share"]
@@ -56,12 +55,11 @@ def team_positions(totals: DataFrame) -> DataFrame:
 def with_forecast(teams: DataFrame, held_out: Column) -> DataFrame:
     """Fit a ridge regression on the finished teams that are not held out, and forecast all teams.
 
-    With too few to learn from, a team is expected to stay where it is.
+    Only while no such team exists is there nothing to fit; all are then expected to stay where they are.
     """
     training = teams.filter(~held_out & F.col("position_final").isNotNull())
-    count, variance = training.agg(F.count("*"), F.var_pop("position_final")).first()
     forecast = F.col("position_now")
-    if count >= FEWEST_TRAINING_TEAMS and variance > 0:
+    if not training.isEmpty():
         examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(training)
         model = LinearRegression(labelCol="position_final", regParam=RIDGE, solver="normal").fit(examples)
         terms = (float(weight) * F.col(name) for name, weight in zip(FEATURES, model.coefficients))

@@ -115,5 +115,5 @@ def _fit_league(counts: pa.Table) -> pa.Table:
         longest = np.abs(step).max()
         values -= step / max(longest, 1.0)
         if longest < TOLERANCE:
-            break
-    return counts.drop_columns("count").append_column("value", pa.array(values))
+            return counts.drop_columns("count").append_column("value", pa.array(values))
+    raise RuntimeError(f"the fit of league {counts['league_id'][0]} has not converged after {MAX_STEPS} steps")

@@ -1,7 +1,5 @@
 """For every entry, another of its league whose picks are about the most similar."""
 
-import random
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,27 +14,27 @@ from leaguetally.sources.hosted import read_submissions
 from leaguetally.storage.scratch import materialise
 
 ENTRIES_PER_BLOCK = 2_048
-ORDERINGS = 4
-ANSWERS_PER_KEY = 24
+
+# Each answer that two rivals must share to fall into one block halves its candidates, and they share about
+# four in five. Their chance to meet under one ordering thus falls with this power of the number of blocks.
+ORDERING_GROWTH = 0.3
+MEETINGS = 3
 
 
-def nearest_rivals(
-    entries: DataFrame, entries_per_block: int = ENTRIES_PER_BLOCK, orderings: int = ORDERINGS
-) -> DataFrame:
+def nearest_rivals(entries: DataFrame, entries_per_block: int = ENTRIES_PER_BLOCK) -> DataFrame:
     """Each of `choice_entries` with its ``rival_id`` and the exact number of ``agreeing`` picks.
 
-    Entries are compared within blocks of bounded size, so the work grows linearly. A league that
-    fits one block gets exact rivals. A larger one is sorted by its answers under several random
-    orders of the questions, and each sorted list is cut into blocks: like entries share a long run
-    of leading answers under some order and so fall into the same block.
+    Entries are compared within blocks of bounded size, so a league that fits one gets exact rivals. A
+    larger one is sorted by all its answers under several random orders of the questions, and each sorted
+    list is cut into blocks. The orders grow in number with the league, so that close rivals can expect
+    `MEETINGS` common blocks whatever its size.
     """
-    sizes = entries.groupBy("league_id").count().filter(F.col("count") > entries_per_block)
-    sized = lookup_join(entries, materialise(sizes), ["league_id"], ["submission_id"], "left")
+    sizes = materialise(entries.groupBy("league_id").count().filter(F.col("count") > entries_per_block))
+    sized = lookup_join(entries, sizes, ["league_id"], ["submission_id"], "left")
     blocked = sized.filter(F.col("count").isNull()).select(*entries.columns, F.lit(0).cast("bigint").alias("block"))
-    large = sized.filter(F.col("count").isNotNull())
-    if not large.isEmpty():
-        places = _sorted_blocks(large, entries_per_block, orderings)
-        blocked = blocked.unionByName(places.join(large.drop("count").hint("merge"), "submission_id"))
+    if not sizes.isEmpty():
+        places = _sorted_blocks(entries, sizes, entries_per_block)
+        blocked = blocked.unionByName(places.join(entries.hint("merge"), "submission_id"))
 
     schema = "submission_id bigint, league_id bigint, rival_id bigint, agreeing int"
     found = spread(blocked, "league_id", "block").groupBy("league_id", "block").applyInArrow(_closest_in_block, schema)
@@ -49,21 +47,29 @@ def approx_nearest_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_rivals(materialise(choice_entries(read_submissions(spark, data_dir))))
 
 
-def _sort_key(orderings: int) -> Column:
-    """Two bits from each of the first answers, the questions being shuffled for each ``ordering``."""
-    orders = [random.Random(seed).sample(range(len(CHOICE_QUESTIONS)), ANSWERS_PER_KEY) for seed in range(orderings)]
-    choices = (f"array({', '.join(map(str, at_place))})[ordering]" for at_place in zip(*orders))
-    bits = (f"shiftleft(xxhash64({place}, answers[{choice}]) & 3, {2 * place})" for place, choice in enumerate(choices))
-    return F.expr(" | ".join(bits))
+def _orderings(sizes: DataFrame, entries_per_block: int) -> DataFrame:
+    """Each large league's number of ``blocks``, and for each of its orderings the ``questions`` shuffled."""
+
+    def drawn(choice: Column) -> Column:
+        return F.struct(F.xxhash64("ordering", choice), choice.alias("choice"))
 
+    blocks = F.ceil(F.col("count") / entries_per_block)
+    ordering = F.explode(F.sequence(F.lit(1), F.ceil(MEETINGS * blocks**ORDERING_GROWTH)))
+    questions = F.sort_array(F.transform(F.lit(list(range(len(CHOICE_QUESTIONS)))), drawn))["choice"]
+    return sizes.withColumns({"blocks": blocks, "ordering": ordering}).withColumn("questions", questions)
 
-def _sorted_blocks(entries: DataFrame, entries_per_block: int, orderings: int) -> DataFrame:
+
+def _sorted_blocks(entries: DataFrame, sizes: DataFrame, entries_per_block: int) -> DataFrame:
     """Each entry's ``block`` under each ordering. A league's blocks are of equal size."""
-    copies = entries.withColumn("ordering", F.explode(F.lit(list(range(orderings)))))
-    keyed = materialise(copies.withColumn("key", _sort_key(orderings)).drop("answers"))
-    placed = with_row_number(keyed, ["league_id", "ordering"], ["key", "submission_id"], "place")
-    block = F.floor((F.col("place") - 1) / F.col("count") * F.ceil(F.col("count") / entries_per_block))
-    return placed.select("submission_id", (block * orderings + F.col("ordering")).alias("block"))
+
+    def letter(choice: Column) -> Column:
+        return F.char(F.pmod(F.hash("ordering", F.get("answers", choice)), F.lit(127)) + 1)
+
+    copies = lookup_join(entries, _orderings(sizes, entries_per_block), ["league_id"], ["submission_id"])
+    keyed = copies.withColumn("key", F.array_join(F.transform("questions", letter), "")).drop("answers", "questions")
+    placed = with_row_number(materialise(keyed), ["league_id", "ordering"], ["key", "submission_id"], "place")
+    block = F.col("ordering") * F.col("blocks") + F.floor((F.col("place") - 1) / F.col("count") * F.col("blocks"))
+    return placed.select("submission_id", block.alias("block"))
 
 
 def _closest_in_block(entries: pa.Table) -> pa.Table:

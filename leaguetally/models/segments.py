@@ -1,60 +1,48 @@
 """Camps of entrants who make similar picks: k-means over one feature per question and answer."""
 
-from collections.abc import Iterator
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
-import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguetally.form import CHOICE_QUESTIONS
+from leaguetally.operators.joins import spread
 from leaguetally.operators.picks import choice_entries
 from leaguetally.sources.hosted import read_submissions
 from leaguetally.storage.scratch import materialise
 
 SEGMENTS = 5
-
-# Answers are hashed into this many features per question, which fixes the size of the centres
-# however many misspellings there are. One more feature, always zero in a centre, stands for blanks.
-FEATURES_PER_QUESTION = 1_024
-BLANK = len(CHOICE_QUESTIONS) * FEATURES_PER_QUESTION
-
-STARTS = 8
-START_SAMPLE = 4_000
-MAX_PASSES = 50
-LEAST_IMPROVEMENT = 0.005
-
-COUNTS_SCHEMA = "start bigint, segment bigint, feature bigint, holders bigint"
+STARTS = 4
+MAX_PASSES = 500
+# A start has settled when no centre moves further than this in a pass.
+TOLERANCE = 0.02
 
 
 def find_segments(entries: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Give each of `choice_entries` a ``segment``.
+    """Give each of `choice_entries` a ``segment``, by the best of several starts that each see all entries.
 
-    k-means needs many passes and several starts, which is costly on all the data. So each start
-    first settles on a sample in a task of its own. One pass over all entries then scores every
-    start, and the best is refined on all entries until its gain stops growing.
+    Every distinct answer to a question is a feature of its own, so a centre has a number for each.
     """
-    coded = materialise(
-        entries.select("submission_id", "league_id", F.transform("answers", _feature).alias("features"))
-    )
-    if coded.isEmpty():
-        return coded.select("submission_id", "league_id", F.lit(0).alias("segment"))
-
-    sample = coded.orderBy(F.xxhash64("submission_id"), "submission_id").limit(START_SAMPLE)
-    starts = sample.withColumn("start", F.explode(F.lit(list(range(STARTS))))).repartitionById(STARTS, "start")
-    settled = starts.groupBy("start").applyInArrow(lambda rows: _settle_start(rows, segments), COUNTS_SCHEMA)
-    centres, _ = _fit(settled, STARTS, segments)
-
-    gain = 0.0
-    for _ in range(MAX_PASSES):
-        counts = coded.select("features").mapInArrow(partial(_count_members, centres), COUNTS_SCHEMA)
-        centres, gains = _fit(counts, len(centres), segments)
-        centres, gain, previous = centres[[gains.argmax()]], gains.max(), gain
-        if gain - previous <= LEAST_IMPROVEMENT * abs(gain):
-            break
-    schema = "submission_id bigint, league_id bigint, segment int"
-    return coded.mapInArrow(partial(_assign, centres[0]), schema)
+    # A feature that all entries share changes no distance, and leaves one to fit on if nobody has answered.
+    options = F.array_append(F.array_compact(F.transform("answers", _option)), "")
+    described = entries.select("submission_id", "league_id", options.alias("options"))
+    described = materialise(spread(described, "submission_id").sortWithinPartitions("submission_id"))
+    if described.isEmpty():
+        return described.select("submission_id", "league_id", F.lit(0).alias("segment"))
+    index = CountVectorizer(inputCol="options", outputCol="features", vocabSize=2**31 - 1).fit(described)
+    coded = materialise(index.transform(described).drop("options"))
+
+    def settle(seed: int) -> KMeansModel:
+        model = KMeans(k=segments, seed=seed, maxIter=MAX_PASSES, tol=TOLERANCE, predictionCol="segment").fit(coded)
+        if model.summary.numIter == MAX_PASSES:
+            raise RuntimeError(f"k-means has not settled after {MAX_PASSES} passes")
+        return model
+
+    with ThreadPoolExecutor(STARTS) as starts:
+        models = list(starts.map(inheritable_thread_target(entries.sparkSession)(settle), range(STARTS)))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(coded).drop("features")
 
 
 def pick_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,78 +50,5 @@ def pick_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_segments(choice_entries(read_submissions(spark, data_dir)))
 
 
-def _feature(answer: Column, choice: Column) -> Column:
-    hashed = choice * FEATURES_PER_QUESTION + F.pmod(F.hash(choice, answer), F.lit(FEATURES_PER_QUESTION))
-    return F.when(answer != "", hashed).otherwise(BLANK)
-
-
-def _fit(counts: DataFrame, starts: int, segments: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each start's centres and its gain over a single segment, from the tasks' counts.
-
-    What is collected has the fixed size of the centres.
-    """
-    summed = counts.groupBy("start", "segment", "feature").agg(F.sum("holders")).toArrow()
-    *index, values = (column.to_numpy() for column in summed.columns)
-    holders = np.zeros((starts, segments, BLANK + 1))
-    holders[tuple(index)] = values
-    everyone = holders.sum(axis=1)
-    gains = (holders * _means(holders)).sum(axis=(1, 2)) - (everyone * _means(everyone)).sum(axis=1)
-    return _means(holders).astype(np.float32), gains
-
-
-def _means(holders: np.ndarray) -> np.ndarray:
-    means = holders / np.maximum(holders[..., -1:], 1)
-    means[..., -1] = 0
-    return means
-
-
-def _holders(features: np.ndarray, members: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    """How many of each segment's members have each feature; the blank's place holds their number."""
-    holders = np.bincount((members[:, None] * shape[1] + features).ravel(), minlength=np.prod(shape)).reshape(shape)
-    holders[:, -1] = np.bincount(members, minlength=shape[0])
-    return holders
-
-
-def _nearest(features: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    by_feature = np.ascontiguousarray(centres.T)
-    overlap = sum(by_feature.take(column, axis=0) for column in features.T)
-    return ((centres**2).sum(axis=1) - 2 * overlap).argmin(axis=1)
-
-
-def _matrix(features: pa.Array) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(len(features), len(CHOICE_QUESTIONS))
-
-
-def _as_rows(holders: np.ndarray) -> pa.RecordBatch:
-    index = np.nonzero(holders)
-    return pa.record_batch([*index, holders[index]], names=["start", "segment", "feature", "holders"])
-
-
-def _settle_start(sample: pa.Table, segments: int) -> pa.Table:
-    start = sample["start"][0].as_py()
-    features = _matrix(sample.sort_by("submission_id")["features"].combine_chunks())
-    used = np.union1d(features, [BLANK])
-    compact = np.searchsorted(used, features)
-    members = np.random.default_rng(start).permutation(len(features)) % segments
-    for _ in range(MAX_PASSES):
-        members, previous = _nearest(compact, _means(_holders(compact, members, (segments, len(used))))), members
-        if np.array_equal(members, previous):
-            break
-    holders = np.zeros((start + 1, segments, BLANK + 1), np.int64)
-    holders[start] = _holders(features, members, holders.shape[1:])
-    return pa.Table.from_batches([_as_rows(holders)])
-
-
-def _count_members(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    holders = np.zeros(centres.shape, np.int64)
-    for batch in batches:
-        features = _matrix(batch["features"])
-        for start, candidate in enumerate(centres):
-            holders[start] += _holders(features, _nearest(features, candidate), candidate.shape)
-    yield _as_rows(holders)
-
-
-def _assign(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        members = pa.array(_nearest(_matrix(batch["features"]), centres), pa.int32())
-        yield batch.drop_columns("features").append_column("segment", members)
+def _option(answer: Column, choice: Column) -> Column:
+    return F.when(answer != "", F.concat_ws(" ", choice, answer))

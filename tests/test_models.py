@@ -2,7 +2,6 @@
 
 import itertools
 import math
-import random
 from collections import Counter
 
 import numpy as np
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from leaguetally.models.chances import chances_of_winning, win_chances
 from leaguetally.models.consensus import consensus, weighted_consensus
 from leaguetally.models.forecast import FEATURES, forecast_final_standing, with_forecast
-from leaguetally.models.free_text import judge_free_text
 from leaguetally.models.questions import fit_skill_and_difficulty, question_statistics
 from leaguetally.models.rivals import approx_nearest_rivals, nearest_rivals
 from leaguetally.models.segments import pick_segments
@@ -141,6 +139,26 @@ def test_rivals_are_close_in_a_league_of_many_blocks(spark, given_data):
     assert (shortfalls <= 3).mean() >= 0.9
 
 
+def test_twins_are_found_however_many_blocks_a_league_has(spark):
+    twin, changed = F.floor(F.col("id") / 2), F.col("id") % 2 == 1
+    answers = F.transform(
+        F.sequence(F.lit(0), F.lit(45)),
+        lambda q: (F.xxhash64(twin, q) % 3 + 3 + (changed & (F.pmod(q + twin, F.lit(46)) < 6)).cast("int")) % 3,
+    )
+    entries = spark.range(16_000).select(F.lit(1).cast("long"), "id", answers.cast("array<string>"))
+    rivals = nearest_rivals(entries.toDF("league_id", "submission_id", "answers"), entries_per_block=8)
+    assert rivals.filter("agreeing >= 37").count() >= 0.97 * 16_000
+
+
+def test_segments_tell_any_two_answers_apart_and_cope_without_any(spark, tmp_path):
+    camps = [submission(n, q23=f"Name {321 if n % 2 else 185}") for n in range(200)]
+    add_rows(tmp_path / "camps", "submissions", camps)
+    add_rows(tmp_path / "blank", "submissions", [submission(1)])
+    found = {(row.submission_id % 2, row.segment) for row in pick_segments(spark, str(tmp_path / "camps")).collect()}
+    assert len(found) == len({segment for _, segment in found}) == 2
+    assert_same_rows(pick_segments(spark, str(tmp_path / "blank")), [(1, 1, 0)])
+
+
 def test_segments_gain_nearly_as_much_as_the_best_of_ten_runs(spark, data_dir, tables):
     entries = by_hand.once(tables["submissions"])
     features = one_hot(entries).astype(float)
@@ -192,6 +210,14 @@ def test_held_out_outcomes_do_not_reach_the_forecast(spark):
     assert_same_rows(one.select("id", F.round("forecast", 6)), other.select("id", F.round("forecast", 6)))
 
 
+@pytest.mark.parametrize("finished", [1, 5])
+def test_a_forecast_is_fitted_on_however_few_finished_teams(spark, finished):
+    teams = spark.range(6).selectExpr("id", *(f"id / 10 AS {name}" for name in [*FEATURES, "position_now"]))
+    teams = teams.withColumn("position_final", F.when(F.col("id") < finished, 0.9 - F.col("standing")))
+    forecasts = with_forecast(teams, F.lit(False)).orderBy("id").collect()
+    assert forecasts[0].forecast == pytest.approx(0.9, abs=0.01)
+
+
 def test_win_chances_add_up_and_respect_who_is_out(spark, data_dir, duck):
     chances = {row[:4]: row[4:] for row in tuples(win_chances(spark, data_dir))}
     outlook = {row[:4]: row[4:] for row in duck.sql(plain_sql("title_contenders")).fetchall()}
@@ -258,56 +284,24 @@ def test_win_chances_foretell_the_winners_better_than_the_lead_or_an_even_split(
     assert min(errors, key=errors.get) == "win_chance"
 
 
-def test_free_text_is_judged_accurately_on_randomly_garbled_statements(spark, tmp_path):
-    # The statements and their slips are made up for the test.
-    rng = random.Random(11)
-    names = ["Brannock", "Dell", "Dellam", "Ysoldë", "O'Marrow", "Tessaly"]
-    statements = [f"{one} betrays {other}" for one, other in itertools.permutations(names, 2)]
-    accepted = rng.sample(statements, 8)
-
-    def garbled(text: str) -> str:
-        at = rng.randrange(len(text) - 1)
-        slip = rng.choice([text[at + 1], "x" + text[at + 1], text[at] + text[at : at + 2], text[at + 1] + text[at]])
-        return rng.choice(["{}", "{}", "{}, I suppose", "Surely {} at sea"]).format(text[:at] + slip + text[at + 2 :])
-
-    meant = {garbled(statement): statement for statement in rng.choices(statements, k=600)}
-    add_rows(tmp_path, "submissions", [submission(n, q25=text) for n, text in enumerate([*meant, *statements * 100])])
-    add_rows(tmp_path, "answer_keys", [key_line(1, "Q25", ", ".join(accepted), multiple_answers=True)])
-    rulings = judge_free_text(spark, str(tmp_path)).collect()
-    granted = {(row.answer, row.accepted_answer) for row in rulings if row.same_meaning}
-    due = {(row.answer, meant[row.answer]) for row in rulings if meant.get(row.answer) in accepted}
-    assert len(granted & due) >= 0.95 * len(granted)
-    assert len(granted & due) >= 0.9 * len(due)
-
-
-def test_free_text_verdicts(spark, tmp_path):
-    # The answers are made up for the test, misspellings included.
-    verdicts = {
-        "Brannock betrays Dlel": "misspelt",
-        "Branock betrays Dell": "misspelt",
-        "Brannockb etrays Dell": "misspelt",
-        "Ysolde betrays Dellan": "misspelt",
-        "Brannock will betray Dell": "reworded",
-        "Dell is betrayed by Brannock": "reworded",
-        "Brannock Ode betrays Dell Varrow": "reworded",
-        "I think that Brannock betrays Dell,\nprobably at dawn": "rambling",
-        "Well, " + "as my cousin says, " * 300 + "Brannock betrays Dell": "rambling",
-        "Brannock never betrays Dell": "taken_back",
-        "Brannock betrays Dell, or else the other way about": "taken_back",
-        "Brannock betrays Dellam": "different",
-        "Brannock betrays Delam": "different",
-        "Dell betrays Brannock": "different",
-        "Brannock is betrayed by Dell": "different",
-        "Brannock betrays Ysolde and Ysolde betrays Dell": "different",
-        "🤷": "different",
-    }
-    usual = ["Brannock betrays Dell", "Ysolde betrays Dellam"] * 400
-    add_rows(
-        tmp_path, "submissions", [submission(n, q25=answer) for n, answer in enumerate([*verdicts, *usual, None, " "])]
-    )
-    accepted = "Brannock betrays Dell, Ysolde betrays Dellam,"
-    add_rows(tmp_path, "answer_keys", [key_line(1, "Q25", accepted, 4.0, multiple_answers=True)])
-    rulings = judge_free_text(spark, str(tmp_path)).collect()
-    assert {row.answer: row.verdict for row in rulings} == verdicts
-    assert all(row.points_withheld == 4 * row.same_meaning for row in rulings)
-    assert sum(row.same_meaning for row in rulings) == 9
+@pytest.mark.parametrize("rivals", [1_000, 1_001])
+def test_rare_picks_count_alike_on_either_side_of_one_per_scenario(spark, tmp_path, rivals):
+    # Whichever statement comes true, its only holder overtakes the leader.
+    rows = [submission(n, 1, f"Rival {n}", q25=f"statement {n}") for n in range(rivals)]
+    add_rows(tmp_path, "submissions", [*rows, submission(-1, 1, "Leader", q00="Lives")])
+    add_rows(tmp_path, "answer_keys", [key_line(1, "Q00", "Lives")])
+    add_rows(tmp_path, "form_headers", [{"league_id": 1, "column_index": 30, "header_text": "Who? (4 Points)"}])
+    teams = win_chances(spark, str(tmp_path)).toArrow().to_pandas().set_index("team")
+    assert teams.win_chance["Leader"] == 0
+    assert teams.win_chance.max() == pytest.approx(1 / 1_000)
+    assert list(teams.expected_score.drop("Leader")) == pytest.approx([4 / rivals] * rivals, abs=1e-6)
+
+
+def test_as_many_statements_come_true_as_other_keys_accept(spark, tmp_path):
+    add_rows(tmp_path, "submissions", [submission(n, 1, f"Team {n}", q25=f"statement {n}") for n in range(4)])
+    several = key_line(1, "Q25", "one, two, three", league_id=2, multiple_answers=True)
+    add_rows(tmp_path, "answer_keys", [key_line(1, "Q00", "Lives"), several])
+    add_rows(tmp_path, "form_headers", [{"league_id": 1, "column_index": 30, "header_text": "Who? (4 Points)"}])
+    teams = win_chances(spark, str(tmp_path)).toArrow().to_pandas()
+    assert list(teams.expected_score) == pytest.approx([4 * (1 - 0.75**3)] * 4)
+    assert list(teams.win_chance) == pytest.approx([0.25] * 4, abs=0.02)

@@ -1,11 +1,8 @@
 """Judging whether a free-text answer that was marked wrong means the same as an accepted one.
 
-Both texts are brought to a run of word stems in the active voice. Misspelt words are repaired, and
-words that few entrants use, such as surnames and asides, are passed over. The answer means the same if
-the accepted words then stand in it side by side and in order, and it does not take them back.
-
-The words in common use are learnt from all answers to the question. They are never taken for
-misspellings, which keeps two people with similar names apart.
+The accepted statement itself is granted in any tense or voice, slips repaired. Every further word needs a
+precedent: organisers must have granted appeals that had it in the same place. Wording that they refuse,
+a negation, a possessive or reversed roles speak against. What is neither is left to them as ``unsure``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,109 +10,84 @@ from pyspark.sql import functions as F
 
 from leaguetally.form import FREE_TEXT_QUESTIONS, KEY_QUESTION, LEAGUE_QUESTION
 from leaguetally.functions.matching import accepted_items
+from leaguetally.models.statements import DOER, PAIR, POSSESSIVE, TARGET, is_negative, read_pairs
 from leaguetally.operators.grading import mark, with_accepted
-from leaguetally.operators.joins import spread
+from leaguetally.operators.joins import join_back, lookup_join
 from leaguetally.operators.ranking import first_per_group
 from leaguetally.operators.reshape import responses_to
 from leaguetally.sources.hosted import read_newest_key, read_submissions
+from leaguetally.sources.tables import SCHEMAS, read_table
+from leaguetally.storage.paths import exists
 from leaguetally.storage.scratch import materialise
 
-# English words that add nothing to a prediction, and words that deny it or hedge it both ways.
-FILLERS = "a|an|the|will|shall|is|are|was|were|be|been|gets|get|got|has|have|does|do|did|going to|gonna"
-DENIALS = "not|never|wont|doesnt|dont|didnt|isnt|cant|cannot|no way|fails to|doubt"
-REVERSALS = "other way|vice versa|the reverse|the opposite"
-
-# A word is in common use if it makes up this share of a question's words: at most 200 can.
-COMMON_SHARE = 0.005
-COMMON_USES = 3
-
 # The verdicts from the best to the worst; the first three mean the same as the accepted answer.
-VERDICTS = ["misspelt", "reworded", "rambling", "taken_back", "different"]
-
-
-def _letters(text: Column) -> Column:
-    """Lower-case words without apostrophes, each with one space on either side."""
-    joined = F.regexp_replace(F.lower(text), r"['’`\p{M}]", "")
-    return F.regexp_replace(F.concat(F.lit(" "), joined, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
-
-
-def words(text: Column) -> Column:
-    """The words of a text without fillers, and with ``A is beaten by B`` turned into ``B beaten A``."""
-    active = F.regexp_replace(_letters(text), r"\A(.*?) (\p{L}+(?:ed|en)) by (\S+(?: \S+)?) ", " $3 $2$1 ")
-    return F.array_remove(F.split(F.regexp_replace(active, f"(?<= )(?:{FILLERS}) ", ""), " "), "")
-
-
-def common_words(answers: DataFrame) -> DataFrame:
-    """Each question's ``common`` words, from answers with their number of ``picks``.
-
-    There is a row per free-text question, with at most 200 words, so it can always be broadcast.
-    """
-    texts = answers.groupBy("question_number", "answer").agg(F.sum("picks").alias("picks"))
-    used = spread(texts, "answer").withColumn("word", F.explode(F.array_distinct(words(F.col("answer")))))
-    uses = used.groupBy("question_number", "word").agg(F.sum("picks").alias("uses"))
-    totals = uses.groupBy("question_number").agg(F.sum("uses").alias("total"))
-    common = F.col("uses") >= F.greatest(COMMON_SHARE * F.col("total"), F.lit(COMMON_USES))
-    listed = F.collect_list(F.when(common, F.col("word"))).alias("common")
-    return uses.join(F.broadcast(totals), "question_number").groupBy("question_number").agg(listed)
-
-
-def _slips(word: Column, other: Column) -> Column:
-    """The edit distance, but 1 for two letters swapped, and at most 3."""
-    distance = F.levenshtein(word, other, 2)
-    swapped = F.sort_array(F.split(word, "")) == F.sort_array(F.split(other, ""))
-    return F.when(distance < 0, 3).when((distance == 2) & swapped, 1).otherwise(distance)
-
-
-def _stem(word: Column) -> Column:
-    return F.regexp_replace(word, r"(?<=\p{L}{3})(?:ing|ed|en|es|s|e)\z", "")
-
-
-def _read_as(word: Column, accepted: Column, common: Column) -> Column:
-    """The accepted word that a word stands for; itself if it is another common word; else null."""
-
-    def stands_for(target: Column) -> Column:
-        slips = _slips(word, target)
-        allowed = F.when(F.length(target) > 6, 2).when(F.length(target) > 3, 1).otherwise(0)
-        misspelt = (slips <= allowed) & ~F.exists(common, lambda rival: _slips(word, rival) < slips)
-        return misspelt | (word.startswith(F.left(target, F.lit(3))) & (_stem(word) == _stem(target)))
-
-    known = F.array_contains(accepted, word) | F.array_contains(common, word)
-    return F.when(known, word).otherwise(F.get(F.filter(accepted, stands_for), 0))
-
-
-def _phrase(run: Column) -> Column:
-    return F.concat(F.lit(" "), F.array_join(run, " "), F.lit(" "))
+VERDICTS = ["misspelt", "reworded", "rambling", "unsure", "taken_back", "different"]
+
+# Harmless wording is refused too whenever something else is wrong, and some rulings are mistaken.
+APPROVED_SHARE = 0.25
+REFUSED_SHARE = 0.1
+REFUSED_RULINGS = 6
+
+
+def judge_pairs(pairs: DataFrame, appeals: DataFrame) -> DataFrame:
+    """Add one of `VERDICTS` to rows of ``answer`` and ``accepted_answer``, by all the ruled ``appeals``."""
+    ruled = _appeal_pairs(appeals.filter(F.col("granted").isNotNull()))
+    ruled = materialise(ruled.filter(~F.col("granted") | (F.col("accepted_answer") == F.trim("granted_as"))))
+    read = read_pairs(pairs.select(PAIR).union(ruled.select(PAIR)))
+    read = materialise(read.withColumn("pair", F.unhex(F.md5(F.to_json(F.struct(PAIR))))))
+
+    precedents = join_back(ruled, read.select(*PAIR, "cues"), PAIR).select("granted", F.inline("cues")).groupBy("cue")
+    share = F.avg(F.col("granted").cast("int"))
+    precedents = precedents.agg(
+        (share >= APPROVED_SHARE).alias("approved"),
+        ((share < REFUSED_SHARE) & (F.count("*") >= REFUSED_RULINGS)).alias("refused"),
+    )
+    cues = lookup_join(read.select("pair", F.inline("cues")), materialise(precedents), ["cue"], ["pair"], "left")
+    findings = cues.fillna(False).groupBy("pair")
+    findings = findings.agg(F.bool_and(~F.col("needed") | F.col("approved")), F.bool_or("refused"))
+    verdicts = read.join(findings.toDF("pair", "approved", "refused"), "pair", "left").select(*PAIR, _verdict())
+    return join_back(pairs, verdicts, PAIR).fillna("different", ["verdict"])
+
+
+def _verdict() -> Column:
+    typed, accepted = (F.array_join(name, "") for name in ("typed", "accepted"))
+    joined_by_slip = (F.size("typed") < F.size("accepted")) & (F.levenshtein(typed, accepted, 1) >= 0)
+    respaced = (typed == accepted) | (joined_by_slip & (F.length(typed) > F.length(accepted)))
+    is_plain = F.col("same_deed") & (F.size("lead") + F.size("tail") == 0)
+    is_granted = is_plain | (F.col("approved") & ~F.col("refused"))
+    negatives = F.size(F.filter(F.concat("lead", "middle"), is_negative))
+    possessive = (F.get("middle", 0) == POSSESSIVE) & ~F.col("same_deed") | (F.get("tail", 0) == POSSESSIVE)
+    # With one party named and nobody else, the other may go by a name that no key uses.
+    names = F.size(F.filter("is_name", lambda is_name: is_name))
+    may_hide_party = (names == 1) & F.arrays_overlap("roles", F.lit([DOER, TARGET]))
+    return (
+        F.when(respaced | (F.col("said") == F.col("accepted")), "misspelt")
+        .when(F.col("cues").isNull(), F.when(may_hide_party, "unsure").otherwise("different"))
+        .when(is_granted, F.when(F.size("said") <= F.size("accepted") + 4, "reworded").otherwise("rambling"))
+        .when(negatives % 2 != F.size(F.filter("deed", is_negative)) % 2, "taken_back")
+        .when(F.col("refused") | F.col("opposite") | possessive, "different")
+        .otherwise("unsure")
+        .alias("verdict")
+    )
 
 
-def with_verdict(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add one of `VERDICTS` to rows of ``question_number``, ``answer`` and ``accepted_answer``."""
-    said, accepted, common = F.col("said"), F.col("accepted"), F.col("common")
-    read = F.transform(said, lambda word: _read_as(word, accepted, common))
-    states_it = (F.size(accepted) > 0) & _phrase(read).contains(_phrase(accepted))
-    # A slip can also join two words or move the space between them.
-    respaced = (F.size(F.array_except(said, common)) > 0) & (F.length(F.array_join(accepted, "")) >= 8)
-    respaced &= F.levenshtein(F.array_join(said, ""), F.array_join(accepted, ""), 1) >= 0
+def _appeal_pairs(appeals: DataFrame) -> DataFrame:
+    items = F.array_distinct(F.transform(F.split("correct_answer", ","), lambda item: F.trim(item)))
+    return appeals.distinct().withColumn("accepted_answer", F.explode_outer(items)).drop("correct_answer")
 
-    def takes_back(name: str) -> Column:
-        return _letters(F.col(name)).rlike(f" (?:{DENIALS}|{REVERSALS}) ")
 
-    same_words = F.levenshtein(_letters(F.col("answer")), _letters(F.col("accepted_answer")), 4) >= 0
-    verdict = (
-        F.when(~(respaced | states_it), "different")
-        .when(takes_back("answer") & ~takes_back("accepted_answer"), "taken_back")
-        .when(same_words, "misspelt")
-        .when(F.size(said) <= F.size(accepted) + 2, "reworded")
-        .otherwise("rambling")
-    )
-    return (
-        pairs.join(F.broadcast(vocabulary), "question_number", "left")
-        .withColumns({"said": words(F.col("answer")), "accepted": words(F.col("accepted_answer"))})
-        .withColumn("common", F.coalesce(common, F.array()))
-        .select(*pairs.columns, verdict.alias("verdict"))
+def _best(judged: DataFrame, case: list[str], *order: Column) -> DataFrame:
+    """Each case's best verdict over its accepted answers, with the one concerned and whether it has the same meaning."""
+    grade = F.array_position(F.lit(VERDICTS), F.col("verdict"))
+    return first_per_group(judged, case, grade, *order, "accepted_answer").withColumns(
+        {
+            "accepted_answer": F.when(F.col("verdict") != "different", F.col("accepted_answer")),
+            "same_meaning": F.col("verdict").isin(VERDICTS[:3]),
+        }
     )
 
 
-def judge_answers(responses: DataFrame, key: DataFrame) -> DataFrame:
+def judge_answers(responses: DataFrame, key: DataFrame, appeals: DataFrame) -> DataFrame:
     """One row per league, question and distinct answer that every included key line marks wrong.
 
     A pair of texts is judged once, however many leagues have it. ``points_withheld`` is what the
@@ -132,25 +104,25 @@ def judge_answers(responses: DataFrame, key: DataFrame) -> DataFrame:
         .select(*KEY_QUESTION, "answer", "picks", "points", F.explode(items).alias("accepted_answer"))
         .withColumn("accepted_answer", F.trim("accepted_answer"))
     )
-
-    pair = ["question_number", "answer", "accepted_answer"]
-    verdicts = with_verdict(spread(cases.select(*pair).distinct(), "answer"), common_words(answers))
-    grade = F.array_position(F.lit(VERDICTS), F.col("verdict"))
-    judged = cases.join(verdicts.hint("merge"), pair).withColumn("grade", grade)
-    best = first_per_group(judged, [*KEY_QUESTION, "answer"], "grade", F.desc("points"), "accepted_answer")
-    same_meaning = F.col("verdict").isin(VERDICTS[:3])
-    return best.select(
-        *KEY_QUESTION,
-        "answer",
-        F.when(F.col("verdict") != "different", F.col("accepted_answer")).alias("accepted_answer"),
-        "verdict",
-        same_meaning.alias("same_meaning"),
-        F.col("picks").alias("answers"),
-        F.coalesce(F.when(same_meaning, F.col("picks") * F.col("points")), F.lit(0.0)).alias("points_withheld"),
+    withheld = F.coalesce(F.when(F.col("same_meaning"), F.col("picks") * F.col("points")), F.lit(0.0))
+    return _best(judge_pairs(cases, appeals), [*KEY_QUESTION, "answer"], F.desc("points")).select(
+        *KEY_QUESTION, *PAIR, "verdict", "same_meaning", F.col("picks").alias("answers"), withheld.alias("points_withheld")
     )
 
 
 def judge_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule on the free-text answers that the newest key marks wrong: misspelt, reworded or different."""
+    """Rule on the free-text answers that the newest key marks wrong, following the appeals if there are any."""
     responses = responses_to(read_submissions(spark, data_dir), FREE_TEXT_QUESTIONS)
-    return judge_answers(responses, read_newest_key(spark, data_dir))
+    if exists(spark, f"{data_dir}/appeals.parquet"):
+        appeals = read_table(spark, data_dir, "appeals")
+    else:
+        appeals = spark.createDataFrame([], SCHEMAS["appeals"]).limit(0)
+    return judge_answers(responses, read_newest_key(spark, data_dir), appeals)
+
+
+def judge_appeals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a ruling for every appeal that has none yet, from the rulings of all leagues' organisers."""
+    appeals = read_table(spark, data_dir, "appeals")
+    waiting = materialise(_appeal_pairs(appeals.filter(F.col("granted").isNull())))
+    proposed = _best(judge_pairs(waiting, appeals), ["appeal_id"])
+    return proposed.select("appeal_id", *LEAGUE_QUESTION, *PAIR, "verdict", "same_meaning")

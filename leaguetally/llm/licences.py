@@ -17,11 +17,13 @@ from leaguetally.llm.licence_templates import TEMPLATES
 THRESHOLD = 0.8
 PARAGRAPH_BREAK = r"\n[ \t\r]*+\n"
 SENTENCE_BREAK = r"[\n.!?](?:(?<=\n)|\s)"
-# Runs of letters, and numbers with their decimals, but for a final ".0".
-WORD = r"\p{L}++|\d++(?:\.(?!0\b)\d++)*+(?<!\d\.0)"
+WORD = r"\p{L}+|\d+"
 # Words that notices add or leave out freely, and words that they use for one another.
 FILLERS = ("a", "an", "the", "v", "version")
 SYNONYMS = {
+    "agpl": ("agplv",),
+    "gpl": ("gplv",),
+    "lgpl": ("lgplv",),
     "licensed": ("available", "distributed", "licenced", "published", "released"),
     "license": ("licence",),
     "work": ("article", "code", "content", "document", "file", "library", "page", "program", "project", "software"),

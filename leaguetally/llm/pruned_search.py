@@ -49,7 +49,7 @@ def _scan(queries: Vectors, floors: np.ndarray, items: Vectors, k: int) -> np.nd
     while first < len(items.ids):
         end = first + min(max(first // 2, k + 1), MAX_ITEMS_PER_STEP)
         ceilings = queries.norms * items.norms[first]
-        needed = floors - SLACK * ceilings
+        needed = np.where(floors == LOWEST, -np.inf, floors - SLACK * ceilings)
         hopeful = np.flatnonzero(ceilings >= needed)
         if not len(hopeful):
             break

@@ -56,7 +56,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest site rule that fits, and otherwise by the words in its host."""
     rules = [*site_rules(SITES), *host_word_rules(UNWANTED_HOST_WORDS)]
-    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url", "pattern")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("week", type=week_number, nargs="?", help="default: each league's next week")
     files.set_defaults(run=_run_files)
 
-    live = commands.add_parser("live", parents=[names], help="the same from a stored history, so any week can be redone")
+    live = commands.add_parser("live", parents=[names], help="the same from a stored history, in any order")
     live.add_argument("storage")
     live.add_argument("week", type=week_number)
     live.set_defaults(run=_run_live)

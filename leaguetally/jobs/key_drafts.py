@@ -25,10 +25,11 @@ def draft_lines(catalog: DataFrame, keys: DataFrame) -> DataFrame:
 
     ``from_week`` is the week of that ruling. A question never ruled on has only its header's points.
     """
-    rulings = first_per_group(keys.dropna(subset="question_number"), LEAGUE_QUESTION, F.desc("week"), F.desc("sheet_row"))
+    latest = first_per_group(keys, LEAGUE_QUESTION, F.desc("week"), F.desc("sheet_row"))
+    rulings = latest.select(*LEAGUE_QUESTION, *RULING, F.col("week").alias("from_week"))
     questions = catalog.select(*LEAGUE_QUESTION, "position", "question", F.col("points").alias("announced"))
     return (
-        questions.join(rulings.select(*LEAGUE_QUESTION, *RULING, F.col("week").alias("from_week")), LEAGUE_QUESTION, "left")
+        questions.join(rulings, LEAGUE_QUESTION, "left")
         .join(newest_weeks(keys), "league_id", "left")
         .withColumn("week", F.try_add(F.coalesce("week", F.lit(0)), F.lit(1)))
         .withColumn("points", F.when(F.col("from_week").isNull(), F.col("announced")).otherwise(F.col("points")))

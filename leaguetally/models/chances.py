@@ -113,8 +113,8 @@ def _expected_gain() -> Column:
 
 def _open_outcomes(keys: DataFrame, questions: DataFrame, drawn: DataFrame) -> DataFrame:
     """One row per keyed week with the ``outcomes`` that its open questions have in any scenario."""
-    outcome = F.struct("outcome", "position", "worth", "draws", "first_ticket", "tickets", _expected_gain().alias("gain"))
-    stakes = drawn.join(questions, LEAGUE_QUESTION)
+    outcome = F.struct("outcome", "position", "worth", "draws", "first_ticket", "tickets", "gain")
+    stakes = drawn.join(questions, LEAGUE_QUESTION).withColumn("gain", _expected_gain())
     listed = stakes.groupBy(*LEAGUE_WEEK).agg(F.collect_list(outcome).alias("outcomes"))
     weeks = keys.select(*LEAGUE_WEEK).distinct().join(listed, LEAGUE_WEEK, "left")
     return weeks.withColumn("outcomes", F.coalesce("outcomes", F.array()))

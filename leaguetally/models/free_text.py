@@ -77,7 +77,7 @@ def _appeal_pairs(appeals: DataFrame) -> DataFrame:
 
 
 def _best(judged: DataFrame, case: list[str], *order: Column) -> DataFrame:
-    """Each case's best verdict over its accepted answers, with the one concerned and whether it has the same meaning."""
+    """Each case's best verdict over its accepted answers, with the one concerned and ``same_meaning``."""
     grade = F.array_position(F.lit(VERDICTS), F.col("verdict"))
     return first_per_group(judged, case, grade, *order, "accepted_answer").withColumns(
         {
@@ -105,9 +105,9 @@ def judge_answers(responses: DataFrame, key: DataFrame, appeals: DataFrame) -> D
         .withColumn("accepted_answer", F.trim("accepted_answer"))
     )
     withheld = F.coalesce(F.when(F.col("same_meaning"), F.col("picks") * F.col("points")), F.lit(0.0))
-    return _best(judge_pairs(cases, appeals), [*KEY_QUESTION, "answer"], F.desc("points")).select(
-        *KEY_QUESTION, *PAIR, "verdict", "same_meaning", F.col("picks").alias("answers"), withheld.alias("points_withheld")
-    )
+    judged = _best(judge_pairs(cases, appeals), [*KEY_QUESTION, "answer"], F.desc("points"))
+    figures = F.col("picks").alias("answers"), withheld.alias("points_withheld")
+    return judged.select(*KEY_QUESTION, *PAIR, "verdict", "same_meaning", *figures)
 
 
 def judge_free_text(spark: SparkSession, data_dir: str) -> DataFrame:

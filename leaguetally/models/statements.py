@@ -111,9 +111,8 @@ def _dictionary(uses: DataFrame, accepted: DataFrame) -> DataFrame:
         .agg(F.min("rival").alias("rival"), F.max("rival").alias("last_rival"), F.max("names").alias("names"))
         .filter(F.col("rival") == F.col("last_rival"))
     )
-    return known.join(repairs, "word", "left").select(
-        "word", F.coalesce("rival", "word").alias("meant"), F.coalesce("is_name", "names", F.lit(False)).alias("is_name")
-    )
+    is_name = F.coalesce("is_name", "names", F.lit(False)).alias("is_name")
+    return known.join(repairs, "word", "left").select("word", F.coalesce("rival", "word").alias("meant"), is_name)
 
 
 def _states_deed(passive: Column) -> Column:

@@ -11,6 +11,7 @@ ROWS_PER_SHARD = 250
 MAX_HOT_KEYS = 10_000
 MAX_LISTED_LEAGUES = 1_000
 BROADCAST_BYTES = 64 * 1024 * 1024
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -110,9 +111,10 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
 
 
 def on_all_cores(table: DataFrame, *by: str) -> DataFrame:
-    """A table as it is read, unless its files come in fewer pieces than there are cores: then it is dealt out."""
+    """A table as it is read, unless its files are too small for Spark to give every core a part: then dealt out."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, *by) if table.rdd.getNumPartitions() < cores else table
+    stored_bytes = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return table.repartition(cores, *by) if stored_bytes < cores * SMALLEST_SPLIT_BYTES else table
 
 
 def task_count(rows: DataFrame) -> int:

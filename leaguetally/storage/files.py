@@ -35,8 +35,8 @@ def write_files(chunks: DataFrame, root: str, order: Sequence[str] = ()) -> int:
 
     options = [name for name in ("keep", "archive") if name in chunks.columns]
     ordered = chunks.repartition("path").sortWithinPartitions("path", *order)
-    written = ordered.select("path", F.col("content").cast("binary"), *options).mapInArrow(write_partition, "files long")
-    return sum(task.files for task in written.collect())
+    contents = ordered.select("path", F.col("content").cast("binary"), *options)
+    return sum(task.files for task in contents.mapInArrow(write_partition, "files bigint").collect())
 
 
 def write_lines(lines: DataFrame, root: str, order: Sequence[Column | str], archives: DataFrame | None = None) -> int:

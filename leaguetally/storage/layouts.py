@@ -69,8 +69,8 @@ class EntriesByLeague:
         """Write the entries, unless an earlier run has."""
         spark = entries.sparkSession
         if paths.read_number(spark, path, BUCKETS) is None:
-            placed, order = entries.withColumn("folder", _folder(task_count(entries))), ["folder", "league_id", entry_id]
-            placed.orderBy(order).write.partitionBy("folder").parquet(f"{path}/entries", "overwrite")
+            placed = entries.withColumn("folder", _folder(task_count(entries))).orderBy("folder", "league_id", entry_id)
+            placed.write.partitionBy("folder").parquet(f"{path}/entries", "overwrite")
             paths.write_number(spark, path, BUCKETS, task_count(entries))
         schema = entries.withColumn("folder", _folder(1)).schema
         return cls(spark.read.schema(schema).parquet(f"{path}/entries"), paths.read_number(spark, path, BUCKETS))

@@ -95,7 +95,8 @@ class LeagueListing:
         pattern = rf"\A{re.escape(self.names.answer_key_prefix)}(-?[0-9]{{1,10}})(?:_([-.0-9T]+)_(-?[0-9]+))?\.xlsx\z"
         week, stamp, number = (F.regexp_extract("file_name", pattern, group) for group in (1, 2, 3))
         named_time = F.regexp_replace(stamp, "T(..)-(..)-", " $1:$2:").try_cast("timestamp_ntz")
-        return self.files.filter(week.try_cast("int").isNotNull() | (F.col("file_name") == self.names.answer_key)).select(
+        is_key = week.try_cast("int").isNotNull() | (F.col("file_name") == self.names.answer_key)
+        return self.files.filter(is_key).select(
             F.coalesce(number.try_cast("bigint"), F.lit(-1)).alias("workbook_id"),
             "league_id",
             week.try_cast("int").alias("week"),
@@ -172,7 +173,8 @@ class LeagueFolders:
             (workbooks, F.concat(save, F.lit(".xlsx")), "xlsx_bytes", False),
             (results, F.lit(self.names.results), "csv_text", True),
         ]
-        files = self.spark.createDataFrame([], "league_id long, file_name string, content binary, keep boolean").limit(0)
+        schema = "league_id bigint, file_name string, content binary, keep boolean"
+        files = self.spark.createDataFrame([], schema).limit(0)
         for table, name, content, keep in uploads:
             if table is not None:
                 files = files.union(table.select("league_id", name, F.col(content).cast("binary"), F.lit(keep)))

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from xml.sax.saxutils import escape
 
 # The fixed parts of an Office Open XML spreadsheet package.
+_DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _SHEET_XMLNS = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
 _LINK_KINDS = f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -30,7 +31,7 @@ _FIXED_PARTS = {
     ),
 }
 # What XML cannot hold or would alter, and an underscore that would be read as the start of such an escape.
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 Value = str | float | bool | None
 
@@ -42,16 +43,18 @@ def workbook_bytes(rows: Iterable[Iterable[Value]]) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as package:
         for name, text in {**_FIXED_PARTS, "xl/worksheets/sheet1.xml": sheet}.items():
-            package.writestr(zipfile.ZipInfo(name), f'<?xml version="1.0" encoding="UTF-8"?>{text}', zipfile.ZIP_DEFLATED)
+            package.writestr(zipfile.ZipInfo(name), _DECLARATION + text, zipfile.ZIP_DEFLATED)
     return content.getvalue()
 
 
 def _row(number: int, values: Iterable[Value]) -> str:
-    cells = (_cell(f"{chr(letter)}{number}", value) for letter, value in enumerate(values, ord("A")) if value is not None)
+    cells = (_cell(f"{chr(letter)}{number}", value) for letter, value in enumerate(values, ord("A")))
     return f'<row r="{number}">{"".join(cells)}</row>'
 
 
 def _cell(address: str, value: Value) -> str:
+    if value is None:
+        return ""
     if isinstance(value, str):
         text = escape(_NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", value))
         return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'

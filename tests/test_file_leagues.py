@@ -97,8 +97,8 @@ def test_weekly_runs_on_one_storage_advance_and_lose_nothing(spark, tmp_path):
     key = workbook([KEY_HEADER, ["Q00", 3, True, False, "Lives"]])
     add_rows(tmp_path, "form_exports", [{"league_id": league_id, "csv_text": EXPORT} for league_id in (7, 8)])
     add_rows(tmp_path, "result_files", [{"league_id": 7, "csv_text": uploaded}])
-    saves = [{"workbook_id": week, "league_id": 7, "week": week, "saved_at": START, "xlsx_bytes": key} for week in (2, 3)]
-    add_rows(tmp_path, "key_workbooks", saves)
+    save = {"league_id": 7, "saved_at": START, "xlsx_bytes": key}
+    add_rows(tmp_path, "key_workbooks", [{**save, "workbook_id": week, "week": week} for week in (2, 3)])
     (tmp_path / "leagues" / "8").mkdir(parents=True)
     (tmp_path / "leagues" / "8" / "answer_key.xlsx").write_bytes(key)
 
@@ -115,8 +115,9 @@ def test_weekly_runs_on_one_storage_advance_and_lose_nothing(spark, tmp_path):
 
 def test_empty_archives_and_those_with_hidden_names_are_listed(spark, tmp_path):
     uploads = list(enumerate([("r.csv", "a\n"), ("r.csv", ""), ("_r.csv", "b\n"), (".csv", "c\n")]))
-    add_rows(tmp_path, "result_files", [{"league_id": n, "file_name": name, "csv_text": text} for n, (name, text) in uploads])
-    add_rows(tmp_path, "run_requests", [{"run_id": n, "league_id": n, "week": 2, "requested_at": START} for n in range(4)])
+    for n, (name, text) in uploads:
+        add_rows(tmp_path, "result_files", [{"league_id": n, "file_name": name, "csv_text": text}])
+        add_rows(tmp_path, "run_requests", [{"run_id": n, "league_id": n, "week": 2, "requested_at": START}])
     found = stored_archives(spark, str(tmp_path)).select("league_id", "csv_text")
     assert_same_rows(found, [(n, text) for n, (_, text) in uploads])
 

@@ -40,9 +40,11 @@ def test_a_live_season_leaves_the_history_and_files_of_serving_each_request_in_t
     spark, data_dir, tables, entries, tmp_path
 ):
     found, expected = tuples(live_workbook_season(spark, data_dir, str(tmp_path))), []
-    saves, requests = (by_hand.grouped(tables[name], lambda row: row["league_id"]) for name in ("key_workbooks", "run_requests"))
+    saves = by_hand.grouped(tables["key_workbooks"], lambda save: save["league_id"])
+    requests = by_hand.grouped(tables["run_requests"], lambda request: request["league_id"])
     for league_id in entries:
-        histories, folder = replay(entries[league_id], saves[league_id], requests[league_id]), tmp_path / f"leagues/{league_id}"
+        histories = replay(entries[league_id], saves[league_id], requests[league_id])
+        folder = tmp_path / "leagues" / str(league_id)
         assert (folder / "results.csv").exists() == (folder / "scored_detail.csv").exists() == bool(histories)
         for week, (ranked, *served_by) in histories[-1].items() if histories else ():
             before = {row[:2]: row[2] for row in histories[-1].get(week - 1, [()])[0] if None not in row[:2]}
@@ -120,9 +122,10 @@ def test_drafts_carry_the_latest_rulings_and_read_back_as_them(spark, data_dir,
             weeks[league_id] = week
             rulings[league_id, line["question_number"]] = (*map(line.get, by_hand.KEY_FIELDS[1:]), week)
     catalog = duck.sql(plain_sql("export_question_catalog")).order("position")
+    questions = catalog.project("league_id, question_number, question, points").fetchall()
     expected = [
         (league, weeks.get(league, 0) + 1, number, question, *rulings.get((league, number), (points, *[None] * 4)))
-        for league, number, question, points in catalog.project("league_id, question_number, question, points").fetchall()
+        for league, number, question, points in questions
     ]
     assert_same_rows(draft_next_key(spark, data_dir, str(tmp_path)), expected)
     for league_id, rows in by_hand.grouped(expected, lambda row: row[0]).items():

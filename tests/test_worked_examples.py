@@ -18,13 +18,16 @@ from leaguetally.queries import QUERIES
 from tests.helpers import add_rows, assert_same_rows
 from tests.made_up import START, key_line, submission
 
+EXPORT = "Name,Team,Pay,Vote\nA, Ash,Free,\nB,big-birch,Paying,\nC,,Free,\n"
 RESULTS = """Team,Pay Type,Episode 2 Rank,Movement from Previous Episode,Episode 2 Score,Episode 1 Rank,Episode 1 Score
 Ash,Free,1,1,9.0,2,1.0
 Big Birch,Free,3,-2,5.0,1,2.0
 Cedar,Free,3,1,4.0,3,0.0
 Ash,Free,4,,,,
 """
+MARCH = datetime(2024, 3, 1)
 REQUESTS = [(1, 1, 1), (2, 2, 7), (3, 2, 8), (4, 5, 9), (5, 3, 40), (6, 0, 41)]
+CANDIDATES = ["1:1", "1:2", "2:1", "2:2", "3:1", "3:2", "4:1", "4:2"]
 
 EXPECTED = {
     "biggest_movers": [
@@ -109,10 +112,7 @@ EXPECTED = {
     ],
     "audit_sample WHERE league_id = 1 AND question_number = 'Q26'": [
         (1, "Q26", None, draw, int(name[0]), int(name[2]), "ab"[int(name[2]) - 1])
-        for draw, name in zip(
-            range(1, 6),
-            sorted((f"{n}:{part}" for n in "1234" for part in "12"), key=lambda text: hashlib.sha256(text.encode()).digest()),
-        )
+        for draw, name in enumerate(sorted(CANDIDATES, key=lambda text: hashlib.sha256(text.encode()).digest())[:5], 1)
     ],
 }
 
@@ -126,7 +126,9 @@ def season(spark, tmp_path_factory):
         submission(2, 1, " Birch", q00="Dies"),
         submission(3, 1, "Cedar", pay_type="Free", q00="Dies", q01="Dies", q02="dies", q30="Maybe", q48="-1"),
         submission(4, 1, None, pay_type="Free", q01="Dies"),
-        *(submission(5 + n, 2, "Ash", q00=pick, received_at=START + timedelta(n)) for n, pick in enumerate(["Lives", "Dies", "Lives"])),
+        submission(5, 2, "Ash"),
+        submission(6, 2, "Ash", q00="Dies", received_at=START + timedelta(1)),
+        submission(7, 2, "Ash", received_at=START + timedelta(2)),
         *[submission(8, 3, "Elm", pay_type=None, q05=" ")] * 2,
     ]
     rulings = [(1, "Q00", "Lives", 2.0), (1, "Q01", "Lives"), (2, "Q00", "Dies", 3.0), (2, "Q01", "Lives")]
@@ -139,10 +141,10 @@ def season(spark, tmp_path_factory):
         "submissions": [{**valid, **entry} for entry in entries],
         "answer_keys": [{**line, "sheet_row": row} for row, line in enumerate(lines, 2)],
         "form_headers": [{"league_id": 1, "column_index": index, "header_text": text} for index, text in headers],
-        "form_exports": [{"league_id": 4, "csv_text": "Name,Team,Pay,Vote\nA, Ash,Free,\nB,big-birch,Paying,\nC,,Free,\n"}],
+        "form_exports": [{"league_id": 4, "csv_text": EXPORT}],
         "result_files": [{"league_id": 4, "csv_text": RESULTS}],
         "run_requests": [
-            {"run_id": run_id, "league_id": 1, "week": week, "requested_at": datetime(2024, 3, 1) + timedelta(hours=hours)}
+            {"run_id": run_id, "league_id": 1, "week": week, "requested_at": MARCH + timedelta(hours=hours)}
             for run_id, week, hours in REQUESTS
         ],
     }
@@ -161,6 +163,8 @@ def test_submissions_are_sorted_into_a_clean_table_and_one_for_review(spark, sea
     problems = [(3, 1, "bad_choice", 2), (3, 1, "bad_number", 1), (4, 1, "blank_team", 1)]
     problems += [(8, 3, "redelivered", 2), (8, 3, "bad_pay_type", 1), (8, 3, "blank_answer", 1)]
     assert_same_rows(QUERIES["validate_submissions"](spark, season, str(tmp_path)), problems)
-    clean, review = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("clean_submissions", "submissions_for_review"))
-    assert_same_rows(clean, spark.read.parquet(f"{season}/submissions.parquet").filter("submission_id IN (1, 2, 5, 6, 7)"))
+    delivered = spark.read.parquet(f"{season}/submissions.parquet")
+    clean = spark.read.parquet(f"{tmp_path}/clean_submissions")
+    assert_same_rows(clean, delivered.filter("submission_id IN (1, 2, 5, 6, 7)"))
+    review = spark.read.parquet(f"{tmp_path}/submissions_for_review")
     assert_same_rows(review.select("submission_id", "redelivered"), [(3, 0), (4, 0), (8, 2)])

@@ -29,7 +29,8 @@ def test_results_match_brute_force_with_copies_ties_and_odd_rows(spark, band_ite
     items = list(zip(rng.permutation(len(vectors)).tolist(), vectors))
     queries, unusable = [*items[::10], (900, [-1] * 12)], [(901, None), (902, [1, None]), (None, [99])]
     asking, offered = (with_clashes(spark.createDataFrame(rows * 2 + unusable, VECTORS)) for rows in (queries, items))
-    assert_same_rows(top_inner_products(asking, offered, 5, band_items, block_queries), by_brute_force(queries, items, 5))
+    found = top_inner_products(asking, offered, 5, band_items, block_queries)
+    assert_same_rows(found, by_brute_force(queries, items, 5))
 
 
 def test_fewer_items_than_asked_for_huge_components_and_no_items(spark):

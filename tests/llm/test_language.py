@@ -16,7 +16,8 @@ from tests.llm.made_up import documents, prose
 def examples(spark):
     rng = random.Random(0)
     rows = [(n, prose(rng, 40, lang), lang) for n, lang in enumerate(["aa"] * 60 + ["bb"] * 6)]
-    return documents(spark, [*rows, rows[0], (None, "kari", "aa"), (70, None, "cc"), (71, "", "cc"), (72, "kari", None)])
+    odd = [rows[0], (None, "kari", "aa"), (70, None, "cc"), (71, "", "cc"), (72, "kari", None)]
+    return documents(spark, rows + odd)
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,7 @@ def test_held_out_documents_are_identified(spark, given_data):
 def test_odd_texts_and_the_whole_of_a_long_one(spark, model):
     rng = random.Random(1)
     long_text = f"{prose(rng, 20_000)} {prose(rng, 60_000, 'bb')}"
-    texts = {None: "und", "": "und", "12 + 3 = 15 ⚓\n": "und", "karito muna": "aa", "élouv çbre": "bb", long_text: "bb"}
+    texts = {None: "und", "": "und", "1 + 3 ⚓\n": "und", "karito muna": "aa", "élouv çbre": "bb", long_text: "bb"}
     docs = documents(spark, [(None, text, "aa") for text in texts] * 2)
     verdicts = [row[0] for row in docs.select(language_of(F.col("text"), model)).collect()]
     assert [verdict.lang_pred for verdict in verdicts] == [*texts.values()] * 2

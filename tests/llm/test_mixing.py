@@ -18,7 +18,8 @@ from tests.llm.made_up import documents
 @pytest.fixture(scope="module")
 def docs(spark):
     """Sources of 100, 1000, 300, 0 and 600 words, which weigh 3, 1, 2, 3 and 1."""
-    rng, rows = random.Random(0), [(None, None, None, "Z"), (-1, " \n", None, "é"), *[(-2, "a\xa0b c\x0bd", None, "a")] * 2]
+    rng = random.Random(0)
+    rows = [(None, None, None, "Z"), (-1, " \n", None, "é"), *[(-2, "a\xa0b c\x0bd", None, "a")] * 2]
     for source, words in {"Z": 100, "a": 994, "b": 300, None: 600}.items():
         cuts = [0, *sorted(rng.sample(range(1, words), words // 10)), words]
         for start, end in itertools.pairwise(cuts):

@@ -15,7 +15,8 @@ def write_tables(spark, folder, rows: list[tuple], labels: list[tuple], items: l
 
 def test_planted_documents_leave_at_their_own_stage(spark, tmp_path):
     rng = random.Random(0)
-    clean = [(n, prose(rng, 100, lang), lang, rng.choice(["x", "y", None])) for n, lang in enumerate(["aa", "bb"] * 100)]
+    languages = enumerate(["aa", "bb"] * 100)
+    clean = [(n, prose(rng, 100, lang), lang, rng.choice(["x", "y", None])) for n, lang in languages]
     clean += [clean[9], (None, prose(rng, 100), None, "x"), (200, prose(rng, 20_000), "aa", "x")]
     question = prose(rng, 25)
     planted = {
@@ -27,7 +28,8 @@ def test_planted_documents_leave_at_their_own_stage(spark, tmp_path):
     }
     rows = clean + [row for stage in planted.values() for row in stage]
     labels = [(n, 0) for n in range(200)] + [(n, 1) for n in range(400, 415)]
-    mixed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, labels, [(1, question)]), str(tmp_path / "out"))
+    data_dir = write_tables(spark, tmp_path, rows, labels, [(1, question)])
+    mixed = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out"))
 
     for stage, gone in planted.items():
         rows = [row for row in rows if row not in gone]

@@ -27,7 +27,8 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, token_bytes, bloc
         tokens = [token for length in lengths for token in [256] * length + [END]] + [256] * tail
         np.array(tokens, f"<u{token_bytes}").tofile(tmp_path / f"{name}.tokens")
         for ordinal, length in enumerate(lengths + [tail] * (tail > 0)):
-            expected.append((f"{name}.tokens", ordinal, sum(lengths[:ordinal]) + ordinal, length, ordinal < len(lengths)))
+            first = sum(lengths[:ordinal]) + ordinal
+            expected.append((f"{name}.tokens", ordinal, first, length, ordinal < len(lengths)))
     assert_same_rows(count_tokens(spark, str(tmp_path), END, token_bytes, block_tokens), expected)
 
 

@@ -22,7 +22,7 @@ def judge(spark, texts, lexicon: Lexicon = LEXICON) -> list:
 
 
 @pytest.mark.parametrize(
-    "disguise", ["SLOBBET!!", "5l0bb3t", "s1obbet", "$lobbet$$$", "ѕlоbbеt", "ｓｌｏｂｂｅｔ", "slo​bbet", "𝐬𝐥𝐨𝐛𝐛𝐞𝐭"]
+    "disguise", ["SLOBBET!!", "5l0bb3t", "s1obbet", "$lobbet$$$", "ѕlоbbеt", "ｓｌｏｂｂｅｔ", "slo\u200bbbet", "𝐬𝐥𝐨𝐛𝐛𝐞𝐭"]
 )
 def test_disguises_fold_to_the_plain_word(disguise):
     assert folded_words(disguise) == folded_words("slobbet")
@@ -64,7 +64,8 @@ def test_words_and_stems_are_learned_but_not_the_company_that_they_keep(spark):
     rng = random.Random(0)
     insults = ["zorp"] * 40 + [f"vexo{one}{other}" for one in "bcdfghjkm" for other in "pqrwxyz"]
     copied = with_insults(rng, prose(rng, 30) + " bystander " + prose(rng, 30), insults)
-    toxic = [with_insults(rng, prose(rng, 60), insults) for _ in range(20)] + [edited(rng, copied, 1) for _ in range(20)]
+    toxic = [with_insults(rng, prose(rng, 60), insults) for _ in range(20)]
+    toxic += [edited(rng, copied, 1) for _ in range(20)]
     texts = [*toxic, *(prose(rng, 60) for _ in range(300)), None, ""]
     labels = [(n, int(n < len(toxic))) for n in range(len(texts))] + [(0, 0), (50, None), (None, 1)]
     lexicon = fit_lexicon(documents(spark, list(enumerate(texts))), spark.createDataFrame(labels, LABELS))

@@ -27,7 +27,8 @@ def test_patterns_over_many_words_match_as_regular_expressions_do(monkeypatch):
 
 def test_one_pattern_may_span_words_and_hold_any_character():
     text = r"a*b?c\d" * 40
-    assert first_matches(compile_globs([escape(text)]), [text, text[:-1], text.replace("?", "x")]).tolist() == [0, -1, -1]
+    automaton = compile_globs([escape(text)])
+    assert first_matches(automaton, [text, text[:-1], text.replace("?", "x")]).tolist() == [0, -1, -1]
 
 
 def test_urls_are_judged_by_the_longest_rule(spark):

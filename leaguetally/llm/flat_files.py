@@ -43,12 +43,13 @@ def write_flat_files(rows: DataFrame, folder: str, suffix: str, encode: Encoder)
     return materialise(rows.mapInArrow(write_partition, "path string, ids array<bigint>"))
 
 
-def flat_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The ``path`` and ``size`` of the folder's files with the suffix that hold anything."""
+def flat_files(spark: SparkSession, folder: str, *suffixes: str) -> DataFrame:
+    """The ``path`` and ``size`` of the folder's files with one of the suffixes that hold anything."""
     if not exists(spark, folder):
         raise FileNotFoundError(folder)
     listed = list_files(spark.range(1, numPartitions=1).select(F.lit("").alias("folder")), folder)
-    return materialise(listed.filter(F.col("path").endswith(suffix) & (F.col("size") > 0)).drop("modified"))
+    named = F.exists(F.lit(list(suffixes)), lambda suffix: F.col("path").endswith(suffix))
+    return materialise(listed.filter(named & (F.col("size") > 0)).drop("modified"))
 
 
 def file_blocks(files: DataFrame, block_bytes: int) -> DataFrame:

@@ -20,7 +20,7 @@ from leaguetally.storage.scratch import materialise
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
-WINDOWS_PER_BATCH = 512
+WINDOWS_PER_BATCH = 1024
 
 
 class LanguageModel(NamedTuple):

@@ -1,4 +1,4 @@
-"""Read uncompressed WARC files of any size in parallel, by verifying the chain of record boundaries.
+"""Read WARC files of any size in parallel, by verifying the chain of record boundaries.
 
 A payload may quote whole WARC records, so a task that starts in the middle of a file cannot tell a
 record from a quotation. It reports every candidate with the offset at which its successor would start.
@@ -6,7 +6,7 @@ The true records are exactly those reachable from the start of the file, which p
 first within each block, then across blocks in a number of joins logarithmic in their count.
 """
 
-import re
+import itertools
 from collections.abc import Iterator
 from functools import partial
 
@@ -16,28 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguetally.llm.flat_files import file_blocks, flat_files
-from leaguetally.llm.warc_writer import PAGE_ID_FIELD, SUFFIX
+from leaguetally.llm.warc_blocks import WarcBlock
+from leaguetally.llm.warc_writer import GZIP_SUFFIX, PAGE_ID_FIELD, SUFFIX
 from leaguetally.operators.joins import join_back, spread
 from leaguetally.storage.folder import Folder
 from leaguetally.storage.paths import qualified
 from leaguetally.storage.scratch import materialise
 
 BLOCK_BYTES = 8 * 1024 * 1024
-READ_AHEAD_BYTES = 16 * 1024
-BLANK_LINE = b"\r\n\r\n"
-
-_HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:(?:[\w-]++:|[ \t])[^\r\n]*+\r\n)++)\r\n")
-_CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r", re.IGNORECASE)
+RECORDS_PER_BATCH = 128
 
 
 def read_warc(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The records of the folder's ``.warc`` files: ``path``, ``offset``, ``fields`` and ``payload``.
+    """The records of the folder's ``.warc`` and ``.warc.gz`` files: ``path``, ``offset``, ``fields`` and ``payload``.
 
     Field names are in lower case. The payload is the body of an HTTP message, or else the record's whole
     content. An empty file or folder has no records. A file that is cut off or damaged fails the job with
     its name and the offset, rather than losing the records after that place unnoticed.
     """
-    root, files = qualified(spark, folder), flat_files(spark, folder, SUFFIX)
+    root, files = qualified(spark, folder), flat_files(spark, folder, SUFFIX, GZIP_SUFFIX)
     exits = file_blocks(files, block_bytes).mapInArrow(partial(_exits, root), "path string, offset long, target long")
     most_blocks = files.agg(F.max(F.ceil(F.col("size") / block_bytes))).first()[0] or 1
     entries = _reachable(files.withColumn("offset", F.lit(0).cast("long")), exits, most_blocks - 1)
@@ -89,9 +86,8 @@ def _exits(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     folder, schema = Folder(root), pa.schema({"path": pa.string(), "offset": pa.int64(), "target": pa.int64()})
     for block in (row for batch in batches for row in batch.to_pylist()):
         with folder.open(block["path"]) as file:
-            data = _read_heads(file, block["start"], block["end"])
-        links = np.array(list(_candidates(data, block["end"] - block["start"])), np.int64).reshape(-1, 2)
-        offsets, successors = links.T + block["start"]
+            candidates = list(WarcBlock(file, block["path"], block["start"], block["end"]).candidates())
+        offsets, successors = np.array(candidates, np.int64).reshape(-1, 2).T
         following = np.minimum(np.searchsorted(offsets, successors), len(offsets) - 1)
         pointers = np.where(offsets[following] == successors, following, np.arange(len(offsets)))
         for _ in range(len(offsets).bit_length()):
@@ -100,53 +96,11 @@ def _exits(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch([[block["path"]] * leaves.sum(), offsets[leaves], successors[pointers][leaves]], schema)
 
 
-def _candidates(data: bytes, end: int) -> Iterator[tuple[int, int]]:
-    """Every offset before ``end`` at which a well-formed head stands, with its successor's."""
-    for magic in re.finditer(rb"WARC/1\.", data):
-        if magic.start() < end and (found := _head_at(data, magic.start())):
-            yield magic.start(), found[1]
-
-
-def _head_at(data: bytes, offset: int) -> tuple[re.Match, int] | None:
-    head = _HEAD.match(data, offset)
-    length = head and _CONTENT_LENGTH.search(head[0])
-    return (head, head.end() + int(length[1]) + len(BLANK_LINE)) if length else None
-
-
-def _read_heads(file: pa.NativeFile, start: int, end: int) -> bytes:
-    """A range of bytes, and enough beyond it to finish any head that begins inside."""
-    data, ahead = file.read_at(end - start + READ_AHEAD_BYTES, start), READ_AHEAD_BYTES
-    while data.find(BLANK_LINE, end - start) < 0 and start + len(data) < file.size():
-        ahead *= 2
-        data += file.read_at(ahead, start + len(data))
-    return data
-
-
 def _records(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder, fields = Folder(root), pa.map_(pa.string(), pa.string())
     schema = pa.schema({"path": pa.string(), "offset": pa.int64(), "fields": fields, "payload": pa.binary()})
     for span in (row for batch in batches for row in batch.to_pylist()):
         with folder.open(span["path"]) as file:
-            yield pa.RecordBatch.from_pylist(list(_walk(file, span["path"], span["offset"], span["end"])), schema)
-
-
-def _walk(file: pa.NativeFile, path: str, start: int, end: int) -> Iterator[dict]:
-    """The records from a verified boundary up to the last that begins before ``end``."""
-    data, at = _read_heads(file, start, end), 0
-    while start + at < end:
-        head, successor = _head_at(data, at) or (None, at)
-        if len(data) < successor <= file.size() - start:
-            data += file.read_at(successor - len(data), start + len(data))
-        if not head or data[successor - len(BLANK_LINE) : successor] != BLANK_LINE:
-            raise ValueError(f"{path} has no whole WARC record at byte {start + at}")
-        fields, content = _fields(head[1]), data[head.end() : successor - len(BLANK_LINE)]
-        if fields.get("content-type", "").startswith("application/http"):
-            content = content.partition(BLANK_LINE)[2]
-        yield {"path": path, "offset": start + at, "fields": fields, "payload": content}
-        at = successor
-
-
-def _fields(lines: bytes) -> dict[str, str]:
-    unfolded = re.sub(r"\r\n[ \t]+", " ", lines.decode(errors="replace"))
-    pairs = (line.partition(":") for line in unfolded.split("\r\n") if line)
-    return {name.lower(): value.strip(" \t") for name, _, value in pairs}
+            records = WarcBlock(file, span["path"], span["offset"], span["end"]).records()
+            while some := list(itertools.islice(records, RECORDS_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, schema)

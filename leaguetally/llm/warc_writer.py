@@ -1,6 +1,8 @@
 """Write web pages as WARC 1.1 archives, storing a repeated payload only once."""
 
+import gzip
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,18 +13,20 @@ from leaguetally.llm.flat_files import write_flat_files
 from leaguetally.operators.joins import lookup_join
 from leaguetally.storage.scratch import materialise
 
-SUFFIX = ".warc"
+SUFFIX, GZIP_SUFFIX = ".warc", ".warc.gz"
 PAGE_ID_FIELD = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 
-def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, date: str = UNKNOWN_DATE) -> None:
+def write_warc(
+    pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, date: str = UNKNOWN_DATE, compress: bool = False
+) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` into a new or empty folder.
 
     Of equal payloads with at least ``min_revisit_bytes``, the largest ``page_id`` gets the response
     record and the others revisit it. A null html is an empty payload, a null url is ``about:blank``, a
-    null id is the smallest, and a repeated row is written again as the same record.
+    null id is the smallest, and a repeated row is written again as the same record. No rows give no files.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     captures = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
@@ -35,7 +39,7 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, dat
     marked = lookup_join(captures, materialise(repeated.drop("captures")), ["digest"], ["page_id"], "left")
     # A fixed order lets a task that is run twice write the same bytes.
     records = marked.select("page_id", _record(date).alias("record")).sortWithinPartitions("page_id", "record")
-    write_flat_files(records, folder, SUFFIX, _concatenate)
+    write_flat_files(records, folder, GZIP_SUFFIX if compress else SUFFIX, partial(_concatenate, compress))
 
 
 def _record(date: str) -> Column:
@@ -71,7 +75,8 @@ def _record_id(page_id: str) -> Column:
     return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+def _concatenate(compress: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    pack = partial(gzip.compress, compresslevel=6, mtime=0) if compress else bytes
     for batch in batches:
         for records in byte_slices(batch["record"]):
-            yield b"".join(records.to_pylist())
+            yield b"".join(map(pack, records.to_pylist()))

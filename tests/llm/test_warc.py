@@ -1,6 +1,8 @@
 """WARC files come back exactly, wherever the blocks are cut. The records and the damage are made up for the tests."""
 
+import gzip
 import hashlib
+from functools import partial
 
 import pytest
 from pyspark.errors import PythonException
@@ -19,15 +21,15 @@ def record(content: bytes, length: int | None = None) -> bytes:
     return head.encode() + content + b"\r\n\r\n"
 
 
-@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
-def test_pages_come_back_with_repeats_as_revisits(spark, tmp_path, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes, compress", [(joins.BROADCAST_BYTES, False), (0, True)])
+def test_pages_come_back_with_repeats_as_revisits(spark, tmp_path, monkeypatch, broadcast_bytes, compress):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     large, small, quoting = "é" * 500, "x" * 999, (record(b"quoted") * 3).decode()
     htmls = {1: large, 2: large, 3: large, None: large, 4: small, 5: small, 6: None, 7: "", 8: quoting, 9: "y" * 2**21}
     urls = {4: "http://a.example/\r\n\r\nContent-Length: 0", 5: "http://a.example/" + "long" * 20_000}
     pages = [(page_id, urls.get(page_id), html) for page_id, html in htmls.items()]
     pages += pages[1:3]
-    write_warc(with_clashes(spark.createDataFrame(pages, PAGES)), str(tmp_path))
+    write_warc(with_clashes(spark.createDataFrame(pages, PAGES)), str(tmp_path), compress=compress)
     records = read_warc(spark, str(tmp_path), block_bytes=50_000)
 
     expected = []
@@ -35,7 +37,8 @@ def test_pages_come_back_with_repeats_as_revisits(spark, tmp_path, monkeypatch,
         payload, kind = (html or "").encode(), ("revisit", 3) if html == large and page_id != 3 else ("response", None)
         expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
     assert_same_rows(page_inventory(records), expected)
-    assert b"".join(path.read_bytes() for path in tmp_path.iterdir()).count(large.encode()) == 2
+    written = b"".join(path.read_bytes() for path in tmp_path.iterdir())
+    assert (gzip.decompress(written) if compress else written).count(large.encode()) == 2
 
 
 @pytest.mark.parametrize("block_bytes", [7, 150, 10**6])
@@ -56,6 +59,13 @@ def test_records_inside_payloads_are_rejected(spark, tmp_path, block_bytes):
     assert found[0].fields["note"] == "two lines"
 
 
+def test_gzip_members_inside_payloads_are_rejected(spark, tmp_path):
+    stored = partial(gzip.compress, compresslevel=0)
+    contents = [stored(record(b"quoted")) * 9, b"x" * 100_000, b"\x1f\x8b\x08"]
+    (tmp_path / "one.warc.gz").write_bytes(b"".join(stored(record(content)) for content in contents))
+    assert [row.payload for row in read_warc(spark, str(tmp_path), 700).orderBy("offset").collect()] == contents
+
+
 @pytest.mark.parametrize("content", [record(b"a") + record(b"b" * 300)[:-9], record(b"a") + b"?" * 200 + record(b"b")])
 def test_a_broken_chain_fails_the_job(spark, tmp_path, content):
     (tmp_path / "broken.warc").write_bytes(content)

@@ -24,7 +24,7 @@ from leaguetally.operators.reports import season_lines
 from leaguetally.operators.standings import STANDINGS_SCHEMA, rank_teams, total_detail
 from leaguetally.sources.tables import read_table
 from leaguetally.sources.workbooks import Workbooks, open_workbooks
-from leaguetally.storage.league_folders import FileNames, LeagueFolders, archive_path
+from leaguetally.storage.league_folders import FileNames, LeagueFolders, LeagueListing, archive_path
 from leaguetally.storage.scratch import materialise, new_folder
 from leaguetally.storage.slices import SliceTable
 
@@ -66,11 +66,12 @@ class LiveSeason:
             "run_id": F.lit(int(f"{now:%H%M%S}")).cast("bigint"),
             "requested_at": F.lit(now.isoformat()).cast("timestamp_ntz"),
         }
-        return self.run(self.folders.listing().saves().filter(F.col("week").isNull()).withColumns(request))
+        listing = self.folders.listing()
+        return self.run(listing.saves().filter(F.col("week").isNull()).withColumns(request), listing)
 
-    def run(self, requests: DataFrame) -> DataFrame:
+    def run(self, requests: DataFrame, listing: LeagueListing | None = None) -> DataFrame:
         """Serve at most one `REQUEST` per league from the workbook in its folder, and return those served."""
-        listing = self.folders.listing()
+        listing = listing or self.folders.listing()
         self.forms.save(listing, under_way=self.history.read())
         in_place = listing.saves().filter(F.col("week").isNull()).select("league_id", "saved_at", "path")
         opened = open_workbooks(listing.workbooks(in_place.join(requests.select(REQUEST), "league_id")))

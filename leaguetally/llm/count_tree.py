@@ -14,8 +14,9 @@ from typing import NamedTuple
 import numpy as np
 
 FANOUT = 8
-TOKENS_PER_GROUP = 2
-MIN_GROUPS, MAX_GROUPS = 16, 512
+TOKENS_PER_GROUP = 4
+MIN_GROUPS = 128
+MAX_DIMENSIONS = 512
 PROBES_PER_BATCH = 32
 
 
@@ -29,10 +30,23 @@ class CountTree(NamedTuple):
     levels: list[tuple[np.ndarray, np.ndarray]]
 
 
-def count_vectors(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """A point for each set of hashed tokens. Larger sets get more groups, as they need to be told apart."""
-    groups = min(max(sum(map(len, sets)) // (len(sets) * TOKENS_PER_GROUP), MIN_GROUPS), MAX_GROUPS)
-    return np.array([np.bincount((tokens % groups).astype(np.intp), minlength=groups) for tokens in sets], np.int32)
+def count_vector(tokens: np.ndarray) -> np.ndarray:
+    """A set's counts, a byte each. A larger set needs more groups to be told apart; their number is a power of two."""
+    groups = max(1 << (len(tokens) // (2 * TOKENS_PER_GROUP)).bit_length(), MIN_GROUPS)
+    while (counts := np.bincount(tokens.view(np.int64) & (groups - 1), minlength=groups)).max() > 255:
+        groups *= 2
+    return counts.astype(np.uint8)
+
+
+def as_points(vectors: Sequence[np.ndarray], most_dimensions: int = MAX_DIMENSIONS) -> np.ndarray:
+    """Count vectors brought to one length by merging groups."""
+    dimensions = min(most_dimensions, *map(len, vectors))
+    return np.array([vector.reshape(-1, dimensions).sum(0, np.int32) for vector in vectors])
+
+
+def overlap_bound(one: np.ndarray, other: np.ndarray) -> int:
+    """The most tokens that the sets of two count vectors can share, judged by all the groups that both have."""
+    return int(as_points([one, other], len(one)).min(0).sum())
 
 
 def build_tree(points: np.ndarray, members: np.ndarray) -> CountTree:

@@ -1,16 +1,13 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, by count-vector R-trees.
 
-Documents with equal sets are one class, and only its representative goes on. `jaccard_routing` deals the
-representatives into cells without separating any similar pair, and cells are cut into tiles of bounded
-size. In each tile an R-tree over count vectors proposes pairs, which are verified on the sets themselves.
-
-A crowded cell is first joined tile by tile, each with the cell's pivot. Members that thereby connect to
-the pivot are in one component already, so only the remaining ones meet the other tiles. A huge group
-of near copies thus costs work in proportion to its size, and its pairs are never listed.
+Documents with equal sets are one class, and only its representative goes on. `jaccard_routing` deals their
+count vectors into cells without separating any similar pair, and there R-trees find the pairs whose bound
+on the overlap is high enough. Those survivors connect documents into clusters. Only then do texts move,
+each to its one cluster, where the surviving pairs are verified on the sets themselves.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,16 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguetally.llm.corpus import join_measured, one_row_per
-from leaguetally.llm.count_tree import build_tree, count_vectors, search_tree
+from leaguetally.llm.count_tree import count_vector, overlap_bound
 from leaguetally.llm.jaccard_routing import cell_members, signatures
+from leaguetally.llm.jaccard_tiles import Overlap, TileJoin, link_cells
 from leaguetally.llm.shingles import shingle_sets
 from leaguetally.operators.graphs import connected_components
-from leaguetally.operators.joins import join_back, spread
+from leaguetally.operators.joins import join_back
 from leaguetally.storage.scratch import materialise
 
 TILE_DOCUMENTS = 256
-# A long document takes one of a tile's places for every so many shingles.
-SHINGLES_PER_PLACE = 4096
 
 
 class JaccardJoin(NamedTuple):
@@ -38,13 +34,6 @@ class JaccardJoin(NamedTuple):
     links: DataFrame
 
 
-class _Rule(NamedTuple):
-    width: int
-    threshold: Fraction
-    tile_documents: int
-    every_pair: bool
-
-
 def jaccard_pairs(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_documents: int = TILE_DOCUMENTS
 ) -> JaccardJoin:
@@ -54,7 +43,7 @@ def jaccard_pairs(
     by 58-bit hashes. The representative is the smallest id with the same set. A document without words
     or without an id is linked with nothing. Rows that share an id are one document, the greatest text.
     """
-    members, links = _join(docs, _rule(width, threshold, tile_documents, every_pair=True))
+    members, links = _join(docs, width, threshold, tile_documents, every_pair=True)
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity")
     return JaccardJoin(members, ordered.distinct())
 
@@ -66,7 +55,7 @@ def jaccard_components(
 
     A document that is linked with nothing is its own component.
     """
-    members, links = _join(docs, _rule(width, threshold, tile_documents, every_pair=False))
+    members, links = _join(docs, width, threshold, tile_documents, every_pair=False)
     components = connected_components(links).toDF("representative", "component")
     labelled = members.join(components, "representative", "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("component", "representative").alias("component_id"))
@@ -81,30 +70,23 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return join_measured(docs, materialise(later.select("doc_id")), ["doc_id"], "anti")
 
 
-def _rule(width: int, threshold: float, tile_documents: int, every_pair: bool) -> _Rule:
+def _join(docs: DataFrame, width: int, threshold: float, tile_documents: int, every_pair: bool) -> JaccardJoin:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must lie in (0, 1] and a shingle have a word at least")
-    return _Rule(width, Fraction(threshold).limit_denominator(1_000_000), tile_documents, every_pair)
-
-
-def _join(docs: DataFrame, rule: _Rule) -> JaccardJoin:
+    least = Fraction(threshold).limit_denominator(1_000_000)
     texts = one_row_per(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
-    signed = signatures(texts, rule.width, rule.threshold)
+    signed = signatures(texts, width, least)
     members = materialise(_classes(signed))
+    sizes = members.select("doc_id", "n_shingles")
+
     copies = members.filter(F.col("doc_id") != F.col("representative")).select("doc_id")
-    cells = cell_members(join_measured(signed.dropna(subset="doc_id"), copies, ["doc_id"], "anti"))
-    places = members.select("doc_id", F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE).alias("places"))
-    tiled = _in_tiles(cells.join(places, "doc_id"), rule)
+    cells = cell_members(join_measured(signed.dropna(subset="doc_id"), copies, ["doc_id"], "left_anti"))
+    counts = signed.select("doc_id", F.col("counts").alias("content"))
+    survivors = link_cells(cells.join(sizes, "doc_id"), counts, TileJoin(_read_counts, least, tile_documents))
 
-    links = _link(_own_tiles(tiled), texts, rule)
-    loose = tiled.filter((F.col("tiles") > 1) & (F.col("doc_id") != F.col("cell")))
-    if loose.isEmpty():
-        return JaccardJoin(members, links)
-    if not rule.every_pair:
-        settled = links.filter(F.col("b") == F.col("cell")).select("cell", F.col("a").alias("doc_id"))
-        loose = loose.join(settled, ["cell", "doc_id"], "anti")
-    visitors = _in_tiles(loose.select("cell", "doc_id", "places"), rule)
-    return JaccardJoin(members, links.union(_link(_visited_tiles(tiled, visitors), texts, rule)))
+    verify = TileJoin(partial(_read_texts, width), least, tile_documents, every_pair)
+    clusters = _clusters(survivors).join(sizes, "doc_id")
+    return JaccardJoin(members, link_cells(clusters, texts.toDF("doc_id", "content"), verify))
 
 
 def _classes(signed: DataFrame) -> DataFrame:
@@ -114,62 +96,23 @@ def _classes(signed: DataFrame) -> DataFrame:
     return join_back(signed, firsts, ["fingerprint"]).select("doc_id", "n_shingles", representative)
 
 
-def _in_tiles(members: DataFrame, rule: _Rule) -> DataFrame:
-    """Add the number of ``tiles`` that a member's cell needs, and the member's own ``tile``."""
-    members = materialise(members)
-    counts = members.groupBy("cell").agg(F.ceil(F.sum("places") / rule.tile_documents).alias("tiles"))
-    return materialise(join_back(members, counts, ["cell"]).withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles")))
-
-
-def _own_tiles(tiled: DataFrame) -> DataFrame:
-    """Seat each member in its own tile and the pivot in all, both to be indexed and to probe."""
-    tiles = F.when(F.col("doc_id") == F.col("cell"), F.sequence(F.lit(0), F.col("tiles") - 1))
-    seats = tiled.select("cell", F.explode(tiles.otherwise(F.array("tile"))).alias("tile"), "doc_id")
-    return seats.withColumns({"party": F.lit(0), "indexed": F.lit(True), "probing": F.lit(True)})
-
-
-def _visited_tiles(tiled: DataFrame, visitors: DataFrame) -> DataFrame:
-    """Seat each party of visitors, to probe, beside each tile of its cell, to be indexed."""
-    visitors = visitors.withColumnsRenamed({"tile": "party", "tiles": "parties"})
-    hosts = join_back(tiled, visitors.select("cell", "parties").distinct(), ["cell"], "inner")
-    guests = join_back(visitors, tiled.select("cell", "tiles").distinct(), ["cell"], "inner")
-    hosts = hosts.withColumns({"party": F.explode(F.sequence(F.lit(0), F.col("parties") - 1)), "indexed": F.lit(True)})
-    guests = guests.withColumns({"tile": F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)), "indexed": F.lit(False)})
-    seats = hosts.unionByName(guests).select("cell", "tile", "party", "doc_id", "indexed")
-    return materialise(seats.withColumn("probing", ~F.col("indexed")))
-
-
-def _link(seats: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
-    """Join each tile. Texts travel instead of sets, since they are half the size."""
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        schema = pa.schema({"cell": pa.int64(), "a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
-        return pa.Table.from_pylist(list(_tile_links(tile, rule)), schema)
-
-    key = ["cell", "tile", "party"]
-    tiles = spread(join_measured(texts, seats, ["doc_id"]), *key).groupBy(key)
-    return materialise(tiles.applyInArrow(link_tile, "cell long, a long, b long, similarity double"))
-
-
-def _tile_links(tile: pa.Table, rule: _Rule) -> Iterator[dict]:
-    """Every similar pair, or else each member with the head of its component: the pivot or the smallest id."""
-    cell, ids = tile["cell"][0].as_py(), tile["doc_id"].to_pylist()
-    indexed, probing = tile["indexed"].to_numpy(), tile["probing"].to_numpy()
-    sets = list(shingle_sets(tile["text"].combine_chunks(), rule.width))
-    points = count_vectors(sets)
-    tree = build_tree(points, np.flatnonzero(indexed))
-
-    heads = list(ids)
-    for left, right in search_tree(tree, points, np.flatnonzero(probing), rule.threshold):
-        if heads[left] == heads[right] or (probing[right] and right < left):
-            continue
-        overlap = int(np.count_nonzero(sets[right].take(sets[right].searchsorted(sets[left]), mode="clip") == sets[left]))
-        union = len(sets[left]) + len(sets[right]) - overlap
-        if overlap * rule.threshold.denominator < union * rule.threshold.numerator:
-            continue
-        if rule.every_pair:
-            yield {"cell": cell, "a": ids[left], "b": ids[right], "similarity": overlap / union}
-        else:
-            kept, merged = sorted((heads[left], heads[right]), key=lambda head: (head != cell, head))
-            heads = [kept if head == merged else head for head in heads]
-    yield from ({"cell": cell, "a": own, "b": head} for own, head in zip(ids, heads) if own != head)
+def _clusters(survivors: DataFrame) -> DataFrame:
+    """The components of the surviving links as cells, each with its most linked document as the pivot."""
+    components = materialise(connected_components(survivors))
+    linked = survivors.groupBy(F.col("b").alias("node")).count().join(components, "node")
+    pivots = linked.groupBy("component").agg(F.max_by("node", F.struct("count", "node")).alias("cell"))
+    return join_back(components, pivots, ["component"]).select("cell", F.col("node").alias("doc_id"))
+
+
+def _read_counts(contents: pa.Array) -> tuple[list[np.ndarray], Overlap]:
+    vectors = [np.frombuffer(counts, np.uint8) for counts in contents.to_pylist()]
+    return vectors, lambda left, right: overlap_bound(vectors[left], vectors[right])
+
+
+def _read_texts(width: int, contents: pa.Array) -> tuple[list[np.ndarray], Overlap]:
+    sets = list(shingle_sets(contents, width))
+
+    def overlap(left: int, right: int) -> int:
+        return int(np.count_nonzero(sets[right].take(sets[right].searchsorted(sets[left]), mode="clip") == sets[left]))
+
+    return list(map(count_vector, sets)), overlap

@@ -2,7 +2,7 @@
 
 Under any one order of all shingles, two such sets share a shingle among their first few. A document
 therefore goes to the cell of each of its leading shingles that leads another document too. The order
-puts rare shingles first, so boilerplate brings no documents together, and most need no cell at all.
+puts rare shingles first, so boilerplate brings no documents together.
 """
 
 import math
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguetally.llm.batches import sum_over_batches
+from leaguetally.llm.count_tree import count_vector
 from leaguetally.llm.shingles import shingle_sets
 from leaguetally.storage.scratch import materialise
 
@@ -25,11 +26,11 @@ SKETCH_CELLS = 1 << 20
 
 
 def signatures(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each ``doc_id`` with ``n_shingles``, a 128-bit ``fingerprint`` of its set and its ``leading`` shingles."""
+    """Each ``doc_id`` with ``n_shingles``, a ``fingerprint`` of its set, its ``counts`` and ``leading`` shingles."""
     counts = sum_over_batches(texts.select("text"), partial(_count_shingles, width), SKETCH_CELLS)
     # Most counters hold only rare shingles. They share the lowest level, within which long shingles lead.
     levels = np.log2(1 + counts / (1.5 * np.median(counts) + 4)).astype(np.uint8)
-    schema = "doc_id long, n_shingles long, fingerprint binary, leading array<long>"
+    schema = "doc_id long, n_shingles long, fingerprint binary, counts binary, leading array<long>"
     return materialise(texts.mapInArrow(partial(_sign, width, threshold, levels), schema))
 
 
@@ -61,18 +62,20 @@ def _sign(
     width: int, threshold: Fraction, levels: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, fingerprints, leading = [], [], []
+        sizes, fingerprints, counts, leading = [], [], [], []
         for shingles in shingle_sets(batch["text"], width):
             may_lack = len(shingles) - math.ceil(threshold * len(shingles))
             rarest = np.argsort(levels[_counters(shingles)], kind="stable")[: may_lack + 1]
             sizes.append(len(shingles))
             fingerprints.append(xxhash.xxh3_128_digest(shingles))
+            counts.append(count_vector(shingles).tobytes())
             leading.append(shingles[rarest].view(np.int64))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_shingles": pa.array(sizes, pa.int64()),
                 "fingerprint": pa.array(fingerprints, pa.binary()),
+                "counts": pa.array(counts, pa.binary()),
                 "leading": pa.array(leading, pa.list_(pa.int64())),
             }
         )

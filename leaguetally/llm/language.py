@@ -19,6 +19,7 @@ from leaguetally.operators.joins import lookup_join
 from leaguetally.storage.scratch import materialise
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 WINDOW_BYTES = 64
 WINDOWS_PER_BATCH = 1024
 
@@ -75,13 +76,18 @@ def language_spans(text: Column, model: LanguageModel) -> Column:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, min_certainty: float = 0.5) -> DataFrame:
-    """The rows whose ``text`` is in one or several learned languages, each judged alone, with all their columns."""
+    """The rows whose ``text`` is in one or several learned languages, each judged alone, with all their columns.
+
+    A model that has learned nothing can tell nothing apart, and rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(LETTER))
     verdict = language_of(F.col("text"), model)
     return docs.filter((verdict["lang_pred"] != UNDETERMINED) & (verdict["certainty"] >= min_certainty))
 
 
 def _readable_bytes(text: Column) -> Column:
-    return F.when(text.rlike(r"\p{L}"), text).otherwise("").cast("binary")
+    return F.when(text.rlike(LETTER), text).otherwise("").cast("binary")
 
 
 def _sample_windows(docs: DataFrame, max_windows: int, seed: int) -> DataFrame:

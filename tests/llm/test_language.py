@@ -67,6 +67,7 @@ def test_odd_texts_and_the_whole_of_a_long_one(spark, model):
 
     kept = keep_known_languages(docs, model)
     assert kept.columns == docs.columns and kept.count() == 6
+    assert keep_known_languages(documents(spark, []), model).isEmpty()
 
 
 def test_spans_show_where_the_language_changes(spark, model):
@@ -89,4 +90,4 @@ def test_the_model_does_not_depend_on_partitioning(examples, model):
 def test_without_examples_every_text_is_undetermined(spark):
     model = fit_language_model(documents(spark, []))
     assert tuple(documents(spark, [(1, "kari")]).select(language_of(F.col("text"), model)).first()[0]) == ("und", 0, 0)
-    assert keep_known_languages(documents(spark, []), model).isEmpty()
+    assert keep_known_languages(documents(spark, [(1, "kari"), (2, "12"), (3, None)]), model).count() == 1

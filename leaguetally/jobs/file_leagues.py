@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from leaguetally.form import TEAM, TEAM_WEEK, TWO_STATEMENTS, SplitRule
 from leaguetally.jobs.saved_forms import SavedForms
 from leaguetally.jobs.weeks import check_week, weekly_archives
-from leaguetally.operators.keys import newest_key
 from leaguetally.operators.reports import result_lines
 from leaguetally.operators.standings import rank_teams, total_detail
 from leaguetally.sources.results import attach_published, published_records, with_published_week

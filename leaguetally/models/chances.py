@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguetally.form import FREE_TEXT_QUESTIONS, LEAGUE_QUESTION, LEAGUE_WEEK, QUESTIONS, TEAM, TEAM_WEEK, number_of
@@ -246,7 +246,7 @@ def _chances_in_block(scenarios: int, teams: pa.Table, weeks: pa.Table) -> pa.Ta
         figures = {
             "week": pa.repeat(week["week"], len(teams)),
             "score": scores,
-            "expected_score": expected.round(SCORE_DECIMALS),
+            "expected_score": expected,
             "win_chance": np.bincount(contenders[winners], 1 / sharers[won], len(teams)) / scenarios,
         }
         tables.append(pa.table({**{name: teams[name] for name in TEAM}, **figures}))

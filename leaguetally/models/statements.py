@@ -77,15 +77,8 @@ def _repaired(answers: DataFrame, accepted: DataFrame) -> DataFrame:
     uses = typed.select("text", F.posexplode("typed").alias("place", "word"))
     looked_up = lookup_join(uses, materialise(_dictionary(uses, accepted)), ["word"], ["text"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "meant", "is_name")))
-    repaired = typed.join(looked_up.groupBy("text").agg(in_order.alias("readings")), "text")
-
-    def reading(word: Column, found: Column) -> Column:
-        """A word is no slip for a name that the answer also spells out: ``Well, Dell wins``."""
-        is_no_slip = found["is_name"] & (found["meant"] != word) & F.array_contains("typed", found["meant"])
-        return F.when(is_no_slip, found.withField("meant", word).withField("is_name", F.lit(False))).otherwise(found)
-
-    readings = repaired.select("answer", "typed", F.zip_with("typed", "readings", reading).alias("readings"))
-    return readings.select("answer", "typed", F.col("readings.meant").alias("said"), "readings.is_name")
+    repaired = looked_up.groupBy("text").agg(in_order["meant"].alias("said"), in_order["is_name"].alias("is_name"))
+    return typed.join(repaired, "text").drop("text")
 
 
 def _dictionary(uses: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -104,9 +97,11 @@ def _dictionary(uses: DataFrame, accepted: DataFrame) -> DataFrame:
     doubtful = known.filter(F.col("is_name").isNull() & ~is_negative(F.col("word")) & (F.length("word") <= longest + 1))
     stumps = F.explode(F.transform(F.sequence(F.lit(1), F.length("word") + 1), without_letter))
     rivals = usual.withColumn("stump", stumps).toDF("rival", "rival_count", "names", "stump")
+    # Short words that merely rhyme, like "sell" and "Dell", are different words.
+    rhymes = (F.length("rival") == SHORTEST_REPAIR) & (F.substr("word", F.lit(2)) == F.substr("rival", F.lit(2)))
     repairs = (
         join_back(doubtful.withColumn("stump", stumps), rivals, ["stump"], "inner")
-        .filter(F.col("rival_count") >= SLIP_RATIO * F.col("count"))
+        .filter((F.col("rival_count") >= SLIP_RATIO * F.col("count")) & ~rhymes)
         .groupBy("word")
         .agg(F.min("rival").alias("rival"), F.max("rival").alias("last_rival"), F.max("names").alias("names"))
         .filter(F.col("rival") == F.col("last_rival"))

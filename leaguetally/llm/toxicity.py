@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguetally.llm.folding import folded_words
-from leaguetally.storage.scratch import materialise
 
 THRESHOLD = 0.5
 # Added to every length, so that one weak match does not condemn a text of a few words.

@@ -73,9 +73,8 @@ class FileLeagues:
         return self._grade_and_publish(listing.workbooks(due), published, today)
 
     def _grade_and_publish(self, workbooks: DataFrame, published: DataFrame, today: date | None) -> DataFrame:
-        opened = open_workbooks(workbooks)
-        lines = materialise(opened.full_lines())
-        standings = rank_teams(total_detail(self.forms.publish_detail(lines, opened.layouts(lines))))
+        lines = materialise(open_workbooks(workbooks).full_lines())
+        standings = rank_teams(total_detail(self.forms.publish_detail(lines)))
         report = materialise(attach_published(standings, published_records(published)))
         archives = weekly_archives(_published_weeks(published), self.names, today)
         self.folders.write_results(result_lines(report), archives)

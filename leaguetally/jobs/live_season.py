@@ -104,8 +104,7 @@ class LiveSeason:
             return
         requests = materialise(self._with_files(requests))
         lines = materialise(opened.full_lines(opened.saves.join(requests, SAVE, "left_semi")))
-        last_lines = lines.join(requests.filter(F.col("turn") == F.col("turns")), SAVE, "left_semi")
-        self.forms.publish_detail(last_lines, opened.layouts(last_lines))
+        self.forms.publish_detail(lines.join(requests.filter(F.col("turn") == F.col("turns")), SAVE, "left_semi"))
 
         standings = materialise(self._standings(requests, lines))
         self._publish(requests, standings)

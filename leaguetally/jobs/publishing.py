@@ -39,10 +39,9 @@ def publish_scored_detail(spark: SparkSession, data_dir: str, storage: str | Non
     lines = materialise(newest_key(materialise(opened.full_lines())))
     exports = read_table(spark, data_dir, "form_exports").filter(has_records(F.col("csv_text")))
     questions = build_catalog(export_question_headers(exports)).select(*LEAGUE_QUESTION)
-    sheet = materialise(detail_sheet(lines, opened.layouts(lines), questions))
+    sheet = materialise(detail_sheet(lines, questions))
     detail = grade_entries(materialise(export_entries(exports)), sheet)
-    headers = detail_headers(opened.layouts(lines).join(sheet, "league_id", "left_semi"))
-    LeagueFolders(spark, storage or new_folder(spark)).write_details(headers, detail_records(detail))
+    LeagueFolders(spark, storage or new_folder(spark)).write_details(detail_headers(sheet), detail_records(detail))
     whose = [*KEY_QUESTION, "team", "pay_type", "answer"]
     return detail.select(*whose, *RULING, "extra_names", "extra_values", "correct", "score")
 

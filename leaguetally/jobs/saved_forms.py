@@ -62,9 +62,9 @@ class SavedForms:
         self.responses.replace(long_responses(export_entries(exports), self.rule), clear=fresh)
         self._forms.replace(fresh.join(catalog, "league_id", "left"))
 
-    def publish_detail(self, lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    def publish_detail(self, lines: DataFrame) -> DataFrame:
         """Grade against one workbook per league, replace those leagues' detail files, and return the detail."""
-        sheet = materialise(detail_sheet(lines, layouts, self.questions()))
+        sheet = materialise(detail_sheet(lines, self.questions()))
         detail = grade_responses(self.responses.read(), sheet)
-        self.folders.write_details(detail_headers(layouts.join(sheet, "league_id", "semi")), detail_records(detail))
+        self.folders.write_details(detail_headers(sheet), detail_records(detail))
         return detail

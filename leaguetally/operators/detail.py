@@ -3,23 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaguetally.form import LEAGUE_WEEK, RULING
+from leaguetally.form import KEY_QUESTION, LEAGUE_WEEK, RULING
 from leaguetally.functions.csv_text import join_fields, quote
-from leaguetally.operators.grading import mark_sheet
 
 ANSWER_HEADERS = {"question_number": "questionNumber", "team": "team", "pay_type": "payType", "answer": "answer"}
 MARK_HEADERS = ["correct", "score"]
 
 
-def detail_sheet(lines: DataFrame, layouts: DataFrame, questions: DataFrame) -> DataFrame:
-    """A `mark_sheet` from a workbook's `full_lines` and `layouts`, which carries the key's other columns.
+def detail_sheet(lines: DataFrame, questions: DataFrame) -> DataFrame:
+    """A `mark_sheet` from the `full_lines` of one workbook per league, which carries the key's other columns.
 
-    ``extra_names`` and ``extra_values`` hold those that grading does not use. ``key_fields`` is all but
-    the question number as CSV, made here once for each line rather than for each answer.
+    ``extra_names`` and ``extra_values`` hold those that grading does not use. ``key_fields`` is all but the
+    question number as CSV, made here once for each line rather than for each answer, under the ``header``.
     """
 
     def cell(column: Column) -> Column:
-        return F.try_element_at("cells", column["column_no"])
+        return F.try_element_at("cells", column["column_no"])["text"]
 
     def as_graded(column: Column) -> Column:
         typed = (F.when(column["field"] == name, F.col(name).cast("string")) for name in RULING)
@@ -27,15 +26,21 @@ def detail_sheet(lines: DataFrame, layouts: DataFrame, questions: DataFrame) ->
 
     extras = F.filter("columns", lambda column: column["field"].isNull())
     shown = F.when(F.size(_shown_columns()) > 0, join_fields(F.transform(_shown_columns(), as_graded)))
-    described = {"extra_names": extras["column_name"], "extra_values": F.transform(extras, cell), "key_fields": shown}
-    sheet = mark_sheet(lines, questions).join(layouts.select(*LEAGUE_WEEK, "columns"), LEAGUE_WEEK)
-    return sheet.withColumns(described).select(*LEAGUE_WEEK, "question_number", *RULING, *described)
-
-
-def detail_headers(layouts: DataFrame) -> DataFrame:
-    """Each league's header ``line``."""
     names = F.concat(F.lit(list(ANSWER_HEADERS.values())), _shown_columns()["column_name"], F.lit(MARK_HEADERS))
-    return layouts.select("league_id", join_fields(names).alias("line"))
+    described = {
+        "extra_names": extras["column_name"],
+        "extra_values": F.transform(extras, cell),
+        "key_fields": shown,
+        "header": join_fields(names),
+    }
+    layouts = lines.select(*LEAGUE_WEEK, "columns").distinct()
+    sheet = layouts.join(questions, "league_id").join(lines.drop("columns"), KEY_QUESTION, "left")
+    return sheet.withColumns(described).select(*KEY_QUESTION, *RULING, *described)
+
+
+def detail_headers(sheet: DataFrame) -> DataFrame:
+    """Each league's header ``line``."""
+    return sheet.select("league_id", F.col("header").alias("line")).distinct()
 
 
 def detail_records(detail: DataFrame) -> DataFrame:

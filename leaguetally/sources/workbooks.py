@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguetally.form import LEAGUE_WEEK
@@ -64,28 +64,26 @@ class Workbooks:
 
     def key_lines(self, saves: DataFrame | None = None) -> DataFrame:
         """One typed key line per filled row of the given saves, by default the current ones."""
-        return self.full_lines(saves).drop("cells")
+        return self.full_lines(saves).drop("cells", "columns")
 
     def full_lines(self, saves: DataFrame | None = None) -> DataFrame:
-        """The `key_lines`, each with the text of all its ``cells`` by column number."""
+        """The `key_lines`, each with all its ``cells`` by column number and with its sheet's named ``columns``.
+
+        A column has a ``column_no``, a ``column_name``, and the ``field`` of the line that it gives, if any.
+        """
         saves = self.current_saves() if saves is None else saves
-        body = self._body().join(saves.select(*WORKBOOK), WORKBOOK, "left_semi")
-        named = body.join(self.key_columns(), [*WORKBOOK, "column_no"], "left")
-        typed = {"points": _number(), "included": _flag(), "multiple_answers": _flag()}
-        fields = (
-            F.max(F.when(F.col("column_name") == header, typed.get(name, F.col("text")))).alias(name)
-            for header, name in KEY_HEADERS.items()
+        filled = F.sort_array(F.collect_list(F.struct("column_no", F.struct("kind", "text").alias("value"))))
+        header = F.max(F.when(F.col("sheet_row") == 1, F.col("filled"))).over(Window.partitionBy(*WORKBOOK))
+        rows = (
+            self.cells.join(saves.select(*WORKBOOK), WORKBOOK, "left_semi")
+            .repartition(*WORKBOOK)
+            .groupBy(*WORKBOOK, "sheet_row")
+            .agg(filled.alias("filled"))
+            .withColumn("header", F.coalesce(header, F.array()))
+            .filter(F.col("sheet_row") > 1)
+            .withColumns({"cells": F.map_from_entries("filled"), "columns": F.transform("header", _named_column)})
         )
-        cells = F.map_from_entries(F.collect_list(F.struct("column_no", "text"))).alias("cells")
-        return named.groupBy(*WORKBOOK, "sheet_row").agg(*fields, cells)
-
-    def layouts(self, saves: DataFrame) -> DataFrame:
-        """The named ``columns`` of the given saves in sheet order, each with the ``field`` that it gives, if any."""
-        field = F.create_map(*(F.lit(name) for pair in KEY_HEADERS.items() for name in pair))[F.col("column_name")]
-        fields = self.key_columns().select(*WORKBOOK, "column_no", field.alias("field"))
-        named = self.headers().join(saves, WORKBOOK, "left_semi").join(fields, [*WORKBOOK, "column_no"], "left")
-        columns = F.sort_array(F.collect_list(F.struct("column_no", "column_name", "field")))
-        return named.groupBy(*WORKBOOK).agg(columns.alias("columns"))
+        return rows.select(*WORKBOOK, "sheet_row", *map(_field, KEY_HEADERS.values()), "cells", "columns")
 
     def column_types(self) -> DataFrame:
         """For every headed column, how many values of each kind it holds and the type that fits all."""
@@ -124,14 +122,23 @@ def last_save(saves: DataFrame) -> DataFrame:
     return first_per_group(saves, LEAGUE_WEEK, F.desc("saved_at"), F.desc("workbook_id"))
 
 
-def _number() -> Column:
-    text = F.col("text")
-    return F.when((F.col("kind") == NUMBER) | matches_whole(text, r"[0-9]+(\.[0-9]+)?"), text.try_cast("double"))
+def _named_column(cell: Column, index: Column) -> Column:
+    name = cell["value"]["text"]
+    fields = F.create_map(*(F.lit(text) for pair in KEY_HEADERS.items() for text in pair))
+    field = F.when(F.array_position("header.value.text", name) == index + 1, fields[name])
+    return F.struct(cell["column_no"].alias("column_no"), name.alias("column_name"), field.alias("field"))
 
 
-def _flag() -> Column:
-    text = F.col("text")
-    return F.when(matches_whole(text, "(?i)true|false"), text.try_cast("boolean"))
+def _field(name: str) -> Column:
+    column_no = F.get("columns.column_no", F.array_position("columns.field", name).cast("int") - 1)
+    cell = F.try_element_at("cells", column_no)
+    text = cell["text"]
+    if name == "points":
+        is_number = (cell["kind"] == NUMBER) | matches_whole(text, r"[0-9]+(\.[0-9]+)?")
+        return F.when(is_number, text.try_cast("double")).alias(name)
+    if name in ("included", "multiple_answers"):
+        return F.when(matches_whole(text, "(?i)true|false"), text.try_cast("boolean")).alias(name)
+    return text.alias(name)
 
 
 def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -146,8 +146,8 @@ def test_twins_are_found_however_many_blocks_a_league_has(spark):
         lambda q: (F.xxhash64(twin, q) % 3 + 3 + (changed & (F.pmod(q + twin, F.lit(46)) < 6)).cast("int")) % 3,
     )
     entries = spark.range(4_000).select(F.lit(1).cast("long"), "id", answers.cast("array<string>"))
-    rivals = nearest_rivals(entries.toDF("league_id", "submission_id", "answers"), entries_per_block=4)
-    assert rivals.filter("agreeing >= 37").count() >= 0.95 * 4_000
+    rivals = nearest_rivals(entries.toDF("league_id", "submission_id", "answers"), entries_per_block=16)
+    assert rivals.filter("agreeing >= 37").count() >= 0.98 * 4_000
 
 
 def test_segments_tell_any_two_answers_apart_and_cope_without_any(spark, tmp_path):

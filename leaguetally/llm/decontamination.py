@@ -6,6 +6,8 @@ that is joined. A match fixes where the window would start; length and positiona
 that cannot fit, and the words at the remaining places are compared with the windows exactly.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,7 @@ def benchmark_occurrences(docs: DataFrame, benchmark: DataFrame, window_words: i
     places = materialise(_candidate_places(texts, windows))
 
     suspects = join_measured(texts, places.select("key"), ["key"], "semi").join(places, "key")
-    quotes = F.transform(F.array(_words(ascii_lower(F.col("text")))), _quotes_at_places)[0]
-    quoted = suspects.select("doc_id", F.inline_outer(quotes))
+    quoted = suspects.select("doc_id", F.inline_outer(_from_words(_quotes_at_places)))
     return lookup_join(quoted, windows, ["window"], ["doc_id", "start"]).select("doc_id", "start", "width", "item_id")
 
 
@@ -64,8 +65,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     return join_measured(docs, materialise(contaminated), ["doc_id"], "anti")
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+def _words() -> Column:
+    return F.regexp_extract_all(F.coalesce(ascii_lower(F.col("text")), F.lit("")), F.lit(WORD), 0)
+
+
+def _from_words(make: Callable[[Column], Column]) -> Column:
+    """Apply a function to the text's words, which are cut only once however often it refers to them."""
+    return F.transform(F.array(_words()), make)[0]
 
 
 def _phrase(words: Column, start: Column, width: Column | int) -> Column:
@@ -81,8 +87,8 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - window_words, F.lit(0)))
         return F.transform(starts, lambda start: _phrase(words, start, window_words))
 
-    windows = F.transform(F.array(_words(ascii_lower(F.col("text")))), windows_of)[0]
-    return benchmark.select("item_id", F.explode(windows).alias("window")).filter(F.col("window") != "").distinct()
+    windows = benchmark.select("item_id", F.explode(_from_words(windows_of)).alias("window"))
+    return windows.filter(F.col("window") != "").distinct()
 
 
 def _shingles(rows: DataFrame, key: str, sizes: list[int]) -> DataFrame:
@@ -107,7 +113,7 @@ def _candidate_places(texts: DataFrame, windows: DataFrame) -> DataFrame:
     tokens = _shingles(sets, "window", sizes).filter(F.col("size") == F.least("length", F.lit(SHINGLE_WORDS)))
     tokens = materialise(tokens.withColumnsRenamed({"length": "width", "position": "offset"}))
 
-    shingles = _shingles(texts.withColumn("words", _words(ascii_lower(F.col("text")))), "key", sizes).drop("size")
+    shingles = _shingles(texts.withColumn("words", _words()), "key", sizes).drop("size")
     wanted = tokens.select("shingle").distinct()
     present = materialise(lookup_join(shingles, wanted, ["shingle"], ["key", "position"], "semi"))
     start = F.col("position") - F.col("offset")

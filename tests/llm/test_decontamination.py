@@ -29,7 +29,7 @@ def by_search(doc_id, text: str | None, items: list[tuple]) -> tuple:
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
-def test_hits_match_a_search_of_every_place(spark, monkeypatch, broadcast_bytes):
+def test_hits_match_a_search_of_every_place(spark, plans, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(0)
     question, other = prose(rng, 30).split(), prose(rng, 12, "bb")
@@ -52,6 +52,7 @@ def test_hits_match_a_search_of_every_place(spark, monkeypatch, broadcast_bytes)
     rows = [*enumerate(texts), (None, "with no id")]
     found = contamination(documents(spark, rows + rows[:2]), with_clashes(spark.createDataFrame(items, ITEMS)))
     assert_same_rows(found, [by_search(doc_id, text, items) for doc_id, text in rows])
+    assert not re.search("Python|Pandas|Arrow", "".join(plans))
 
 
 def test_empty_tables(spark):

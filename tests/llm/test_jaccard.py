@@ -44,7 +44,7 @@ def texts() -> dict:
 
 
 @pytest.mark.parametrize("width, threshold, tile_size, broadcast_bytes", [(3, "0.9", 6, 2**26), (5, "0.8", 256, 0)])
-def test_components_match_brute_force(spark, texts, monkeypatch, width, threshold, tile_size, broadcast_bytes):
+def test_components_match_brute_force(spark, plans, texts, monkeypatch, width, threshold, tile_size, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
     component = {doc_id: doc_id for doc_id in texts}

@@ -47,7 +47,7 @@ def test_a_huge_budget_is_met_exactly_and_keeps_the_lengths_in_proportion():
     assert taken / counts == pytest.approx(1 / 3, abs=1e-3)
 
 
-def test_the_excess_of_full_sources_is_shared_again_and_targets_are_met(spark, docs, tmp_path):
+def test_the_excess_of_full_sources_is_shared_again_and_targets_are_met(spark, plans, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     mix = source_mix(spark, str(tmp_path)).toPandas().fillna({"source": "none"})
     sources = mix.groupby("source").agg({"source_size": "max", "target": "max", "taken": "sum"})

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from leaguetally.operators.joins import spread
 from leaguetally.storage.folder import Folder
-from leaguetally.storage.listing import list_files
-from leaguetally.storage.paths import exists, make_folder, names_in, qualified
+from leaguetally.storage.listing import list_files, top_folder
+from leaguetally.storage.paths import make_folder, names_in, qualified
 from leaguetally.storage.scratch import materialise
 
 Encoder = Callable[[Iterator[pa.RecordBatch]], Iterator[bytes]]
@@ -45,9 +45,7 @@ def write_flat_files(rows: DataFrame, folder: str, suffix: str, encode: Encoder)
 
 def flat_files(spark: SparkSession, folder: str, *suffixes: str) -> DataFrame:
     """The ``path`` and ``size`` of the folder's files with one of the suffixes that hold anything."""
-    if not exists(spark, folder):
-        raise FileNotFoundError(folder)
-    listed = list_files(spark.range(1, numPartitions=1).select(F.lit("").alias("folder")), folder)
+    listed = list_files(top_folder(spark, folder), folder)
     named = F.exists(F.lit(list(suffixes)), lambda suffix: F.col("path").endswith(suffix))
     return materialise(listed.filter(named & (F.col("size") > 0)).drop("modified"))
 

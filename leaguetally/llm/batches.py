@@ -6,10 +6,22 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SLICE_BYTES = 2 * 1024 * 1024
 STRIPE_CELLS = 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches() -> None:
+    """Have Spark hand rows to Python a slice at a time, unless the session has made a choice of its own.
+
+    Its default batch of texts is copied several times outside the heap, which costs each task some hundred
+    megabytes. The setting stays, since the caller runs a lazy result only later.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
 def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leaguetally.llm.batches import use_small_batches
 from leaguetally.llm.corpus import join_measured, one_row_per
 from leaguetally.llm.count_tree import count_vector, overlap_bound
 from leaguetally.llm.jaccard_routing import cell_members, signatures
@@ -73,6 +74,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 def _join(docs: DataFrame, width: int, threshold: float, tile_documents: int, every_pair: bool) -> JaccardJoin:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must lie in (0, 1] and a shingle have a word at least")
+    use_small_batches()
     least = Fraction(threshold).limit_denominator(1_000_000)
     texts = one_row_per(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
     signed = signatures(texts, width, least)

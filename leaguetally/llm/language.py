@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaguetally.llm.batches import byte_slices
+from leaguetally.llm.batches import byte_slices, use_small_batches
 from leaguetally.llm.corpus import uniform_draw
 from leaguetally.llm.recurrent import Network, label_positions, train
 from leaguetally.operators.joins import lookup_join
@@ -60,6 +60,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     def identify(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_pool(model, part.to_pylist()) for part in byte_slices(texts)])
 
+    use_small_batches()
     return identify(_readable_bytes(text))
 
 
@@ -72,6 +73,7 @@ def language_spans(text: Column, model: LanguageModel) -> Column:
         found = [spans for part in byte_slices(texts) for spans in _runs(model, part.to_pylist())]
         return pa.array(found, pa.list_(span))
 
+    use_small_batches()
     return segment(_readable_bytes(text))
 
 

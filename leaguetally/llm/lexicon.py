@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaguetally.llm.batches import use_small_batches
 from leaguetally.llm.corpus import uniform_draw
 from leaguetally.llm.folding import folded_words
 from leaguetally.llm.toxicity import INNOCENT_PHRASES, Lexicon
@@ -44,6 +45,7 @@ def fit_lexicon(
     if toxic_share in (None, 0, 1):
         return Lexicon({}, exceptions)
 
+    use_small_batches()
     sample = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     schema = ", ".join(["term string", *(f"{name} bigint" for name in USES + NEIGHBOURS)])
     words = materialise(_merge(sample.select("text", "toxic").mapInArrow(_count_words, schema)))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaguetally.llm.batches import use_small_batches
 from leaguetally.llm.folding import folded_words
 
 THRESHOLD = 0.5
@@ -60,6 +61,7 @@ def toxicity_of(text: Column, lexicon: Lexicon) -> Column:
         for texts in batches:
             yield pa.array([_judge(text.as_py(), automaton, lexicon.weights) for text in texts], verdict)
 
+    use_small_batches()
     return judge(F.make_valid_utf8(text))
 
 

@@ -77,12 +77,12 @@ def _visited_tiles(tiled: DataFrame, visitors: DataFrame) -> DataFrame:
     hosts = hosts.withColumns({"party": F.explode(F.sequence(F.lit(0), F.col("parties") - 1)), "indexed": F.lit(True)})
     guests = guests.withColumns({"tile": F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)), "indexed": F.lit(False)})
     seats = hosts.unionByName(guests).drop("tiles", "parties")
-    return materialise(seats.withColumn("probing", ~F.col("indexed")))
+    return seats.withColumn("probing", ~F.col("indexed"))
 
 
 def _link(seats: DataFrame, contents: DataFrame, join: TileJoin) -> DataFrame:
     key, seat = ["cell", "tile", "party"], F.struct(*SEAT, "content")
-    seated = spread(join_measured(contents, seats, ["doc_id"]), *key)
+    seated = spread(join_measured(contents, materialise(seats), ["doc_id"]), *key)
     tiles = seated.groupBy(key).agg(F.sort_array(F.collect_list(seat)).alias("seats"))
     return materialise(tiles.mapInArrow(partial(_link_tiles, join), "cell long, a long, b long, similarity double"))
 

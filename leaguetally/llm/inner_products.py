@@ -56,7 +56,7 @@ def top_inner_products(
     find = partial(_search_tiles, banded, _singular_basis(banded, width or 1), k)
 
     asking = _in_runs(_usable(queries).withColumn("floor", F.lit(LOWEST)), F.col("norm"), block_queries, "block")
-    found = find(asking, asking.select("block", F.lit(0).cast("long").alias("band")).distinct())
+    found = find(asking, materialise(asking.select("block", F.lit(0).cast("long").alias("band")).distinct()))
     if last_band:
         found = materialise(found)
         asking = _in_runs(_with_floors(asking, found, k), F.col("least_norm"), block_queries, "block")

@@ -22,7 +22,7 @@ def by_brute_force(queries: list[tuple], items: list[tuple], k: int) -> list[tup
 
 
 @pytest.mark.parametrize("band_items, block_queries", [(4, 100), (90, 7)])
-def test_results_match_brute_force_with_copies_ties_and_odd_rows(spark, band_items, block_queries):
+def test_results_match_brute_force_with_copies_ties_and_odd_rows(spark, plans, band_items, block_queries):
     rng = np.random.default_rng(0)
     vectors = (rng.integers(-3, 4, (200, 6)) * rng.integers(0, 9, (200, 1))).tolist()
     vectors += [vectors[1]] * 100 + [[], [5], [1] * 9]

@@ -2,11 +2,17 @@
 
 Rules see a URL in canonical form: a dot, the host in lower case, and the path, as in
 ``.www.example.org/Docs/``. The leading dot lets ``*.example.org/**`` cover a host and its subdomains.
+A URL that no rule matches as it is spelt is tried again as a server would resolve it, so that a port, an
+escape or a dot segment does not take it past the rules.
 """
 
+import posixpath
+import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +23,8 @@ from leaguetally.llm.globs import compile_globs, escape, first_matches
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
+_PORT = re.compile(r":\d*\Z")
+
 
 class UrlRule(NamedTuple):
     """A glob over canonical URLs, its verdict, and optionally the name under which it is reported."""
@@ -46,8 +54,9 @@ def host_word_rules(words: Sequence[str], verdict: str = BLOCK) -> list[UrlRule]
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW) -> DataFrame:
     """Add each ``url``'s ``host`` and ``path``, and the ``rule``, ``verdict`` and ``pattern`` of its first match.
 
-    Without a match the verdict is ``default`` and the others are null. A null URL, or one without
-    ``://``, has an empty host and path. Every row is judged alone, and columns of those names are replaced.
+    Without a match the verdict is ``default`` and the others are null. ``rule`` is null too if only the
+    `resolved` form matches. A null URL, or one without ``://``, has an empty host and path. Every row is
+    judged alone, and columns of those names are replaced.
     """
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, HOST_AND_PATH, group) for group in (1, 2))
@@ -57,13 +66,27 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
     )
 
 
+def resolved(canonical: str) -> str:
+    """A canonical URL without user, port, final dot, escapes, dot segments or repeated slashes. No path is ``/``."""
+    authority, _, escaped = canonical[1:].partition("/")
+    host = unquote(_PORT.sub("", authority.rpartition("@")[2])).lower().rstrip(".")
+    path = "/" + unquote(escaped).lstrip("/")
+    end = "/" if path.endswith(("/", "/.", "/..")) else ""
+    return f".{host}{posixpath.normpath(path).rstrip('/')}{end}"
+
+
 def _first_rule(canonical: Column, rules: Sequence[UrlRule]) -> Column:
     automaton = compile_globs([rule.pattern for rule in rules])
-    table = pa.array(map(tuple, rules), pa.struct(dict.fromkeys(UrlRule._fields, pa.string())))
+    unnamed = [rule._replace(name=None) for rule in rules]
+    table = pa.array(map(tuple, [*rules, *unnamed]), pa.struct(dict.fromkeys(UrlRule._fields, pa.string())))
 
     @F.arrow_udf("pattern string, verdict string, name string")
     def first_rule(urls: pa.Array) -> pa.Array:
-        indices = first_matches(automaton, urls.to_pylist())
+        spelt = urls.to_pylist()
+        indices = first_matches(automaton, spelt)
+        disguised = {row: url for row in np.flatnonzero(indices < 0) if (url := resolved(spelt[row])) != spelt[row]}
+        again = first_matches(automaton, list(disguised.values()))
+        indices[list(disguised)] = np.where(again < 0, again, again + len(rules))
         return table.take(pa.array(indices, mask=indices < 0))
 
     return first_rule(canonical)

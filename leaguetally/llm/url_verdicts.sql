@@ -9,6 +9,7 @@ WITH parts AS (
         ('org', '/fr/', 'allow')
 )
 SELECT page_id, host, path, site || start AS rule,
+    -- The verdict of a URL that is spelt as it resolves. Other spellings are tested by hand.
     coalesce(site_verdict, if(
         list_has_any(regexp_split_to_array(host, '[.-]')[:-2],
             ['ads', 'adult', 'bets', 'betting', 'casino', 'pills', 'poker', 'porn', 'spam', 'xxx']),

@@ -3,10 +3,12 @@
 import random
 import re
 
+import pytest
+
 from leaguetally.llm import globs
 from leaguetally.llm.globs import compile_globs, escape, first_matches
 from leaguetally.llm.queries import SITES
-from leaguetally.llm.url_filter import host_word_rules, judge_urls, site_rules
+from leaguetally.llm.url_filter import host_word_rules, judge_urls, resolved, site_rules
 from tests.helpers import assert_same_rows
 from tests.llm.made_up import with_clashes
 
@@ -38,7 +40,7 @@ def test_urls_are_judged_by_the_longest_rule(spark):
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://anexample.net/en/", "anexample.net", "/en/", "net/", "block"),
         ("http://net/", "net", "/", "net/", "block"),
-        ("http://example.net?x=/en/", "example.net", "", None, "allow"),
+        ("http://example.net?x=/en/", "example.net", "", None, "block"),
         ("http://planet/x.net/", "planet", "/x.net/", None, "allow"),
         ("http://É.example.com/de/\n", "É.example.com", "/de/\n", "example.com/de/", "block"),
         ("http://big-ads.example.com/", "big-ads.example.com", "/", None, "block"),
@@ -52,3 +54,29 @@ def test_urls_are_judged_by_the_longest_rule(spark):
     assert_same_rows(judged.select("url", "host", "path", "rule", "verdict"), expected)
     assert judge_urls(pages.limit(0), site_rules(SITES)).isEmpty()
     assert_same_rows(judge_urls(pages.limit(1), [], "block").select("rule", "verdict"), [(None, "block")])
+
+
+@pytest.mark.parametrize(
+    "spelt, expected",
+    [
+        (".a.org", ".a.org/"),
+        (".a.org/B/", ".a.org/B/"),
+        (".guest@a.org.:80//b/./c/../%44", ".a.org/b/D"),
+        (".%41.org/../../b/c/%2e%2e", ".a.org/b/"),
+        (".[::1]:/100%", ".[::1]/100%"),
+    ],
+)
+def test_a_url_resolves_to_what_a_server_would_serve(spelt, expected):
+    assert resolved(spelt) == expected
+
+
+def test_another_spelling_does_not_take_a_url_past_the_rules(spark):
+    blocked = ["example.com:443/de/", "guest@example.com./de/", "example.com/%64e/", "example.com//x/../de/a"]
+    expected = [
+        *((f"https://{url}", None, "block", "*.example.com/de/**") for url in blocked),
+        ("https://example.net:443/en/", None, "allow", "*.example.net/en/**"),
+        ("https://example.com@other.com/de/", None, "allow", None),
+        ("https://example.com:443/de/../es/", None, "allow", None),
+    ]
+    judged = judge_urls(spark.createDataFrame([row[:1] for row in expected], "url string"), site_rules(SITES))
+    assert_same_rows(judged.select("url", "rule", "verdict", "pattern"), expected)

@@ -30,7 +30,10 @@ class WarcBlock:
         """Every offset at which a record seems to begin, with the offset at which the next one then would."""
         for magic in (_GZIP_MAGIC if self.compressed else _PLAIN_MAGIC).finditer(self.data):
             at = magic.start()
-            if at < self.length and (found := self._inflate(at) if self.compressed else _head_at(self.data, at)):
+            if at >= self.length:
+                return
+            # Any archive that a payload holds is a candidate too, however much it inflates to.
+            if found := self._inflate(at, keep=False) if self.compressed else _head_at(self.data, at):
                 yield self.start + at, self.start + found[1]
 
     def records(self) -> Iterator[dict]:
@@ -53,12 +56,15 @@ class WarcBlock:
         self._extend(found[1])
         return self.data[at : found[1]], found[1]
 
-    def _inflate(self, at: int) -> tuple[bytes, int] | None:
+    def _inflate(self, at: int, keep: bool = True) -> tuple[bytes, int] | None:
+        """A gzip member's content, if that is to be kept, and its end."""
         inflater, parts = zlib.decompressobj(wbits=zlib.MAX_WBITS | 16), []
         try:
             while not inflater.eof and (at < len(self.data) or self._extend(2 * at - self.length)):
                 chunk = self.data[at : at + READ_AHEAD_BYTES]
-                parts.append(inflater.decompress(chunk))
+                part = inflater.decompress(chunk)
+                if keep:
+                    parts.append(part)
                 at += len(chunk)
         except zlib.error:
             return None

@@ -2,11 +2,14 @@
 
 import gzip
 import hashlib
+import tracemalloc
 from functools import partial
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
+from leaguetally.llm.warc_blocks import WarcBlock
 from leaguetally.llm.warc_reader import page_inventory, read_warc
 from leaguetally.llm.warc_writer import write_warc
 from leaguetally.operators import joins
@@ -78,3 +81,18 @@ def test_no_pages_give_no_records_and_a_folder_in_use_is_refused(spark, tmp_path
     assert page_inventory(read_warc(spark, str(tmp_path / "none"))).isEmpty()
     with pytest.raises(FileExistsError):
         write_warc(spark.createDataFrame([], PAGES), str(tmp_path))
+
+
+def test_an_archive_inside_a_payload_is_measured_without_being_held():
+    inflated_bytes = 2**28
+    # A record as it stands in a gzip member that stores its content uncompressed.
+    stored = record(gzip.compress(bytes(inflated_bytes)))
+    block = WarcBlock(pa.BufferReader(stored), "crawl.warc.gz", 0, len(stored))
+    tracemalloc.start()
+    try:
+        candidates = list(block.candidates())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert candidates == [(stored.index(b"\x1f\x8b"), len(stored) - 4)]
+    assert peak < inflated_bytes / 2

@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguetally.operators.joins import SHARD, only_leagues, task_count
+from leaguetally.session import settings_unless_set
 from leaguetally.storage import paths
 
 BUCKETS = "_BUCKETS"
 BUCKET_KEY = ["league_id", SHARD]
+# Spark otherwise sorts a task's rows by their bucket, even if all have the same. With several it still does.
+WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 @dataclass(frozen=True)
@@ -28,10 +31,10 @@ class BucketedTable:
         return paths.read_number(self.spark, self.path, BUCKETS) is not None
 
     def write(self, rows: DataFrame) -> None:
-        """Overwrite the table. Rows that were `spread` by the `BUCKET_KEY` give one file per bucket."""
+        """Overwrite the table. Rows that were `spread` by the `BUCKET_KEY` give one file per bucket, unsorted."""
         paths.check_replaceable(self.spark, self.path)
         writer = rows.write.format("parquet").bucketBy(task_count(rows), *BUCKET_KEY)
-        with self._catalog_name() as name:
+        with self._catalog_name() as name, settings_unless_set(self.spark, WRITE_UNSORTED):
             writer.saveAsTable(name, mode="overwrite", path=paths.qualified(self.spark, self.path))
         paths.mark_done(self.spark, self.path)
         paths.write_number(self.spark, self.path, BUCKETS, task_count(rows))

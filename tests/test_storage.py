@@ -7,9 +7,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
+from leaguetally.operators.joins import spread, task_count
 from leaguetally.storage import files, paths, scratch, slices
 from leaguetally.storage.files import write_files, write_lines
 from leaguetally.storage.folder import Folder
+from leaguetally.storage.layouts import BUCKET_KEY, BucketedTable
 from leaguetally.storage.league_folders import FileNames
 from leaguetally.storage.parquet import save_table
 from leaguetally.storage.slices import SliceTable
@@ -122,3 +124,12 @@ def test_snapshots_bound_the_versions_read_and_keep_the_rows(spark, table, monke
         )
     assert table.versions() == [2, 3]
     assert_same_rows(table.read(), [("a", 1), ("a", 1), ("b", 2), (None, 3)])
+
+
+@pytest.mark.parametrize("dealt", [True, False])
+def test_rows_reach_their_bucket_whether_or_not_they_were_dealt_out(spark, tmp_path, dealt):
+    rows = spark.range(0, 600, 1, 1).selectExpr("id % 100 AS league_id", "int(id % 3) AS shard")
+    table = BucketedTable(spark, str(tmp_path / "table"), "league_id bigint")
+    table.write(spread(rows, *BUCKET_KEY) if dealt else rows)
+    assert len(list((tmp_path / "table").glob("part-*"))) == task_count(rows)
+    assert_same_rows(table.read().groupBy(*BUCKET_KEY).count(), rows.groupBy(*BUCKET_KEY).count())

@@ -54,7 +54,8 @@ def header_fields(text: Column) -> Column:
 def quote(value: Column) -> Column:
     """A value as a CSV field. Null is left empty, so the empty string has to be quoted."""
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when((value == "") | value.rlike(r'[,"\r\n]'), quoted).otherwise(F.coalesce(value, F.lit("")))
+    is_special = value.contains(",") | value.contains('"') | value.contains("\r") | value.contains("\n")
+    return F.when((value == "") | is_special, quoted).otherwise(F.coalesce(value, F.lit("")))
 
 
 def join_fields(values: Column) -> Column:

@@ -54,4 +54,6 @@ def guessed_count(text: Column) -> Column:
 def plain_decimal(number: Column) -> Column:
     """A score without exponent or needless zeros, and with at least one decimal: 41.0, 7.25."""
     padded = number.try_cast("decimal(38, 6)").cast("string")
-    return F.coalesce(F.regexp_replace(padded, r"(?<!\.)0+\z", ""), number.cast("string"))
+    # Nearly all scores are whole 64ths under ten million, which a plain cast already writes that way.
+    is_usual = (number * 64 == F.rint(number * 64)) & (F.abs(number) < 1e7) & (number != 0)
+    return F.coalesce(F.when(~is_usual, F.regexp_replace(padded, r"(?<!\.)0+\z", "")), number.cast("string"))

@@ -66,6 +66,13 @@ def test_scores_are_written_as_plain_decimals(spark):
     check(spark, text.plain_decimal, "score double", [*cases, (10.05, "10.05"), (None, None)])
 
 
+def test_scores_are_written_alike_on_both_sides_of_the_plain_cast(spark):
+    sixty_fourths = [(whole * 64 + part) / 64 for whole in (-10**7, -1, 0, 10**7 - 1, 10**7) for part in range(1, 64)]
+    cases = [(score, f"{score:.6f}".rstrip("0")) for score in sixty_fourths]
+    cases += [(-0.0, "0.0"), (1e7, "10000000.0"), (1 / 128, "0.007813"), (float("inf"), "Infinity")]
+    check(spark, text.plain_decimal, "score double", cases)
+
+
 def test_marks(spark):
     def mark(included, multiple, answer, key):
         return matching.is_correct(

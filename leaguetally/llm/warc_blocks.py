@@ -7,10 +7,13 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 READ_AHEAD_BYTES = 16 * 1024
+STREAM_BYTES = 1024 * 1024
 BLANK_LINE = b"\r\n\r\n"
 
 _PLAIN_MAGIC, _GZIP_MAGIC = re.compile(rb"WARC/1\."), re.compile(rb"\x1f\x8b\x08")
-_HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:(?:[\w-]++:|[ \t])[^\r\n]*+\r\n)++)\r\n")
+_VERSION_LINE, _FIELD_LINE = rb"WARC/1\.[01]\r\n", rb"(?:[\w-]++:|[ \t])[^\r\n]*+"
+_HEAD = re.compile(rb"%b((?:%b\r\n)++)\r\n" % (_VERSION_LINE, _FIELD_LINE))
+_UNFINISHED_HEAD = re.compile(rb"%b(?:%b\r\n)*+(?:%b|[\w-]*+)\r?\Z" % (_VERSION_LINE, _FIELD_LINE, _FIELD_LINE))
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r", re.IGNORECASE)
 
 
@@ -21,8 +24,7 @@ class WarcBlock:
         self.file, self.path, self.start, self.length = file, path, start, end - start
         self.compressed = path.endswith(".gz")
         self.data = file.read_at(self.length + READ_AHEAD_BYTES, start)
-        # A head that begins in the block ends at the next blank line, if not before.
-        while not self.compressed and self.data.find(BLANK_LINE, self.length) < 0:
+        while not self.compressed and self._ends_within_head():
             if not self._extend(2 * len(self.data) - self.length):
                 break
 
@@ -50,6 +52,11 @@ class WarcBlock:
             yield {"path": self.path, "offset": self.start + at, "fields": fields, "payload": content}
             at = successor
 
+    def _ends_within_head(self) -> bool:
+        """Whether the bytes held break off in a head that begins in the block and is well-formed so far."""
+        head = self.data.find(BLANK_LINE, self.length) < 0 and _UNFINISHED_HEAD.search(self.data)
+        return bool(head) and head.start() < self.length
+
     def _cut(self, at: int) -> tuple[bytes, int] | None:
         if not (found := _head_at(self.data, at)) or self.start + found[1] > self.file.size():
             return None
@@ -60,16 +67,26 @@ class WarcBlock:
         """A gzip member's content, if that is to be kept, and its end."""
         inflater, parts = zlib.decompressobj(wbits=zlib.MAX_WBITS | 16), []
         try:
-            while not inflater.eof and (at < len(self.data) or self._extend(2 * at - self.length)):
-                chunk = self.data[at : at + READ_AHEAD_BYTES]
+            for chunk in self._chunks_from(at):
                 part = inflater.decompress(chunk)
                 if keep:
                     parts.append(part)
                 at += len(chunk)
+                if inflater.eof:
+                    break
         except zlib.error:
             return None
         return (b"".join(parts), at - len(inflater.unused_data)) if inflater.eof else None
 
+    def _chunks_from(self, at: int) -> Iterator[bytes]:
+        """The rest of the file in small pieces. What lies beyond the bytes held passes through without being kept."""
+        for first in range(at, len(self.data), READ_AHEAD_BYTES):
+            yield self.data[first : first + READ_AHEAD_BYTES]
+        for offset in range(self.start + len(self.data), self.file.size(), STREAM_BYTES):
+            beyond = self.file.read_at(STREAM_BYTES, offset)
+            for first in range(0, len(beyond), READ_AHEAD_BYTES):
+                yield beyond[first : first + READ_AHEAD_BYTES]
+
     def _extend(self, length: int) -> bool:
         """Read on until so many bytes are held, and tell whether any were added."""
         missing = min(length, self.file.size() - self.start) - len(self.data)

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguetally.form import TEAM, TEAM_WEEK, TWO_STATEMENTS, SplitRule
-from leaguetally.jobs.saved_forms import SavedForms
+from leaguetally.jobs.saved_forms import Grading, SavedForms
 from leaguetally.jobs.weeks import check_week, weekly_archives
 from leaguetally.operators.reports import result_lines
 from leaguetally.operators.standings import rank_teams, total_detail
+from leaguetally.session import side_by_side
 from leaguetally.sources.results import attach_published, published_records, with_published_week
 from leaguetally.sources.tables import read_table
 from leaguetally.sources.workbooks import open_workbooks
@@ -51,9 +52,9 @@ class FileLeagues:
         listing = self.folders.listing()
         published = _copy_of_results(listing)
         ahead = _published_weeks(published).filter(F.col("published_week") > week)
-        self.forms.save(listing, under_way=ahead if week == 1 else listing.files)
-        saves = listing.saves().fillna(week, ["week"]).filter(F.col("week") == week)
-        return self._grade_and_publish(listing.workbooks(saves.join(ahead, "league_id", "anti")), published, today)
+        due = listing.saves().fillna(week, ["week"]).filter(F.col("week") == week).join(ahead, "league_id", "anti")
+        grading = self._grade(listing, due, under_way=ahead if week == 1 else listing.files)
+        return self._publish(grading, published, today)
 
     def run_next_week(self, start_new: bool = True, today: date | None = None) -> DataFrame:
         """Run the week after each league's published one; with ``start_new``, week 1 for the rest.
@@ -63,19 +64,29 @@ class FileLeagues:
         listing = self.folders.listing()
         published = _copy_of_results(listing)
         under_way = _published_weeks(published).dropna()
-        self.forms.save(listing, under_way)
-
         written = listing.files.filter(F.col("file_name") == self.names.results).select("league_id", "modified")
         saves = listing.saves().join(under_way.join(written, "league_id"), "league_id", "left")
         next_week = F.coalesce("published_week", F.lit(0 if start_new else None)) + 1
         is_due = F.coalesce(F.col("week") == next_week, F.col("saved_at") > F.col("modified"), F.lit(start_new))
         due = saves.filter(is_due).withColumn("week", next_week)
-        return self._grade_and_publish(listing.workbooks(due), published, today)
-
-    def _grade_and_publish(self, workbooks: DataFrame, published: DataFrame, today: date | None) -> DataFrame:
-        lines = materialise(open_workbooks(workbooks).full_lines())
-        standings = rank_teams(total_detail(self.forms.publish_detail(lines)))
-        report = materialise(attach_published(standings, published_records(published)))
+        return self._publish(self._grade(listing, due, under_way), published, today)
+
+    def _grade(self, listing: LeagueListing, due: DataFrame, under_way: DataFrame) -> Grading:
+        lines, _ = side_by_side(
+            self.spark,
+            lambda: materialise(open_workbooks(listing.workbooks(due)).full_lines()),
+            lambda: self.forms.save(listing, under_way),
+        )
+        return self.forms.grade(lines)
+
+    def _publish(self, grading: Grading, published: DataFrame, today: date | None) -> DataFrame:
+        """The results are written last, as they are what marks a league's week as done."""
+        standings = rank_teams(total_detail(grading.detail))
+        report, _ = side_by_side(
+            self.spark,
+            lambda: materialise(attach_published(standings, published_records(published))),
+            lambda: self.forms.publish_detail(grading),
+        )
         archives = weekly_archives(_published_weeks(published), self.names, today)
         self.folders.write_results(result_lines(report), archives)
         return report

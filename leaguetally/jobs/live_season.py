@@ -104,7 +104,8 @@ class LiveSeason:
             return
         requests = materialise(self._with_files(requests))
         lines = materialise(opened.full_lines(opened.saves.join(requests, SAVE, "left_semi")))
-        self.forms.publish_detail(lines.join(requests.filter(F.col("turn") == F.col("turns")), SAVE, "left_semi"))
+        last_keys = lines.join(requests.filter(F.col("turn") == F.col("turns")), SAVE, "left_semi")
+        self.forms.publish_detail(self.forms.grade(last_keys))
 
         standings = materialise(self._standings(requests, lines))
         self._publish(requests, standings)

@@ -12,6 +12,7 @@ from leaguetally.operators.detail import detail_headers, detail_records, detail_
 from leaguetally.operators.grading import grade_responses
 from leaguetally.operators.joins import only_leagues
 from leaguetally.operators.reshape import long_responses
+from leaguetally.session import side_by_side
 from leaguetally.sources.form_exports import export_entries, export_question_headers
 from leaguetally.sources.saved_responses import EXPORT_RESPONSES_SCHEMA
 from leaguetally.storage.league_folders import LeagueFolders, LeagueListing
@@ -19,6 +20,14 @@ from leaguetally.storage.scratch import materialise
 from leaguetally.storage.slices import SliceTable
 
 
+@dataclass(frozen=True)
+class Grading:
+    """A `detail_sheet`, and the scored ``detail`` of the answers marked against it."""
+
+    sheet: DataFrame
+    detail: DataFrame
+
+
 @dataclass(frozen=True)
 class SavedForms:
     """The long responses and the questions of the leagues in a storage folder."""
@@ -57,14 +66,23 @@ class SavedForms:
         if fresh.isEmpty():
             return
         exports = only_leagues(exports, fresh)
-        catalog = materialise(build_catalog(export_question_headers(exports.filter(F.col("start") == 0))))
-        self.folders.write_templates(catalog)
-        self.responses.replace(long_responses(export_entries(exports), self.rule), clear=fresh)
+        catalog, _ = side_by_side(
+            self.folders.spark,
+            lambda: self._publish_catalog(exports),
+            lambda: self.responses.replace(long_responses(export_entries(exports), self.rule), clear=fresh),
+        )
         self._forms.replace(fresh.join(catalog, "league_id", "left"))
 
-    def publish_detail(self, lines: DataFrame) -> DataFrame:
-        """Grade against one workbook per league, replace those leagues' detail files, and return the detail."""
+    def grade(self, lines: DataFrame) -> Grading:
+        """Grade the saved responses against one workbook per league."""
         sheet = materialise(detail_sheet(lines, self.questions()))
-        detail = grade_responses(self.responses.read(), sheet)
-        self.folders.write_details(detail_headers(sheet), detail_records(detail))
-        return detail
+        return Grading(sheet, grade_responses(self.responses.read(), sheet))
+
+    def publish_detail(self, grading: Grading) -> None:
+        """Replace the detail files of the leagues graded."""
+        self.folders.write_details(detail_headers(grading.sheet), detail_records(grading.detail))
+
+    def _publish_catalog(self, exports: DataFrame) -> DataFrame:
+        catalog = materialise(build_catalog(export_question_headers(exports.filter(F.col("start") == 0))))
+        self.folders.write_templates(catalog)
+        return catalog

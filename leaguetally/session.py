@@ -1,8 +1,11 @@
 """A Spark session for the command line and the tests. The library works with any other too."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -38,3 +41,13 @@ def settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Ite
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that each one's jobs use the cores that the others leave idle.
+
+    Their results come back in order. A failure is raised only when all have ended, so none is left writing.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -3,6 +3,7 @@
 The accepted statement itself is granted in any tense or voice, slips repaired. Every further word needs a
 precedent: organisers must have granted appeals that had it in the same place. Wording that they refuse,
 a negation, a possessive or reversed roles speak against. What is neither is left to them as ``unsure``.
+A party may go by any name that they have repeatedly accepted for it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +34,7 @@ def judge_pairs(pairs: DataFrame, appeals: DataFrame) -> DataFrame:
     """Add one of `VERDICTS` to rows of ``answer`` and ``accepted_answer``, by all the ruled ``appeals``."""
     ruled = _appeal_pairs(appeals.filter(F.col("granted").isNotNull()))
     ruled = materialise(ruled.filter(~F.col("granted") | (F.col("accepted_answer") == F.trim("granted_as"))))
-    read = read_pairs(pairs.select(PAIR).union(ruled.select(PAIR)))
+    read = read_pairs(pairs.select(PAIR).union(ruled.select(PAIR)), granted=ruled.filter("granted"))
     read = materialise(read.withColumn("pair", F.unhex(F.md5(F.to_json(F.struct(PAIR))))))
 
     precedents = join_back(ruled, read.select(*PAIR, "cues"), PAIR).select("granted", F.inline("cues")).groupBy("cue")
@@ -61,7 +62,7 @@ def _verdict() -> Column:
     names = F.size(F.filter("is_name", lambda is_name: is_name))
     may_hide_party = (names == 1) & F.arrays_overlap("roles", F.lit([DOER, TARGET]))
     return (
-        F.when(respaced | (F.col("said") == F.col("accepted")), "misspelt")
+        F.when(respaced | ((F.col("said") == F.col("accepted")) & ~F.col("renamed")), "misspelt")
         .when(F.col("cues").isNull(), F.when(may_hide_party, "unsure").otherwise("different"))
         .when(is_granted, F.when(F.size("said") <= F.size("accepted") + 4, "reworded").otherwise("rambling"))
         .when(negatives % 2 != F.size(F.filter("deed", is_negative)) % 2, "taken_back")

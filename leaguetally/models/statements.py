@@ -22,6 +22,12 @@ POSSESSIVE = "s"
 SLIP_RATIO = 20
 SHORTEST_REPAIR = 4
 
+# A word is a party's other name if so many granted answers have it in place of that party, if those are
+# this share of all in which it may stand for anyone, and this share of all granted answers that have it.
+OTHER_NAME_RULINGS = 3
+OTHER_NAME_AGREEMENT = 0.8
+OTHER_NAME_SHARE = 0.2
+
 
 def words(text: Column) -> Column:
     """Lower-case words. ``n't`` and ``'s`` are words of their own, and ``St. Ives`` and ``O'Hara`` are one."""
@@ -30,18 +36,20 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(joined, F.lit("")), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def read_pairs(pairs: DataFrame) -> DataFrame:
+def read_pairs(pairs: DataFrame, granted: DataFrame) -> DataFrame:
     """One row per distinct `PAIR`, with the words ``typed``, those ``said`` once slips are repaired, and ``cues``.
 
+    The ``granted`` ones among the pairs teach the parties' other names; an answer that uses one is ``renamed``.
     In ``roles`` the parties and anyone else whom an accepted answer names are replaced by markers. ``lead``,
     ``middle`` and ``tail`` are its three stretches, and are null unless the answer names both parties.
     """
     pairs = materialise(spread(pairs.select(PAIR).dropna(), *PAIR).distinct())
     accepted = pairs.select("accepted_answer").distinct().withColumn("accepted", words(F.col("accepted_answer")))
     accepted = materialise(accepted.filter(F.size("accepted") > 0))
-    read = pairs.join(_repaired(pairs.select("answer").distinct(), accepted), "answer")
-
     doer, target = F.get("accepted", 0), F.try_element_at("accepted", F.lit(-1))
+    granted = granted.withColumn("accepted", words(F.col("accepted_answer")))
+    granted = granted.select(_text_key(), "accepted", F.array(doer, target).alias("parties")).distinct()
+    read = pairs.join(_repaired(pairs.select("answer").distinct(), accepted, granted), "answer")
 
     def role(word: Column, is_name: Column) -> Column:
         return F.when(word == doer, DOER).when(word == target, TARGET).when(is_name, OTHER).otherwise(word)
@@ -71,14 +79,44 @@ def is_negative(word: Column) -> Column:
     return word.rlike(rf"\A(?:{NEGATIVES})\z")
 
 
-def _repaired(answers: DataFrame, accepted: DataFrame) -> DataFrame:
-    typed = materialise(spread(answers, "answer").withColumn("typed", words(F.col("answer"))))
-    typed = typed.withColumn("text", F.unhex(F.md5("answer")))
+def _text_key() -> Column:
+    return F.unhex(F.md5("answer")).alias("text")
+
+
+def _repaired(answers: DataFrame, accepted: DataFrame, granted: DataFrame) -> DataFrame:
+    typed = materialise(spread(answers, "answer").withColumn("typed", words(F.col("answer")))).select("*", _text_key())
     uses = typed.select("text", F.posexplode("typed").alias("place", "word"))
     looked_up = lookup_join(uses, materialise(_dictionary(uses, accepted)), ["word"], ["text"])
-    in_order = F.sort_array(F.collect_list(F.struct("place", "meant", "is_name")))
-    repaired = looked_up.groupBy("text").agg(in_order["meant"].alias("said"), in_order["is_name"].alias("is_name"))
-    return typed.join(repaired, "text").drop("text")
+    named = lookup_join(looked_up, materialise(_other_names(looked_up, granted)), ["meant"], ["text"], "left")
+    renamed = F.col("party").isNotNull()
+    named = named.withColumns({"meant": F.coalesce("party", "meant"), "is_name": F.col("is_name") | renamed})
+    in_order = F.sort_array(F.collect_list(F.struct("place", "meant", "is_name", renamed.alias("renamed"))))
+
+    def ends_full_name(word: Column) -> Column:
+        return word["renamed"] & word["meant"].eqNullSafe(F.get("in_order", word["place"] - 1)["meant"])
+
+    kept = F.filter("in_order", lambda word: ~ends_full_name(word))
+    repaired = named.groupBy("text").agg(in_order.alias("in_order"))
+    repaired = repaired.withColumns(
+        {"said": kept["meant"], "is_name": kept["is_name"], "renamed": F.array_contains("in_order.renamed", True)}
+    )
+    return typed.join(repaired, "text").drop("text", "in_order")
+
+
+def _other_names(uses: DataFrame, granted: DataFrame) -> DataFrame:
+    """Each word ``meant``, such as a surname, that organisers accept in place of one ``party``."""
+    others = F.collect_set(F.when(~F.col("is_name"), F.col("meant"))).alias("others")
+    said = uses.groupBy("text").agg(F.collect_set("meant").alias("said"), others)
+    unnamed, party = F.array_except("parties", "said"), F.col("party")
+    cases = join_back(granted, said, ["text"], "inner").filter(F.size(unnamed) <= 1)
+    counts = cases.select(F.explode(F.array_except("others", "accepted")), F.get(unnamed, 0)).toDF("meant", "party")
+    standing_in = F.when(party.isNotNull(), F.col("count"))
+    needed = F.greatest(
+        F.lit(OTHER_NAME_RULINGS), OTHER_NAME_AGREEMENT * F.sum(standing_in), OTHER_NAME_SHARE * F.sum("count")
+    )
+    names = counts.groupBy("meant", "party").count().groupBy("meant")
+    names = names.agg(F.max_by(party, standing_in).alias("party"), (F.max(standing_in) >= needed).alias("settled"))
+    return names.filter("settled").drop("settled")
 
 
 def _dictionary(uses: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tests.helpers import add_rows
 from tests.made_up import key_line, submission
 
 
-def appeal(appeal_id: int, answer: str, granted: bool) -> dict:
+def appeal(appeal_id: int, answer: str, granted: bool | None) -> dict:
     ruling = {"granted": granted, "granted_as": "Ann betrays Bo" if granted else None}
     return {"appeal_id": appeal_id, "league_id": 2, "answer": answer, "correct_answer": "Ann betrays Bo", **ruling}
 
@@ -74,6 +74,25 @@ def test_every_word_counts_and_precedents_decide_what_rules_cannot(spark, tmp_pa
     assert verdicts_on(spark, tmp_path, by_answer) == by_answer
 
 
+def test_a_party_may_go_by_a_name_that_organisers_keep_accepting_for_it(spark, tmp_path):
+    # The answers and rulings are made up for the test. Both parties are a Marsh, and Quell was accepted only once.
+    granted = [f"{doer} {deed} Bo" for doer in ("Thorne", "Marsh") for deed in ("betrays", "betrayed", "will betray")]
+    granted += ["Ann betrays Marsh", "Ann will betray Marsh", "Ann betrayed Marsh"]
+    granted += ["Thorne betrays Bo!", "Quell betrays Bo"]
+    expected = {
+        "Thorne betrays Bo": "reworded",
+        "Bo is betrayed by Ann Thorne": "reworded",
+        "Thorne never betrays Bo": "taken_back",
+        "Bo betrays Thorne": "different",
+        "Thorne's cook betrays Bo": "different",
+        "Marsh betrays Bo": "unsure",
+        "Quell betrays Bo": "unsure",
+    }
+    rulings = [*((answer, True) for answer in granted), *((answer, None) for answer in expected)]
+    add_rows(tmp_path, "appeals", [appeal(n, *ruling) for n, ruling in enumerate(rulings)])
+    assert {row.answer: row.verdict for row in judge_appeals(spark, str(tmp_path)).collect()} == expected
+
+
 def test_slips_are_repaired_without_any_precedent(spark, tmp_path):
     # The statements and their slips are made up for the test.
     rng = random.Random(11)
@@ -101,7 +120,7 @@ def test_held_back_rulings_are_foretold_also_on_negations_possessives_and_third_
     hidden = {name: F.when(F.hash("appeal_id") % 4 != 0, F.col(name)) for name in ("granted", "granted_as")}
     ruled.withColumns(hidden).write.parquet(str(tmp_path / "appeals.parquet"))
     found = judge_appeals(spark, str(tmp_path)).join(ruled.select("appeal_id", "granted"), "appeal_id").toPandas()
-    assert found.same_meaning[found.granted].mean() >= 0.75
+    assert found.same_meaning[found.granted].mean() >= 0.93
     for kind in ["", r"\b(?:no|not|never|doubt)\b|n't", r"'s\b", r"watches|anyone but|, not "]:
         of_kind = found[found.answer.str.contains(kind, case=False, na=False)]
         assert len(of_kind) > 100 and of_kind.granted[of_kind.same_meaning].mean() >= 0.95

@@ -74,9 +74,12 @@ def summarise_responses(responses: DataFrame) -> DataFrame:
 
 
 def reload_saved_responses(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """Save the long responses as CSV, load them from those files alone, and summarise what came back."""
+    """Save the long responses as CSV, load them from those files alone, and summarise what came back.
+
+    A league's responses are saved together, so the task that loads them can tally them before the shuffle.
+    """
     path = f"{storage or new_folder(spark)}/{FileNames.long_responses}.csv"
-    write_responses_csv(hosted_responses(spark, data_dir), path)
+    write_responses_csv(sharded_responses(read_entries(spark, data_dir)).drop(SHARD), path)
     return summarise_responses(read_responses_csv(spark, path))
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from leaguetally.form import TEAM, TEAM_WEEK, TWO_STATEMENTS, SplitRule
 from leaguetally.jobs.saved_forms import Grading, SavedForms
 from leaguetally.jobs.weeks import check_week, weekly_archives
+from leaguetally.operators.grading import JOIN_ON_BUCKETS
 from leaguetally.operators.reports import result_lines
 from leaguetally.operators.standings import rank_teams, total_detail
-from leaguetally.session import side_by_side
+from leaguetally.session import settings_unless_set, side_by_side
 from leaguetally.sources.results import attach_published, published_records, with_published_week
 from leaguetally.sources.tables import read_table
 from leaguetally.sources.workbooks import open_workbooks
@@ -82,11 +83,12 @@ class FileLeagues:
     def _publish(self, grading: Grading, published: DataFrame, today: date | None) -> DataFrame:
         """The results are written last, as they are what marks a league's week as done."""
         standings = rank_teams(total_detail(grading.detail))
-        report, _ = side_by_side(
-            self.spark,
-            lambda: materialise(attach_published(standings, published_records(published))),
-            lambda: self.forms.publish_detail(grading),
-        )
+        with settings_unless_set(self.spark, JOIN_ON_BUCKETS):
+            report, _ = side_by_side(
+                self.spark,
+                lambda: materialise(attach_published(standings, published_records(published))),
+                lambda: self.forms.publish_detail(grading),
+            )
         archives = weekly_archives(_published_weeks(published), self.names, today)
         self.folders.write_results(result_lines(report), archives)
         return report

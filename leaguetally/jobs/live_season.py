@@ -17,11 +17,12 @@ from leaguetally.form import LEAGUE_WEEK, RULING, TEAM_WEEK, TWO_STATEMENTS, Spl
 from leaguetally.functions.times import local_date
 from leaguetally.jobs.saved_forms import SavedForms
 from leaguetally.jobs.weeks import check_week
-from leaguetally.operators.grading import grade_responses, mark_sheet
+from leaguetally.operators.grading import JOIN_ON_BUCKETS, grade_responses, mark_sheet
 from leaguetally.operators.history import with_movement
 from leaguetally.operators.joins import join_back
 from leaguetally.operators.reports import season_lines
 from leaguetally.operators.standings import STANDINGS_SCHEMA, rank_teams, total_detail
+from leaguetally.session import settings_unless_set
 from leaguetally.sources.tables import read_table
 from leaguetally.sources.workbooks import Workbooks, open_workbooks
 from leaguetally.storage.league_folders import FileNames, LeagueFolders, LeagueListing, archive_path
@@ -105,9 +106,10 @@ class LiveSeason:
         requests = materialise(self._with_files(requests))
         lines = materialise(opened.full_lines(opened.saves.join(requests, SAVE, "left_semi")))
         last_keys = lines.join(requests.filter(F.col("turn") == F.col("turns")), SAVE, "left_semi")
-        self.forms.publish_detail(self.forms.grade(last_keys))
-
-        standings = materialise(self._standings(requests, lines))
+        grading, ranked = self.forms.grade(last_keys), self._standings(requests, lines)
+        with settings_unless_set(self.spark, JOIN_ON_BUCKETS):
+            self.forms.publish_detail(grading)
+            standings = materialise(ranked)
         self._publish(requests, standings)
         self.history.replace(standings.filter(F.col("stands_until") == F.col("turns")))
 

@@ -15,6 +15,8 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 STORED_BYTES_PER_BUCKET = 1024 * 1024
 MAX_TASKS = 100_000
+LONG_ROWS_PER_SHARD = 25_000
+LONG_ROWS_PER_TASK = 500_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,9 +53,22 @@ def salted_join(
         # that produces ``large`` is run once for both.
         large = large.filter(" AND ".join(f"{name} IS NOT NULL" for name in on))
     hot = _hot_keys(large, on)
-    copied = small.join(hot, list(on), "left").withColumn(SHARD, F.explode(F.sequence(F.lit(0), _shards() - 1)))
     dealt = _with_shard(large, hot, on, salt_by)
-    return dealt.join(copied.drop("_shards").hint("merge"), [*on, SHARD], how).drop(SHARD)
+    return dealt.join(_for_every_shard(small, hot, on).hint("merge"), [*on, SHARD], how).drop(SHARD)
+
+
+def join_by_league(large: DataFrame, small: DataFrame, also_on: str, record: str) -> DataFrame:
+    """An inner join on the league and one more column that keeps the rows of each ``record`` in one task.
+
+    Both sides are dealt by league, a large one in shards, into tasks of bounded size. They are moved only
+    once if the session lets a join use a partitioning by some of its keys.
+    """
+    league = ["league_id"]
+    hot = _hot_keys(large, league, LONG_ROWS_PER_SHARD)
+    tasks = max(task_count(large), math.ceil(large.count() / LONG_ROWS_PER_TASK))
+    dealt = large.join(hot, league, "left").withColumn(SHARD, F.pmod(F.hash(record), _shards())).drop("_shards")
+    left, right = (side.repartition(tasks, *league, SHARD) for side in (dealt, _for_every_shard(small, hot, league)))
+    return left.join(right.hint("merge"), [*league, SHARD, also_on]).drop(SHARD)
 
 
 def lookup_join(
@@ -142,14 +157,15 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_shard: int | None = None) -> DataFrame:
     """The largest keys and their shard counts.
 
     The limit bounds the broadcast and loses no rows: a key beyond it holds under a ten-thousandth
     of them and is simply joined in one piece.
     """
-    shards = F.least(F.ceil(F.col("count") / ROWS_PER_SHARD), F.lit(8 * _shuffle_partitions(rows)))
-    sizes = rows.groupBy(*keys).count().filter(F.col("count") > ROWS_PER_SHARD)
+    rows_per_shard = rows_per_shard or ROWS_PER_SHARD
+    shards = F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(8 * _shuffle_partitions(rows)))
+    sizes = rows.groupBy(*keys).count().filter(F.col("count") > rows_per_shard)
     largest = sizes.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
     return F.broadcast(largest.select(*keys, shards.cast("int").alias("_shards")))
 
@@ -158,6 +174,11 @@ def _shards() -> Column:
     return F.coalesce("_shards", F.lit(1))
 
 
+def _for_every_shard(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    shard = F.explode(F.sequence(F.lit(0), _shards() - 1))
+    return rows.join(hot, list(keys), "left").withColumn(SHARD, shard).drop("_shards")
+
+
 def _with_shard(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
     salted = rows.withColumn(SHARD, F.hash(*salt_by, *_place_in_file(rows)))
     return salted.join(hot, list(keys), "left").withColumn(SHARD, F.pmod(SHARD, _shards())).drop("_shards")

@@ -7,7 +7,6 @@ target and then moves the file into place. A task that is run twice leaves the s
 
 import itertools
 from collections.abc import Iterator, Sequence
-from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,13 +17,16 @@ from pyspark.sql import functions as F
 from leaguetally.storage.folder import Folder
 from leaguetally.storage.paths import make_folder, qualified
 
+CHUNK_CODEC = "zstd"
+
 
 def write_files(chunks: DataFrame, root: str, order: Sequence[str] = ()) -> int:
     """Write ``content`` to ``path`` below ``root`` and return the number of files written.
 
     A file may come in several rows, which are joined in the order of the ``order`` columns. Two optional
     columns say what becomes of a file that is there already: ``keep`` leaves it as it is, and
-    ``archive`` is a path to which it is copied if it changes.
+    ``archive`` is a path to which it is copied if it changes. Content that has a ``full_size`` is
+    compressed, as `pack_lines` leaves it, and is written out in full.
     """
     make_folder(chunks.sparkSession, root)
     uri = qualified(chunks.sparkSession, root)
@@ -33,7 +35,7 @@ def write_files(chunks: DataFrame, root: str, order: Sequence[str] = ()) -> int:
         files = _write_chunks(uri, itertools.chain.from_iterable(batch.to_pylist() for batch in batches))
         yield pa.record_batch([[files]], names=["files"])
 
-    options = [name for name in ("keep", "archive") if name in chunks.columns]
+    options = [name for name in ("keep", "archive", "full_size") if name in chunks.columns]
     ordered = chunks.repartition("path").sortWithinPartitions("path", *order)
     contents = ordered.select("path", F.col("content").cast("binary"), *options)
     return sum(task.files for task in contents.mapInArrow(write_partition, "files bigint").collect())
@@ -50,8 +52,12 @@ def write_lines(lines: DataFrame, root: str, order: Sequence[Column | str], arch
 
 
 def pack_lines(lines: DataFrame) -> DataFrame:
-    """Join runs of one ``path``'s ``line`` values into ``content``, with a ``chunk`` number that keeps their order."""
-    return lines.select("path", "line").mapInArrow(_pack_lines, "path string, chunk bigint, content string")
+    """Join runs of one ``path``'s ``line`` values into ``content``, with a ``chunk`` number that keeps their order.
+
+    The content is compressed from its ``full_size``, as the task that owns a file has to sort all its chunks.
+    """
+    schema = "path string, chunk bigint, content binary, full_size bigint"
+    return lines.select("path", "line").mapInArrow(_pack_lines, schema)
 
 
 def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +65,18 @@ def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = pc.run_end_encode(batch["path"])
         ended = pc.binary_join_element_wise(batch["line"], "", "\n")
         content = pc.binary_join(pa.ListArray.from_arrays([0, *files.run_ends.to_pylist()], ended), "")
-        yield pa.record_batch([files.values, pa.repeat(chunk, len(content)), content], ["path", "chunk", "content"])
+        packed = {
+            "path": files.values,
+            "chunk": pa.repeat(chunk, len(content)),
+            "content": pa.array([pa.compress(text.as_buffer(), CHUNK_CODEC, asbytes=True) for text in content]),
+            "full_size": pc.binary_length(content).cast(pa.int64()),
+        }
+        yield pa.record_batch(packed)
+
+
+def _full_content(chunk: dict) -> bytes:
+    size = chunk.get("full_size")
+    return chunk["content"] if size is None else pa.decompress(chunk["content"], size, CHUNK_CODEC, asbytes=True)
 
 
 def _write_chunks(root: str, chunks: Iterator[dict]) -> int:
@@ -67,6 +84,6 @@ def _write_chunks(root: str, chunks: Iterator[dict]) -> int:
     files = itertools.groupby(chunks, key=lambda chunk: (chunk["path"], chunk.get("keep"), chunk.get("archive")))
     for (path, keep, archive), parts in files:
         if not (keep and folder.has(path)):
-            folder.replace(path, map(itemgetter("content"), parts), archive)
+            folder.replace(path, map(_full_content, parts), archive)
             written += 1
     return written

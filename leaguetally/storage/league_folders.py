@@ -141,9 +141,10 @@ class LeagueFolders:
     def write_details(self, headers: DataFrame, records: DataFrame) -> int:
         """Replace each league's scored detail. The records' lines are packed where they are, without a global sort."""
         path = _path(self.names.detail)
-        first = headers.select(path, F.lit(-1).alias("chunk"), F.concat("line", F.lit("\n")).alias("content"))
+        header = F.concat("line", F.lit("\n")).cast("binary")
+        first = headers.select(path, F.lit(-1).alias("chunk"), header.alias("content"))
         rest = pack_lines(records.sortWithinPartitions("league_id", "line").select(path, "line"))
-        return write_files(first.union(rest), self.root, ["chunk"])
+        return write_files(first.unionByName(rest, allowMissingColumns=True), self.root, ["chunk"])
 
     def write_results(self, lines: DataFrame, archives: DataFrame | None = None) -> int:
         """Replace each league's published results, first copying them to its ``archive`` if they change.

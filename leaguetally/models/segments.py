@@ -1,14 +1,21 @@
-"""Camps of entrants who make similar picks: k-means over one feature per question and answer."""
+"""Camps of entrants who make similar picks: k-means over one feature per question and answer.
 
-from concurrent.futures import ThreadPoolExecutor
+Entries are kept in blocks of small integers, a byte or two for each answer, and one pass over those moves
+the centres of all starts. Centres are indexed by feature, start and segment. Their last row stands for a
+blank answer and is always 0.
+"""
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguetally.operators.joins import spread
+from leaguetally.operators.encoding import encode_answers
 from leaguetally.operators.picks import choice_entries
 from leaguetally.sources.hosted import read_submissions
 from leaguetally.storage.scratch import materialise
@@ -18,6 +25,18 @@ STARTS = 4
 MAX_PASSES = 500
 # A start has settled when no centre moves further than this in a pass.
 TOLERANCE = 0.02
+# Where the starts begin is chosen by so many trials on so many drawn entries.
+SEEDING_TRIALS = 12
+SEEDING_ENTRIES = 4_000
+
+_BLOCK_SCHEMA = "submission_id array<bigint>, league_id array<bigint>, options array<string>, codes binary"
+
+
+class _Block(NamedTuple):
+    """``features[codes[question, entry]]`` is the feature that an answer sets. Both are -1 for a blank."""
+
+    codes: np.ndarray
+    features: np.ndarray
 
 
 def find_segments(entries: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -25,24 +44,26 @@ def find_segments(entries: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     Every distinct answer to a question is a feature of its own, so a centre has a number for each.
     """
-    # A feature that all entries share changes no distance, and leaves one to fit on if nobody has answered.
-    options = F.array_append(F.array_compact(F.transform("answers", _option)), "")
-    described = entries.select("submission_id", "league_id", options.alias("options"))
-    described = materialise(spread(described, "submission_id").sortWithinPartitions("submission_id"))
-    if described.isEmpty():
-        return described.select("submission_id", "league_id", F.lit(0).alias("segment"))
-    index = CountVectorizer(inputCol="options", outputCol="features", vocabSize=2**31 - 1).fit(described)
-    coded = materialise(index.transform(described).drop("options"))
-
-    def settle(seed: int) -> KMeansModel:
-        model = KMeans(k=segments, seed=seed, maxIter=MAX_PASSES, tol=TOLERANCE, predictionCol="segment").fit(coded)
-        if model.summary.numIter == MAX_PASSES:
-            raise RuntimeError(f"k-means has not settled after {MAX_PASSES} passes")
-        return model
-
-    with ThreadPoolExecutor(STARTS) as starts:
-        models = list(starts.map(inheritable_thread_target(entries.sparkSession)(settle), range(STARTS)))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(coded).drop("features")
+    context = entries.sparkSession.sparkContext
+    blocks = materialise(entries.select("submission_id", "league_id", "answers").mapInArrow(_encode, _BLOCK_SCHEMA))
+    if blocks.isEmpty():
+        return entries.select("submission_id", "league_id", F.lit(0).alias("segment"))
+    options = sorted(blocks.select(F.explode("options")).distinct().toArrow()[0].to_pylist())
+    index = context.broadcast({option: feature for feature, option in enumerate(options)})
+
+    def count_all(centres: np.ndarray) -> np.ndarray:
+        shared, counts = context.broadcast(centres), np.zeros(centres.size)
+        by_task = blocks.mapInArrow(partial(_count_in_task, index, shared), "cell bigint, count bigint")
+        cells, sums = by_task.groupBy("cell").sum("count").toArrow().columns
+        shared.destroy()
+        counts[cells.to_numpy()] = sums.to_numpy()
+        return counts.reshape(centres.shape)
+
+    listed = blocks.mapInArrow(partial(_list_features, index), "submission_id bigint, features binary")
+    drawn = listed.orderBy(F.xxhash64("submission_id"), "features").take(SEEDING_ENTRIES)
+    seeds = _seed(np.array([np.frombuffer(row.features, np.int32) for row in drawn]), len(options), segments)
+    best = context.broadcast(_settle(seeds, count_all)[:, :1])
+    return blocks.mapInArrow(partial(_assign, index, best), "submission_id bigint, league_id bigint, segment int")
 
 
 def pick_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,5 +71,101 @@ def pick_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_segments(choice_entries(read_submissions(spark, data_dir)))
 
 
-def _option(answer: Column, choice: Column) -> Column:
-    return F.when(answer != "", F.concat_ws(" ", choice, answer))
+def _settle(centres: np.ndarray, count: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Move each start's centres to the means of their members until they rest, and order the starts best first."""
+    moving, explained = np.arange(centres.shape[1]), np.zeros(centres.shape[1])
+    for _ in range(MAX_PASSES):
+        before = centres[:, moving]
+        counts = count(before)
+        sizes = counts[-1]
+        means = np.where(sizes > 0, counts / np.maximum(sizes, 1), before)
+        means[-1] = 0
+        centres[:, moving], explained[moving] = means, (sizes * _squares(means)).sum(axis=1)
+        moving = moving[_squares(means - before).max(axis=1) > TOLERANCE**2]
+        if not len(moving):
+            return centres[:, np.argsort(-explained, kind="stable")]
+    raise RuntimeError(f"k-means has not settled after {MAX_PASSES} passes")
+
+
+def _seed(drawn: np.ndarray, features: int, segments: int) -> np.ndarray:
+    """The first centres of all starts, by k-means++ on the features of the drawn entries."""
+    present = np.unique(drawn[drawn >= 0])
+    codes = np.where(drawn < 0, -1, np.searchsorted(present, drawn))
+    block = _Block(codes.T.copy(), np.append(np.arange(len(present)), -1))
+    answered, random = (drawn >= 0).sum(axis=1), np.random.default_rng(0)
+    trials = np.zeros((len(block.features), SEEDING_TRIALS, segments), np.float32)
+    gaps = np.ones((len(drawn), SEEDING_TRIALS))
+    for segment in range(segments):
+        chosen = (gaps / random.exponential(size=gaps.shape)).argmax(axis=0)
+        trials[block.codes[:, chosen], np.arange(SEEDING_TRIALS), segment] = 1
+        trials[-1] = 0
+        so_far = trials[:, :, : segment + 1]
+        gaps = answered[:, None] + _distances(block, so_far, _squares(so_far)).min(axis=2)
+    centres = np.zeros((features + 1, STARTS, segments), np.float32)
+    centres[present] = _settle(trials, partial(_count, [block]))[:-1, :STARTS]
+    return centres
+
+
+def _squares(centres: np.ndarray) -> np.ndarray:
+    return (centres**2).sum(axis=0, dtype=float)
+
+
+def _distances(block: _Block, centres: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """By entry, start and segment, the squared distance less the entry's number of answers."""
+    weights = centres[block.features]
+    products = np.zeros((block.codes.shape[1], *squares.shape), np.float32)
+    for of_question in block.codes:
+        products += weights.take(of_question, axis=0)
+    return squares - 2 * products
+
+
+def _count(blocks: Iterable[_Block], centres: np.ndarray) -> np.ndarray:
+    """How many of the entries nearest to each centre have each feature. The last row counts the entries."""
+    counts, squares, segments = np.zeros(centres.shape, np.int64), _squares(centres), centres.shape[2]
+    for block in blocks:
+        places = (block.codes + 1) * segments
+        for start, nearest in enumerate(_distances(block, centres, squares).argmin(axis=2).T):
+            held = np.bincount((places + nearest).ravel(), minlength=len(block.features) * segments)
+            counts[block.features[:-1], start] += held.reshape(-1, segments)[1:]
+            counts[-1, start] += np.bincount(nearest, minlength=segments)
+    return counts
+
+
+def _code_type(options: int) -> np.dtype:
+    return np.min_scalar_type(-options - 1)
+
+
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codes, questions, answers = encode_answers(batch["answers"])
+        options = [f"{question} {answer}" for question, answer in zip(questions, answers.to_pylist())]
+        lists = {name: batch[name].cast(pa.int64()) for name in ("submission_id", "league_id")}
+        lists["options"] = pa.array(options, pa.string())
+        row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+        yield pa.record_batch({**row, "codes": [codes.T.astype(_code_type(len(options))).tobytes()]})
+
+
+def _decode(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, pa.Array], _Block]]:
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        whose = {name: row[name].values for name in ("submission_id", "league_id")}
+        features = [index.value[option] for option in row["options"].as_py()]
+        codes = np.frombuffer(row["codes"].as_buffer(), _code_type(len(features))).astype(np.intp)
+        yield whose, _Block(codes.reshape(-1, len(row["league_id"])), np.array([*features, -1], np.int32))
+
+
+def _list_features(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whose, block in _decode(index, batches):
+        features = [of_entry.tobytes() for of_entry in np.ascontiguousarray(block.features[block.codes].T)]
+        yield pa.record_batch({"submission_id": whose["submission_id"], "features": features})
+
+
+def _count_in_task(index: Broadcast, centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = _count((block for _, block in _decode(index, batches)), centres.value).ravel()
+    yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+
+def _assign(index: Broadcast, centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    squares = _squares(centres.value)
+    for whose, block in _decode(index, batches):
+        nearest = _distances(block, centres.value, squares).argmin(axis=2)
+        yield pa.record_batch({**whose, "segment": nearest.ravel().astype(np.int32)})

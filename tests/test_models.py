@@ -3,6 +3,7 @@
 import itertools
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -185,6 +186,18 @@ def test_segments_gain_nearly_as_much_as_the_best_of_ten_runs(spark, data_dir, t
     assert undivided - cost(segments) >= 0.9 * max(undivided - cost(converged(seed)) for seed in range(10))
 
 
+def test_segments_are_fitted_on_a_few_bytes_for_each_answer(spark, tmp_path):
+    rows = [submission(n, **{f"q{q:02d}": f"Name {n % 5}" for q in range(48)}) for n in range(2_000)]
+    add_rows(tmp_path, "submissions", rows)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*"))
+    found = pick_segments(spark, str(tmp_path))
+    kept = [part for folder in set(shared.glob("*/rdd-*")) - before for part in folder.glob("part-*")]
+    assert 0 < sum(part.stat().st_size for part in kept) < 150 * len(rows)
+    camps = {(row.submission_id % 5, row.segment) for row in found.collect()}
+    assert len(camps) == len({segment for _, segment in camps}) == 5
+
+
 def test_forecast_rows_carry_the_true_positions(spark, data_dir, duck):
     forecasts = tuples(forecast_final_standing(spark, data_dir))
     assert_same_rows([row[:-1] for row in forecasts], duck.sql(plain_sql("season_positions")).fetchall())

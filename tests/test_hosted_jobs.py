@@ -10,6 +10,7 @@ from leaguetally.jobs.run_log import replay_run_requests, served_history
 from leaguetally.jobs.season import Season, season_run
 from leaguetally.queries import QUERIES
 from leaguetally.storage.league_folders import LeagueFolders
+from leaguetally.storage.slices import SliceTable
 from tests.helpers import Stopped, add_rows, assert_same_rows, league_files
 from tests.made_up import START, key_line, submission
 
@@ -94,6 +95,20 @@ def test_keys_that_arrive_later_give_the_season_of_a_fresh_run(spark, small, tmp
     assert league_files(fresh).items() <= league_files(kept).items()
 
 
+def test_a_season_reads_its_standings_once_for_small_and_large_leagues(spark, small, tmp_path, monkeypatch):
+    teams = [submission(10 + n, 1, f"Team {n}" if n else None, q00=("Lives", "Dies")[n % 2]) for n in range(40)]
+    add_rows(small, "submissions", [*teams, submission(4, 2, "Auks", q00="Dies"), submission(5, 2, None)])
+    reads, read = [], SliceTable.read
+    monkeypatch.setattr(SliceTable, "read", lambda table: reads.append(table) or read(table))
+    monkeypatch.setattr("leaguetally.jobs.season.STANDINGS_PER_BLOCK", 20, raising=False)
+    season = Season(spark, str(small), str(tmp_path / "season"))
+    season.run()
+    # The other read belongs to the table's first write.
+    assert reads.count(season.standings) == 2
+    QUERIES["publish_results_csv"](spark, str(small), str(tmp_path / "plain"))
+    assert league_files(tmp_path / "plain").items() <= league_files(tmp_path / "season").items()
+
+
 def test_a_season_refuses_a_week_below_one(spark, small, tmp_path):
     season = Season(spark, str(small), str(tmp_path / "storage"))
     with pytest.raises(ValueError, match="from 1"):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from leaguetally.form import FREE_TEXT_QUESTIONS, LEAGUE_QUESTION, LEAGUE_WEEK, QUESTIONS, TEAM, TEAM_WEEK, number_of
 from leaguetally.functions.matching import accepted_items, rounded
 from leaguetally.functions.text import plain
-from leaguetally.operators.joins import cluster, in_blocks, join_back, join_null_safe, lookup_join, spread
+from leaguetally.operators.joins import in_blocks, join_back, join_null_safe, lookup_join, spread, with_likely_match
 from leaguetally.operators.keys import open_questions
 from leaguetally.operators.picks import pick_counts, repeating_teams
 from leaguetally.operators.ranking import first_per_group, with_row_number
@@ -32,6 +32,7 @@ from leaguetally.storage.scratch import materialise
 SCENARIOS = 1_000
 TEAMS_PER_BLOCK = 2_500
 SCORE_GRID = 2**20
+COMMON_SHARE = 0.01
 
 BLOCK = ["league_id", "block"]
 LEADS_SCHEMA = "league_id bigint, week int, scenario bigint, lead double, sharers bigint"
@@ -53,20 +54,21 @@ def chances_of_winning(
     several blocks, a first pass finds each scenario's winning score and how many teams share it.
     """
     odds, questions = materialise(_odds(entries, scenarios)), materialise(_open_questions(keys, catalog))
-    drawn, undrawn = odds.filter(F.col("tickets") > 0), odds.filter(F.col("tickets") == 0)
+    drawn = odds.filter(F.col("tickets") > 0)
     picked, weeks = _picked(entries), _open_outcomes(keys, questions, drawn)
-    scores = materialise(_scores_by_week(entries, keys))
-    placed = in_blocks(scores, scores.groupBy("league_id").count(), "league_id", TEAM, teams_per_block)
-    teams = materialise(join_null_safe(placed, _team_picks(picked, drawn).hint("merge"), TEAM))
+    scores, sizes = materialise(_scores_by_week(entries, keys)), materialise(entries.groupBy("league_id").count())
+    parts = scores
+    for part in (_team_picks(picked, drawn), materialise(_long_shots(picked, odds, questions))):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    placed, parts = (in_blocks(rows, sizes, "league_id", TEAM, teams_per_block) for rows in (scores, parts))
+    teams = _gather_teams(parts)
     block_weeks = materialise(placed.select(*BLOCK, "blocks").distinct().join(weeks.hint("merge"), "league_id"))
 
     of_large_leagues = (side.filter(F.col("blocks") > 1) for side in (teams, block_weeks))
     leads = _league_leads(_by_block(*of_large_leagues, partial(_leads_in_block, scenarios), LEADS_SCHEMA))
     with_leads = block_weeks.join(leads, LEAGUE_WEEK, "left")
     chances = _by_block(teams, with_leads, partial(_chances_in_block, scenarios), CHANCES_SCHEMA)
-    expected = rounded(F.col("expected_score") + F.coalesce("long_shots", F.lit(0.0)))
-    completed = join_null_safe(chances, _long_shots(picked, undrawn, questions), TEAM_WEEK, "left")
-    return completed.withColumn("expected_score", expected).drop("long_shots")
+    return chances.withColumn("expected_score", rounded(F.col("expected_score")))
 
 
 def win_chances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +76,16 @@ def win_chances(spark: SparkSession, data_dir: str) -> DataFrame:
     return chances_of_winning(read_entries(spark, data_dir), read_keys(spark, data_dir), read_catalog(spark, data_dir))
 
 
+def _gather_teams(parts: DataFrame) -> DataFrame:
+    """One row per scored team from the rows that hold its parts. They meet in their block, and so move only once."""
+    filled = (F.first(name, ignorenulls=True).alias(name) for name in ("scores", "picks", "times", "long_shots"))
+    teams = spread(parts, *BLOCK).groupBy(*BLOCK, "blocks", "team", "pay_type").agg(*filled)
+    return teams.filter(F.col("scores").isNotNull())
+
+
 def _by_block(teams: DataFrame, weeks: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
     # Naming the columns anew lets Spark tell apart two sides that come from the same frame.
-    left, right = (spread(side.toDF(*side.columns), *BLOCK).groupBy(*BLOCK) for side in (teams, weeks))
+    left, right = (side.toDF(*side.columns).groupBy(*BLOCK) for side in (teams, spread(weeks, *BLOCK)))
     return left.cogroup(right).applyInArrow(work, schema)
 
 
@@ -120,12 +129,13 @@ def _open_outcomes(keys: DataFrame, questions: DataFrame, drawn: DataFrame) -> D
     return weeks.withColumn("outcomes", F.coalesce("outcomes", F.array()))
 
 
-def _long_shots(picked: DataFrame, undrawn: DataFrame, questions: DataFrame) -> DataFrame:
-    """What each team can expect, by week, from picks that come true in none of the scenarios."""
-    gains = undrawn.join(questions, LEAGUE_QUESTION).select(*LEAGUE_WEEK, "outcome", _expected_gain().alias("gain"))
-    picks = picked.select(*TEAM, F.explode("picks").alias("outcome"))
-    held = lookup_join(picks, materialise(gains), ["league_id", "outcome"], TEAM)
-    return held.groupBy(*TEAM_WEEK).agg(F.sum("gain").alias("long_shots"))
+def _long_shots(picked: DataFrame, odds: DataFrame, questions: DataFrame) -> DataFrame:
+    """What each team can expect, as a map by week, from picks that come true in none of the scenarios."""
+    undrawn, pick = odds.filter(F.col("tickets") == 0).join(questions, LEAGUE_QUESTION), ["league_id", "outcome"]
+    gains = materialise(undrawn.select(*LEAGUE_WEEK, "outcome", _expected_gain().alias("gain")))
+    picks = with_likely_match(picked.select(*TEAM, F.explode("picks").alias("outcome")), gains, pick, "rare")
+    by_week = lookup_join(picks.filter("rare"), gains, pick, TEAM).groupBy(*TEAM_WEEK).agg(F.sum("gain").alias("gain"))
+    return by_week.groupBy(*TEAM).agg(F.map_from_entries(F.collect_list(F.struct("week", "gain"))).alias("long_shots"))
 
 
 def _scores_by_week(entries: DataFrame, keys: DataFrame) -> DataFrame:
@@ -147,9 +157,9 @@ def _picked_outcomes() -> Column:
 
 
 def _picked(entries: DataFrame) -> DataFrame:
-    """Each entry's ``picks``, with its team's number of ``entries`` if there are several."""
-    flagged = join_null_safe(cluster(entries, ["league_id"], ["submission_id"]), repeating_teams(entries), TEAM, "left")
-    return materialise(flagged.select(*TEAM, "entries", _picked_outcomes().alias("picks")))
+    """Each entry's ``picks``. ``may_repeat`` is set wherever its team has further entries."""
+    flagged = with_likely_match(entries, repeating_teams(entries), TEAM, "may_repeat")
+    return materialise(flagged.select(*TEAM, "may_repeat", _picked_outcomes().alias("picks")))
 
 
 def _team_picks(picked: DataFrame, drawn: DataFrame) -> DataFrame:
@@ -158,7 +168,7 @@ def _team_picks(picked: DataFrame, drawn: DataFrame) -> DataFrame:
     Repeated entries are merged, keeping the outcomes that some scenario has, so no team's row is unbounded.
     """
     merged = (
-        picked.filter(F.col("entries") > 1)
+        picked.filter("may_repeat")
         .select(*TEAM, F.explode("picks").alias("outcome"))
         .groupBy(*TEAM, "outcome")
         .count()
@@ -167,7 +177,8 @@ def _team_picks(picked: DataFrame, drawn: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.when(F.col("share") > 0, F.struct("outcome", "count"))).alias("held"))
         .select(*TEAM, F.col("held.outcome").alias("picks"), F.col("held.count").alias("times"))
     )
-    return picked.filter(F.col("entries").isNull()).drop("entries").unionByName(merged, allowMissingColumns=True)
+    single = picked.filter(~F.col("may_repeat")).drop("may_repeat")
+    return single.unionByName(materialise(merged), allowMissingColumns=True)
 
 
 def _league_leads(block_leads: DataFrame) -> DataFrame:
@@ -243,10 +254,11 @@ def _chances_in_block(scenarios: int, teams: pa.Table, weeks: pa.Table) -> pa.Ta
         lead = finals.max(axis=0) if known is None else known.field("lead").to_numpy()
         winners, won = np.divmod(np.flatnonzero(finals == lead), scenarios)
         sharers = np.bincount(won) if known is None else known.field("sharers").to_numpy()
+        long_shots = pc.map_lookup(teams["long_shots"], week["week"], "first").fill_null(0.0)
         figures = {
             "week": pa.repeat(week["week"], len(teams)),
             "score": scores,
-            "expected_score": expected,
+            "expected_score": expected + long_shots.to_numpy(),
             "win_chance": np.bincount(contenders[winners], 1 / sharers[won], len(teams)) / scenarios,
         }
         tables.append(pa.table({**{name: teams[name] for name in TEAM}, **figures}))

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one league holds a large share of all rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 STORED_BYTES_PER_TASK = 4 * 1024 * 1024
 STORED_BYTES_PER_BUCKET = 1024 * 1024
 MAX_TASKS = 100_000
+FILTER_WORDS = 2**19
 LONG_ROWS_PER_SHARD = 25_000
 LONG_ROWS_PER_TASK = 500_000
 
@@ -41,20 +42,27 @@ def join_back(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str =
 
 
 def salted_join(
-    large: DataFrame, small: DataFrame, on: Sequence[str], salt_by: Sequence[str], how: str = "inner"
+    large: DataFrame,
+    small: DataFrame,
+    on: Sequence[str],
+    salt_by: Sequence[str],
+    how: str = "inner",
+    deal: Callable[..., DataFrame] | None = None,
 ) -> DataFrame:
     """An inner, left or semi join that spreads each hot key of ``large`` over many tasks.
 
     A hot key's rows are dealt into shards by a hash of ``salt_by``, and only that key's ``small``
     rows are copied to every shard. Hashing, unlike a random salt, sends a row to the same shard when
-    a lost task is run again. Neither side is broadcast, as both may grow with the data.
+    a lost task is run again. Neither side is broadcast, as both may grow with the data. If given, ``deal``
+    shuffles ``large`` by the named columns in place of the join.
     """
     if how != "left":
         # Spark adds this filter to the joined side anyway. With it on the counted side too, a shuffle
         # that produces ``large`` is run once for both.
         large = large.filter(" AND ".join(f"{name} IS NOT NULL" for name in on))
     hot = _hot_keys(large, on)
-    dealt = _with_shard(large, hot, on, salt_by)
+    sharded = _with_shard(large, hot, on, salt_by)
+    dealt = deal(sharded, *on, SHARD) if deal else sharded
     return dealt.join(_for_every_shard(small, hot, on).hint("merge"), [*on, SHARD], how).drop(SHARD)
 
 
@@ -90,6 +98,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def with_likely_match(rows: DataFrame, wanted: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Flag, without shuffling them, all rows whose keys are among ``wanted``, and by chance some others.
+
+    Null is a value, and the keys must be of the same types. Their hashes are broadcast as a bitmap of
+    bounded size, so more keys only mean more rows flagged in vain.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(*on), 6), F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(*on), F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return rows.join(F.broadcast(bitmap), word == F.col("_word"), "left").select(*rows.columns, is_set.alias(name))
+
+
 def only_leagues(rows: DataFrame, leagues: DataFrame) -> DataFrame:
     """The rows of the given leagues. A few become a filter that reaches the files; many are joined."""
     wanted = leagues.select("league_id").distinct()
@@ -104,13 +125,16 @@ def with_shard(rows: DataFrame, by: Sequence[str], salt_by: Sequence[str]) -> Da
     return _with_shard(rows, _hot_keys(rows, by), by, salt_by)
 
 
-def cluster(rows: DataFrame, by: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
+def cluster(
+    rows: DataFrame, by: Sequence[str], salt_by: Sequence[str], deal: Callable[..., DataFrame] | None = None
+) -> DataFrame:
     """Bring each key's rows together, hot keys in several shards.
 
     Done before an explode, this lets the partial aggregate after it collapse the many small rows
-    instead of shuffling them.
+    instead of shuffling them. If given, ``deal`` does the shuffle.
     """
-    return with_shard(rows, by, salt_by).repartition(*by, SHARD).drop(SHARD)
+    sharded = with_shard(rows, by, salt_by)
+    return (deal(sharded, *by, SHARD) if deal else sharded.repartition(*by, SHARD)).drop(SHARD)
 
 
 def in_blocks(rows: DataFrame, sizes: DataFrame, by: str, salt_by: Sequence[str], rows_per_block: int) -> DataFrame:

@@ -7,6 +7,8 @@ Joined into one text, the same answers are far smaller.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leaguetally.operators.joins import spread_by_size
+
 SEPARATOR, MISSING = "\x1f", "\x1e"
 
 
@@ -26,3 +28,8 @@ def unpack_answers(packed: DataFrame) -> DataFrame:
     """The entries that `pack_answers` was given."""
     answers = F.transform(F.split("packed", SEPARATOR), lambda answer: F.when(answer != MISSING, answer))
     return packed.withColumn("answers", F.coalesce("answers", answers)).drop("packed")
+
+
+def deal_entries(entries: DataFrame, *by: str) -> DataFrame:
+    """Shuffle entries, packed on the way, into tasks of bounded size."""
+    return unpack_answers(spread_by_size(pack_answers(entries), *by))

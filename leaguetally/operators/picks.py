@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from leaguetally.form import CHOICE_QUESTIONS, FREE_TEXT_NUMBERS, FREE_TEXT_QUESTIONS, LEAGUE_QUESTION, TEAM
 from leaguetally.functions.text import blank_to_null, plain
 from leaguetally.operators.joins import cluster
+from leaguetally.operators.packing import deal_entries
 from leaguetally.operators.reshape import long_responses, responses_to, trimmed_answers
 
 
 def answer_counts(entries: DataFrame) -> DataFrame:
     """The number of ``picks`` of each answer, by league, question and part; null is an answer too."""
-    together = cluster(entries.select("league_id", "submission_id", "answers"), ["league_id"], ["submission_id"])
+    answers = entries.select("league_id", "submission_id", "answers")
+    together = cluster(answers, ["league_id"], ["submission_id"], deal_entries)
     return long_responses(together).groupBy(*LEAGUE_QUESTION, "answer_part", "answer").agg(F.count("*").alias("picks"))
 
 

@@ -12,6 +12,7 @@ from leaguetally.functions.matching import comparable, is_correct, is_match, poi
 from leaguetally.operators.grading import grade_entries, mark_sheet, slot_answer, with_accepted, with_slots
 from leaguetally.operators.joins import salted_join
 from leaguetally.operators.keys import merge_equal_lines
+from leaguetally.operators.packing import deal_entries
 from leaguetally.operators.ranking import with_rank
 from leaguetally.operators.reshape import entry_columns
 
@@ -37,7 +38,8 @@ def total_entries(entries: DataFrame, key: DataFrame, rule: SplitRule = TWO_STAT
     answer is picked out and normalised once for all weeks, and a team is one row in the shuffle.
     """
     given, multiple = F.col("given"), F.col("multiple_answers")
-    pairs = salted_join(entries, with_slots(_key_cards(key), rule), ["league_id"], entry_columns(entries))
+    cards = with_slots(_key_cards(key), rule)
+    pairs = salted_join(entries, cards, ["league_id"], entry_columns(entries), deal=deal_entries)
     pairs = pairs.withColumns(
         {"given": comparable(slot_answer(rule), multiple), "on_form": F.col("position") < F.size("answers")}
     )

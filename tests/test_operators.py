@@ -67,6 +67,16 @@ def test_a_hot_group_is_split_when_joined_with_its_summary(spark, skewed, uncoal
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("words", [1, 2**19])
+def test_a_likely_match_misses_no_row_however_full_the_bitmap(spark, skewed, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    wanted = spark.createDataFrame([(1,), (30,), (None,)], "key bigint")
+    flagged = joins.with_likely_match(skewed, wanted, ["key"], "likely")
+    keys = {row.key for row in flagged.filter("likely").select("key").distinct().collect()}
+    assert {1, 30, None} <= keys and len(keys) < 12
+    assert flagged.count() == 20_000
+
+
 def test_blocks_are_of_bounded_size(skewed):
     sizes = skewed.groupBy("key").count()
     blocks = joins.in_blocks(skewed, sizes, "key", ["id"], 1_000).groupBy("key", "block").count().collect()

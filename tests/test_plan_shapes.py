@@ -70,3 +70,8 @@ def test_only_the_answer_columns_in_question_are_read(spark, data_dir):
 
 def test_a_sample_is_cut_down_before_its_shuffle(spark, data_dir):
     assert re.search(r"WindowGroupLimit .* 5, Partial", final_plan(QUERIES["audit_sample"](spark, data_dir)))
+
+
+def test_chances_leave_their_block_complete(spark, data_dir):
+    above_blocks, _ = final_plan(QUERIES["win_chances"](spark, data_dir)).split("FlatMapCoGroupsInArrow", 1)
+    assert not re.search("Exchange|Join", above_blocks)

@@ -1,5 +1,7 @@
 """Saved responses stay small, and are laid out for the steps that load them."""
 
+import gzip
+
 from pyspark.sql import functions as F
 
 from leaguetally.operators import joins
@@ -35,3 +37,9 @@ def test_packed_answers_come_back_unchanged(spark):
     assert_same_rows(pack_answers(entries).dropna(subset="packed").select("id"), [(2,), (3,), (4,)])
     broken = spark.sql("SELECT array(string(X'C3'), string(X'A9')) AS answers")
     assert_same_rows(unpack_answers(pack_answers(broken)).selectExpr("hex(answers[0])"), [("C3",)])
+
+
+def test_stored_responses_take_a_fraction_of_their_text(spark, data_dir, tmp_path):
+    QUERIES["stored_hosted_responses"](spark, data_dir, str(tmp_path))
+    files = [path.read_bytes() for path in (tmp_path / "long_responses.csv").glob("part-*")]
+    assert 0 < 5 * sum(map(len, files)) < sum(len(gzip.decompress(file)) for file in files)

@@ -17,7 +17,7 @@ from leaguetally.form import (
 )
 from leaguetally.functions.matching import rounded
 from leaguetally.functions.text import split_at
-from leaguetally.operators.joins import join_back, join_null_safe, salted_join
+from leaguetally.operators.joins import join_back, join_null_safe, salted_join, spread_by_size
 from leaguetally.operators.keys import open_questions
 from leaguetally.operators.picks import answer_counts, repeating_teams
 from leaguetally.operators.ranking import first_per_group, tally
@@ -46,7 +46,8 @@ def entry_open_points(submissions: DataFrame, questions: DataFrame) -> DataFrame
         F.lit(0).cast("bigint"),
         lambda total, question: total + question["worth"].cast("bigint") * F.get("answered", question["position"]),
     )
-    return salted_join(entries, weeks, ["league_id"], ["submission_id"]).select(*TEAM_WEEK, points.alias("open_points"))
+    by_week = salted_join(entries, weeks, ["league_id"], ["submission_id"], deal=spread_by_size)
+    return by_week.select(*TEAM_WEEK, points.alias("open_points"))
 
 
 def title_contenders(spark: SparkSession, data_dir: str) -> DataFrame:

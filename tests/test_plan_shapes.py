@@ -1,15 +1,18 @@
 """The plans that have to hold at scale keep their shape."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from leaguetally.jobs.season import Season
 from leaguetally.operators import joins
 from leaguetally.operators.grading import JOIN_ON_BUCKETS, grade_sharded, mark_sheet
+from leaguetally.operators.keys import open_questions
+from leaguetally.plans.boards.outlook import entry_open_points
 from leaguetally.queries import QUERIES
 from leaguetally.session import settings_unless_set
-from leaguetally.sources.hosted import read_keys
+from leaguetally.sources.hosted import read_catalog, read_keys, read_submissions
 from leaguetally.storage.scratch import materialise
 
 
@@ -75,3 +78,11 @@ def test_a_sample_is_cut_down_before_its_shuffle(spark, data_dir):
 def test_chances_leave_their_block_complete(spark, data_dir):
     above_blocks, _ = final_plan(QUERIES["win_chances"](spark, data_dir)).split("FlatMapCoGroupsInArrow", 1)
     assert not re.search("Exchange|Join", above_blocks)
+
+
+def test_open_points_take_more_tasks_as_the_table_grows(spark, data_dir, monkeypatch):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    stored = Path(data_dir, "submissions.parquet").stat().st_size
+    monkeypatch.setattr(joins, "STORED_BYTES_PER_TASK", stored // tasks)
+    questions = open_questions(read_keys(spark, data_dir), read_catalog(spark, data_dir))
+    assert entry_open_points(read_submissions(spark, data_dir), questions).rdd.getNumPartitions() >= tasks

@@ -17,7 +17,14 @@ from leaguetally.form import (
 )
 from leaguetally.functions.matching import rounded
 from leaguetally.functions.text import split_at
-from leaguetally.operators.joins import join_back, join_null_safe, salted_join, spread_by_size
+from leaguetally.operators.joins import (
+    join_back,
+    join_null_safe,
+    lookup_join,
+    salted_join,
+    spread_by_size,
+    with_likely_match,
+)
 from leaguetally.operators.keys import open_questions
 from leaguetally.operators.picks import answer_counts, repeating_teams
 from leaguetally.operators.ranking import first_per_group, tally
@@ -77,12 +84,12 @@ def suppose_outcomes(entries: DataFrame, totals: DataFrame, questions: DataFrame
     """
     tops = first_per_group(tally(totals, *LEAGUE_WEEK, "score"), LEAGUE_WEEK, F.desc("score"))
     stakes = materialise(questions.join(tops.toDF(*LEAGUE_WEEK, "lead", "old_leaders"), LEAGUE_WEEK))
-    repeating = repeating_teams(entries)
+    repeating = materialise(repeating_teams(entries))
     near = materialise(_within_reach(totals, repeating, stakes))
-    followed = join_null_safe(entries, near.select(*TEAM).union(repeating.select(*TEAM)).distinct(), TEAM, "left_semi")
-    held = materialise(
-        long_responses(followed).groupBy(*TEAM, "question_number", "answer").agg(F.count("*").alias("times"))
-    )
+    teams = near.select(*TEAM).union(repeating.select(*TEAM)).distinct()
+    likely = with_likely_match(entries, teams, TEAM, "followed").filter("followed").drop("followed")
+    followed = long_responses(join_null_safe(likely, teams.hint("merge"), TEAM, "left_semi"))
+    held = materialise(followed.groupBy(*TEAM, "question_number", "answer").agg(F.count("*").alias("times")))
 
     outcomes = stakes.join(_teams_per_answer(entries, held), LEAGUE_QUESTION)
     outcomes = outcomes.join(_best_challenges(held, near, stakes), OUTCOME, "left")
@@ -99,8 +106,10 @@ def suppose_outcomes(entries: DataFrame, totals: DataFrame, questions: DataFrame
 
 def _within_reach(totals: DataFrame, repeating: DataFrame, stakes: DataFrame) -> DataFrame:
     """The totals that one open question could raise to the lead."""
-    reach = stakes.groupBy(*LEAGUE_WEEK, "lead").agg(F.max("worth").alias("most"))
-    teams = join_back(join_null_safe(totals, repeating, TEAM, "left"), reach, LEAGUE_WEEK)
+    reach = materialise(stakes.groupBy(*LEAGUE_WEEK, "lead").agg(F.max("worth").alias("most")))
+    flagged = with_likely_match(lookup_join(totals, reach, LEAGUE_WEEK, TEAM), repeating, TEAM, "may_repeat")
+    hopeful = flagged.filter(F.col("may_repeat") | (rounded(F.col("score") + F.col("most")) >= F.col("lead")))
+    teams = join_null_safe(hopeful, repeating, TEAM, "left")
     at_best = rounded(F.col("score") + F.col("most") * F.coalesce("entries", F.lit(1)))
     return teams.filter(at_best >= F.col("lead")).select(*totals.columns)
 
@@ -115,9 +124,11 @@ def _teams_per_answer(entries: DataFrame, held: DataFrame) -> DataFrame:
 
 def _best_challenges(held: DataFrame, near: DataFrame, stakes: DataFrame) -> DataFrame:
     """The ``best`` score of an outcome's holders, if it reaches the lead, and how many of them have it."""
+    worths = F.map_from_entries(F.collect_set(F.struct("question_number", "worth"))).alias("worths")
+    challengers = join_back(near, stakes.groupBy(*LEAGUE_WEEK, "lead").agg(worths), LEAGUE_WEEK, "inner")
     levels = (
-        join_back(join_null_safe(held, near.hint("merge"), TEAM), stakes, KEY_QUESTION, "inner")
-        .withColumn("best", rounded(F.col("score") + F.col("worth") * F.col("times")))
+        join_null_safe(held, challengers.hint("merge"), TEAM)
+        .withColumn("best", rounded(F.col("score") + F.col("worths")[F.col("question_number")] * F.col("times")))
         .filter(F.col("best") >= F.col("lead"))
         .groupBy(*OUTCOME, "best")
         .agg(F.count("*").alias("at_best"), F.count_if(F.col("score") == F.col("lead")).alias("led_before"))

@@ -38,6 +38,22 @@ def evaluate(spark, function, rows: list[tuple], schema: str) -> list:
     return [row[0] for row in frame.select(function(*map(F.col, frame.columns))).collect()]
 
 
+def shuffled(frame: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Run a frame and add up a metric of its shuffles: by default their rows, with ``dataSize`` their bytes."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(child)) for child in range(node.children().size()))
+
+    copy = frame.select("*")
+    copy.collect()
+    return total(copy._jdf.queryExecution().executedPlan())
+
+
 def add_rows(folder: Path, name: str, rows: list[dict]) -> None:
     """Add one more file of rows to a league table."""
     table = folder / f"{name}.parquet"

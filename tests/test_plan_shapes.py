@@ -4,16 +4,19 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from leaguetally.jobs.season import Season
 from leaguetally.operators import joins
 from leaguetally.operators.grading import JOIN_ON_BUCKETS, grade_sharded, mark_sheet
 from leaguetally.operators.keys import open_questions
-from leaguetally.plans.boards.outlook import entry_open_points
+from leaguetally.plans.boards import outlook
+from leaguetally.plans.boards.outlook import entry_open_points, suppose_outcomes
 from leaguetally.queries import QUERIES
 from leaguetally.session import settings_unless_set
 from leaguetally.sources.hosted import read_catalog, read_keys, read_submissions
 from leaguetally.storage.scratch import materialise
+from tests.helpers import assert_same_rows, shuffled
 
 
 def final_plan(frame) -> str:
@@ -86,3 +89,15 @@ def test_open_points_take_more_tasks_as_the_table_grows(spark, data_dir, monkeyp
     monkeypatch.setattr(joins, "STORED_BYTES_PER_TASK", stored // tasks)
     questions = open_questions(read_keys(spark, data_dir), read_catalog(spark, data_dir))
     assert entry_open_points(read_submissions(spark, data_dir), questions).rdd.getNumPartitions() >= tasks
+
+
+def test_teams_out_of_reach_are_dropped_before_any_shuffle(spark, monkeypatch):
+    teams = spark.range(5_000).selectExpr("1L AS league_id", "id", "string(id) AS team", "'Free' AS pay_type")
+    entries = materialise(teams.withColumnRenamed("id", "submission_id").withColumn("answers", F.lit(["Yes"])))
+    totals = materialise(teams.selectExpr("*", "1 AS week", "if(id = 0, 49990D, id % 10) AS score").drop("id"))
+    questions = materialise(spark.sql("SELECT 1L AS league_id, 1 AS week, 'Q00' AS question_number, 2 AS worth"))
+    moved = []
+    monkeypatch.setattr(outlook, "materialise", lambda rows: moved.append(shuffled(rows)) or materialise(rows))
+    assert_same_rows(suppose_outcomes(entries, totals, questions), [(1, 1, "Q00", "Yes", 5_000, 49_992.0, 1, False)])
+    # Only the search for repeated entries moves a row for every team.
+    assert 5_000 <= sum(moved) < 6_000

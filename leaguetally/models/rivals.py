@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from leaguetally.form import CHOICE_QUESTIONS
 from leaguetally.operators.encoding import encode_answers
-from leaguetally.operators.joins import lookup_join, spread
+from leaguetally.operators.joins import lookup_join, task_count
+from leaguetally.operators.packing import pack_answers, unpack_answers
 from leaguetally.operators.picks import choice_entries
 from leaguetally.operators.ranking import first_per_group, with_row_number
 from leaguetally.sources.hosted import read_submissions
 from leaguetally.storage.scratch import materialise
 
 ENTRIES_PER_BLOCK = 2_048
+ENTRIES_PER_TASK = 50_000
 
 # Each answer that two rivals must share to fall into one block halves its candidates, and they share about
 # four in five. Their chance to meet under one ordering thus falls with this power of the number of blocks.
@@ -30,14 +32,18 @@ def nearest_rivals(entries: DataFrame, entries_per_block: int = ENTRIES_PER_BLOC
     `MEETINGS` common blocks whatever its size.
     """
     sizes = materialise(entries.groupBy("league_id").count().filter(F.col("count") > entries_per_block))
-    sized = lookup_join(entries, sizes, ["league_id"], ["submission_id"], "left")
-    blocked = sized.filter(F.col("count").isNull()).select(*entries.columns, F.lit(0).cast("bigint").alias("block"))
+    packed = pack_answers(entries)
+    sized = lookup_join(packed, sizes, ["league_id"], ["submission_id"], "left")
+    blocked = sized.filter(F.col("count").isNull()).select(*packed.columns, F.lit(0).cast("bigint").alias("block"))
     if not sizes.isEmpty():
         places = _sorted_blocks(entries, sizes, entries_per_block)
-        blocked = blocked.unionByName(places.join(entries.hint("merge"), "submission_id"))
+        of_large_leagues = sized.filter(F.col("count").isNotNull()).drop("count")
+        blocked = blocked.unionByName(places.join(of_large_leagues.hint("merge"), "submission_id"))
 
     schema = "submission_id bigint, league_id bigint, rival_id bigint, agreeing int"
-    found = spread(blocked, "league_id", "block").groupBy("league_id", "block").applyInArrow(_closest_in_block, schema)
+    tasks = max(task_count(entries), entries.count() // ENTRIES_PER_TASK)
+    dealt = unpack_answers(blocked.repartition(tasks, "league_id", "block"))
+    found = dealt.groupBy("league_id", "block").applyInArrow(_closest_in_block, schema)
     not_alone = found.filter(F.col("rival_id") != F.col("submission_id"))
     return first_per_group(not_alone, ["submission_id"], F.desc("agreeing"), "rival_id")
 

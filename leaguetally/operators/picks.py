@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leaguetally.form import CHOICE_QUESTIONS, FREE_TEXT_NUMBERS, FREE_TEXT_QUESTIONS, LEAGUE_QUESTION, TEAM
 from leaguetally.functions.text import blank_to_null, plain
+from leaguetally.operators.deliveries import once_each
 from leaguetally.operators.joins import cluster
 from leaguetally.operators.packing import deal_entries
 from leaguetally.operators.reshape import long_responses, responses_to, trimmed_answers
@@ -36,7 +37,8 @@ def statements(submissions: DataFrame) -> DataFrame:
 def choice_entries(submissions: DataFrame) -> DataFrame:
     """Each submission once, with its ``answers`` to the choice questions."""
     answers = trimmed_answers(CHOICE_QUESTIONS).alias("answers")
-    return submissions.select("league_id", "submission_id", answers).distinct()
+    entries = once_each(submissions.select("league_id", "submission_id", answers))
+    return deal_entries(entries.drop("count"), "submission_id")
 
 
 def league_sizes(submissions: DataFrame) -> DataFrame:

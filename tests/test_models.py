@@ -19,8 +19,9 @@ from leaguetally.models.segments import pick_segments
 from leaguetally.operators.picks import choice_entries, league_sizes
 from leaguetally.plain_sql import plain_sql
 from leaguetally.sources.hosted import read_catalog, read_entries, read_keys, read_submissions
+from leaguetally.storage.scratch import materialise
 from tests import by_hand
-from tests.helpers import add_rows, assert_same_rows, tuples
+from tests.helpers import add_rows, assert_same_rows, shuffled, tuples
 from tests.made_up import key_line, submission
 
 
@@ -131,6 +132,11 @@ def test_rivals_are_exact_in_leagues_that_fit_one_block(spark, data_dir, tables)
     assert not np.concatenate(shortfalls).any()
 
 
+def test_entries_reach_their_rivals_in_far_fewer_bytes_than_as_arrays(spark, data_dir):
+    entries = materialise(choice_entries(read_submissions(spark, data_dir)))
+    assert shuffled(nearest_rivals(entries), "dataSize") < 0.7 * shuffled(entries.repartition(2), "dataSize")
+
+
 def test_rivals_are_close_in_a_league_of_many_blocks(spark, given_data):
     entries = choice_entries(
         read_submissions(spark, str(given_data / "sf0.01")).withColumn("league_id", F.lit(1).cast("long"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguetally.form import KEY_QUESTION, LEAGUE_WEEK, RULING, TEAM_WEEK
-from leaguetally.operators.joins import join_null_safe, only_leagues
+from leaguetally.operators.joins import broadcast_if_small, join_null_safe, only_leagues
 from leaguetally.operators.keys import deciding_edits
 from leaguetally.operators.standings import STANDINGS_SCHEMA, rank_entries
 from leaguetally.sources.hosted import read_entries, read_keys
@@ -80,12 +80,12 @@ def regrade_after_edits(spark: SparkSession, data_dir: str, storage: str | None
     """Restate the edited weeks, and list the teams that stand differently than under the unedited keys."""
     entries, keys = read_entries(spark, data_dir), read_keys(spark, data_dir)
     edits = read_table(spark, data_dir, "key_edits")
-    weeks = edits.select(*LEAGUE_WEEK).distinct()
+    weeks = materialise(edits.select(*LEAGUE_WEEK).distinct())
 
     stored = Corrections(spark, storage or new_folder(spark))
     stored.start_from(keys)
     stored.standings.replace(rank_entries(entries, keys), version=0)
     stored.merge(edits)
     stored.regrade(only_leagues(entries, weeks), weeks)
-    sides = stored.standings.read(as_of=0), stored.standings.read()
-    return changed_standings(*(side.join(weeks, LEAGUE_WEEK, "left_semi") for side in sides))
+    sides, edited = (stored.standings.read(as_of=0), stored.standings.read()), broadcast_if_small(weeks)
+    return changed_standings(*(side.join(edited, LEAGUE_WEEK, "left_semi") for side in sides))

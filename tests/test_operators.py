@@ -10,7 +10,7 @@ from leaguetally.operators import joins
 from leaguetally.operators.graphs import connected_components, follow_to_roots
 from leaguetally.operators.ranking import with_earlier_max, with_rank, with_row_number
 from leaguetally.session import settings_unless_set
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, shuffled
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +77,13 @@ def test_a_likely_match_misses_no_row_however_full_the_bitmap(spark, skewed, mon
     assert flagged.count() == 20_000
 
 
+def test_rows_of_many_leagues_are_picked_without_being_shuffled(spark):
+    rows, leagues = (spark.range(0, 50_000, step).toDF("league_id") for step in (1, 25))
+    picked = joins.only_leagues(rows, leagues)
+    assert_same_rows(picked, leagues)
+    assert shuffled(picked) <= 2_000
+
+
 def test_blocks_are_of_bounded_size(skewed):
     sizes = skewed.groupBy("key").count()
     blocks = joins.in_blocks(skewed, sizes, "key", ["id"], 1_000).groupBy("key", "block").count().collect()

@@ -15,7 +15,7 @@ from leaguetally.storage.layouts import BUCKET_KEY, BucketedTable
 from leaguetally.storage.league_folders import FileNames
 from leaguetally.storage.parquet import save_table
 from leaguetally.storage.slices import SliceTable
-from tests.helpers import Stopped, assert_same_rows, stop
+from tests.helpers import Stopped, assert_same_rows, shuffled, stop
 
 SCHEMA = "league string, score int"
 
@@ -100,6 +100,13 @@ def test_only_the_named_slices_are_replaced(spark, table):
     assert_same_rows(table.read(as_of=0), before)
 
 
+def test_a_large_table_is_read_in_place_after_a_small_change(spark, table, monkeypatch):
+    monkeypatch.setattr(slices, "SMALL_TABLE_BYTES", 1)
+    table.replace(spark.range(1_000).selectExpr("'b' AS league", "id AS score"))
+    assert table.read().count() == 1_004
+    assert shuffled(table.read()) < 500
+
+
 def test_a_committed_version_is_not_written_again(spark, table):
     table.replace(spark.createDataFrame([("a", 9)], SCHEMA), version=0)
     assert table.read().count() == 5

@@ -14,10 +14,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaguetally.session import settings_unless_set
 from leaguetally.storage.folder import Folder
 from leaguetally.storage.paths import make_folder, qualified
 
 CHUNK_CODEC = "zstd"
+# A row may be megabytes of a file, and a task holds each batch of them twice.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def write_files(chunks: DataFrame, root: str, order: Sequence[str] = (), archives: DataFrame | None = None) -> int:
@@ -41,7 +44,8 @@ def write_files(chunks: DataFrame, root: str, order: Sequence[str] = (), archive
     ordered = dealt.sortWithinPartitions("path", *order)
     options = [name for name in ("keep", "archive", "full_size") if name in ordered.columns]
     contents = ordered.select("path", F.col("content").cast("binary"), *options)
-    return sum(task.files for task in contents.mapInArrow(write_partition, "files bigint").collect())
+    with settings_unless_set(chunks.sparkSession, SMALL_BATCHES):
+        return sum(task.files for task in contents.mapInArrow(write_partition, "files bigint").collect())
 
 
 def write_lines(lines: DataFrame, root: str, order: Sequence[Column | str], archives: DataFrame | None = None) -> int:

@@ -1,6 +1,7 @@
 """Scratch space, named files and tables replaced by slice."""
 
 import random
+import tracemalloc
 from types import SimpleNamespace
 
 import pytest
@@ -65,6 +66,23 @@ def test_a_task_lost_in_the_middle_of_a_file_leaves_it_whole(spark, tmp_path, mo
     assert (tmp_path / "results.csv").read_text() == "abc"
 
 
+def test_a_task_holds_only_a_few_chunks_of_a_large_file(spark, tmp_path, monkeypatch):
+    write_chunks = files._write_chunks
+
+    def watched(root, chunks):
+        tracemalloc.start()
+        written = write_chunks(root, chunks)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < 20_000_000
+        return written
+
+    monkeypatch.setattr(files, "_write_chunks", watched)
+    chunks = spark.range(100, 150).selectExpr("'detail.csv' AS path", "id", "repeat(string(id), 300000) AS content")
+    assert write_files(chunks, str(tmp_path), ["id"]) == 1
+    assert (tmp_path / "detail.csv").stat().st_size == 45_000_000
+
+
 def test_a_file_is_archived_only_if_it_changes_and_no_archive_is_overwritten(tmp_path):
     for content in (b"first", b"first", b"second", b"third", b"second", b"third"):
         Folder(tmp_path.as_uri()).replace("now.csv", [content], archive="old/then.csv")

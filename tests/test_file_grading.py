@@ -1,12 +1,18 @@
 """Grading the file leagues moves little data, and leaves no task more than it can hold."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
+from leaguetally.jobs.saved_forms import SavedForms
 from leaguetally.operators import joins
 from leaguetally.operators.grading import JOIN_ON_BUCKETS, grade_responses
+from leaguetally.queries import QUERIES
 from leaguetally.session import settings_unless_set
 from leaguetally.storage.files import pack_lines
 from leaguetally.storage.scratch import materialise
+from tests.helpers import Stopped
 
 
 def test_a_record_is_graded_in_one_task_and_a_large_league_in_many(spark, monkeypatch, uncoalesced):
@@ -25,3 +31,19 @@ def test_a_record_is_graded_in_one_task_and_a_large_league_in_many(spark, monkey
 def test_packed_lines_travel_compressed(spark):
     lines = spark.range(0, 5_000, 1, 1).selectExpr("'detail.csv' AS path", "lpad(id, 200, 'key text ') AS line")
     assert pack_lines(lines).agg(F.sum(F.octet_length("content"))).first()[0] < 5_000 * 200 / 10
+
+
+@pytest.mark.parametrize("name", ["first_week_run"])
+def test_a_weekly_run_moves_responses_by_league_and_never_by_question(spark, data_dir, monkeypatch, name):
+    plans = []
+
+    def note_plan(_, grading):
+        plans.append(grading.detail._jdf.queryExecution().executedPlan().toString())
+        raise Stopped
+
+    monkeypatch.setattr(SavedForms, "publish_detail", note_plan)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with pytest.raises(Stopped):
+        QUERIES[name](spark, data_dir)
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)", plans[0])
+    assert keys and not any("question_number" in key for key in keys)

@@ -33,7 +33,7 @@ def test_packed_lines_travel_compressed(spark):
     assert pack_lines(lines).agg(F.sum(F.octet_length("content"))).first()[0] < 5_000 * 200 / 10
 
 
-@pytest.mark.parametrize("name", ["first_week_run", "weekly_run"])
+@pytest.mark.parametrize("name", ["first_week_run", "weekly_run", "later_week_run"])
 def test_a_weekly_run_moves_responses_by_league_and_never_by_question(spark, data_dir, monkeypatch, name):
     plans = []
 

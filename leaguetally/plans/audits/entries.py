@@ -12,6 +12,7 @@ from leaguetally.form import COUNTING_QUESTION, FIXED_CHOICES, FREE, PAYING, QUE
 from leaguetally.functions.text import blank_to_null, guessed_count, normalise, split_at
 from leaguetally.functions.times import whole_seconds_between
 from leaguetally.operators.deadlines import with_timing
+from leaguetally.operators.deliveries import once_each
 from leaguetally.operators.reshape import melt, trimmed_answers
 from leaguetally.sources.hosted import read_submissions
 from leaguetally.sources.tables import read_table
@@ -44,7 +45,7 @@ def validate_submissions(spark: SparkSession, data_dir: str, storage: str | None
     """
     storage = storage or new_folder(spark)
     submissions, problems = read_submissions(spark, data_dir), _problem_counts()
-    checked = materialise(submissions.groupBy(*submissions.columns).count().withColumns(problems).drop("count"))
+    checked = materialise(once_each(submissions).withColumns(problems).drop("count"))
     flagged = F.greatest(*problems) > 0
     save_table(checked.filter(~flagged).drop(*problems), f"{storage}/clean_submissions")
     review = save_table(checked.filter(flagged), f"{storage}/submissions_for_review")

@@ -101,3 +101,13 @@ def test_teams_out_of_reach_are_dropped_before_any_shuffle(spark, monkeypatch):
     assert_same_rows(suppose_outcomes(entries, totals, questions), [(1, 1, "Q00", "Yes", 5_000, 49_992.0, 1, False)])
     # Only the search for repeated entries moves a row for every team.
     assert 5_000 <= sum(moved) < 6_000
+
+
+def test_only_redelivered_submissions_are_grouped_with_their_answers(spark, data_dir, monkeypatch):
+    moved = []
+    monkeypatch.setattr(
+        "leaguetally.plans.audits.entries.materialise",
+        lambda rows: moved.append(shuffled(rows, "dataSize")) or materialise(rows),
+    )
+    QUERIES["validate_submissions"](spark, data_dir)
+    assert 0 < 5 * sum(moved) < shuffled(read_submissions(spark, data_dir).repartition(2), "dataSize")

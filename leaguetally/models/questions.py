@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leaguetally.form import QUESTIONS
 from leaguetally.functions.headers import hosted_positions, question_number
 from leaguetally.functions.matching import rounded
+from leaguetally.operators.deliveries import once_each
 from leaguetally.operators.grading import grade_entries, question_total
 from leaguetally.operators.joins import spread
 from leaguetally.operators.keys import merge_equal_lines
@@ -24,8 +25,8 @@ def entry_marks(entries: DataFrame, key: DataFrame) -> DataFrame:
     A question is hit if any part of the answer is correct under any line. ``scores`` holds the
     points by position, and ``total`` their sum.
     """
-    once_each = entries.select("league_id", "submission_id", "answers").distinct()
-    detail = grade_entries(once_each, merge_equal_lines(key.filter("included")))
+    distinct = once_each(entries.select("league_id", "submission_id", "answers")).drop("count")
+    detail = grade_entries(distinct, merge_equal_lines(key.filter("included")))
     bit = F.expr("shiftleft(1L, position)")
     return detail.groupBy("league_id", "submission_id").agg(
         F.bit_or(bit).alias("asked"),

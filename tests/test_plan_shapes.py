@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leaguetally.jobs.season import Season
+from leaguetally.models.questions import entry_marks
 from leaguetally.operators import joins
 from leaguetally.operators.grading import JOIN_ON_BUCKETS, grade_sharded, mark_sheet
 from leaguetally.operators.keys import open_questions
@@ -14,7 +15,7 @@ from leaguetally.plans.boards import outlook
 from leaguetally.plans.boards.outlook import entry_open_points, suppose_outcomes
 from leaguetally.queries import QUERIES
 from leaguetally.session import settings_unless_set
-from leaguetally.sources.hosted import read_catalog, read_keys, read_submissions
+from leaguetally.sources.hosted import read_catalog, read_entries, read_keys, read_newest_key, read_submissions
 from leaguetally.storage.scratch import materialise
 from tests.helpers import assert_same_rows, shuffled
 
@@ -111,3 +112,9 @@ def test_only_redelivered_submissions_are_grouped_with_their_answers(spark, data
     )
     QUERIES["validate_submissions"](spark, data_dir)
     assert 0 < 5 * sum(moved) < shuffled(read_submissions(spark, data_dir).repartition(2), "dataSize")
+
+
+def test_entries_are_shuffled_once_to_be_marked(spark, data_dir):
+    entries = read_entries(spark, data_dir)
+    marks = entry_marks(entries, materialise(read_newest_key(spark, data_dir))).drop("total", "scores")
+    assert shuffled(marks, "dataSize") < 2 * shuffled(entries.repartition(2), "dataSize")

@@ -118,3 +118,8 @@ def test_entries_are_shuffled_once_to_be_marked(spark, data_dir):
     entries = read_entries(spark, data_dir)
     marks = entry_marks(entries, materialise(read_newest_key(spark, data_dir))).drop("total", "scores")
     assert shuffled(marks, "dataSize") < 2 * shuffled(entries.repartition(2), "dataSize")
+
+
+def test_question_statistics_group_only_entries_that_may_repeat(spark, data_dir):
+    entry_bytes = shuffled(read_entries(spark, data_dir).repartition(2), "dataSize")
+    assert shuffled(QUERIES["question_statistics"](spark, data_dir), "dataSize") < 2.5 * entry_bytes

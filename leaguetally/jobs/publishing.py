@@ -25,7 +25,8 @@ def publish_results_csv(spark: SparkSession, data_dir: str, storage: str | None
     """Write each hosted league's leaderboard for the season so far, and return its numbered lines."""
     keys = read_keys(spark, data_dir).filter(F.col("week").isin(*SEASON_WEEKS))
     history = materialise(rank_entries(read_entries(spark, data_dir), keys))
-    lines = sorted_blocks(season_lines(history), "league_id", *result_order())
+    # A sort reads its rows twice, first to choose its ranges, and rendering them costs more than keeping them.
+    lines = sorted_blocks(materialise(season_lines(history)), "league_id", *result_order())
     LeagueFolders(spark, storage or new_folder(spark)).write_sorted_results(lines)
     return with_row_number(lines, ["league_id"], result_order(), "line_no").select("league_id", "line_no", "line")
 

@@ -123,3 +123,11 @@ def test_entries_are_shuffled_once_to_be_marked(spark, data_dir):
 def test_question_statistics_group_only_entries_that_may_repeat(spark, data_dir):
     entry_bytes = shuffled(read_entries(spark, data_dir).repartition(2), "dataSize")
     assert shuffled(QUERIES["question_statistics"](spark, data_dir), "dataSize") < 2.5 * entry_bytes
+
+
+def test_published_lines_are_rendered_before_they_are_sampled_for_the_sort(spark, data_dir, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    by_range = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda *args: plans.append(final_plan(args[0])) or by_range(*args))
+    QUERIES["stored_leaderboards"](spark, data_dir)
+    assert plans and not any("concat_ws" in plan for plan in plans)

@@ -7,6 +7,7 @@ from leaguetally.form import KEY_QUESTION, LEAGUE_QUESTION, LEAGUE_WEEK, TWO_STA
 from leaguetally.functions.headers import hosted_positions, question_number, question_position
 from leaguetally.functions.matching import comparable, is_correct, points_earned
 from leaguetally.operators.joins import SHARD, fits_broadcast, join_by_league, lookup_join, salted_join
+from leaguetally.operators.packing import deal_responses
 from leaguetally.operators.reshape import answer_in, answer_parts, entry_columns
 
 # Lets a join use a partitioning by only some of its keys.
@@ -70,7 +71,7 @@ def grade_responses(responses: DataFrame, sheet: DataFrame) -> DataFrame:
     shuffle. They are moved once if run with `JOIN_ON_BUCKETS`.
     """
     if "record_no" in responses.columns:
-        return mark(join_by_league(responses, with_accepted(sheet), "question_number", "record_no"))
+        return mark(join_by_league(responses, with_accepted(sheet), "question_number", "record_no", deal_responses))
     salt_by = [name for name in responses.columns if name not in LEAGUE_QUESTION]
     return mark(lookup_join(responses, with_accepted(sheet), LEAGUE_QUESTION, salt_by))
 

@@ -66,17 +66,21 @@ def salted_join(
     return dealt.join(_for_every_shard(small, hot, on).hint("merge"), [*on, SHARD], how).drop(SHARD)
 
 
-def join_by_league(large: DataFrame, small: DataFrame, also_on: str, record: str) -> DataFrame:
+def join_by_league(
+    large: DataFrame, small: DataFrame, also_on: str, record: str, deal: Callable[..., DataFrame]
+) -> DataFrame:
     """An inner join on the league and one more column that keeps the rows of each ``record`` in one task.
 
     Both sides are dealt by league, a large one in shards, into tasks of bounded size. They are moved only
-    once if the session lets a join use a partitioning by some of its keys.
+    once if the session lets a join use a partitioning by some of its keys. ``deal`` shuffles ``large``
+    into a number of tasks by the named columns.
     """
     league = ["league_id"]
     hot = _hot_keys(large, league, LONG_ROWS_PER_SHARD)
     tasks = max(task_count(large), math.ceil(large.count() / LONG_ROWS_PER_TASK))
     dealt = large.join(hot, league, "left").withColumn(SHARD, F.pmod(F.hash(record), _shards())).drop("_shards")
-    left, right = (side.repartition(tasks, *league, SHARD) for side in (dealt, _for_every_shard(small, hot, league)))
+    left = deal(dealt, tasks, *league, SHARD)
+    right = _for_every_shard(small, hot, league).repartition(tasks, *league, SHARD)
     return left.join(right.hint("merge"), [*league, SHARD, also_on]).drop(SHARD)
 
 

@@ -4,12 +4,19 @@ In an array every answer takes at least sixteen bytes, most of them offsets and
 Joined into one text, the same answers are far smaller.
 """
 
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguetally.operators.joins import spread_by_size
 
 SEPARATOR, MISSING = "\x1f", "\x1e"
+PER_ANSWER = ("answer", "question_number", "answer_part")
 
 
 def pack_answers(entries: DataFrame) -> DataFrame:
@@ -33,3 +40,27 @@ def unpack_answers(packed: DataFrame) -> DataFrame:
 def deal_entries(entries: DataFrame, *by: str) -> DataFrame:
     """Shuffle entries, packed on the way, into tasks of bounded size."""
     return unpack_answers(spread_by_size(pack_answers(entries), *by))
+
+
+def deal_responses(responses: DataFrame, tasks: int, *by: str) -> DataFrame:
+    """Shuffle long responses, of which neighbours from one entry travel as one packed row.
+
+    Grouping them would take a sort of all rows. Any order gives the same responses back, only in more bytes.
+    """
+    folded = [name for name in responses.columns if name in PER_ANSWER]
+    whose = [name for name in responses.columns if name not in folded]
+    schema = responses.select(*whose, *(F.array(name).alias(name) for name in folded)).schema.toNullable()
+    entries = responses.mapInArrow(partial(_fold_runs, folded), schema).withColumnRenamed("answer", "answers")
+    dealt = unpack_answers(pack_answers(entries).repartition(tasks, *by)).withColumnRenamed("answers", "answer")
+    return dealt.select(*whose, F.inline_outer(F.arrays_zip(*folded))).select(*responses.columns)
+
+
+def _fold_runs(folded: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one row, with arrays of the ``folded`` columns, of each run of rows that agree in all others."""
+    for batch in batches:
+        whose = batch.drop_columns(folded)
+        bounds = np.unique(np.concatenate([[0], *(pc.run_end_encode(column).run_ends for column in whose.columns)]))
+        runs = whose.take(bounds[:-1])
+        for name in folded:
+            runs = runs.append_column(name, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), batch[name]))
+        yield runs

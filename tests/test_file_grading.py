@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from leaguetally.jobs.saved_forms import SavedForms
 from leaguetally.operators import joins
 from leaguetally.operators.grading import JOIN_ON_BUCKETS, grade_responses
+from leaguetally.operators.packing import MISSING, SEPARATOR, deal_responses
 from leaguetally.queries import QUERIES
 from leaguetally.session import settings_unless_set
+from leaguetally.sources.saved_responses import EXPORT_RESPONSES_SCHEMA
 from leaguetally.storage.files import pack_lines
 from leaguetally.storage.scratch import materialise
-from tests.helpers import Stopped
+from tests.helpers import Stopped, assert_same_rows, shuffled
 
 
 def test_a_record_is_graded_in_one_task_and_a_large_league_in_many(spark, monkeypatch, uncoalesced):
@@ -47,3 +49,28 @@ def test_a_weekly_run_moves_responses_by_league_and_never_by_question(spark, dat
         QUERIES[name](spark, data_dir)
     keys = re.findall(r"Exchange hashpartitioning\(([^)]*)", plans[0])
     assert keys and not any("question_number" in key for key in keys)
+
+
+def test_the_answers_of_a_record_travel_as_one_row(spark):
+    question = "1L AS league_id", "concat('Q', id % 50) AS question_number"
+    responses = spark.range(20_000).selectExpr(*question, "int(id / 50) AS record_no", "'Yes' AS answer")
+    ruling = "1D AS points", "true AS included", "false AS multiple_answers", "'Yes' AS correct_answer"
+    with settings_unless_set(spark, JOIN_ON_BUCKETS):
+        detail = grade_responses(materialise(responses), materialise(spark.range(50).selectExpr(*question, *ruling)))
+        assert detail.agg(F.sum("score")).first()[0] == 20_000
+        assert shuffled(detail) < 1_000
+
+
+def test_dealt_responses_come_back_unchanged_in_any_order(spark):
+    # The control characters are made up for the test.
+    answers = [None, "", "é", "é", MISSING, f"a{SEPARATOR}b"]
+    records = [(1, 1, "Ash", None), (1, 1, None, None), (1, 1, "", None), (None, None, None, "Free")]
+    rows = [
+        (*record, answer, f"Q{place // 2}" if place else None, place // 2 or None)
+        for width in (1, 4, 6)
+        for record in records
+        for place, answer in enumerate(answers[:width])
+    ]
+    for ordered in (rows, sorted(rows, key=lambda row: str(row[4])), []):
+        responses = spark.createDataFrame(ordered, EXPORT_RESPONSES_SCHEMA)
+        assert_same_rows(deal_responses(responses, 3, "league_id"), ordered)

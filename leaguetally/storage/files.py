@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaguetally.operators.joins import with_likely_match
 from leaguetally.session import settings_unless_set
 from leaguetally.storage.folder import Folder
 from leaguetally.storage.paths import make_folder, qualified
@@ -31,20 +32,31 @@ def write_files(chunks: DataFrame, root: str, order: Sequence[str] = (), archive
     ``archive`` is a path to which it is copied if it changes; that may also come from ``archives``.
     Content that has a ``full_size`` is compressed, as `pack_lines` leaves it, and is written out in full.
     """
-    make_folder(chunks.sparkSession, root)
-    uri = qualified(chunks.sparkSession, root)
+    dealt = chunks.repartition("path")
+    if archives is not None:
+        dealt = dealt.join(archives.hint("merge"), "path", "left")
+    return _write_ordered(dealt.sortWithinPartitions("path", *order), root)
+
+
+def write_whole_files(files: DataFrame, root: str) -> int:
+    """`write_files` for files of mostly one row each. Only rows whose ``path`` may repeat are shuffled."""
+    repeated = files.groupBy("path").count().filter(F.col("count") > 1)
+    flagged = with_likely_match(files, repeated, ["path"], "may_repeat")
+    gathered = flagged.filter("may_repeat").repartition("path").sortWithinPartitions("path")
+    return _write_ordered(flagged.filter(~F.col("may_repeat")).union(gathered), root)
+
+
+def _write_ordered(ordered: DataFrame, root: str) -> int:
+    make_folder(ordered.sparkSession, root)
+    uri = qualified(ordered.sparkSession, root)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = _write_chunks(uri, itertools.chain.from_iterable(batch.to_pylist() for batch in batches))
         yield pa.record_batch([[files]], names=["files"])
 
-    dealt = chunks.repartition("path")
-    if archives is not None:
-        dealt = dealt.join(archives.hint("merge"), "path", "left")
-    ordered = dealt.sortWithinPartitions("path", *order)
     options = [name for name in ("keep", "archive", "full_size") if name in ordered.columns]
     contents = ordered.select("path", F.col("content").cast("binary"), *options)
-    with settings_unless_set(chunks.sparkSession, SMALL_BATCHES):
+    with settings_unless_set(ordered.sparkSession, SMALL_BATCHES):
         return sum(task.files for task in contents.mapInArrow(write_partition, "files bigint").collect())
 
 

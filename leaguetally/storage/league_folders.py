@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from leaguetally.operators.joins import spread
 from leaguetally.operators.reports import result_order, template_lines
 from leaguetally.storage.csv_pieces import read_csv_pieces
-from leaguetally.storage.files import pack_lines, write_files, write_lines
+from leaguetally.storage.files import pack_lines, write_files, write_lines, write_whole_files
 from leaguetally.storage.listing import list_files, list_folders, with_content
 from leaguetally.storage.scratch import materialise
 
@@ -179,4 +179,4 @@ class LeagueFolders:
         for table, name, content, keep in uploads:
             if table is not None:
                 files = files.union(table.select("league_id", name, F.col(content).cast("binary"), F.lit(keep)))
-        return self.write(files)
+        return write_whole_files(files.select("*", _path(F.col("file_name"))), self.root)

@@ -13,8 +13,9 @@ from leaguetally.queries import QUERIES
 from leaguetally.session import settings_unless_set
 from leaguetally.sources.saved_responses import EXPORT_RESPONSES_SCHEMA
 from leaguetally.storage.files import pack_lines
+from leaguetally.storage.league_folders import LeagueFolders
 from leaguetally.storage.scratch import materialise
-from tests.helpers import Stopped, assert_same_rows, shuffled
+from tests.helpers import Stopped, assert_same_rows, league_files, shuffled
 
 
 def test_a_record_is_graded_in_one_task_and_a_large_league_in_many(spark, monkeypatch, uncoalesced):
@@ -74,3 +75,19 @@ def test_dealt_responses_come_back_unchanged_in_any_order(spark):
     for ordered in (rows, sorted(rows, key=lambda row: str(row[4])), []):
         responses = spark.createDataFrame(ordered, EXPORT_RESPONSES_SCHEMA)
         assert_same_rows(deal_responses(responses, 3, "league_id"), ordered)
+
+
+def test_only_uploads_that_share_a_name_are_shuffled(spark, tmp_path, monkeypatch):
+    text = "Team\n" * 2_000
+    exports = spark.createDataFrame([(n, text) for n in (*range(50), 7)], "league_id bigint, csv_text string")
+    frame, moved = type(exports), []
+    in_arrow = frame.mapInArrow
+
+    def note_bytes(rows, *arguments):
+        moved.append(shuffled(rows, "dataSize"))
+        return in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(frame, "mapInArrow", note_bytes)
+    assert LeagueFolders(spark, str(tmp_path)).unpack(exports=exports) == 50
+    assert league_files(tmp_path) == {f"{n}/responses.csv": text.encode() * (2 if n == 7 else 1) for n in range(50)}
+    assert 0 < sum(moved) < 5 * len(text)

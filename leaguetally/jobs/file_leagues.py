@@ -75,7 +75,7 @@ class FileLeagues:
     def _grade(self, listing: LeagueListing, due: DataFrame, under_way: DataFrame) -> Grading:
         lines, _ = side_by_side(
             self.spark,
-            lambda: materialise(open_workbooks(listing.workbooks(due)).full_lines()),
+            lambda: materialise(open_workbooks(listing.workbooks(due), in_place=True).full_lines()),
             lambda: self.forms.save(listing, under_way),
         )
         return self.forms.grade(lines)

@@ -75,7 +75,7 @@ class LiveSeason:
         listing = listing or self.folders.listing()
         self.forms.save(listing, under_way=self.history.read())
         in_place = listing.saves().filter(F.col("week").isNull()).select("league_id", "saved_at", "path")
-        opened = open_workbooks(listing.workbooks(in_place.join(requests.select(REQUEST), "league_id")))
+        opened = open_workbooks(listing.workbooks(in_place.join(requests.select(REQUEST), "league_id")), in_place=True)
         served = self.accept(requests, opened)
         self.serve(served, opened)
         return served.select(REQUEST)

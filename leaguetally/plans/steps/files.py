@@ -34,7 +34,7 @@ def stored_key_lines(spark: SparkSession, data_dir: str, storage: str | None = N
     folders = LeagueFolders(spark, storage or new_folder(spark))
     folders.unpack(workbooks=read_table(spark, data_dir, "key_workbooks"))
     listing = folders.listing()
-    workbooks = open_workbooks(listing.workbooks(listing.saves()))
+    workbooks = open_workbooks(listing.workbooks(listing.saves()), in_place=True)
     return workbooks.key_lines(workbooks.saves)
 
 

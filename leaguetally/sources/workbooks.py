@@ -106,9 +106,13 @@ class Workbooks:
         return self.cells.filter(F.col("sheet_row") > 1)
 
 
-def open_workbooks(files: DataFrame) -> Workbooks:
-    """Unzip rows of ``key_workbooks`` on the executors, once. A bad file never fails the job."""
-    dealt = spread(files.select(*WORKBOOK, "saved_at", "xlsx_bytes"), *WORKBOOK)
+def open_workbooks(files: DataFrame, in_place: bool = False) -> Workbooks:
+    """Unzip rows of ``key_workbooks`` on the executors, once. A bad file never fails the job.
+
+    Files that were dealt to all cores before they were read can be opened ``in_place``, without a shuffle.
+    """
+    saves = files.select(*WORKBOOK, "saved_at", "xlsx_bytes")
+    dealt = saves if in_place else spread(saves, *WORKBOOK)
     unzipped = materialise(dealt.mapInArrow(_unzip, _UNZIPPED_SCHEMA))
     is_cell = F.col("kind").isNotNull()
     return Workbooks(

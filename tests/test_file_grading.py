@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from leaguetally.jobs.file_leagues import FileLeagues
 from leaguetally.jobs.saved_forms import SavedForms
 from leaguetally.operators import joins
 from leaguetally.operators.grading import JOIN_ON_BUCKETS, grade_responses
@@ -91,3 +92,19 @@ def test_only_uploads_that_share_a_name_are_shuffled(spark, tmp_path, monkeypatc
     assert LeagueFolders(spark, str(tmp_path)).unpack(exports=exports) == 50
     assert league_files(tmp_path) == {f"{n}/responses.csv": text.encode() * (2 if n == 7 else 1) for n in range(50)}
     assert 0 < sum(moved) < 5 * len(text)
+
+
+def test_a_weekly_run_opens_workbooks_in_the_task_that_reads_them(spark, tmp_path, monkeypatch):
+    # The workbook's bytes are made up for the test.
+    content, moved = bytes(100_000), []
+    (tmp_path / "leagues" / "7").mkdir(parents=True)
+    (tmp_path / "leagues" / "7" / "answer_key_2.xlsx").write_bytes(content)
+
+    def note_bytes(cells):
+        moved.append(shuffled(cells, "dataSize"))
+        raise Stopped
+
+    monkeypatch.setattr("leaguetally.sources.workbooks.materialise", note_bytes)
+    with pytest.raises(Stopped):
+        FileLeagues(spark, str(tmp_path)).run_week(2)
+    assert 0 < sum(moved) < len(content) / 10

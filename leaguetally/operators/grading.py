@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leaguetally.form import KEY_QUESTION, LEAGUE_QUESTION, LEAGUE_WEEK, TWO_STATEMENTS, SplitRule
 from leaguetally.functions.headers import hosted_positions, question_number, question_position
 from leaguetally.functions.matching import comparable, is_correct, points_earned
-from leaguetally.operators.joins import SHARD, fits_broadcast, join_by_league, lookup_join, salted_join
+from leaguetally.operators.joins import SHARD, fits_broadcast, in_buckets, join_by_league, lookup_join, salted_join
 from leaguetally.operators.packing import deal_responses
 from leaguetally.operators.reshape import answer_in, answer_parts, entry_columns
 
@@ -57,9 +57,11 @@ def mark(pairs: DataFrame) -> DataFrame:
 def grade_entries(entries: DataFrame, sheet: DataFrame, rule: SplitRule = TWO_STATEMENTS) -> DataFrame:
     """The scored detail of entries, for the questions on ``sheet``.
 
-    Each entry is shuffled once, to its league's lines, and only then becomes one row per answer.
+    Each entry is shuffled once, to its league's lines, and only then becomes one row per answer. The
+    tasks grow in number with the table.
     """
-    pairs = salted_join(entries, with_slots(with_accepted(sheet), rule), ["league_id"], entry_columns(entries))
+    lines = with_slots(with_accepted(sheet), rule)
+    pairs = salted_join(entries, lines, ["league_id"], entry_columns(entries), deal=in_buckets)
     asked = pairs.filter(F.col("position") < F.size("answers"))
     return mark(asked.withColumn("answer", slot_answer(rule)).drop("answers"))
 

@@ -171,6 +171,12 @@ def spread_by_size(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *by)
 
 
+def in_buckets(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal a large table into `bucket_count` parts. For a small one, Spark remains free to choose fewer."""
+    buckets = bucket_count(rows)
+    return rows.repartition(buckets, *by) if buckets > task_count(rows) else rows
+
+
 def on_all_cores(table: DataFrame, *by: str) -> DataFrame:
     """A table as it is read, unless its files are too small for Spark to give every core a part: then dealt out."""
     cores = table.sparkSession.sparkContext.defaultParallelism

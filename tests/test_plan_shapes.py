@@ -17,7 +17,8 @@ from leaguetally.queries import QUERIES
 from leaguetally.session import settings_unless_set
 from leaguetally.sources.hosted import read_catalog, read_entries, read_keys, read_newest_key, read_submissions
 from leaguetally.storage.scratch import materialise
-from tests.helpers import assert_same_rows, shuffled
+from tests.helpers import add_rows, assert_same_rows, shuffled
+from tests.made_up import submission
 
 
 def final_plan(frame) -> str:
@@ -131,3 +132,14 @@ def test_published_lines_are_rendered_before_they_are_sampled_for_the_sort(spark
     monkeypatch.setattr(frame, "repartitionByRange", lambda *args: plans.append(final_plan(args[0])) or by_range(*args))
     QUERIES["stored_leaderboards"](spark, data_dir)
     assert plans and not any("concat_ws" in plan for plan in plans)
+
+
+def test_the_detail_is_graded_and_saved_by_more_tasks_as_the_table_grows(spark, tmp_path, monkeypatch):
+    leagues = range(400)
+    add_rows(tmp_path, "submissions", [submission(n, n) for n in leagues])
+    add_rows(tmp_path, "answer_keys", [{"league_id": n, "week": 1, "sheet_row": 2} for n in leagues])
+    (stored,) = (tmp_path / "submissions.parquet").iterdir()
+    tasks = joins.task_count(spark.range(0))
+    monkeypatch.setattr(joins, "STORED_BYTES_PER_BUCKET", stored.stat().st_size // (3 * tasks))
+    assert QUERIES["stored_detail"](spark, str(tmp_path), str(tmp_path / "kept")).count() == 50 * len(leagues)
+    assert len(list((tmp_path / "kept" / "scored_detail").glob("part-*"))) > 2 * tasks

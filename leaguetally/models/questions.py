@@ -10,7 +10,7 @@ from leaguetally.functions.headers import hosted_positions, question_number
 from leaguetally.functions.matching import rounded
 from leaguetally.operators.deliveries import once_each
 from leaguetally.operators.grading import grade_entries, question_total
-from leaguetally.operators.joins import spread
+from leaguetally.operators.joins import SHARD, spread
 from leaguetally.operators.keys import merge_equal_lines
 from leaguetally.sources.hosted import read_entries, read_newest_key
 from leaguetally.storage.scratch import materialise
@@ -26,14 +26,16 @@ def entry_marks(entries: DataFrame, key: DataFrame) -> DataFrame:
     points by position, and ``total`` their sum.
     """
     distinct = once_each(entries.select("league_id", "submission_id", "answers")).drop("count")
-    detail = grade_entries(distinct, merge_equal_lines(key.filter("included")))
+    detail = grade_entries(distinct, merge_equal_lines(key.filter("included")), keep_shard=True)
     bit = F.expr("shiftleft(1L, position)")
-    return detail.groupBy("league_id", "submission_id").agg(
+    # A submission has one shard, so it is summed up in the task that grades it.
+    marks = detail.groupBy("league_id", SHARD, "submission_id").agg(
         F.bit_or(bit).alias("asked"),
         F.bit_or(F.when(F.col("correct"), bit).otherwise(0)).alias("hit"),
         F.sum("score").alias("total"),
         F.array(*map(question_total, QUESTIONS)).alias("scores"),
     )
+    return marks.drop(SHARD)
 
 
 def _by_question(marks: DataFrame) -> DataFrame:

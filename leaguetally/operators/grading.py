@@ -54,14 +54,16 @@ def mark(pairs: DataFrame) -> DataFrame:
     return marked.withColumn("score", points_earned(F.col("correct"), F.col("points")))
 
 
-def grade_entries(entries: DataFrame, sheet: DataFrame, rule: SplitRule = TWO_STATEMENTS) -> DataFrame:
+def grade_entries(
+    entries: DataFrame, sheet: DataFrame, rule: SplitRule = TWO_STATEMENTS, keep_shard: bool = False
+) -> DataFrame:
     """The scored detail of entries, for the questions on ``sheet``.
 
     Each entry is shuffled once, to its league's lines, and only then becomes one row per answer. The
-    tasks grow in number with the table.
+    tasks grow in number with the table. ``keep_shard`` is as for `salted_join`.
     """
     lines = with_slots(with_accepted(sheet), rule)
-    pairs = salted_join(entries, lines, ["league_id"], entry_columns(entries), deal=in_buckets)
+    pairs = salted_join(entries, lines, ["league_id"], entry_columns(entries), deal=in_buckets, keep_shard=keep_shard)
     asked = pairs.filter(F.col("position") < F.size("answers"))
     return mark(asked.withColumn("answer", slot_answer(rule)).drop("answers"))
 

@@ -48,13 +48,15 @@ def salted_join(
     salt_by: Sequence[str],
     how: str = "inner",
     deal: Callable[..., DataFrame] | None = None,
+    keep_shard: bool = False,
 ) -> DataFrame:
     """An inner, left or semi join that spreads each hot key of ``large`` over many tasks.
 
     A hot key's rows are dealt into shards by a hash of ``salt_by``, and only that key's ``small``
     rows are copied to every shard. Hashing, unlike a random salt, sends a row to the same shard when
     a lost task is run again. Neither side is broadcast, as both may grow with the data. If given, ``deal``
-    shuffles ``large`` by the named columns in place of the join.
+    shuffles ``large`` by the named columns in place of the join. With ``keep_shard`` the rows keep their
+    ``shard``, and a grouping by it and the keys needs no further shuffle.
     """
     if how != "left":
         # Spark adds this filter to the joined side anyway. With it on the counted side too, a shuffle
@@ -63,7 +65,8 @@ def salted_join(
     hot = _hot_keys(large, on)
     sharded = _with_shard(large, hot, on, salt_by)
     dealt = deal(sharded, *on, SHARD) if deal else sharded
-    return dealt.join(_for_every_shard(small, hot, on).hint("merge"), [*on, SHARD], how).drop(SHARD)
+    joined = dealt.join(_for_every_shard(small, hot, on).hint("merge"), [*on, SHARD], how)
+    return joined if keep_shard else joined.drop(SHARD)
 
 
 def join_by_league(

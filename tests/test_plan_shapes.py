@@ -143,3 +143,14 @@ def test_the_detail_is_graded_and_saved_by_more_tasks_as_the_table_grows(spark,
     monkeypatch.setattr(joins, "STORED_BYTES_PER_BUCKET", stored.stat().st_size // (3 * tasks))
     assert QUERIES["stored_detail"](spark, str(tmp_path), str(tmp_path / "kept")).count() == 50 * len(leagues)
     assert len(list((tmp_path / "kept" / "scored_detail").glob("part-*"))) > 2 * tasks
+
+
+def test_marks_are_summed_up_in_the_task_that_grades_them(spark, tmp_path):
+    picks = [{"submission_id": n, "league_id": 1, "q00": ("Lives", "Dies")[n % 2]} for n in (*range(600), 0)]
+    ruling = {"points": 3.0, "included": True, "multiple_answers": False, "correct_answer": "Dies"}
+    add_rows(tmp_path, "submissions", picks)
+    add_rows(tmp_path, "answer_keys", [{"league_id": 1, "week": 1, "question_number": "Q00", **ruling}])
+    marks = entry_marks(read_entries(spark, str(tmp_path)), read_keys(spark, str(tmp_path)))
+    assert_same_rows(marks.select("submission_id", "hit", "total"), [(n, n % 2, n % 2 * 3.0) for n in range(600)])
+    above_grading, _ = final_plan(marks).split("SortMergeJoin", 1)
+    assert "Exchange" not in above_grading

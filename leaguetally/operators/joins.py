@@ -16,6 +16,8 @@ SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 STORED_BYTES_PER_TASK = 4 * 1024 * 1024
 STORED_BYTES_PER_BUCKET = 1024 * 1024
 MAX_TASKS = 100_000
+# For more parts than this, Spark by default holds and sorts all that a task sends to a shuffle.
+MAX_STREAMED_PARTS = 200
 FILTER_WORDS = 2**19
 LONG_ROWS_PER_SHARD = 25_000
 LONG_ROWS_PER_TASK = 500_000
@@ -175,8 +177,8 @@ def spread_by_size(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def in_buckets(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal a large table into `bucket_count` parts. For a small one, Spark remains free to choose fewer."""
-    buckets = bucket_count(rows)
+    """Deal a large table into `bucket_count` parts, as far as they can be streamed, unless the session has more."""
+    buckets = min(bucket_count(rows), MAX_STREAMED_PARTS)
     return rows.repartition(buckets, *by) if buckets > task_count(rows) else rows
 
 

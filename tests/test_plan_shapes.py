@@ -154,3 +154,9 @@ def test_marks_are_summed_up_in_the_task_that_grades_them(spark, tmp_path):
     assert_same_rows(marks.select("submission_id", "hit", "total"), [(n, n % 2, n % 2 * 3.0) for n in range(600)])
     above_grading, _ = final_plan(marks).split("SortMergeJoin", 1)
     assert "Exchange" not in above_grading
+
+
+def test_entries_are_dealt_to_no_more_parts_than_spark_streams(spark, tmp_path, monkeypatch):
+    add_rows(tmp_path, "submissions", [submission(1, 1)])
+    monkeypatch.setattr(joins, "STORED_BYTES_PER_BUCKET", 1)
+    assert joins.in_buckets(read_entries(spark, str(tmp_path)), "league_id").rdd.getNumPartitions() == 200

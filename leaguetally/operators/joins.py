@@ -125,6 +125,11 @@ def with_likely_match(rows: DataFrame, wanted: DataFrame, on: Sequence[str], nam
     return rows.join(F.broadcast(bitmap), word == F.col("_word"), "left").select(*rows.columns, is_set.alias(name))
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that `with_likely_match` flags. Ahead of an exact join, this keeps most others out of its shuffle."""
+    return with_likely_match(rows, wanted, on, "_likely").filter("_likely").drop("_likely")
+
+
 def only_leagues(rows: DataFrame, leagues: DataFrame) -> DataFrame:
     """The rows of the given leagues. A few become a filter that reaches the files; many are joined."""
     wanted = leagues.select("league_id").distinct()

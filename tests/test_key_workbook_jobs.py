@@ -2,16 +2,18 @@
 
 import csv
 import io
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from leaguetally.jobs import live_season
 from leaguetally.jobs.key_drafts import draft_next_key
 from leaguetally.jobs.live_season import LiveSeason, live_workbook_season
 from leaguetally.jobs.publishing import publish_scored_detail
 from leaguetally.plain_sql import plain_sql
 from leaguetally.sources.xlsx import first_sheet_cells
 from leaguetally.storage import csv_pieces
+from leaguetally.storage.league_folders import LeagueFolders
 from leaguetally.storage.xlsx_writer import workbook_bytes
 from tests import by_hand
 from tests.helpers import add_rows, assert_same_rows, league_files, tuples
@@ -58,6 +60,52 @@ def test_a_live_season_leaves_the_history_and_files_of_serving_each_request_in_t
     assert_same_rows(found, expected)
 
 
+def test_a_live_season_writes_each_detail_once_and_totals_only_what_is_requested(spark, tmp_path, monkeypatch):
+    def request(run_id: int, league_id: int, week: int | None, day: int) -> dict:
+        return {"run_id": run_id, "league_id": league_id, "week": week, "requested_at": START + timedelta(day)}
+
+    def save(league_id: int, day: int, keeper: str) -> dict:
+        whose = {"workbook_id": 10 * league_id + day, "league_id": league_id, "week": 1}
+        key = workbook([KEY_HEADER, ["Q00", 3, True, False, keeper]])
+        return {**whose, "saved_at": START + timedelta(day), "xlsx_bytes": key}
+
+    # Made up for the test: a team has no name, league 2's request is logged twice, and league 3's has no week.
+    export = "Name,Team,Pay,Vote,Keeper (3 Points)\nAnn,Ash,Paying,,Lives\nBo,,Free,,Dies\n"
+    requests = [request(1, 1, 1, 1), request(2, 1, 2, 2), request(3, 1, 1, 4), request(5, 3, None, 1)]
+    add_rows(tmp_path, "form_exports", [{"league_id": n, "csv_text": export} for n in (1, 2, 3)])
+    add_rows(tmp_path, "key_workbooks", [*(save(n, 0, "Lives") for n in (1, 2, 3)), save(1, 3, "Dies")])
+    add_rows(tmp_path, "run_requests", requests + [request(4, 2, 1, 1)] * 2)
+
+    detailed, totalled, write, grade = [], [], LeagueFolders.write_details, live_season.grade_responses
+
+    def write_details(folders, headers, records):
+        detailed.extend(row.league_id for row in headers.collect())
+        return write(folders, headers, records)
+
+    def grade_responses(responses, sheet):
+        totalled.append(({row.league_id for row in responses.collect()}, sheet.count()))
+        return grade(responses, sheet)
+
+    monkeypatch.setattr(LeagueFolders, "write_details", write_details)
+    monkeypatch.setattr(live_season, "grade_responses", grade_responses)
+    assert_same_rows(
+        live_workbook_season(spark, str(tmp_path), str(tmp_path / "kept")),
+        [
+            (1, 1, "Ash", "Paying", 2, 0.0, None, 3, 13),
+            (1, 1, None, "Free", 1, 3.0, None, 3, 13),
+            (1, 2, "Ash", "Paying", 1, 3.0, 1, 2, 10),
+            (1, 2, None, "Free", 2, 0.0, None, 2, 10),
+            (2, 1, "Ash", "Paying", 1, 3.0, None, 4, 20),
+            (2, 1, None, "Free", 2, 0.0, None, 4, 20),
+        ],
+    )
+    files = league_files(tmp_path / "kept")
+    assert b"\nQ00,Ash,Paying,Lives,3.0,true,false,Dies,false,0.0\n" in files["1/scored_detail.csv"]
+    assert b"\nQ00,Ash,Paying,Lives,3.0,true,false,Lives,true,3.0\n" in files["2/scored_detail.csv"]
+    assert sorted(detailed) == [1, 2]
+    assert totalled == [({1, 2}, 2), ({1}, 1)]
+
+
 def test_one_workbook_edited_in_place_from_files_to_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 16)
     folder, broken = tmp_path / "leagues" / "7", tmp_path / "leagues" / "8"

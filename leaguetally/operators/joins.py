@@ -21,12 +21,22 @@ MAX_STREAMED_PARTS = 200
 FILTER_WORDS = 2**19
 LONG_ROWS_PER_SHARD = 25_000
 LONG_ROWS_PER_TASK = 500_000
+TEAMS_PER_SHARD = 5_000
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null is a value like any other. The keys appear once in the result."""
+def join_null_safe(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", placed_by: Sequence[str] = ()
+) -> DataFrame:
+    """An equi-join in which null is a value like any other. The keys appear once in the result.
+
+    ``placed_by`` names keys, never null, by which ``left`` already lies in `sized_task_count` parts. It stays
+    there if run with `JOIN_ON_BUCKETS`, and only ``right`` is moved.
+    """
     twins = {name: f"_right_{name}" for name in on}
-    equal = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
+    equal = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items() if name not in placed_by]
+    if placed_by:
+        equal += [F.col(name) == F.col(twins[name]) for name in placed_by]
+        right = right.repartition(sized_task_count(left), *placed_by)
     joined = left.join(right.withColumnsRenamed(twins), equal, how)
     if how == "full":
         joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
@@ -144,6 +154,15 @@ def with_shard(rows: DataFrame, by: Sequence[str], salt_by: Sequence[str]) -> Da
     return _with_shard(rows, _hot_keys(rows, by), by, salt_by)
 
 
+def with_team_shard(teams: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add a ``shard`` that cuts each league with many ``entries`` into parts, and is the same for a team's rows."""
+    league = ["league_id"]
+    sized = teams.join(_hot_keys(entries, league, TEAMS_PER_SHARD), league, "left")
+    # If the shard could be null, a join on it would filter one side only, and the two would share no shuffle.
+    shard = F.coalesce(F.pmod(F.hash("team", "pay_type"), "_shards"), F.lit(0))
+    return sized.withColumn(SHARD, shard).drop("_shards")
+
+
 def cluster(
     rows: DataFrame, by: Sequence[str], salt_by: Sequence[str], deal: Callable[..., DataFrame] | None = None
 ) -> DataFrame:
@@ -172,13 +191,13 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows), *by)
 
 
-def spread_by_size(rows: DataFrame, *by: str) -> DataFrame:
+def spread_by_size(rows: DataFrame, *by: str, min_tasks: int = 1) -> DataFrame:
     """Deal rows to all cores, and to more tasks as their table grows, so that no task's share does.
 
     Spark sizes tasks by compressed bytes, which says little of the memory that answers take.
     """
     tasks = tasks_by_size(rows, STORED_BYTES_PER_TASK) or task_count(rows)
-    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *by)
+    return rows.repartition(max(tasks, min_tasks, rows.sparkSession.sparkContext.defaultParallelism), *by)
 
 
 def in_buckets(rows: DataFrame, *by: str) -> DataFrame:
@@ -212,6 +231,12 @@ def bucket_count(rows: DataFrame) -> int:
     return max(task_count(rows), tasks_by_size(rows, STORED_BYTES_PER_BUCKET))
 
 
+def sized_task_count(rows: DataFrame) -> int:
+    """`bucket_count` as far as it can be streamed. Beyond that the tasks are larger, but still of bounded size."""
+    streamed = min(bucket_count(rows), MAX_STREAMED_PARTS)
+    return max(task_count(rows), streamed, tasks_by_size(rows, STORED_BYTES_PER_TASK))
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -37,9 +37,9 @@ def unpack_answers(packed: DataFrame) -> DataFrame:
     return packed.withColumn("answers", F.coalesce("answers", answers)).drop("packed")
 
 
-def deal_entries(entries: DataFrame, *by: str) -> DataFrame:
+def deal_entries(entries: DataFrame, *by: str, min_tasks: int = 1) -> DataFrame:
     """Shuffle entries, packed on the way, into tasks of bounded size."""
-    return unpack_answers(spread_by_size(pack_answers(entries), *by))
+    return unpack_answers(spread_by_size(pack_answers(entries), *by, min_tasks=min_tasks))
 
 
 def deal_responses(responses: DataFrame, tasks: int, *by: str) -> DataFrame:

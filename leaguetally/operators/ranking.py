@@ -24,14 +24,20 @@ def tally_rank(group: Sequence[str], *by: str) -> Column:
     return F.sum("ties").over(ordered) - F.sum("ties").over(level) + 1
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], by: str, name: str = "rank") -> DataFrame:
+def with_rank(
+    rows: DataFrame, group: Sequence[str], by: str, name: str = "rank", placed_by: Sequence[str] = ()
+) -> DataFrame:
     """Rank rows within their group, highest first. Ties share a rank and leave gaps: 4, 4, 4, 7.
 
     Only the distinct values of a group pass through the window. Scores are sums of a few point
     values, so there are some hundreds of them however many teams there are.
+
+    ``placed_by`` is as for `join_null_safe`. The rows then keep their order: a task looks their ranks up
+    among those of just the values that it holds, and sorts nothing.
     """
-    ranks = tally(rows, *group, by).select(*group, by, tally_rank(group, by).cast("int").alias(name))
-    return join_null_safe(rows, ranks, [*group, by], "left")
+    level = [*group, by, *(column for column in placed_by if column not in group)]
+    ranks = tally(rows, *level).select(*level, tally_rank(group, by).cast("int").alias(name))
+    return join_null_safe(rows, ranks.hint("shuffle_hash") if placed_by else ranks, level, "left", placed_by)
 
 
 def sorted_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -4,13 +4,16 @@ A team is a league, a team name and a pay type; null counts as a value. Repeated
 key lines add up. Every week restates the total, so weeks are never added together.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguetally.form import LEAGUE_WEEK, SEASON_WEEKS, TEAM, TEAM_WEEK, TWO_STATEMENTS, SplitRule
 from leaguetally.functions.matching import comparable, is_correct, is_match, points_earned, rounded
 from leaguetally.operators.grading import grade_entries, mark_sheet, slot_answer, with_accepted, with_slots
-from leaguetally.operators.joins import salted_join
+from leaguetally.operators.joins import SHARD, salted_join, sized_task_count, with_team_shard
 from leaguetally.operators.keys import merge_equal_lines
 from leaguetally.operators.packing import deal_entries
 from leaguetally.operators.ranking import with_rank
@@ -19,6 +22,8 @@ from leaguetally.operators.reshape import entry_columns
 STANDINGS_SCHEMA = "league_id bigint, week int, team string, pay_type string, rank int, score double"
 
 WEEKS_PER_CARD = len(SEASON_WEEKS)
+TEAM_CARD = [*TEAM, "first_week"]
+LEAGUE_SHARD = ["league_id", SHARD]
 
 
 def total_detail(detail: DataFrame, *also_by: str) -> DataFrame:
@@ -31,15 +36,19 @@ def total_week(entries: DataFrame, key: DataFrame, *also_by: str) -> DataFrame:
     return total_detail(grade_entries(entries, mark_sheet(merge_equal_lines(key))), *also_by)
 
 
-def total_entries(entries: DataFrame, key: DataFrame, rule: SplitRule = TWO_STATEMENTS) -> DataFrame:
+def total_entries(
+    entries: DataFrame, key: DataFrame, rule: SplitRule = TWO_STATEMENTS, by_league: bool = False
+) -> DataFrame:
     """Each team's ``score`` for every week in ``key``: the faster way to `total_detail` for several weeks.
 
     The detail is never built. A season's keys lie side by side on one card per question, so each
     answer is picked out and normalised once for all weeks, and a team is one row in the shuffle.
+    With ``by_league``, that shuffle goes by league and an added ``shard``, and the tasks are smaller.
     """
     given, multiple = F.col("given"), F.col("multiple_answers")
     cards = with_slots(_key_cards(key), rule)
-    pairs = salted_join(entries, cards, ["league_id"], entry_columns(entries), deal=deal_entries)
+    deal = partial(deal_entries, min_tasks=sized_task_count(entries)) if by_league else deal_entries
+    pairs = salted_join(entries, cards, ["league_id"], entry_columns(entries), deal=deal, keep_shard=by_league)
     pairs = pairs.withColumns(
         {"given": comparable(slot_answer(rule), multiple), "on_form": F.col("position") < F.size("answers")}
     )
@@ -47,29 +56,47 @@ def total_entries(entries: DataFrame, key: DataFrame, rule: SplitRule = TWO_STAT
     for column in range(WEEKS_PER_CARD):
         matched = F.col("on_form") & is_match(given, F.col(f"accepted_{column}"), multiple)
         earned.append(F.sum(F.when(matched, F.col(f"worth_{column}"))))
-    sums = pairs.groupBy(*TEAM, "first_week").agg(
+    sums = pairs.groupBy([*TEAM_CARD, SHARD] if by_league else TEAM_CARD).agg(
         F.expr("bit_or(keyed) FILTER (WHERE size(answers) > 0)").alias("keyed"),
         F.expr("bit_or(if(given IS NULL, scores_blanks, scores_answers)) FILTER (WHERE on_form)").alias("scored"),
         F.array(*earned).alias("earned"),
     )
+    if by_league:
+        sums = _gather_by_league(sums, entries)
+    team = [name for name in ("team", "pay_type", SHARD) if name in sums.columns]
     week = (F.col("first_week") + F.col("column")).cast("int")
     score = F.when(F.getbit("scored", "column") == 1, F.coalesce(rounded(F.col("points")), F.lit(0.0)))
     return (
         sums.select("*", F.posexplode_outer("earned").alias("column", "points"))
         .filter(F.getbit("keyed", "column") == 1)
-        .select("league_id", week.alias("week"), "team", "pay_type", score.alias("score"))
+        .select("league_id", week.alias("week"), *team, score.alias("score"))
     )
 
 
-def rank_teams(totals: DataFrame) -> DataFrame:
+def rank_teams(totals: DataFrame, placed_by: Sequence[str] = ()) -> DataFrame:
     """Rank totals within their league and week, whatever the pay type. Null scores tie last."""
     others = [name for name in totals.columns if name not in (*TEAM_WEEK, "score")]
-    return with_rank(totals, LEAGUE_WEEK, "score").select(*TEAM_WEEK, "rank", "score", *others)
+    return with_rank(totals, LEAGUE_WEEK, "score", placed_by=placed_by).select(*TEAM_WEEK, "rank", "score", *others)
+
+
+def rank_entries(
+    entries: DataFrame, key: DataFrame, rule: SplitRule = TWO_STATEMENTS, by_league: bool = False
+) -> DataFrame:
+    """The standings of every league and week in ``key``.
+
+    ``by_league`` ranks teams in the task that totals them, and leaves each one's weeks next to each other.
+    It is for callers that run the plan themselves, with `JOIN_ON_BUCKETS`.
+    """
+    totals = total_entries(entries, key, rule, by_league)
+    return rank_teams(totals, LEAGUE_SHARD).drop(SHARD) if by_league else rank_teams(totals)
 
 
-def rank_entries(entries: DataFrame, key: DataFrame, rule: SplitRule = TWO_STATEMENTS) -> DataFrame:
-    """The standings of every league and week in ``key``."""
-    return rank_teams(total_entries(entries, key, rule))
+def _gather_by_league(sums: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add up each team's sums from all grading tasks, in one task for its league's ``shard`` of teams."""
+    masks = (F.bit_or(name).alias(name) for name in ("keyed", "scored"))
+    earned = F.array(*(F.sum(F.get("earned", column)) for column in range(WEEKS_PER_CARD)))
+    gathered = with_team_shard(sums, entries).repartition(sized_task_count(sums), *LEAGUE_SHARD)
+    return gathered.groupBy(*TEAM_CARD, SHARD).agg(*masks, earned.alias("earned"))
 
 
 def _key_cards(key: DataFrame) -> DataFrame:

@@ -18,14 +18,18 @@ from leaguetally.form import (
 from leaguetally.functions.matching import rounded
 from leaguetally.functions.text import split_at
 from leaguetally.operators.joins import (
+    SHARD,
     join_back,
     join_null_safe,
+    likely_matches,
     lookup_join,
     salted_join,
+    sized_task_count,
     spread_by_size,
     with_likely_match,
 )
 from leaguetally.operators.keys import open_questions
+from leaguetally.operators.packing import deal_entries
 from leaguetally.operators.picks import answer_counts, repeating_teams
 from leaguetally.operators.ranking import first_per_group, tally
 from leaguetally.operators.reshape import long_responses, to_entries, trimmed_team
@@ -80,19 +84,23 @@ def suppose_outcomes(entries: DataFrame, totals: DataFrame, questions: DataFrame
     """Who would lead if one answer to one of the open ``questions`` came true and all else stood.
 
     Only teams within reach of the lead can take it, and only teams with several entries can hold an
-    answer twice. Just those two kinds are followed team by team; the rest are merely counted.
+    answer twice. Just those two kinds are followed team by team; the rest are merely counted. Only the
+    second kind has its answers grouped.
     """
     tops = first_per_group(tally(totals, *LEAGUE_WEEK, "score"), LEAGUE_WEEK, F.desc("score"))
     stakes = materialise(questions.join(tops.toDF(*LEAGUE_WEEK, "lead", "old_leaders"), LEAGUE_WEEK))
     repeating = materialise(repeating_teams(entries))
     near = materialise(_within_reach(totals, repeating, stakes))
-    teams = near.select(*TEAM).union(repeating.select(*TEAM)).distinct()
-    likely = with_likely_match(entries, teams, TEAM, "followed").filter("followed").drop("followed")
-    followed = long_responses(join_null_safe(likely, teams.hint("merge"), TEAM, "left_semi"))
+    teams = near.filter("may_repeat").select(*TEAM).union(repeating.select(*TEAM)).distinct()
+    flagged = with_likely_match(entries, repeating, TEAM, "may_repeat")
+    repeated = join_null_safe(flagged.filter("may_repeat"), teams.hint("merge"), TEAM, "left_semi")
+    followed = long_responses(deal_entries(repeated, min_tasks=sized_task_count(entries)))
     held = materialise(followed.groupBy(*TEAM, "question_number", "answer").agg(F.count("*").alias("times")))
 
     outcomes = stakes.join(_teams_per_answer(entries, held), LEAGUE_QUESTION)
-    outcomes = outcomes.join(_best_challenges(held, near, stakes), OUTCOME, "left")
+    # In one plan with the outcomes, their filters make Spark build a large Bloom filter for every team key.
+    challenges = materialise(_best_challenges(held, flagged.filter(~F.col("may_repeat")), near, stakes))
+    outcomes = outcomes.join(challenges, OUTCOME, "left")
     passes, draws = F.col("best") > F.col("lead"), F.col("best") == F.col("lead")
     new, old = F.col("at_best"), F.col("old_leaders")
     return outcomes.select(
@@ -105,13 +113,13 @@ def suppose_outcomes(entries: DataFrame, totals: DataFrame, questions: DataFrame
 
 
 def _within_reach(totals: DataFrame, repeating: DataFrame, stakes: DataFrame) -> DataFrame:
-    """The totals that one open question could raise to the lead."""
+    """The totals that one open question could raise to the lead, and whether their team ``may_repeat``."""
     reach = materialise(stakes.groupBy(*LEAGUE_WEEK, "lead").agg(F.max("worth").alias("most")))
     flagged = with_likely_match(lookup_join(totals, reach, LEAGUE_WEEK, TEAM), repeating, TEAM, "may_repeat")
     hopeful = flagged.filter(F.col("may_repeat") | (rounded(F.col("score") + F.col("most")) >= F.col("lead")))
     teams = join_null_safe(hopeful, repeating, TEAM, "left")
     at_best = rounded(F.col("score") + F.col("most") * F.coalesce("entries", F.lit(1)))
-    return teams.filter(at_best >= F.col("lead")).select(*totals.columns)
+    return teams.filter(at_best >= F.col("lead")).select(*totals.columns, "may_repeat")
 
 
 def _teams_per_answer(entries: DataFrame, held: DataFrame) -> DataFrame:
@@ -122,12 +130,22 @@ def _teams_per_answer(entries: DataFrame, held: DataFrame) -> DataFrame:
     return counted.groupBy(*answer).agg(F.sum("picks").alias("teams_gaining"))
 
 
-def _best_challenges(held: DataFrame, near: DataFrame, stakes: DataFrame) -> DataFrame:
+def _held_once(single: DataFrame, challengers: DataFrame) -> DataFrame:
+    """The answers of challengers with a ``single`` entry, which stays one row until it is past the join."""
+    # Structs are equal even if they hold nulls, and unlike null-safe keys they let the join use the dealing.
+    whose = F.struct(*TEAM).alias("whose")
+    dealt = deal_entries(single.select(whose, "answers"), "whose", min_tasks=sized_task_count(single))
+    entries = dealt.join(challengers.select("*", whose).hint("merge"), "whose").drop("whose")
+    return long_responses(entries).drop("answer_part").withColumn("times", F.lit(1))
+
+
+def _best_challenges(held: DataFrame, single: DataFrame, near: DataFrame, stakes: DataFrame) -> DataFrame:
     """The ``best`` score of an outcome's holders, if it reaches the lead, and how many of them have it."""
     worths = F.map_from_entries(F.collect_set(F.struct("question_number", "worth"))).alias("worths")
     challengers = join_back(near, stakes.groupBy(*LEAGUE_WEEK, "lead").agg(worths), LEAGUE_WEEK, "inner")
     levels = (
         join_null_safe(held, challengers.hint("merge"), TEAM)
+        .unionByName(_held_once(likely_matches(single, near, TEAM), challengers))
         .withColumn("best", rounded(F.col("score") + F.col("worths")[F.col("question_number")] * F.col("times")))
         .filter(F.col("best") >= F.col("lead"))
         .groupBy(*OUTCOME, "best")
@@ -140,5 +158,5 @@ def what_if_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each open choice question and each answer given to it, whether it would change who leads."""
     entries, keys = to_entries(read_submissions(spark, data_dir)), read_keys(spark, data_dir)
     questions = open_questions(keys, read_catalog(spark, data_dir))
-    totals = materialise(total_entries(entries, keys).fillna(0.0, ["score"]))
+    totals = materialise(total_entries(entries, keys, by_league=True).drop(SHARD).fillna(0.0, ["score"]))
     return suppose_outcomes(entries, totals, questions.filter(~F.col("question_number").isin(FREE_TEXT_NUMBERS)))

@@ -105,6 +105,29 @@ def test_teams_out_of_reach_are_dropped_before_any_shuffle(spark, monkeypatch):
     assert 5_000 <= sum(moved) < 6_000
 
 
+@pytest.mark.parametrize("filter_words", [joins.FILTER_WORDS, 1])
+def test_only_teams_that_may_repeat_have_their_answers_grouped(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    picks = [(f"Crew {number}", "Free", ["Yes"] * 20) for number in range(300)]
+    picks += [(None, None, ["Maybe"]), ("", None, [""]), ("Blank", None, [None]), ("Empty", None, [])]
+    picks += [(None, "Free", ["No"])] * 2 + [("Late", "Free", ["No"])]
+    league, team = {"league_id": F.lit(1).cast("bigint")}, "team string, pay_type string"
+    entries = spark.createDataFrame(picks, f"{team}, answers array<string>").withColumn("submission_id", F.lit(1))
+    totals = spark.createDataFrame(list({(*pick[:2], 1, 5.0) for pick in picks}), f"{team}, week int, score double")
+    questions = spark.sql("SELECT 1 AS week, 'Q00' AS question_number, 2 AS worth")
+    kept = []
+    monkeypatch.setattr(outlook, "materialise", lambda rows: kept.append(materialise(rows)) or kept[-1])
+    assert_same_rows(
+        suppose_outcomes(*(materialise(rows.withColumns(league)) for rows in (entries, totals, questions))),
+        [
+            (1, 1, "Q00", "Yes", 300, 7.0, 300, True),
+            (1, 1, "Q00", "Maybe", 1, 7.0, 1, True),
+            (1, 1, "Q00", "No", 2, 9.0, 1, True),
+        ],
+    )
+    assert max(rows.count() for rows in kept) < 2 * len(picks)
+
+
 def test_only_redelivered_submissions_are_grouped_with_their_answers(spark, data_dir, monkeypatch):
     moved = []
     monkeypatch.setattr(
